@@ -19,12 +19,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything under a folder."""
-    file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones. A missing folder is empty."""
     file_system, location = _locate(spark, folder)
@@ -70,5 +64,6 @@ class NewFolder:
         self._file_system.delete(self._location, True)
 
     def discard_on_exit(self) -> None:
-        """Remove the written folder when the Spark application ends."""
+        """Create the folder, and have it removed when the Spark application ends."""
+        self._file_system.mkdirs(self._location)
         self._file_system.deleteOnExit(self._location)

@@ -14,9 +14,8 @@ DINNER = SLOT_NAMES.index("dinner")
 
 
 def order_date() -> Column:
-    """``date``: the day an order was placed. A line without a time fails the job."""
-    missing = F.raise_error(F.lit("an order line has no created_datetime"))
-    return F.coalesce(F.col("created_datetime").cast("date"), missing).alias("date")
+    """``date``: the day an order was placed."""
+    return F.col("created_datetime").cast("date").alias("date")
 
 
 def order_week() -> Column:
@@ -39,7 +38,13 @@ def order_slot(bounds: SlotBounds = SlotBounds()) -> Column:
 
     Jobs shuffle this number and attach the label to their result.
     """
-    return sum((order_hour() >= start).cast("int") for start in bounds.starts).alias("slot")
+    hour = order_hour()
+    return sum((hour >= start).cast("int") for start in bounds.starts).alias("slot")
+
+
+def clock_hour(time: Column) -> Column:
+    """A number for the calendar hour in which a time lies. Consecutive hours differ by one."""
+    return F.unix_date(time.cast("date")) * 24 + F.hour(time)
 
 
 def filed_date() -> Column:
@@ -47,6 +52,16 @@ def filed_date() -> Column:
     return F.make_date("year", "month", "day")
 
 
+def filed_month() -> Column:
+    """The first day of the month under which an order line is filed."""
+    return F.make_date("year", "month", F.lit(1))
+
+
+def review_month() -> Column:
+    """The first day of the month under which a review is filed."""
+    return F.col("year_month").cast("date")
+
+
 def year_month(day: Column) -> Column:
     """The month of a date or wall-clock time, written ``yyyy-MM``."""
     return F.substring(day.cast("date").cast("string"), 1, 7)
@@ -65,15 +80,14 @@ def is_weekend(day: Column, slot: Column) -> Column:
 
 def calendar_labels(day: Column, slot: Column) -> dict[str, Column]:
     """The six labels that the facts carry for a date and a slot number, by column name."""
-    weekend = is_weekend(day, slot)
-    part_of_week = F.when(weekend, "weekend_").otherwise("week_")
+    weekend, label = is_weekend(day, slot), slot_label(slot)
     return {
         "weekday": F.weekday(day),
         "day_name": F.lit(list(DAY_NAMES))[F.weekday(day)],
         "is_weekend": weekend,
         "is_week": ~weekend,
-        "slot_time": slot_label(slot),
-        "slot_weektime": F.concat(part_of_week, slot_label(slot)),
+        "slot_time": label,
+        "slot_weektime": F.concat(F.when(weekend, "weekend_").otherwise("week_"), label),
     }
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kitchenstars.schemas import STAR_COLUMNS, STARS
 
 LOW_STARS = (1, 2)
+RATING_MEASURES = ("n_orders", "n_rated", "n_ratings", "n_low", "star_sum", *STAR_COLUMNS)
 
 
 def has_valid_score() -> Column:
@@ -22,12 +23,12 @@ def has_low_score() -> Column:
 
 def totals(*names: str) -> list[Column]:
     """Aggregates that sum each column under its own name, giving 0 where all values are null."""
-    return [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names]
+    return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in names]
 
 
 def star_count() -> Column:
     """The sum of a row's five star columns, with nulls as 0."""
-    return sum(F.coalesce(F.col(name).cast("long"), F.lit(0)) for name in STAR_COLUMNS)
+    return F.expr(" + ".join(f"coalesce({name}, 0L)" for name in STAR_COLUMNS))
 
 
 def mean_score() -> Column:
@@ -35,6 +36,21 @@ def mean_score() -> Column:
     return F.try_divide("star_sum", "n_ratings")
 
 
+def score_variance() -> Column:
+    """The sample variance of a star histogram: exactly 0 if all agree, null for a single rating."""
+    squares = (F.col(name) * (star - mean_score()) ** 2 for star, name in zip(STARS, STAR_COLUMNS))
+    return F.try_divide(sum(squares), F.col("n_ratings") - 1)
+
+
+def star_overlap(first: str, second: str) -> Column:
+    """How alike the star histograms in two struct columns are, from 0 (disjoint) to 1 (equal)."""
+    shared = (
+        f"least({first}.{name} / {first}.n_ratings, {second}.{name} / {second}.n_ratings)"
+        for name in STAR_COLUMNS
+    )
+    return F.least(F.expr(" + ".join(shared)), F.lit(1.0))
+
+
 def days_per_review() -> Column:
     """``days_product`` over ``n_reviews``, or null without reviews."""
     return F.try_divide("days_product", "n_reviews")
@@ -42,20 +58,22 @@ def days_per_review() -> Column:
 
 def score_bit() -> Column:
     """A valid score as one bit, so that ``bit_or`` gathers distinct scores in a single number."""
-    return F.expr("shiftleft(1, score - 1)")
-
-
-def rating_measures(score_bits: Column) -> dict[str, Column]:
-    """Additive measures of a set of distinct scores, by column name. A null set is empty."""
-    bits = F.coalesce(score_bits, F.lit(0))
-    given = {star: F.getbit(bits, F.lit(star - 1)).cast("long") for star in STARS}
-    return {
+    return F.expr("shiftleft(1, score)")
+
+
+def rating_measures(score_bits: str) -> dict[str, Column]:
+    """The additive ``RATING_MEASURES`` of one order, from a column of its score bits or null."""
+    bits = f"coalesce({score_bits}, 0)"
+    given = {star: f"getbit({bits}, {star})" for star in STARS}
+    measures = {
+        "n_orders": "1",
+        "n_rated": f"{bits} != 0",
+        "n_ratings": f"bit_count({bits})",
+        "n_low": " + ".join(given[star] for star in LOW_STARS),
+        "star_sum": " + ".join(f"{star} * {flag}" for star, flag in given.items()),
         **dict(zip(STAR_COLUMNS, given.values())),
-        "n_ratings": F.bit_count(bits).cast("long"),
-        "n_rated": (bits != 0).cast("long"),
-        "n_low": sum(given[star] for star in LOW_STARS),
-        "star_sum": sum(star * flag for star, flag in given.items()),
     }
+    return {name: F.expr(f"bigint({measure})") for name, measure in measures.items()}
 
 
 def wilson_lower_bound(hits: Column, trials: Column, z: float = 1.96) -> Column:

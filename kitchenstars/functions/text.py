@@ -33,3 +33,8 @@ def strip_accents(text: Column) -> Column:
 def fold_spelling(text: Column) -> Column:
     """Fold accents, case and spacing."""
     return fold_case_and_spaces(strip_accents(text))
+
+
+def words(text: Column) -> Column:
+    """The distinct words and emoji of a text."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}']+|\p{So}"), 0))

@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType
 
-_TIMESTAMP = r"\A\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?\z"
+_TIMESTAMP = r"\A(?!0000)\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?\z"
 _ID = r"\A(\d+)(\.0)?\z"
 
 
@@ -25,6 +25,11 @@ def all_equal(**values: object) -> Column:
     return reduce(and_, matches, F.lit(True))
 
 
+def checked(value: Column, condition: Column, complaint: str) -> Column:
+    """The value, failing the job on the first row that does not meet the condition."""
+    return F.when(condition, value).otherwise(F.raise_error(F.lit(complaint)))
+
+
 def finite(number: Column) -> Column:
     """The number, or null if it is NaN or infinite."""
     return F.when(F.abs(number) < math.inf, number)

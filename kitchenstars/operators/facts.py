@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from kitchenstars.functions.calendar import calendar_labels, order_date, order_hour, order_slot
 from kitchenstars.functions.scores import days_per_review, star_count, totals
+from kitchenstars.functions.values import all_present, checked
 from kitchenstars.operators.cleaning import complete_rows, review_columns, with_app
 from kitchenstars.operators.joins import balanced_join
 from kitchenstars.schemas import OPTION_FACT, PRODUCT_FACT, SELLER_COLUMNS, SLOT_FACT, STAR_COLUMNS
@@ -27,8 +28,8 @@ def with_labels(rows: DataFrame) -> DataFrame:
 
 
 def with_slot_features(lines: DataFrame, bounds: SlotBounds = SlotBounds()) -> DataFrame:
-    """Add the date, the hour and all calendar labels to rows that have a ``created_datetime``."""
-    placed = {"date": order_date(), "hour": order_hour(), "slot": order_slot(bounds)}
+    """Add the date, the hour and all calendar labels. A line without a time fails the job."""
+    placed = {"date": _needs_time(order_date()), "hour": order_hour(), "slot": order_slot(bounds)}
     return with_labels(lines.withColumns(placed))
 
 
@@ -37,15 +38,21 @@ def join_reviews(lines: DataFrame, reviews: DataFrame) -> DataFrame:
     return balanced_join(lines, review_columns(reviews), "order_id", how="left")
 
 
-def order_slots(lines: DataFrame, *details: str, bounds: SlotBounds = SlotBounds()) -> DataFrame:
-    """One row per order, seller, date, slot and detail of product lines that name their seller."""
-    return (
-        complete_rows(lines, *SELLER_COLUMNS, "country")
-        .select("order_id", *SELLER_COLUMNS, order_date(), "country", order_slot(bounds), *details)
-        .distinct()
+def line_slots(lines: DataFrame, *details: str, bounds: SlotBounds = SlotBounds()) -> DataFrame:
+    """The order, seller, date, slot and details of the lines that name their seller.
+
+    A line without a time fails the job, even if it would be left out for another reason.
+    """
+    return lines.where(_needs_time(all_present(*SELLER_COLUMNS, "country"))).select(
+        "order_id", *SELLER_COLUMNS, order_date(), "country", order_slot(bounds), *details
     )
 
 
+def order_slots(lines: DataFrame, *details: str, bounds: SlotBounds = SlotBounds()) -> DataFrame:
+    """The distinct ``line_slots`` of product lines: as a rule, one row per order and detail."""
+    return line_slots(lines, *details, bounds=bounds).distinct()
+
+
 def star_vectors(reviews: DataFrame, *details: str) -> DataFrame:
     """The distinct star flags per order and detail. A null flag differs from 0."""
     known = complete_rows(reviews, "order_id", *details)
@@ -66,11 +73,21 @@ def with_stars(rows: DataFrame, reviews: DataFrame) -> DataFrame:
     return balanced_join(rows, order_stars(reviews), "order_id", how="left")
 
 
-def slot_histogram(orders: DataFrame, reviews: DataFrame) -> DataFrame:
+def starred_sales(
+    lines: DataFrame, reviews: DataFrame, bounds: SlotBounds = SlotBounds()
+) -> DataFrame:
+    """One row per order and product, with the stars of the whole order."""
+    return with_stars(order_slots(lines, "product_name", bounds=bounds), reviews)
+
+
+def slot_histogram(starred: DataFrame) -> DataFrame:
     """Orders and stars per slot. An order with two different ratings counts twice."""
     weight = F.when(F.col("order_id").isNotNull(), F.coalesce("n_vectors", F.lit(1)))
-    rated = with_stars(orders, reviews).withColumn("n_orders", weight)
-    return rated.groupBy(*SLOT_GRAIN).agg(*totals("n_orders", *STAR_COLUMNS))
+    return (
+        starred.withColumn("n_orders", weight)
+        .groupBy(*SLOT_GRAIN)
+        .agg(*totals("n_orders", *STAR_COLUMNS))
+    )
 
 
 def option_histogram(orders: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -82,21 +99,21 @@ def option_histogram(orders: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
-def rated_sales(sales: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Give each named product of an order the stars of the whole order."""
-    return with_stars(complete_rows(sales, "product_name"), reviews)
-
-
-def product_histogram(rated: DataFrame) -> DataFrame:
-    """Stars per slot and product. Unreviewed sales give rows of zeros."""
-    histogram = rated.groupBy(*SLOT_GRAIN, "product_name").agg(*totals(*STAR_COLUMNS))
-    return histogram.withColumn("n_reviews", star_count())
+def product_histogram(sales: DataFrame) -> DataFrame:
+    """Stars per slot and product, from ``starred_sales``. Unreviewed sales give rows of zeros."""
+    return (
+        complete_rows(sales, "product_name")
+        .groupBy(*SLOT_GRAIN, "product_name")
+        .agg(*totals(*STAR_COLUMNS))
+        .withColumn("n_reviews", star_count())
+    )
 
 
-def product_totals(rated: DataFrame) -> DataFrame:
+def product_totals(sales: DataFrame) -> DataFrame:
     """Per product name: the days from first to last sale, its reviews, and days per review."""
     return (
-        rated.groupBy("product_name")
+        complete_rows(sales, "product_name")
+        .groupBy("product_name")
         .agg(
             F.datediff(F.max("date"), F.min("date")).alias("days_product"),
             F.sum(star_count()).alias("n_reviews"),
@@ -111,34 +128,56 @@ def passes(gate: ProductGate) -> Column:
     return (reviews > gate.min_reviews) & (F.col("days_product") >= gate.min_coeff * reviews)
 
 
-def eligible_only(rated: DataFrame, gate: ProductGate = ProductGate()) -> DataFrame:
-    """Keep all rows, reviewed or not, of the products that pass the gate."""
-    eligible = product_totals(rated).where(passes(gate)).select("product_name")
-    return balanced_join(rated, eligible, "product_name", how="left_semi")
+def eligible_only(sales: DataFrame, gate: ProductGate = ProductGate()) -> DataFrame:
+    """Keep all sales, reviewed or not, of the products that pass the gate."""
+    eligible = product_totals(sales).where(passes(gate)).select("product_name")
+    return balanced_join(sales, eligible, "product_name", how="left_semi")
 
 
-def finish_slot_fact(histogram: DataFrame, app: str) -> DataFrame:
-    """Turn counts at the slot grain into rows of the slot fact."""
+def as_slot_fact(histogram: DataFrame, app: str) -> DataFrame:
+    """Label a ``slot_histogram`` as rows of the slot fact."""
     labelled = with_labels(histogram).withColumn("score_n_orders", star_count())
     return with_app(labelled, app).select(SLOT_FACT.names)
 
 
-def slot_fact(orders: DataFrame, reviews: DataFrame, app: str = DEFAULT_APP) -> DataFrame:
-    """The slot fact, from the ``order_slots`` of product lines."""
-    return finish_slot_fact(slot_histogram(orders, reviews), app)
+def as_option_fact(histogram: DataFrame, app: str) -> DataFrame:
+    """Label an ``option_histogram`` as rows of the tag fact."""
+    return with_app(with_labels(histogram), app).select(OPTION_FACT.names)
 
 
-def option_fact(orders: DataFrame, reviews: DataFrame, app: str = DEFAULT_APP) -> DataFrame:
-    """The tag fact, from ``order_slots`` and reviews whose synonyms are folded."""
-    return with_app(with_labels(option_histogram(orders, reviews)), app).select(OPTION_FACT.names)
+def as_product_fact(histogram: DataFrame, app: str) -> DataFrame:
+    """Label a ``product_histogram`` as rows of the product fact."""
+    return with_app(with_labels(histogram), app).select(PRODUCT_FACT.names)
+
+
+def slot_fact(
+    lines: DataFrame, reviews: DataFrame, app: str = DEFAULT_APP, bounds: SlotBounds = SlotBounds()
+) -> DataFrame:
+    """Orders, rated orders and stars per branch, brand, day and slot, from product lines."""
+    return as_slot_fact(slot_histogram(with_stars(order_slots(lines, bounds=bounds), reviews)), app)
+
+
+def option_fact(
+    lines: DataFrame, reviews: DataFrame, app: str = DEFAULT_APP, bounds: SlotBounds = SlotBounds()
+) -> DataFrame:
+    """Reviews and stars per slot and tag, from product lines and reviews with folded synonyms."""
+    return as_option_fact(option_histogram(order_slots(lines, bounds=bounds), reviews), app)
 
 
 def product_fact(
-    sales: DataFrame, reviews: DataFrame, app: str = DEFAULT_APP, gate: ProductGate = ProductGate()
+    lines: DataFrame,
+    reviews: DataFrame,
+    app: str = DEFAULT_APP,
+    bounds: SlotBounds = SlotBounds(),
+    gate: ProductGate = ProductGate(),
 ) -> DataFrame:
-    """The product fact, from ``order_slots`` with the detail ``product_name``.
+    """Stars per slot and product, for the products that pass the gate.
 
     The gate comes before the aggregation, so the best sellers that it drops are never grouped.
     """
-    histogram = product_histogram(eligible_only(rated_sales(sales, reviews), gate))
-    return with_app(with_labels(histogram), app).select(PRODUCT_FACT.names)
+    sales = eligible_only(starred_sales(lines, reviews, bounds), gate)
+    return as_product_fact(product_histogram(sales), app)
+
+
+def _needs_time(value: Column) -> Column:
+    return checked(value, all_present("created_datetime"), "an order line has no created_datetime")

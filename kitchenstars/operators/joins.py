@@ -2,23 +2,31 @@
 
 from __future__ import annotations
 
+from typing import Literal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kitchenstars.functions.values import all_present
 
+JoinType = Literal["inner", "left", "left_semi", "left_anti"]
+
 
-def balanced_join(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti equi-join with the same result as ``rows.join``.
+def balanced_join(
+    rows: DataFrame, table: DataFrame, *keys: str, how: JoinType = "inner"
+) -> DataFrame:
+    """An equi-join with the same result as ``rows.join(table, keys, how)``.
 
     Rows with a null key match nothing, so they are salted over all tasks. The salt also gives both
     sides a shuffle of their own. Adaptive execution splits a hot key only then, and not when
     ``table`` arrives already partitioned from a ``groupBy`` on the same keys. Whether to broadcast
     is left to Spark, which goes by measured size.
     """
-
-    def salted(side: DataFrame) -> DataFrame:
-        salt = F.when(all_present(*keys), 0).otherwise(F.hash(*side.columns))
-        return side.withColumn("_salt", salt)
-
-    return salted(rows).join(salted(table), [*keys, "_salt"], how).drop("_salt")
+    keyed = F.when(all_present(*keys), 0)
+    keeps_unmatched = how in ("left", "left_anti")
+    salt = keyed.otherwise(F.hash(*rows.columns)) if keeps_unmatched else keyed
+    return (
+        rows.withColumn("_salt", salt)
+        .join(table.withColumn("_salt", keyed), [*keys, "_salt"], how)
+        .drop("_salt")
+    )

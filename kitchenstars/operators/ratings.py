@@ -9,7 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kitchenstars.functions.scores import has_valid_score, rating_measures, score_bit
+from kitchenstars.functions.scores import (
+    RATING_MEASURES,
+    has_valid_score,
+    mean_score,
+    rating_measures,
+    score_bit,
+    totals,
+)
 from kitchenstars.operators.cleaning import complete_rows, product_lines
 from kitchenstars.operators.joins import balanced_join
 
@@ -24,11 +31,29 @@ def distinct_orders(lines: DataFrame, *dimensions: Column | str) -> DataFrame:
     return complete_rows(product_lines(lines).select("order_id", *dimensions)).distinct()
 
 
+def order_headers(lines: DataFrame) -> DataFrame:
+    """One row per order with product lines: their earliest time and lowest branch and brand id."""
+    header = (F.min(name).alias(name) for name in ("created_datetime", "branch_id", "brand_id"))
+    return complete_rows(product_lines(lines), "order_id").groupBy("order_id").agg(*header)
+
+
 def with_ratings(rows: DataFrame, reviews: DataFrame, *, rated_only: bool = False) -> DataFrame:
-    """Add ``rating_measures`` of each row's order, without adding rows.
+    """Add the ``rating_measures`` of each row's order, without adding rows.
 
     However many reviews an order has, they cross the network as one small number.
     """
     scores = valid_ratings(reviews).groupBy("order_id").agg(F.bit_or(score_bit()).alias("_scores"))
     rated = balanced_join(rows, scores, "order_id", how="inner" if rated_only else "left")
-    return rated.withColumns(rating_measures(F.col("_scores"))).drop("_scores")
+    return rated.withColumns(rating_measures("_scores")).drop("_scores")
+
+
+def rated_orders(
+    lines: DataFrame, reviews: DataFrame, *dimensions: Column | str, rated_only: bool = False
+) -> DataFrame:
+    """The ``distinct_orders`` of some dimensions, each with its rating measures."""
+    return with_ratings(distinct_orders(lines, *dimensions), reviews, rated_only=rated_only)
+
+
+def rating_totals(rated: DataFrame, *keys: Column | str) -> DataFrame:
+    """Sum the rating measures by key and add ``avg_score``. The result can be summed again."""
+    return rated.groupBy(*keys).agg(*totals(*RATING_MEASURES)).withColumn("avg_score", mean_score())

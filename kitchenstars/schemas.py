@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -56,6 +58,20 @@ def schema_of(base: StructType | None = None, /, **columns: DataType) -> StructT
     return StructType([StructField(name, data_type) for name, data_type in types.items()])
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table without rows. The limit tells the optimizer so, which then runs no task for it."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
+def small_table(
+    spark: SparkSession, rows: Sequence[Mapping[str, object]], schema: StructType
+) -> DataFrame:
+    """A few rows of settings or results as a table whose size the planner knows."""
+    if not rows:
+        return empty_table(spark, schema)
+    return spark.createDataFrame(pa.Table.from_pylist(rows).select(schema.names), schema)
+
+
 ORDER_LINES = schema_of(
     order_id=LONG,
     created_datetime=WALL_CLOCK,

@@ -17,6 +17,16 @@ APP_CODES = {name: code for code, channel in CHANNELS.items() for name in (code,
 DEFAULT_COUNTRY = "AR"
 DEFAULT_APP = "RP"
 
+# The three facts, in the order in which they are written, and the tables that hold them.
+FACT_TABLES = {
+    "slot": "fct_slot_scores",
+    "option": "fct_option_scores",
+    "product": "fct_product_scores",
+}
+
+# The rank of an estimated percentile is off by at most one part in this many.
+PERCENTILE_ACCURACY = 10_000
+
 # Raw review tags and the tag that is reported in their place.
 TAG_SYNONYMS = {
     "Missing item(s)": "It wasn't what I ordered (missing items[s])",
@@ -70,14 +80,16 @@ class Selection:
         reviews_app: The app folder of the reviews, which does not follow the channel by itself.
         as_of: Read only the window of the previous and current month as of this day. ``None``
             reads the whole history.
-        known_before: Ignore what arrived on or after this day, to rebuild what an earlier run saw.
+        filed_before: Read only the lines filed before this day, as an earlier run saw them.
+        reviewed_before: Read only the reviews given before this day.
     """
 
     country: str = DEFAULT_COUNTRY
     app: str = DEFAULT_APP
     reviews_app: str = DEFAULT_APP
     as_of: date | None = None
-    known_before: date | None = None
+    filed_before: date | None = None
+    reviewed_before: date | None = None
 
     def __post_init__(self) -> None:
         for code in (self.app, self.reviews_app):
@@ -100,3 +112,8 @@ class Selection:
         if self.as_of is None:
             return None
         return (self.as_of - timedelta(days=self.as_of.day)).replace(day=1)
+
+    @property
+    def window_months(self) -> tuple[str, ...]:
+        """The two months of the window, written ``yyyy-MM``."""
+        return tuple(f"{day:%Y-%m}" for day in (self.window_start, self.as_of) if day)

@@ -1,13 +1,13 @@
 """The ways to replace rows of a table that has a ``date`` column, wherever it is stored.
 
-Every write takes three steps: stage the whole batch out of sight, audit it, and publish it in one
-move. A write that stops at any point leaves the table as it was, and can simply be run again.
+Every write stages the whole batch out of sight, looks at what it holds, and then publishes it in
+one move. A write that stops at any point leaves the table as it was, and can simply be run again.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
 from datetime import date
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kitchenstars.functions.values import all_equal
+from kitchenstars.functions.values import all_equal, all_present, checked
 from kitchenstars.operators.cleaning import conform
 
 Scope = Mapping[str, str]
@@ -38,12 +38,12 @@ class Slice:
     dates: tuple[date, ...] = ()
 
     def condition(self) -> Column:
-        """Whether a row lies in the slice. Never null."""
-        inside, day = all_equal(**self.scope), F.col("date")
+        """Whether a row lies in the slice."""
+        inside = all_equal(**self.scope)
         if self.start:
-            inside &= day.isNotNull() & (day >= self.start)
+            inside &= F.col("date") >= self.start
         if self.dates:
-            inside &= day.isNotNull() & day.isin(*self.dates)
+            inside &= F.col("date").isin(*self.dates)
         return inside
 
     def covers(self, other: Slice) -> bool:
@@ -60,14 +60,6 @@ class Slice:
         return all(other.scope.get(name, value) == value for name, value in self.scope.items())
 
 
-class Audit(NamedTuple):
-    """What a staged batch holds."""
-
-    n_rows: int
-    n_inside: int
-    first_date: date | None
-
-
 @dataclass(frozen=True)
 class WriteResult:
     """What a write did. ``cutoff`` is the batch's earliest date; only ``replaced`` changed rows."""
@@ -79,14 +71,12 @@ class WriteResult:
     cutoff: date | None
 
 
-class StagedBatch(Protocol):
-    """A batch that is safely stored but not yet visible."""
-
-    def audit(self, target: Slice) -> Audit:
-        """Count the rows, and those inside the slice, and find the earliest date."""
+class StagedBatch(NamedTuple):
+    """A batch that is safely stored. ``publish`` puts it in the place of a slice, all at once."""
 
-    def publish(self, target: Slice) -> None:
-        """Put the batch in the place of the slice's rows, all at once."""
+    n_rows: int
+    first_date: date | None
+    publish: Callable[[Slice], None]
 
 
 class DatedTable(ABC):
@@ -127,27 +117,24 @@ class DatedTable(ABC):
         single back-dated row would erase history that the batch does not rebuild.
         """
         scope = scope or {}
-        with self.stage(conform(batch, self.schema)) as staged:
-            n_rows, _, cutoff = self._checked(staged, Slice(scope))
+        with self.stage(self._fitted(batch, Slice(scope))) as (n_rows, cutoff, publish):
             if cutoff is None:
                 return WriteResult(self.name, scope, "empty", n_rows, cutoff)
             if not_before and cutoff < not_before:
                 return WriteResult(self.name, scope, "refused", n_rows, cutoff)
-            staged.publish(Slice(scope, start=cutoff))
+            publish(Slice(scope, start=cutoff))
         return WriteResult(self.name, scope, "replaced", n_rows, cutoff)
 
     def _replace(self, batch: DataFrame, target: Slice) -> WriteResult:
-        with self.stage(conform(batch, self.schema)) as staged:
-            n_rows, _, first_date = self._checked(staged, target)
-            staged.publish(target)
+        with self.stage(self._fitted(batch, target)) as (n_rows, first_date, publish):
+            publish(target)
         return WriteResult(self.name, target.scope, "replaced", n_rows, first_date)
 
-    def _checked(self, staged: StagedBatch, target: Slice) -> Audit:
-        """Reject rows outside the slice: writing the batch again would double them."""
-        audit = staged.audit(target)
-        if strays := audit.n_rows - audit.n_inside:
-            raise ValueError(f"{strays} rows of the batch for {self.name} lie outside {target}")
-        return audit
+    def _fitted(self, batch: DataFrame, target: Slice) -> DataFrame:
+        """Type a batch, and fail on a row outside the slice: a second write would double it."""
+        inside = all_present("date") & target.condition()
+        day = checked(F.col("date"), inside, f"a row for {self.name} lies outside {target}")
+        return conform(batch, self.schema).withColumn("date", day)
 
 
 class Store(Protocol):

@@ -4,21 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kitchenstars.operators.cleaning import conform
-from kitchenstars.schemas import BOOLEAN, LONG, schema_of
+from kitchenstars.operators.ranking import top_per_group
+from kitchenstars.schemas import BOOLEAN, LONG, empty_table, schema_of
 from kitchenstars.sinks.loads import LoadLog, Record
+from kitchenstars.workspace import cached
 
 
 class KeyedTable:
     """A table for one writer, in which a batch stores only the rows that it changes.
 
-    Readers take the latest version of each key. A batch is applied at most once under its id, so a
-    job or stream that is started again neither loses nor doubles a change. After ``compact_after``
-    batches the current rows are stored afresh, which bounds the versions that a reader compares.
+    Readers take the latest version of each key. Batches may carry rising numbers; one that the
+    table already holds is then skipped, so a job or stream that is started again neither loses nor
+    doubles a change. After ``compact_after`` batches the current rows are stored afresh, which
+    bounds the versions that a reader compares.
     """
 
     def __init__(
@@ -36,71 +39,91 @@ class KeyedTable:
         self._stored_schema = schema_of(schema, _version=LONG, _live=BOOLEAN)
         self._log = LoadLog(spark, path)
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that match a row of ``keys`` on its key columns."""
-        folders = [self._log.path(record) for record in self._current_loads()]
-        if not folders:
-            return self.spark.createDataFrame([], self.schema)
-        versions = self.spark.read.schema(self._stored_schema).parquet(*folders)
-        if keys is not None:
-            same_key = [versions[name].eqNullSafe(keys[name]) for name in self.key]
-            versions = versions.join(keys, same_key, "left_semi")
-        if len(folders) > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
-            versions = versions.withColumn("_age", F.row_number().over(newest_first))
-            versions = versions.where(F.col("_age") == 1)
-        return versions.where("_live").select(self.schema.names)
+    def read(self) -> DataFrame:
+        """The current rows; none if nothing has been written yet."""
+        folders = self._current_folders()
+        return self._latest(self._versions(folders), len(folders))
 
-    def has_applied(self, batch_id: int | str) -> bool:
-        """Whether a batch with this id is already part of the table."""
-        return any(record["batch_id"] == batch_id for record in self._log.records())
+    def last_changes(self) -> DataFrame:
+        """The current rows of at least those keys that the latest batch wrote."""
+        return self._latest(self._versions(self._current_folders()[:1]), 1)
 
-    def upsert(
-        self, rows: DataFrame, batch_id: int | str | None = None, keep: Column | None = None
-    ) -> None:
+    def holds(self, batch: int | None) -> bool:
+        """Whether the batch with this number, or a later one, has been written."""
+        latest = self._newest().get("batch")
+        return batch is not None and latest is not None and batch <= latest
+
+    def upsert(self, rows: DataFrame, batch: int | None = None, keep: Column | None = None) -> None:
         """Insert or replace one row per key. The keys of rows that fail ``keep`` are removed."""
-        if batch_id is not None and self.has_applied(batch_id):
+        if self.holds(batch):
             return
-        self._store(rows, keep, batch_id=batch_id, complete=False)
-        if len(self._current_loads()) > self._compact_after:
+        self._store(rows, batch, keep)
+        if len(self._current_folders()) > self._compact_after:
             self.compact()
 
     def merge(
-        self, changes: DataFrame, combine: Sequence[Column], batch_id: int | str | None = None
+        self, changes: DataFrame, combine: Sequence[Column], batch: int | None = None
     ) -> None:
-        """Fold one row per key into the stored row of that key, by the aggregates ``combine``."""
-        if not self._current_loads():
-            self.upsert(changes, batch_id)
+        """Fold one row per non-null key into the stored row of that key.
+
+        ``combine`` holds an aggregate for each column that changes; all others follow from the key.
+        """
+        if self.holds(batch):
+            return
+        changes, folders = conform(changes, self.schema), self._current_folders()
+        if not folders:
+            self.upsert(changes, batch)
             return
-        changes = conform(changes, self.schema).persist()
-        try:
-            both = self.read(changes).unionByName(changes)
-            self.upsert(both.groupBy(*self.key).agg(*combine), batch_id)
-        finally:
-            changes.unpersist()
+        fixed = changes.drop(*changes.agg(*combine).columns).columns
+        with cached(changes):
+            # Files are sorted by the first key column, so its range skips those that lie outside.
+            leading = F.col(self.key[0])
+            in_range = leading.between(*changes.agg(F.min(leading), F.max(leading)).first())
+            touched = self._versions(folders).where(in_range).join(changes, self.key, "left_semi")
+            both = self._latest(touched, len(folders)).unionByName(changes)
+            self.upsert(both.groupBy(*fixed).agg(*combine), batch)
 
     def compact(self) -> None:
         """Store the current rows as one load, so that readers need none of the earlier ones."""
-        self._store(self.read(), None, batch_id=None, complete=True)
+        self._store(self.read(), complete=True)
 
     def superseded_folders(self) -> list[str]:
         """Folders from before the last compaction, which a retention job may remove."""
-        records = self._log.records()
-        return [self._log.path(record) for record in records[: _last_complete(records)]]
+        return self._log.paths_except(self._current_folders())
+
+    def _newest(self) -> Record:
+        return next(self._log.newest_first(), {})
 
-    def _current_loads(self) -> list[Record]:
-        records = self._log.records()
-        return records[_last_complete(records) :]
+    def _current_folders(self) -> list[str]:
+        folders = []
+        for record in self._log.newest_first():
+            folders.append(self._log.path(record))
+            if record["complete"]:
+                break
+        return folders
 
-    def _store(self, rows: DataFrame, keep: Column | None, **details: object) -> None:
-        marks = {
-            "_version": F.lit(len(self._log.records())).cast("long"),
-            "_live": F.lit(True) if keep is None else keep,
-        }
-        folder = self._log.new_folder()
-        conform(rows.withColumns(marks), self._stored_schema).write.parquet(folder.path)
-        self._log.add(folder, **details)
+    def _versions(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return empty_table(self.spark, self._stored_schema)
+        return self.spark.read.schema(self._stored_schema).parquet(*folders)
 
+    def _latest(self, versions: DataFrame, n_loads: int) -> DataFrame:
+        if n_loads > 1:
+            versions = top_per_group(versions, self.key, [F.desc("_version")], 1)
+        return versions.where("_live").select(self.schema.names)
 
-def _last_complete(records: Sequence[Record]) -> int:
-    return max((at for at, record in enumerate(records) if record["complete"]), default=0)
+    def _store(
+        self,
+        rows: DataFrame,
+        batch: int | None = None,
+        keep: Column | None = None,
+        complete: bool = False,
+    ) -> None:
+        newest, folder = self._newest(), self._log.new_folder()
+        version = newest.get("version", 0) + 1
+        live = F.lit(True) if keep is None else keep
+        marked = rows.withColumns({"_version": F.lit(version).cast(LONG), "_live": live})
+        stored = conform(marked, self._stored_schema).sortWithinPartitions(self.key[0])
+        stored.write.parquet(folder.path)
+        batch = newest.get("batch") if batch is None else batch
+        self._log.add(folder, version=version, batch=batch, complete=complete)

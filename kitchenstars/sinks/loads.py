@@ -8,6 +8,7 @@ it in ``<table>/loads``. Stored files are never changed, and running readers are
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable, Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -36,13 +37,17 @@ class LoadLog:
         record = json.dumps({"folder": folder.name, **details}, default=str)
         files.write_text(self._spark, self._loads, f"{position:012d}-{folder.name}.json", record)
 
-    def records(self) -> list[Record]:
-        """All finished loads, oldest first."""
-        names = files.list_names(self._spark, self._loads)
-        for name in set(names) - set(self._seen):
-            self._seen[name] = json.loads(files.read_text(self._spark, f"{self._loads}/{name}"))
-        return [self._seen[name] for name in names]
+    def newest_first(self) -> Iterator[Record]:
+        """The finished loads. A record is read only when the caller gets to it."""
+        for name in reversed(files.list_names(self._spark, self._loads)):
+            if name not in self._seen:
+                self._seen[name] = json.loads(files.read_text(self._spark, f"{self._loads}/{name}"))
+            yield self._seen[name]
 
     def path(self, record: Record) -> str:
         """Where the rows of a load are."""
         return f"{self._rows}/{record['folder']}"
+
+    def paths_except(self, in_use: Iterable[str]) -> list[str]:
+        """The folders of finished loads other than the given ones."""
+        return sorted(set(map(self.path, self.newest_first())) - set(in_use))

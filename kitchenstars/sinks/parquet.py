@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kitchenstars.files import NewFolder
-from kitchenstars.sinks.dated import Audit, DatedTable, Slice, StagedBatch
+from kitchenstars.schemas import empty_table
+from kitchenstars.sinks.dated import DatedTable, Slice, StagedBatch
 from kitchenstars.sinks.loads import LoadLog, Record
-from kitchenstars.workspace import save
 
 
 class ParquetTable(DatedTable):
@@ -29,37 +28,39 @@ class ParquetTable(DatedTable):
         parts, newer = [], []
         for path, target in self._live_loads().items():
             rows = self.spark.read.schema(self.schema).parquet(path)
+            # As constants, the scope values let Spark skip the loads that a filter rules out.
+            rows = rows.withColumns({name: F.lit(value) for name, value in target.scope.items()})
             for replaced in filter(target.shares_scope, newer):
                 rows = rows.where(~replaced.condition())
-            # As constants, the scope values let Spark skip the loads that a filter rules out.
-            parts.append(rows.withColumns({k: F.lit(v) for k, v in target.scope.items()}))
+            parts.append(rows)
             newer.append(target)
-        if not parts:
-            return self.spark.createDataFrame([], self.schema)
-        return reduce(DataFrame.unionByName, parts)
+        return reduce(DataFrame.union, parts) if parts else empty_table(self.spark, self.schema)
 
     def superseded_folders(self) -> list[str]:
         """Folders of wholly replaced loads, which a retention job may remove."""
-        written = [self._log.path(record) for record in self._log.records()]
-        live = self._live_loads()
-        return [path for path in written if path not in live]
+        return self._log.paths_except(self._live_loads())
 
     @contextmanager
     def stage(self, batch: DataFrame) -> Iterator[StagedBatch]:
-        # Evenly sized files of few dates each, so that Parquet statistics prune reads by date.
-        clustered = batch.hint("rebalance", "date").sortWithinPartitions("date")
-        folder, staged = self._log.new_folder(), None
-        try:
-            staged = _StagedFolder(save(clustered, folder.path), folder, self._log)
-            yield staged
-        finally:
-            if staged is None or not staged.published:
-                folder.discard()
+        folder, written = self._log.new_folder(), Observation()
+        with ExitStack() as unless_published:
+            unless_published.callback(folder.discard)
+            # Evenly sized files of few dates each, so that Parquet statistics prune reads by date.
+            rows = batch.hint("rebalance", "date").sortWithinPartitions("date")
+            rows = rows.observe(written, F.count("*").alias("rows"), F.min("date").alias("first"))
+            rows.write.parquet(folder.path)
+
+            def publish(target: Slice) -> None:
+                # After an error the record may exist all the same, so from here on the rows stay.
+                unless_published.pop_all()
+                self._log.add(folder, **asdict(target))
+
+            yield StagedBatch(written.get["rows"], written.get["first"], publish)
 
     def _live_loads(self) -> dict[str, Slice]:
         """The loads that no later one has wholly replaced, newest first."""
         live: dict[str, Slice] = {}
-        for record in reversed(self._log.records()):
+        for record in self._log.newest_first():
             target = _slice_of(record)
             if not any(newer.covers(target) for newer in live.values()):
                 live[self._log.path(record)] = target
@@ -77,23 +78,6 @@ class ParquetStore:
         return ParquetTable(spark, f"{self.path}/{name}", schema)
 
 
-@dataclass
-class _StagedFolder:
-    rows: DataFrame
-    folder: NewFolder
-    log: LoadLog
-    published: bool = False
-
-    def audit(self, target: Slice) -> Audit:
-        summary = self.rows.agg(F.count("*"), F.count_if(target.condition()), F.min("date"))
-        return Audit(*summary.first())
-
-    def publish(self, target: Slice) -> None:
-        # Set first: after an error the record may exist all the same, so the rows must stay.
-        self.published = True
-        self.log.add(self.folder, **asdict(target))
-
-
 def _slice_of(record: Record) -> Slice:
     start = date.fromisoformat(record["start"]) if record["start"] else None
     return Slice(record["scope"], start, tuple(map(date.fromisoformat, record["dates"])))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitchenstars.functions.values import finite, parse_id, parse_timestamp
-from kitchenstars.schemas import STAR_COLUMNS, require_columns
+from kitchenstars.schemas import LONG, STAR_COLUMNS, require_columns
 from kitchenstars.sources.tables import read_table
 
 _ID_COLUMNS = ("branch_id", "brand_id")
@@ -38,7 +38,7 @@ def typed_lines(lines: DataFrame) -> DataFrame:
 def typed_reviews(reviews: DataFrame) -> DataFrame:
     """Turn floating-point star flags into whole numbers, and NaN and infinities into null."""
     require_columns(reviews.columns, STAR_COLUMNS, "the export")
-    return reviews.withColumns({name: finite(F.col(name)).cast("long") for name in STAR_COLUMNS})
+    return reviews.withColumns({name: finite(F.col(name)).try_cast(LONG) for name in STAR_COLUMNS})
 
 
 def cast_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from kitchenstars.operators.cleaning import fold_synonyms, review_columns
 from kitchenstars.schemas import LINE_FOLDERS, REVIEW_FOLDERS
 from kitchenstars.settings import Selection
-from kitchenstars.sources.scans import scan_product_lines, scan_reviews
-from kitchenstars.sources.tables import read_table
+from kitchenstars.sources.scans import is_partitioned, scan_product_lines, scan_reviews
+from kitchenstars.sources.tables import read_table, table_path
 from kitchenstars.workspace import work_folder
 
 FOLDER_COLUMNS = {"order_lines": LINE_FOLDERS, "reviews": REVIEW_FOLDERS}
@@ -22,23 +22,25 @@ def write_folders(rows: DataFrame, path: str, folder_columns: Sequence[str]) ->
     rows.hint("rebalance", *folder_columns).write.partitionBy(*folder_columns).parquet(path)
 
 
-def partition_table(spark: SparkSession, data_dir: str, name: str, path: str | None = None) -> str:
-    """File a flat ``order_lines`` or ``reviews`` table into partition folders; return the path."""
-    path = path or work_folder(spark, name)
-    write_folders(read_table(spark, data_dir, name), path, FOLDER_COLUMNS[name])
+def partitioned(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The path of ``order_lines`` or ``reviews`` as partition folders. A flat table is filed first."""
+    path = table_path(data_dir, name)
+    if not is_partitioned(spark, path):
+        path = work_folder(spark, name)
+        write_folders(read_table(spark, data_dir, name), path, FOLDER_COLUMNS[name])
     return path
 
 
 def scan_orders_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """All product lines of the default country and channel, read from partition folders."""
-    return scan_product_lines(spark, partition_table(spark, data_dir, "order_lines"), Selection())
+    return scan_product_lines(spark, partitioned(spark, data_dir, "order_lines"), Selection())
 
 
 def scan_orders_incremental(
     spark: SparkSession, data_dir: str, as_of: date = date(2024, 1, 15)
 ) -> DataFrame:
     """The product lines filed since the start of the month before ``as_of``."""
-    path = partition_table(spark, data_dir, "order_lines")
+    path = partitioned(spark, data_dir, "order_lines")
     return scan_product_lines(spark, path, Selection(as_of=as_of))
 
 
@@ -55,5 +57,5 @@ def scan_reviews_incremental(
 
 
 def _load_reviews(spark: SparkSession, data_dir: str, selection: Selection) -> DataFrame:
-    reviews = scan_reviews(spark, partition_table(spark, data_dir, "reviews"), selection)
+    reviews = scan_reviews(spark, partitioned(spark, data_dir, "reviews"), selection)
     return review_columns(fold_synonyms(reviews, read_table(spark, data_dir, "option_synonyms")))

@@ -1,7 +1,13 @@
-"""Pruned reads of one country and channel, over all history or the incremental window."""
+"""Pruned reads of one country and channel, over all history or the incremental window.
+
+Spark lists a whole folder tree before it prunes partitions. A scan therefore names the monthly
+folders that it needs, and neither lists nor reads any other. Flat data sets are filtered instead.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from datetime import date
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +18,7 @@ from kitchenstars import files
 from kitchenstars.functions.calendar import filed_date
 from kitchenstars.functions.values import all_equal
 from kitchenstars.operators.cleaning import product_lines, without_toppings
-from kitchenstars.schemas import ORDER_LINES, REVIEWS, require_columns
+from kitchenstars.schemas import ORDER_LINES, REVIEWS, STRING, empty_table, schema_of
 from kitchenstars.settings import Selection
 from kitchenstars.sources.tables import read_checked, table_path
 
@@ -22,8 +28,8 @@ def line_filter(selection: Selection) -> Column:
     wanted = all_equal(country=selection.country, app=selection.channel)
     if selection.as_of:
         wanted &= filed_date() >= selection.window_start
-    if selection.known_before:
-        wanted &= filed_date() < selection.known_before
+    if selection.filed_before:
+        wanted &= filed_date() < selection.filed_before
     return wanted
 
 
@@ -31,24 +37,63 @@ def review_filter(selection: Selection) -> Column:
     """The reviews of a selection. The window is exactly two monthly folders."""
     wanted = all_equal(country=selection.country, app=selection.reviews_app)
     if selection.as_of:
-        months = [f"{day:%Y-%m}" for day in (selection.window_start, selection.as_of)]
-        wanted &= F.col("year_month").isin(months)
-    if selection.known_before:
-        wanted &= F.col("reviewed_at") < F.lit(selection.known_before).cast("timestamp_ntz")
+        wanted &= F.col("year_month").isin(*selection.window_months)
+    if selection.reviewed_before:
+        wanted &= F.col("reviewed_at") < F.lit(selection.reviewed_before).cast("timestamp_ntz")
     return wanted
 
 
+def filed_before(lines: DataFrame, reviews: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
+    """The lines and reviews in the daily and monthly folders that had ended before a day."""
+    return lines.where(filed_date() < day), reviews.where(F.col("year_month") < f"{day:%Y-%m}")
+
+
+def is_partitioned(spark: SparkSession, path: str) -> bool:
+    """Whether a data set is a tree of partition folders."""
+    return bool(_subfolders(spark, path, "country"))
+
+
+def stored_scopes(spark: SparkSession, path: str) -> list[tuple[str, str]]:
+    """The few pairs of country and app folder that a data set holds."""
+    if countries := _subfolders(spark, path, "country"):
+        return [(c, app) for c in countries for app in _subfolders(spark, countries[c], "app")]
+    scopes = read_checked(spark, path, schema_of(country=STRING, app=STRING)).distinct()
+    return sorted(map(tuple, scopes.collect()))
+
+
+def scan_lines(
+    spark: SparkSession, path: str, selection: Selection, schema: StructType = ORDER_LINES
+) -> DataFrame:
+    """The order lines of a selection, of every type."""
+
+    def month_folders(scope: str) -> list[str]:
+        return [
+            folder
+            for year, year_folder in _subfolders(spark, scope, "year").items()
+            for month, folder in _subfolders(spark, year_folder, "month").items()
+            if date(int(year), int(month), 1) >= selection.window_start
+        ]
+
+    lines = _scan(spark, path, schema, selection, selection.channel, month_folders)
+    return lines.where(line_filter(selection))
+
+
 def scan_product_lines(spark: SparkSession, path: str, selection: Selection) -> DataFrame:
     """The product lines of a selection, without the topping columns."""
-    scope = f"country={selection.country}", f"app={selection.channel}"
-    lines = _scan(spark, path, ORDER_LINES, scope, line_filter(selection))
-    return without_toppings(product_lines(lines))
+    return without_toppings(product_lines(scan_lines(spark, path, selection)))
 
 
-def scan_reviews(spark: SparkSession, path: str, selection: Selection) -> DataFrame:
+def scan_reviews(
+    spark: SparkSession, path: str, selection: Selection, schema: StructType = REVIEWS
+) -> DataFrame:
     """The reviews of a selection, with their raw tags."""
-    scope = f"country={selection.country}", f"app={selection.reviews_app}"
-    return _scan(spark, path, REVIEWS, scope, review_filter(selection))
+
+    def month_folders(scope: str) -> list[str]:
+        stored = _subfolders(spark, scope, "year_month")
+        return [stored[month] for month in selection.window_months if month in stored]
+
+    reviews = _scan(spark, path, schema, selection, selection.reviews_app, month_folders)
+    return reviews.where(review_filter(selection))
 
 
 def selected_inputs(
@@ -62,23 +107,24 @@ def selected_inputs(
 
 
 def _scan(
-    spark: SparkSession, path: str, schema: StructType, scope: tuple[str, str], wanted: Column
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    selection: Selection,
+    app: str,
+    window_folders: Callable[[str], Sequence[str]],
 ) -> DataFrame:
-    """Read the wanted rows of a flat or partitioned data set.
-
-    Spark lists a whole folder tree before it prunes, so only the scope's own folder is opened.
-    """
-    countries = files.list_names(spark, path)
-    if not any(name.startswith("country=") for name in countries):
-        return read_checked(spark, path, schema).where(wanted)
-
-    folder = "/".join((path, *scope))
-    if scope[0] not in countries or not files.exists(spark, folder):
-        return spark.createDataFrame([], schema)
-
-    rows = spark.read.option("basePath", path).schema(schema).parquet(folder).where(wanted)
-    first = rows.select("_metadata.file_path").first()
-    sample = unquote(first.file_path) if first else folder
-    stored = spark.read.option("basePath", path).parquet(sample)
-    require_columns(stored.columns, schema.names, path)
-    return rows.select(*schema.names)
+    countries = _subfolders(spark, path, "country")
+    if not countries:
+        return read_checked(spark, path, schema)
+    country = countries.get(selection.country)
+    scope = country and _subfolders(spark, country, "app").get(app)
+    folders = scope and (window_folders(scope) if selection.as_of else [scope])
+    return read_checked(spark, path, schema, folders) if folders else empty_table(spark, schema)
+
+
+def _subfolders(spark: SparkSession, folder: str, column: str) -> dict[str, str]:
+    """The paths of the partition folders of a column, by their value."""
+    prefix = f"{column}="
+    names = (name for name in files.list_names(spark, folder) if name.startswith(prefix))
+    return {unquote(name.removeprefix(prefix)): f"{folder}/{name}" for name in names}

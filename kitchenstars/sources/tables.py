@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from kitchenstars import schemas
+from kitchenstars.operators.cleaning import fold_synonyms
 from kitchenstars.settings import TAG_SYNONYMS
 
 TABLE_SCHEMAS = {
@@ -26,13 +26,18 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read Parquet with a declared schema, failing where Spark would fill a column with nulls."""
-    stored = spark.read.parquet(path)
-    if stored.schema == schema:
-        return stored
+def read_checked(
+    spark: SparkSession, path: str, schema: StructType, folders: Sequence[str] = ()
+) -> DataFrame:
+    """Read a Parquet data set, or some of its partition folders, with a declared schema.
+
+    Spark would fill a column that the files lack with nulls; this raises instead.
+    """
+    options = {"basePath": path} if folders else {}
+    paths = folders or [path]
+    stored = spark.read.options(**options).parquet(paths[-1])
     schemas.require_columns(stored.columns, schema.names, path)
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    return spark.read.options(**options).schema(schema).parquet(*paths).select(schema.names)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,7 +50,15 @@ def lines_and_reviews(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
     return read_table(spark, data_dir, "order_lines"), read_table(spark, data_dir, "reviews")
 
 
-def synonym_table(spark: SparkSession, synonyms: Mapping[str, str] = TAG_SYNONYMS) -> DataFrame:
-    """A mapping from raw to reported tags, in the form of the ``option_synonyms`` table."""
-    pairs = pa.table({"option": list(synonyms), "score_option": list(synonyms.values())})
-    return spark.createDataFrame(pairs, schemas.OPTION_SYNONYMS)
+def lines_and_folded_reviews(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """All order lines, and all reviews with the reported tag in the place of the raw one."""
+    lines, reviews = lines_and_reviews(spark, data_dir)
+    return lines, fold_synonyms(reviews, read_table(spark, data_dir, "option_synonyms"))
+
+
+def read_synonyms(spark: SparkSession, path: str | None = None) -> DataFrame:
+    """The lookup from raw to reported tags: a stored table, or else the built-in one."""
+    if path:
+        return read_checked(spark, path, schemas.OPTION_SYNONYMS)
+    rows = [{"option": raw, "score_option": reported} for raw, reported in TAG_SYNONYMS.items()]
+    return schemas.small_table(spark, rows, schemas.OPTION_SYNONYMS)

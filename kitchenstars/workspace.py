@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,8 +24,10 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder, for a job whose caller names no output."""
-    return NewFolder(spark, shared_root(spark), label).path
+    """An unused path in the shared folder. What is written there lasts until the application ends."""
+    folder = NewFolder(spark, shared_root(spark), "work")
+    folder.discard_on_exit()
+    return f"{folder.path}/{label}"
 
 
 def save(rows: DataFrame, path: str) -> DataFrame:
@@ -36,9 +40,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage, for reuse or between the steps of a loop.
 
     Unlike a checkpoint, the written table lets later steps prune columns and gives the planner its
-    true size. It is removed when the application ends.
+    true size.
     """
-    folder = NewFolder(rows.sparkSession, shared_root(rows.sparkSession), "step")
-    stored = save(rows, folder.path)
-    folder.discard_on_exit()
-    return stored
+    return save(rows, work_folder(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for rows that are needed only within a block."""
+    folder = NewFolder(rows.sparkSession, shared_root(rows.sparkSession), "work")
+    try:
+        yield save(rows, folder.path)
+    finally:
+        folder.discard()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors within a block. Lost parts are computed again from lineage."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
