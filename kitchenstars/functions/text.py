@@ -1,4 +1,4 @@
-"""Folding of names and tags, so that spellings of the same text compare equal."""
+"""Folding and splitting of names and tags, so that spellings of the same text compare equal."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_WORD_OR_EMOJI = r"[\p{L}\p{N}']+|\p{So}"
+
 
 def fold_case_and_spaces(text: Column) -> Column:
     """Lower-case a text, remove its outer spaces and shrink runs of spaces to one."""
@@ -36,5 +38,15 @@ def fold_spelling(text: Column) -> Column:
 
 
 def words(text: Column) -> Column:
-    """The distinct words and emoji of a text."""
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}']+|\p{So}"), 0))
+    """The words and emoji of a text, in order."""
+    return F.regexp_extract_all(text, F.lit(_WORD_OR_EMOJI), 0)
+
+
+def phrases(word_list: Column, longest: int = 3) -> Column:
+    """The distinct runs of up to ``longest`` consecutive words."""
+
+    def starting_at(_: Column, index: Column) -> Column:
+        runs = (F.slice(word_list, index + 1, length) for length in range(1, longest + 1))
+        return F.array(*(F.array_join(run, " ") for run in runs))
+
+    return F.array_distinct(F.flatten(F.transform(word_list, starting_at)))

@@ -44,8 +44,9 @@ def with_cluster(profiles: DataFrame, k: int = 4, starts: int = 4) -> DataFrame:
     with cached(laid_out.sortWithinPartitions("branch_id").select("features")) as training:
 
         def fit(seed: int) -> KMeansModel:
-            kmeans = KMeans(k=k, seed=seed, initSteps=4, maxIter=300, predictionCol="cluster")
-            return kmeans.fit(training)
+            # Only the row solver copes with fewer distinct profiles than clusters.
+            kmeans = KMeans(k=k, seed=seed, initSteps=4, maxIter=300, solver="row")
+            return kmeans.setPredictionCol("cluster").fit(training)
 
         models = run_together(profiles.sparkSession, fit, range(starts))
     best = min(models, key=lambda model: round(model.summary.trainingCost / n_branches, 12))

@@ -1,14 +1,15 @@
 """Proposals for the hand-kept synonym lookup, learned from how tags are written and used.
 
-Tags that differ only in accents, case or spacing are one *spelling*. A spelling that the lookup does
-not know may then follow one other, more established spelling, on the strongest of these grounds:
+Tags that differ only in accents, case or spacing are one *spelling*. A spelling that the lookup
+does not know may then follow one more established spelling, on the strongest of these grounds:
 
-* ``wording``: they share most of their words;
+* ``typo``: it is one edit away from a common tag;
 * ``mention``: it is free text that contains every word of a common tag;
+* ``wording``: the two share half of their words and short phrases;
 * ``usage``: each is the tag most often chosen with the other, at nearly the same star levels.
 
-Their mean stars must be close in any case, which keeps "not late" apart from "late". Known spellings
-follow nothing, so two groups of the lookup are never merged.
+Their mean stars must be close in any case, which keeps "not late" apart from "late". Known
+spellings follow nothing, so two groups of the lookup are never merged.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitchenstars.functions.scores import mean_score, totals
-from kitchenstars.functions.text import fold_spelling, words
+from kitchenstars.functions.text import fold_spelling, phrases, words
 from kitchenstars.operators.components import with_component
 from kitchenstars.operators.joins import balanced_join
 from kitchenstars.operators.ranking import top_per_group
@@ -29,12 +30,14 @@ from kitchenstars.reports.tags import tag_uses, tags_chosen_together
 from kitchenstars.sources.tables import read_table
 from kitchenstars.workspace import materialize
 
-MIN_SHARED_WORDS = 0.6
-MIN_STAR_OVERLAP = 0.9
-MIN_SHARED_ORDERS = 5
-MAX_STAR_GAP = 1.5
+# Fewer orders than this make neither a group, nor a common tag, nor a habit of choosing two tags.
+MIN_ORDERS = 5
 # A tag is common from this share of all uses on, so there are at most 200 common ones.
 COMMON_SHARE = 0.005
+MIN_SAME_LETTERS = 0.8
+MIN_SHARED_PHRASES = 0.5
+MIN_STAR_OVERLAP = 0.9
+MAX_STAR_GAP = 1.5
 
 
 def propose_synonyms(reviews: DataFrame, synonyms: DataFrame) -> DataFrame:
@@ -42,33 +45,34 @@ def propose_synonyms(reviews: DataFrame, synonyms: DataFrame) -> DataFrame:
     uses = materialize(tag_uses(reviews))
     tags = materialize(_raw_tags(uses, synonyms))
     spellings = materialize(_spellings(tags))
+    all_uses = spellings.agg(*totals("n_orders")).first().n_orders
+    common = spellings.where(F.col("n_orders") >= max(COMMON_SHARE * all_uses, MIN_ORDERS))
     grounds = {
+        "typo": _typos(spellings, common),
+        "mention": _mentions(spellings, common),
         "wording": _alike_in_wording(spellings),
-        "mention": _mentions(spellings),
         "usage": _alike_in_usage(uses, tags),
     }
-    candidates = reduce(
-        DataFrame.unionByName,
-        (links.withColumn("evidence", F.lit(name)) for name, links in grounds.items()),
-    )
-    links = materialize(_strongest(candidates, spellings))
+    candidates = (links.withColumn("evidence", F.lit(name)) for name, links in grounds.items())
+    links = materialize(_strongest(reduce(DataFrame.unionByName, candidates), spellings))
 
     members = with_component(spellings, links)
     groups = members.groupBy("component").agg(
-        F.max_by("label", F.struct("weight", "node")).alias("score_option")
+        F.max_by("label", F.struct("weight", "node")).alias("score_option"),
+        F.sum("n_orders").alias("group_orders"),
     )
     return (
         balanced_join(members.select("node", "component"), groups, "component")
         .join(links, "node", "left")
         .join(tags.where(F.isnull("listed_as")), "node")
-        .where(F.col("option") != F.col("score_option"))
+        .where((F.col("option") != F.col("score_option")) & (F.col("group_orders") >= MIN_ORDERS))
         .fillna({"evidence": "spelling", "similarity": 1.0})
-        .select("option", "score_option", "evidence", "similarity", "n_orders", "avg_score")
+        .select("option", "score_option", "evidence", "similarity", "n_orders", "group_orders")
     )
 
 
 def tag_synonym_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw and free-text tags that seem to mean the same as another, ready to add to the lookup."""
+    """Raw and free-text tags that seem to mean the same as another, for a person to approve."""
     reviews = read_table(spark, data_dir, "reviews")
     return propose_synonyms(reviews, read_table(spark, data_dir, "option_synonyms"))
 
@@ -78,14 +82,14 @@ def _raw_tags(uses: DataFrame, synonyms: DataFrame) -> DataFrame:
     return (
         rating_totals(uses, F.col("item").alias("option"))
         .join(synonyms.withColumnRenamed("score_option", "listed_as"), "option", "full")
+        .where(F.trim("option") != "")
         .withColumn("text", fold_spelling(F.col("option")))
         .withColumn("node", F.md5("text"))
-        .where(F.trim("option") != "")
     )
 
 
 def _spellings(tags: DataFrame) -> DataFrame:
-    """One row per spelling. Its ``weight`` puts listed ones first, then the most used."""
+    """One row per spelling. Its ``weight`` favours the listed, then the much used and the short."""
     most_used = F.max_by("option", F.struct("n_orders", "option"))
     return (
         tags.groupBy("node", "text")
@@ -94,29 +98,34 @@ def _spellings(tags: DataFrame) -> DataFrame:
             F.coalesce(F.min("listed_as"), most_used).alias("label"),
             F.bool_or(F.isnotnull("listed_as")).alias("listed"),
         )
-        .select(
-            "node",
-            "label",
-            F.struct("listed", "n_orders").alias("weight"),
-            words(F.col("text")).alias("words"),
-            mean_score().alias("avg_score"),
-        )
+        .withColumn("weight", F.struct("listed", "n_orders", (-F.length("text")).alias("brevity")))
+        .withColumn("words", words(F.col("text")))
+        .withColumns({"words": F.array_distinct("words"), "phrases": phrases(F.col("words"))})
     )
 
 
-def _alike_in_wording(spellings: DataFrame) -> DataFrame:
-    similar = similar_wording(spellings).withColumnRenamed("jaccard", "similarity")
-    return similar.where(F.col("similarity") >= MIN_SHARED_WORDS)
+def _typos(spellings: DataFrame, common: DataFrame) -> DataFrame:
+    length = F.length("text")
+    intended = common.select(
+        F.col("node").alias("other"),
+        F.col("text").alias("intended"),
+        F.explode(F.sequence(length - 1, length + 1)).alias("length"),
+    )
+    return (
+        spellings.withColumn("length", length)
+        .join(intended, "length")
+        .where(F.levenshtein("text", "intended", 1) == 1)
+        .select("node", "other", F.try_divide(length - 1, length).alias("similarity"))
+        .where(F.col("similarity") >= MIN_SAME_LETTERS)
+    )
 
 
-def _mentions(spellings: DataFrame) -> DataFrame:
-    all_uses = spellings.agg(F.sum("weight.n_orders")).scalar()
-    common = spellings.where(
-        F.col("weight.n_orders") >= F.greatest(COMMON_SHARE * all_uses, F.lit(MIN_SHARED_ORDERS))
-    ).select(F.col("node").alias("other"), F.size("words").alias("needed"), F.explode("words"))
+def _mentions(spellings: DataFrame, common: DataFrame) -> DataFrame:
+    word = F.explode("words").alias("word")
+    sought = common.select(F.col("node").alias("other"), F.size("words").alias("needed"), word)
     return (
-        spellings.select("node", F.size("words").alias("n_words"), F.explode("words"))
-        .join(common, "col")
+        spellings.select("node", F.size("words").alias("n_words"), word)
+        .join(sought, "word")
         .groupBy("node", "other", "needed", "n_words")
         .count()
         .where(F.col("count") == F.col("needed"))
@@ -124,8 +133,13 @@ def _mentions(spellings: DataFrame) -> DataFrame:
     )
 
 
+def _alike_in_wording(spellings: DataFrame) -> DataFrame:
+    similar = similar_wording(spellings).withColumnRenamed("jaccard", "similarity")
+    return similar.where(F.col("similarity") >= MIN_SHARED_PHRASES)
+
+
 def _alike_in_usage(uses: DataFrame, tags: DataFrame) -> DataFrame:
-    pairs = tags_chosen_together(uses, MIN_SHARED_ORDERS)
+    pairs = tags_chosen_together(uses, MIN_ORDERS)
     sides = pairs.withColumn("option", F.explode(F.array("tag_a", "tag_b")))
     favourites = top_per_group(sides, ["option"], [F.desc("jaccard"), "tag_a", "tag_b"], 1)
     mutual = (
@@ -133,19 +147,21 @@ def _alike_in_usage(uses: DataFrame, tags: DataFrame) -> DataFrame:
         .join(tags.select("option", "node"), "option")
         .groupBy("tag_a", "tag_b", F.col("jaccard").alias("similarity"))
         .agg(F.min("node").alias("node"), F.max("node").alias("other"))
+        .where(F.col("node") != F.col("other"))
     )
-    both_ways = F.expr("stack(2, node, other, other, node) AS (node, other)")
-    return mutual.select(both_ways, "similarity")
+    return mutual.selectExpr("stack(2, node, other, other, node) AS (node, other)", "similarity")
 
 
 def _strongest(candidates: DataFrame, spellings: DataFrame) -> DataFrame:
     """Each unlisted spelling's best link to a more established one with similar stars."""
-    details = F.struct(F.struct("weight", "node").alias("standing"), "avg_score")
+    details = F.struct(F.struct("weight", "node").alias("standing"), mean_score().alias("stars"))
+    followers = spellings.where(~F.col("listed")).select("node", details.alias("follower"))
+    leaders = spellings.select(F.col("node").alias("other"), details.alias("leader"))
     allowed = (
-        candidates.join(spellings.where("NOT weight.listed").select("node", details.alias("a")), "node")
-        .join(spellings.select(F.col("node").alias("other"), details.alias("b")), "other")
-        .where(F.col("a.standing") < F.col("b.standing"))
-        .where(F.abs(F.col("a.avg_score") - F.col("b.avg_score")) <= MAX_STAR_GAP)
+        candidates.join(followers, "node")
+        .join(leaders, "other")
+        .where(F.col("follower.standing") < F.col("leader.standing"))
+        .where(F.abs(F.col("follower.stars") - F.col("leader.stars")) <= MAX_STAR_GAP)
     )
     best = top_per_group(allowed, ["node"], [F.desc("similarity"), "other", "evidence"], 1)
     return best.select("node", "other", "evidence", "similarity")

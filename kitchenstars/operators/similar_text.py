@@ -29,24 +29,21 @@ def one_edit_links(texts: DataFrame, *within: str) -> DataFrame:
     return cuts.select("node", first.alias("other")).where(F.col("node") != F.col("other"))
 
 
-def similar_wording(texts: DataFrame, bands: int = 16, band_size: int = 3) -> DataFrame:
-    """For each text, more used texts with many of its words: ``node``, ``other`` and ``jaccard``.
+def similar_wording(texts: DataFrame, bands: int = 16, band_size: int = 2) -> DataFrame:
+    """For each text, heavier ones with many of its phrases: ``node``, ``other`` and ``jaccard``.
 
-    ``texts`` has one row per ``node`` with its distinct ``words`` and its ``weight``. Texts fall
+    ``texts`` has one row per ``node`` with its distinct ``phrases`` and its ``weight``. Texts fall
     into MinHash buckets (Broder, 1997) and are compared with the heaviest text of each bucket, so
-    the work is linear however full a bucket gets. Equal sets of words always meet; the similarity
-    that is returned is exact.
+    the work is linear however full a bucket gets. The similarity that is returned is exact.
     """
 
-    def min_hash(seed: int) -> str:
-        return f"array_min(transform(words, word -> xxhash64({seed}, word)))"
+    def band_digest(band: int) -> str:
+        seeds = range(band * band_size, (band + 1) * band_size)
+        lowest = (f"array_min(transform(phrases, p -> xxhash64({seed}, p)))" for seed in seeds)
+        return f"xxhash64({', '.join(lowest)})"
 
-    signatures = (
-        ", ".join(min_hash(band * band_size + row) for row in range(band_size))
-        for band in range(bands)
-    )
-    bucket = F.explode(F.array(*(F.expr(f"xxhash64({signature})") for signature in signatures)))
-    members = texts.where(F.size("words") > 0).select("node", "weight", bucket.alias("bucket"))
+    bucket = F.explode(F.array(*(F.expr(band_digest(band)) for band in range(bands))))
+    members = texts.where(F.size("phrases") > 0).select("node", "weight", bucket.alias("bucket"))
     heaviest = members.groupBy("bucket").agg(
         F.max_by("node", F.struct("weight", "node")).alias("other")
     )
@@ -56,9 +53,9 @@ def similar_wording(texts: DataFrame, bands: int = 16, band_size: int = 3) -> Da
         .select("node", "other")
         .distinct()
     )
-    others = texts.select(F.col("node").alias("other"), F.col("words").alias("other_words"))
-    shared = F.size(F.array_intersect("words", "other_words"))
-    either = F.size(F.array_union("words", "other_words"))
+    others = texts.select(F.col("node").alias("other"), F.col("phrases").alias("other_phrases"))
+    shared = F.size(F.array_intersect("phrases", "other_phrases"))
+    either = F.size(F.array_union("phrases", "other_phrases"))
     return (
         candidates.join(texts, "node")
         .join(others, "other")

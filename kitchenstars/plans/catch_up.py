@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterable, Sequence
-from dataclasses import asdict, replace
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kitchenstars import files
-from kitchenstars.plans.refresh import RefreshSettings, Report, refresh
+from kitchenstars.plans.refresh import RefreshSettings, Report, refresh, report_json
 from kitchenstars.plans.runs import folder_settings
 from kitchenstars.settings import DEFAULT_APP, DEFAULT_COUNTRY
 from kitchenstars.workspace import work_folder
@@ -42,11 +41,6 @@ def catch_up(
     return reports
 
 
-def report_json(report: Report) -> str:
-    """A run's report as one line of JSON."""
-    return json.dumps({fact: asdict(result) for fact, result in report.items()}, default=str)
-
-
 def refresh_scheduled_runs(
     spark: SparkSession,
     data_dir: str,

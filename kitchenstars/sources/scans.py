@@ -49,13 +49,15 @@ def filed_before(lines: DataFrame, reviews: DataFrame, day: date) -> tuple[DataF
 
 
 def is_partitioned(spark: SparkSession, path: str) -> bool:
-    """Whether a data set is a tree of partition folders."""
-    return bool(_subfolders(spark, path, "country"))
+    """Whether a data set is a tree of partition folders, which may still be without any."""
+    names = files.list_names(spark, path)
+    return files.exists(spark, path) and all(name.startswith("country=") for name in names)
 
 
 def stored_scopes(spark: SparkSession, path: str) -> list[tuple[str, str]]:
     """The few pairs of country and app folder that a data set holds."""
-    if countries := _subfolders(spark, path, "country"):
+    if is_partitioned(spark, path):
+        countries = _subfolders(spark, path, "country")
         return [(c, app) for c in countries for app in _subfolders(spark, countries[c], "app")]
     scopes = read_checked(spark, path, schema_of(country=STRING, app=STRING)).distinct()
     return sorted(map(tuple, scopes.collect()))
@@ -114,10 +116,9 @@ def _scan(
     app: str,
     window_folders: Callable[[str], Sequence[str]],
 ) -> DataFrame:
-    countries = _subfolders(spark, path, "country")
-    if not countries:
+    if not is_partitioned(spark, path):
         return read_checked(spark, path, schema)
-    country = countries.get(selection.country)
+    country = _subfolders(spark, path, "country").get(selection.country)
     scope = country and _subfolders(spark, country, "app").get(app)
     folders = scope and (window_folders(scope) if selection.as_of else [scope])
     return read_checked(spark, path, schema, folders) if folders else empty_table(spark, schema)

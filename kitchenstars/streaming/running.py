@@ -28,6 +28,12 @@ STREAM_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # These rules drop the filters of an input without new files. That changes which columns of the
+    # state are nullable, and Spark then refuses to resume the stream.
+    "spark.sql.optimizer.excludedRules": (
+        "org.apache.spark.sql.catalyst.optimizer.ConvertToLocalRelation,"
+        "org.apache.spark.sql.catalyst.optimizer.PropagateEmptyRelation"
+    ),
 }
 _FILED_MONTH = {"order_lines": filed_month, "reviews": review_month}
 
