@@ -114,7 +114,7 @@ def support_rating_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmapped_option_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tags that the synonym lookup misses, with a suggestion where only case or spacing differs."""
+    """The tags that the lookup misses, with a suggestion where only case or spacing differs."""
     synonyms = read_table(spark, data_dir, "option_synonyms")
     folded = fold_case_and_spaces(F.col("option")).alias("folded")
     suggestions = synonyms.groupBy(folded).agg(F.min("score_option").alias("suggestion"))

@@ -112,7 +112,8 @@ _FOLD = "regexp_replace(trim(lower({}), ' '), ' +', ' ', 'g')"
 UNMAPPED_OPTION_TAGS = f"""
 SELECT r.option, count(DISTINCT order_id) AS n_orders, min(year_month) AS first_month,
     max(year_month) AS last_month, min(score_option) AS suggestion
-FROM reviews r LEFT JOIN option_synonyms s ON {_FOLD.format("s.option")} = {_FOLD.format("r.option")}
+FROM reviews r LEFT JOIN option_synonyms s
+    ON {_FOLD.format("s.option")} = {_FOLD.format("r.option")}
 WHERE r.option IS NOT NULL AND r.option NOT IN (SELECT option FROM option_synonyms)
 GROUP BY r.option"""
 

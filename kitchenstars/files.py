@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless it is there."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones. A missing folder is empty."""
     file_system, location = _locate(spark, folder)
@@ -57,8 +63,15 @@ class NewFolder:
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
         self.name = f"{label}-{uuid4().hex}"
         self.path = f"{parent}/{self.name}"
+        self._spark = spark
         self._file_system, self._location = _locate(spark, self.path)
 
+    def move_into(self, parent: str) -> None:
+        """Hand the written folder over to an existing one, where it appears all at once."""
+        _, target = _locate(self._spark, f"{parent}/{self.name}")
+        if not self._file_system.rename(self._location, target):
+            raise OSError(f"could not move {self.path} into {parent}")
+
     def discard(self) -> None:
         """Remove the folder with what this run wrote into it."""
         self._file_system.delete(self._location, True)

@@ -16,12 +16,12 @@ _ID = r"\A(\d+)(\.0)?\z"
 
 def all_present(*names: str) -> Column:
     """Whether none of the columns is null. Unlike ``dropna``, this reaches the Parquet scan."""
-    return reduce(and_, (F.col(name).isNotNull() for name in names), F.lit(True))
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
 
 
 def all_equal(**values: object) -> Column:
     """Whether every named column holds the given value. Never null."""
-    matches = (F.col(name).eqNullSafe(F.lit(value)) for name, value in values.items())
+    matches = (F.equal_null(name, F.lit(value)) for name, value in values.items())
     return reduce(and_, matches, F.lit(True))
 
 

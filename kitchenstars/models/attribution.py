@@ -53,7 +53,7 @@ def own_scores(
 
         for _ in range(max_steps):
             products, residual_norm = _step(_with_image(products, shared))
-            # No eigenvalue is below the penalty, which turns the residual into a bound on the error.
+            # No eigenvalue is below the penalty, so the residual bounds the error.
             if residual_norm <= tolerance * penalty:
                 own_score = (mean + F.col("effect")).alias("own_score")
                 plain = mean_score().alias("plain_avg")
@@ -68,7 +68,7 @@ def product_rating_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_image(products: DataFrame, shared: DataFrame) -> DataFrame:
-    """Multiply ``direction`` by the matrix. Only orders with several products lie off its diagonal."""
+    """Multiply ``direction`` by the matrix. Only orders of several products are off-diagonal."""
     others = F.sum("direction").over(Window.partitionBy("order_id")) - F.col("direction")
     pull = (
         shared.join(products.select("product_name", "direction"), "product_name")

@@ -89,7 +89,7 @@ def complaint_quality(predictions: DataFrame) -> Quality:
 def review_tag_prediction(
     spark: SparkSession, data_dir: str, split: date = date(2023, 12, 1), output: str | None = None
 ) -> DataFrame:
-    """The likely complaint of every badly rated order from ``split`` on, stored with its quality."""
+    """The likely complaint of each badly rated order from ``split`` on, stored with hit rates."""
     predictions = predict_complaints(*lines_and_folded_reviews(spark, data_dir), split)
     folder = output or work_folder(spark, "complaints")
     stored = store_with_quality(predictions, complaint_quality, folder)

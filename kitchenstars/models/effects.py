@@ -19,7 +19,7 @@ from kitchenstars.workspace import materialize
 
 
 def adjusted_scores(cells: DataFrame, passes: int = 10, shrinkage: float = 5) -> DataFrame:
-    """Fit the effects to ``n_ratings`` and ``star_sum`` per ``branch_id``, ``brand_id`` and ``slot``.
+    """Fit the effects to the rating totals per ``branch_id``, ``brand_id`` and ``slot``.
 
     No window holds more than one row per brand and slot, whatever the orders and branches.
     """

@@ -18,14 +18,14 @@ from kitchenstars.operators.joins import balanced_join
 from kitchenstars.operators.ranking import top_per_group
 from kitchenstars.workspace import materialize
 
-# Up to this many items, pairing an order costs less than looking it up. Results do not depend on it.
+# Up to this many items, pairing an order is cheaper than looking it up. No result depends on it.
 WIDE_ORDER = 64
 
 
 def frequent_pairs(
     items: DataFrame, min_orders: int, pairing: Column | None = None, wide: int = WIDE_ORDER
 ) -> DataFrame:
-    """One row per ``a`` and ``b`` that share at least ``min_orders`` orders, counted in ``n_orders``.
+    """One row per items ``a`` and ``b`` that share enough orders, counted in ``n_orders``.
 
     Args:
         items: One row per ``order_id`` and ``item``; it is read several times, so store it first.

@@ -36,7 +36,7 @@ def resolve_requests(requests: DataFrame) -> DataFrame:
         absent = ~F.array_contains(keys, key)
         return F.when(absent, default).when(is_text(key), F.upper(given[key].cast("string")))
 
-    flag = F.get_json_object("payload", "$.fg_history")
+    flag = F.from_json("payload", "fg_history string")["fg_history"]
     history = F.when(~is_text("fg_history") & flag.rlike(_TRUE_OR_NON_ZERO_INTEGER), True)
     parsed = requests.select(
         "request_id",

@@ -196,7 +196,7 @@ def tag_app(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cast_fact_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids and dates of the valid exported lines, typed by the strict cast that guards writes."""
+    """The ids and dates of valid exported lines, typed by the strict cast that guards writes."""
     valid = with_problem(read_table(spark, data_dir, "export_lines")).where("problem IS NULL")
     columns = schema_of(order_id=STRING, branch_id=LONG, brand_id=LONG, date=DATE)
     return cleaning.conform(valid.withColumnRenamed("created_datetime", "date"), columns)

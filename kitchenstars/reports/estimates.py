@@ -45,7 +45,7 @@ def combine_sketches(sketches: DataFrame, *keys: Column | str) -> DataFrame:
 def distinct_orders_rollup(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Each brand's distinct orders and products per month and overall, from stored daily sketches."""
+    """Each brand's distinct orders and products per month and overall, from daily sketches."""
     sketches = daily_sketches(read_table(spark, data_dir, "order_lines"))
     stored = save(sketches, output or work_folder(spark, "daily_sketches"))
     period = F.explode(F.array(year_month(F.col("date")), F.lit("all")))

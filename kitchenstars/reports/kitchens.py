@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kitchenstars.functions.calendar import clock_hour
+from kitchenstars.functions.scores import totals
 from kitchenstars.operators.ratings import rated_orders, rating_totals
 from kitchenstars.sources.tables import lines_and_reviews
 
@@ -50,38 +51,34 @@ def kitchen_load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def low_rating_streaks(spark: SparkSession, data_dir: str, min_orders: int = 3) -> DataFrame:
     """Runs of consecutive badly rated orders at a branch. Unrated orders end nothing.
 
-    The orders of one streak have the same number of well rated orders before them.
+    Each well rated order starts a new piece of its hour. Only the first and the last piece of an
+    hour can belong to a longer streak, so only those are lined up across a branch's hours.
     """
     lines, reviews = lines_and_reviews(spark, data_dir)
     orders = rated_orders(lines, reviews, "branch_id", "created_datetime", rated_only=True)
-    in_hour = Window.partitionBy("branch_id", "hour").orderBy("created_datetime", "order_id")
-    start = F.struct(F.col("created_datetime").alias("started_at"), "order_id")
-    low = F.col("n_low") > 0
+    placed, low, piece = F.col("created_datetime"), F.col("n_low") > 0, F.col("piece")
+    hour = Window.partitionBy("branch_id", "hour")
+    is_enclosed = (piece > 0) & (piece < F.max(piece).over(hour))
+    start = F.struct(placed.alias("started_at"), F.col("order_id").alias("first_order_id"))
     pieces = (
-        orders.withColumn("hour", clock_hour(F.col("created_datetime")))
-        .withColumn("good_in_hour", F.count_if(~low).over(in_hour))
-        .where(low)
-    )
-    earlier_hours = Window.partitionBy("branch_id").orderBy("hour")
-    hours = (
-        orders.groupBy("branch_id", clock_hour(F.col("created_datetime")).alias("hour"))
-        .agg(F.count_if(~low).alias("n_good"))
-        .withColumn("good_before", F.sum("n_good").over(earlier_hours) - F.col("n_good"))
+        orders.withColumn("hour", clock_hour(placed))
+        .withColumn("piece", F.count_if(~low).over(hour.orderBy(placed, "order_id")))
+        .groupBy("branch_id", "hour", "piece")
+        .agg(
+            F.min(F.when(low, start)).alias("start"),
+            F.max(F.when(low, placed)).alias("ended_at"),
+            F.count_if(low).alias("n_orders"),
+        )
+        .withColumn("enclosed_in", F.when(is_enclosed, F.col("hour")))
+        .where(F.isnull("enclosed_in") | (F.col("n_orders") >= min_orders))
     )
+    lined_up = Window.partitionBy("branch_id", "enclosed_in").orderBy("hour", "piece")
     return (
-        pieces.join(hours, ["branch_id", "hour"])
-        .groupBy("branch_id", F.col("good_before") + F.col("good_in_hour"))
+        pieces.withColumn("streak", F.count_if(piece > 0).over(lined_up))
+        .groupBy("branch_id", "enclosed_in", "streak")
         .agg(
-            F.min(start).alias("start"),
-            F.max("created_datetime").alias("ended_at"),
-            F.count("*").alias("n_orders"),
+            F.min("start").alias("start"), F.max("ended_at").alias("ended_at"), *totals("n_orders")
         )
         .where(F.col("n_orders") >= min_orders)
-        .select(
-            "branch_id",
-            "start.started_at",
-            F.col("start.order_id").alias("first_order_id"),
-            "ended_at",
-            "n_orders",
-        )
+        .select("branch_id", "start.*", "ended_at", "n_orders")
     )

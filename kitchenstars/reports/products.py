@@ -51,7 +51,7 @@ def product_pair_ratings(spark: SparkSession, data_dir: str, min_orders: int = 5
 
 
 def product_launch_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products by month of first sale: how many still sell, and how they are rated, week by week."""
+    """Products by month of first sale: how many still sell, and their ratings, week by week."""
     product = ("country", "product_name")
     cohort = ("country", "launch_month")
     sales = rated_orders(*lines_and_reviews(spark, data_dir), *product, order_date())

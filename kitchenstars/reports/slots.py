@@ -84,7 +84,7 @@ def week_weekend_rating_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dense_slot_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every slot from a branch's first day to its last, idle ones too, with the last known rating."""
+    """Every slot from a branch's first day to its last, idle or not, with its latest rating."""
     orders = rated_orders(*lines_and_reviews(spark, data_dir), "branch_id", "created_datetime")
     per_day = len(SLOT_NAMES)
     day_start = F.unix_date("date") * per_day

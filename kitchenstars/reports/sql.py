@@ -58,7 +58,8 @@ WITH busy AS (
     FROM {_TIMED} GROUP BY ALL
 ), calendar AS (
     SELECT *, unnest({list(_SLOTS.values())}) AS slot_time FROM (
-        SELECT branch_id, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date
+        SELECT branch_id,
+            unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date
         FROM busy GROUP BY branch_id)
 )
 SELECT branch_id, date, slot_time, coalesce(taken, 0) AS n_orders, coalesce(given, 0) AS n_ratings,
@@ -90,8 +91,8 @@ WITH ranked AS (
     GROUP BY country, month, branch_id HAVING n_ratings > 4
 )
 SELECT r.*, p.place AS previous_place
-FROM ranked r LEFT JOIN ranked p
-    ON p.country = r.country AND p.branch_id = r.branch_id AND p.month = r.month - INTERVAL 1 MONTH"""
+FROM ranked r LEFT JOIN ranked p ON p.country = r.country AND p.branch_id = r.branch_id
+    AND p.month = r.month - INTERVAL 1 MONTH"""
 
 BRAND_RATING_CHANGE_SPLIT = f"""
 WITH ratings AS (
@@ -133,7 +134,8 @@ WITH ratings AS (
         avg(score) FILTER (date < change_date) AS avg_before,
         avg(score) FILTER (date >= change_date) AS avg_after,
         n_before * n_after / (n_before + n_after) * pow(avg_after - avg_before, 2) AS gain
-    FROM (SELECT DISTINCT branch_id, date AS change_date FROM ratings) JOIN ratings USING (branch_id)
+    FROM (SELECT DISTINCT branch_id, date AS change_date FROM ratings)
+    JOIN ratings USING (branch_id)
     GROUP BY branch_id, change_date HAVING n_before >= 10 AND n_after >= 10
 )
 FROM (FROM splits QUALIFY gain >= 0.999999999 * max(gain) OVER (PARTITION BY branch_id))

@@ -41,7 +41,7 @@ def top_complaint_tags(spark: SparkSession, data_dir: str, top: int = 3) -> Data
 
 
 def tag_uses(reviews: DataFrame) -> DataFrame:
-    """One row per order and tag, the ``item``, with the measures of the scores that came with it."""
+    """One row per order and tag, the ``item``, with the measures of the scores it came with."""
     return (
         complete_rows(valid_ratings(reviews), "option")
         .groupBy("order_id", F.col("option").alias("item"))
@@ -51,7 +51,7 @@ def tag_uses(reviews: DataFrame) -> DataFrame:
 
 
 def tags_chosen_together(uses: DataFrame, min_orders: int) -> DataFrame:
-    """Pairs of tags from stored ``tag_uses``, with the overlap of their orders and of their stars."""
+    """Pairs of tags from stored ``tag_uses``, with the overlap of their orders and stars."""
     pairs = frequent_pairs(uses.select("order_id", "item"), min_orders)
     either = F.col("a.n_orders") + F.col("b.n_orders") - F.col("n_orders")
     return with_item_details(pairs, rating_totals(uses, "item")).select(

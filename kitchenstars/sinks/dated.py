@@ -70,6 +70,10 @@ class WriteResult:
     n_rows: int
     cutoff: date | None
 
+    def __str__(self) -> str:
+        scope = "/".join(self.scope.values()) or "all scopes"
+        return f"{self.table} ({scope}): {self.status}, {self.n_rows} rows from {self.cutoff}"
+
 
 class StagedBatch(NamedTuple):
     """A batch that is safely stored. ``publish`` puts it in the place of a slice, all at once."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,7 +12,7 @@ from kitchenstars.operators.cleaning import conform
 from kitchenstars.operators.ranking import top_per_group
 from kitchenstars.schemas import BOOLEAN, LONG, empty_table, schema_of
 from kitchenstars.sinks.loads import LoadLog, Record
-from kitchenstars.workspace import cached
+from kitchenstars.workspace import materialized
 
 
 class KeyedTable:
@@ -42,11 +42,12 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The current rows; none if nothing has been written yet."""
         folders = self._current_folders()
-        return self._latest(self._versions(folders), len(folders))
+        versions = self._versions(folders)
+        return self._latest(versions) if len(folders) > 1 else self._live(versions)
 
     def last_changes(self) -> DataFrame:
         """The current rows of at least those keys that the latest batch wrote."""
-        return self._latest(self._versions(self._current_folders()[:1]), 1)
+        return self._live(self._versions(self._current_folders()[:1]))
 
     def holds(self, batch: int | None) -> bool:
         """Whether the batch with this number, or a later one, has been written."""
@@ -57,7 +58,7 @@ class KeyedTable:
         """Insert or replace one row per key. The keys of rows that fail ``keep`` are removed."""
         if self.holds(batch):
             return
-        self._store(rows, batch, keep)
+        self._store(self._as_next_version(rows, keep), batch)
         if len(self._current_folders()) > self._compact_after:
             self.compact()
 
@@ -75,17 +76,19 @@ class KeyedTable:
             self.upsert(changes, batch)
             return
         fixed = changes.drop(*changes.agg(*combine).columns).columns
-        with cached(changes):
-            # Files are sorted by the first key column, so its range skips those that lie outside.
-            leading = F.col(self.key[0])
-            in_range = leading.between(*changes.agg(F.min(leading), F.max(leading)).first())
-            touched = self._versions(folders).where(in_range).join(changes, self.key, "left_semi")
-            both = self._latest(touched, len(folders)).unionByName(changes)
+        # Files are sorted by the first key column, so its range skips those that lie outside.
+        leading, bounds = F.col(self.key[0]), Observation()
+        changes = changes.observe(bounds, F.min(leading).alias("low"), F.max(leading).alias("high"))
+        with materialized(changes) as changes:
+            stored = self._versions(folders)
+            nearby = stored.where(leading.between(bounds.get["low"], bounds.get["high"]))
+            touched = nearby.join(changes, self.key, "left_semi")
+            both = self._latest(touched.unionByName(self._as_next_version(changes)), per_key=2)
             self.upsert(both.groupBy(*fixed).agg(*combine), batch)
 
     def compact(self) -> None:
         """Store the current rows as one load, so that readers need none of the earlier ones."""
-        self._store(self.read(), complete=True)
+        self._store(self._as_next_version(self.read()), complete=True)
 
     def superseded_folders(self) -> list[str]:
         """Folders from before the last compaction, which a retention job may remove."""
@@ -107,23 +110,22 @@ class KeyedTable:
             return empty_table(self.spark, self._stored_schema)
         return self.spark.read.schema(self._stored_schema).parquet(*folders)
 
-    def _latest(self, versions: DataFrame, n_loads: int) -> DataFrame:
-        if n_loads > 1:
-            versions = top_per_group(versions, self.key, [F.desc("_version")], 1)
+    def _latest(self, versions: DataFrame, per_key: int = 1) -> DataFrame:
+        return self._live(top_per_group(versions, self.key, [F.desc("_version")], per_key))
+
+    def _live(self, versions: DataFrame) -> DataFrame:
         return versions.where("_live").select(self.schema.names)
 
-    def _store(
-        self,
-        rows: DataFrame,
-        batch: int | None = None,
-        keep: Column | None = None,
-        complete: bool = False,
-    ) -> None:
-        newest, folder = self._newest(), self._log.new_folder()
-        version = newest.get("version", 0) + 1
+    def _next_version(self) -> int:
+        return self._newest().get("version", 0) + 1
+
+    def _as_next_version(self, rows: DataFrame, keep: Column | None = None) -> DataFrame:
         live = F.lit(True) if keep is None else keep
-        marked = rows.withColumns({"_version": F.lit(version).cast(LONG), "_live": live})
-        stored = conform(marked, self._stored_schema).sortWithinPartitions(self.key[0])
-        stored.write.parquet(folder.path)
-        batch = newest.get("batch") if batch is None else batch
-        self._log.add(folder, version=version, batch=batch, complete=complete)
+        marks = {"_version": F.lit(self._next_version()).cast(LONG), "_live": live}
+        return conform(rows.withColumns(marks), self._stored_schema)
+
+    def _store(self, versions: DataFrame, batch: int | None = None, complete: bool = False) -> None:
+        folder = self._log.new_folder()
+        versions.sortWithinPartitions(self.key[0]).write.parquet(folder.path)
+        batch = self._newest().get("batch") if batch is None else batch
+        self._log.add(folder, version=self._next_version(), batch=batch, complete=complete)

@@ -33,9 +33,13 @@ class ParquetTable(DatedTable):
             for replaced in filter(target.shares_scope, newer):
                 rows = rows.where(~replaced.condition())
             parts.append(rows)
-            newer.append(target)
+            newer = [target, *(other for other in newer if not target.covers(other))]
         return reduce(DataFrame.union, parts) if parts else empty_table(self.spark, self.schema)
 
+    def compact(self) -> None:
+        """Store the current rows as one load. No other write may run at the same time."""
+        self.replace(self.read())
+
     def superseded_folders(self) -> list[str]:
         """Folders of wholly replaced loads, which a retention job may remove."""
         return self._log.paths_except(self._live_loads())
@@ -64,6 +68,8 @@ class ParquetTable(DatedTable):
             target = _slice_of(record)
             if not any(newer.covers(target) for newer in live.values()):
                 live[self._log.path(record)] = target
+            if target == Slice():
+                break
         return live
 
 

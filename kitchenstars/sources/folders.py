@@ -23,7 +23,7 @@ def write_folders(rows: DataFrame, path: str, folder_columns: Sequence[str]) ->
 
 
 def partitioned(spark: SparkSession, data_dir: str, name: str) -> str:
-    """The path of ``order_lines`` or ``reviews`` as partition folders. A flat table is filed first."""
+    """The path of an input table as partition folders. A flat table is first copied into them."""
     path = table_path(data_dir, name)
     if not is_partitioned(spark, path):
         path = work_folder(spark, name)

@@ -159,7 +159,7 @@ def stream_option_fact(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def stream_product_gate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The products that pass the gate after all stored lines and reviews have come in as streams."""
+    """The products that pass the gate after all stored lines and reviews have streamed in."""
     replay = Replay(spark, data_dir, output)
     spans, passing = product_gate_tables(spark, f"{replay.folder}/product_gate")
     lines, reviews = replay.stream("order_lines"), replay.stream("reviews")

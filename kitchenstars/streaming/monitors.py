@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -59,12 +59,7 @@ def maintain_load_windows(
 
     A stream has no distinct count, so each order and each brand is let into a window only once.
     """
-    members = F.inline(
-        F.array(
-            F.struct(F.lit(False).alias("is_brand"), F.col("order_id").alias("id")),
-            F.struct(F.lit(True).alias("is_brand"), F.col("brand_id").alias("id")),
-        )
-    )
+    members = F.expr("stack(2, order_id, 1, 0, brand_id, 0, 1) AS (id, n_orders, n_brands)")
     counts = (
         complete_rows(product_lines(lines), "order_id", "branch_id")
         .withColumn("window", F.window("created_datetime", length, every))
@@ -72,7 +67,7 @@ def maintain_load_windows(
         .where(F.isnotnull("id"))
         .dropDuplicates()
         .groupBy("branch_id", "window_start")
-        .agg(F.count_if(~F.col("is_brand")).alias("n_orders"), F.count_if("is_brand").alias("n_brands"))
+        .agg(*totals("n_orders", "n_brands"))
     )
     return for_each_batch(counts, table.upsert).outputMode("update")
 
@@ -88,7 +83,8 @@ def maintain_order_ratings(
     orders = distinct_orders(lines, "branch_id", "created_datetime")
     ratings = complete_rows(valid_ratings(reviews).select("order_id", "reviewed_at", "score"))
     placed, given = F.col("created_datetime"), F.col("reviewed_at")
-    matches = orders.join(ratings.distinct(), "order_id").where(given.between(placed, placed + within))
+    in_time = given.between(placed, placed + within)
+    matches = orders.join(ratings.distinct(), "order_id").where(in_time)
 
     def apply(batch: DataFrame, number: int) -> None:
         found = batch.where(given.isNotNull()).withColumn("stands", F.lit(True))
@@ -108,24 +104,18 @@ def maintain_alerts(
     min_low: int = 2,
     min_share: float = 0.5,
 ) -> DataStreamWriter:
-    """Raise an alert when a branch's ratings of a day are mostly bad, and withdraw it if that turns.
+    """Keep an alert standing for as long as a branch's ratings of a day are mostly bad.
 
     ``reviews`` is a stream; the order lines are already stored.
     """
-
-    def event(n_rated: int, n_low: int, at: str | None = None) -> Column:
-        return F.struct(
-            F.lit(n_rated).alias("n_rated"),
-            F.lit(n_low).alias("n_low"),
-            (F.col(at) if at else F.lit(None).cast(WALL_CLOCK)).alias("first_low_at"),
-        )
-
     # Without repeats, an order is rated once and low once per day, however many reviews it has.
-    events = F.when(has_low_score(), F.array(event(1, 0), event(0, 1), event(0, 0, "reviewed_at")))
+    events = """stack(3, 1, 0, NULL, 0, int(low), NULL, 0, 0, if(low, reviewed_at, NULL))
+        AS (n_rated, n_low, first_low_at)"""
     news = (
         complete_rows(valid_ratings(reviews), "reviewed_at")
-        .withColumn("review_date", F.col("reviewed_at").cast(DATE))
-        .select("order_id", "review_date", F.inline(events.otherwise(F.array(event(1, 0)))))
+        .withColumns({"review_date": F.col("reviewed_at").cast(DATE), "low": has_low_score()})
+        .selectExpr("order_id", "review_date", events)
+        .where("n_rated + n_low > 0 OR first_low_at IS NOT NULL")
         .distinct()
     )
 

@@ -7,20 +7,22 @@ keys of it.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from functools import partial, reduce
-from itertools import batched
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date
+from functools import reduce
+from itertools import batched, product
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from kitchenstars import files
 from kitchenstars.functions.calendar import filed_month, review_month
 from kitchenstars.operators.joins import balanced_join
 from kitchenstars.session import run_together, session_defaults
 from kitchenstars.sources.tables import TABLE_SCHEMAS, read_table
-from kitchenstars.workspace import cached, work_folder
+from kitchenstars.workspace import materialized, work_folder
 
 STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -39,7 +41,7 @@ _FILED_MONTH = {"order_lines": filed_month, "reviews": review_month}
 
 
 def read_stream(spark: SparkSession, path: str, table: str, max_files: int = 10_000) -> DataFrame:
-    """The files of an input table as they land in a folder. A backlog is taken in several batches."""
+    """The files of an input table as they land in a folder. A backlog takes several batches."""
     reader = spark.readStream.schema(TABLE_SCHEMAS[table])
     return reader.option("maxFilesPerTrigger", max_files).parquet(path)
 
@@ -56,13 +58,15 @@ def drain(spark: SparkSession, writer: DataStreamWriter, progress: str) -> None:
 
 
 def for_each_batch(rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """A writer that hands over each batch with rows, computed just once, and its number."""
+    """A writer that hands over each batch with its number.
+
+    The batch is stored first. So the stream's state advances exactly once, however often ``apply``
+    reads the rows, and ``apply`` runs in the caller's session, where adaptive execution is on.
+    """
 
     def handle(batch: DataFrame, number: int) -> None:
-        # State is saved only for a batch that is read to its end, even one the table already holds.
-        with cached(batch):
-            if batch.count():
-                apply(batch, number)
+        with materialized(batch, rows.sparkSession) as stored:
+            apply(stored, number)
 
     return rows.writeStream.foreachBatch(handle)
 
@@ -89,21 +93,27 @@ class Replay:
     def stream(self, table: str) -> DataFrame:
         """The stream on which the rows of an input table will arrive."""
         self._inputs[table] = read_table(self._spark, self._data_dir, table)
-        self._inputs[table].limit(0).write.parquet(self._inbox(table))
-        return read_stream(self._spark, self._inbox(table), table)
+        files.make_folder(self._spark, self._inbox(table))
+        return read_stream(self._spark, f"{self._inbox(table)}/*", table)
 
     def run(self, writers: Mapping[str, DataStreamWriter], deliveries: int = 3) -> None:
-        """Deliver all rows in the order of their folders, and drain each named writer in between."""
+        """Deliver all rows in filing order, and drain each named writer after each delivery."""
         filed = (rows.select(_FILED_MONTH[table]()) for table, rows in self._inputs.items())
         months = sorted(month for (month,) in reduce(DataFrame.union, filed).distinct().collect())
-        for due in batched(months, ceil(len(months) / deliveries) or 1):
-            run_together(self._spark, partial(self._deliver, months=due), self._inputs)
+        periods = list(batched(months, ceil(len(months) / deliveries) or 1))
+        parcels = list(product(self._inputs, periods))
+        packed = dict(zip(parcels, run_together(self._spark, self._pack, parcels)))
+        for period in periods:
+            for table in self._inputs:
+                packed[table, period].move_into(self._inbox(table))
             for name, writer in writers.items():
                 drain(self._spark, writer, f"{self.folder}/progress/{name}")
 
-    def _deliver(self, table: str, months: tuple) -> None:
-        due = self._inputs[table].where(_FILED_MONTH[table]().isin(*months))
-        due.write.mode("append").parquet(self._inbox(table))
+    def _pack(self, parcel: tuple[str, Sequence[date]]) -> files.NewFolder:
+        table, months = parcel
+        folder = files.NewFolder(self._spark, f"{self.folder}/undelivered", f"{months[0]:%Y-%m}")
+        self._inputs[table].where(_FILED_MONTH[table]().isin(*months)).write.parquet(folder.path)
+        return folder
 
     def _inbox(self, table: str) -> str:
         return f"{self.folder}/inbox/{table}"

@@ -24,16 +24,16 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder. What is written there lasts until the application ends."""
+    """An unused path in the shared folder, for files that last until the application ends."""
     folder = NewFolder(spark, shared_root(spark), "work")
     folder.discard_on_exit()
     return f"{folder.path}/{label}"
 
 
-def save(rows: DataFrame, path: str) -> DataFrame:
-    """Write rows to a new Parquet folder and return them as stored."""
+def save(rows: DataFrame, path: str, reader: SparkSession | None = None) -> DataFrame:
+    """Write rows to a new Parquet folder and read them back, by default in their own session."""
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -46,11 +46,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+def materialized(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
     """Like ``materialize``, for rows that are needed only within a block."""
     folder = NewFolder(rows.sparkSession, shared_root(rows.sparkSession), "work")
     try:
-        yield save(rows, folder.path)
+        yield save(rows, folder.path, reader)
     finally:
         folder.discard()
 

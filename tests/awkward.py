@@ -25,10 +25,10 @@ STAPLES = ["Fries", "fries ", "", "Café", "Café", "\U0001f354", "Ａ"]
 TAGS = [None, "", "Late", " late", "Food quality", "FOOD  QUALITY ", "Put all ingredients"]
 TAGS += ["Slow", "\U0001f44e", "Ａ", 'cold,\n"again"']
 TIMES = [None, "", "today", "2023-02-30 10:00:00", "2023-12-01 24:00:00", "01/12/2023 10:00"]
-TIMES += ["2023-12-01", "2023-12-01 10:00:00Z", "2023-12-01 10:00:00.1234567", "\t2023-12-01 10:00:00"]
+TIMES += [f"2023-12-01{rest}" for rest in ("", " 10:00:00Z", " 10:00:00.1234567", " 10:00:00\t")]
 IDS = [None, "", "n/a", " 12 ", "0012", "12.0", "12.00", "12.5", "-12", "+12", "1e3", "12\n"]
 IDS += [str(2**63 - 1), str(2**63), "0" * 30 + "12", "١٢"]
-PAYLOADS = [None, "", "null", "7", "{}", " {} ", "[{}]", "{} {}", "{},{}", "{'app': 'RP'}", '{"app"']
+PAYLOADS = [None, "", "null", "7", "{}", " {} ", "[{}]", "{} {}", "{},{}", "{'a': 1}", '{"app"']
 PAYLOADS += [f'{{"fg_history": {flag}}}' for flag in ("1", "0", "-2", "1.0", '"1"', "true", "[1]")]
 PAYLOADS += [f'{{"app": {app}}}' for app in ('"peya"', '"Rappi"', '"web"', '" RP"', "null", "1")]
 PAYLOADS += [f'{{"country": {name}}}' for name in ('"cl"', '""', '"uy"', "null", "54", "{}")]
@@ -124,7 +124,8 @@ def _spoiled(rng: random.Random, rows: list[Row], keep: tuple[str, ...]) -> list
 
 
 def _as_text(row: Row, keep: tuple[str, ...]) -> Row:
-    return {name: value if name in keep or value is None else str(value) for name, value in row.items()}
+    given = {name: value for name, value in row.items() if value is not None}
+    return {name: value if name in keep else str(value) for name, value in given.items()}
 
 
 def _exported_line(rng: random.Random, row: Row) -> Row:

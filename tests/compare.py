@@ -41,7 +41,7 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     order = [(name, "ascending") for name in exact + rounded]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     if any(actual[name] != expected[name] for name in exact):
-        for got, wanted in zip(actual.select(exact).to_pylist(), expected.select(exact).to_pylist()):
+        for got, wanted in zip(*(table.select(exact).to_pylist() for table in (actual, expected))):
             assert got == wanted, (got, wanted)
     for name in rounded:
         assert actual[name].is_null() == expected[name].is_null(), name

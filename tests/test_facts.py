@@ -82,7 +82,7 @@ def test_each_product_gets_the_stars_of_its_order(spark):
 
 
 def test_gate_keeps_rarely_reviewed_products_with_their_unreviewed_sales(spark):
-    cases = {"on both bounds": (20, 5), "too short": (19, 5), "too few": (100, 4)}
+    cases = {"just enough": (20, 5), "too short": (19, 5), "too few": (100, 4)}
     cases |= {"best seller": (60, 100), "unreviewed": (30, 0), "sold once": (0, 0)}
     lines, reviews, first = [], [], datetime(2023, 9, 1)
     for product, (days, n_reviews) in cases.items():
@@ -92,7 +92,7 @@ def test_gate_keeps_rarely_reviewed_products_with_their_unreviewed_sales(spark):
         lines.append(line(len(lines), first, product))
         lines.append(line(len(lines), first + timedelta(days), product))
     fact = facts.product_fact(*inputs(spark, lines, reviews))
-    assert values(fact, "product_name", "n_reviews") == [("on both bounds", 0), ("on both bounds", 5)]
+    assert values(fact, "product_name", "n_reviews") == [("just enough", 0), ("just enough", 5)]
 
 
 def test_null_order_ids_match_nothing_and_are_not_counted(spark):

@@ -78,7 +78,8 @@ def test_a_change_feed_leaves_equal_rows_out(spark):
 
 
 def test_compaction_writes_one_file_per_small_folder_and_never_overwrites(spark, tmp_path):
-    lines = [line(1), line(1, filed="2024-01-09"), line(2, filed="2024-02-01"), line(3, "2024-01-09")]
+    late = [line(1, filed="2024-01-09"), line(2, filed="2024-02-01")]
+    lines = [line(1), *late, line(3, "2024-01-09")]
     data_dir = data_folder(tmp_path / "data", order_lines=lines)
     before = {file: file.read_bytes() for file in Path(data_dir).iterdir()}
     folders = compact_order_lines(spark, data_dir, f"{tmp_path}/clean")

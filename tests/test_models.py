@@ -14,6 +14,7 @@ import pytest
 from kitchenstars import models
 from kitchenstars.models.clusters import SHARES
 from kitchenstars.operators.sql import DATE, folded, orders, rated, slot_time
+from kitchenstars.settings import SLOT_LABELS
 from tests.awkward import awkward_tables
 from tests.compare import assert_matches_sql, run_sql
 from tests.rows import data_folder, line, review, values
@@ -38,7 +39,8 @@ def with_later_reviews_changed(tmp_path, **changes):
 
 def test_effects_match_backfitting_on_single_ratings(spark, awkward):
     ratings = f"""
-        SELECT branch_id::VARCHAR AS branch, brand_id::VARCHAR AS brand, {slot_time()} AS slot, score
+        SELECT branch_id::VARCHAR AS branch, brand_id::VARCHAR AS brand,
+            {slot_time()} AS slot, score
         FROM {rated("branch_id, brand_id, created_datetime")} WHERE score IS NOT NULL"""
     ratings = run_sql(awkward, ratings).to_pandas()
     mean, expected = ratings.score.mean(), {}
@@ -184,9 +186,9 @@ def test_the_forecast_covers_active_branches_and_ignores_later_orders(spark, tmp
             count(*) FILTER (day = DATE '2024-01-15' + n::INT % 7) AS baseline,
             count(*) FILTER (day = DATE '2024-01-22' + n::INT) AS actual
         FROM (
-            SELECT DISTINCT branch_id, unnest(range(14)) AS n, slot_time
-            FROM (SELECT branch_id, unnest((SELECT list(DISTINCT slot_time) FROM placed)) AS slot_time
-                  FROM placed WHERE day BETWEEN '2023-12-25' AND '2024-01-21'))
+            SELECT *, unnest({list(SLOT_LABELS)}) AS slot_time FROM (
+                SELECT DISTINCT branch_id, unnest(range(14)) AS n
+                FROM placed WHERE day BETWEEN '2023-12-25' AND '2024-01-21'))
         LEFT JOIN placed USING (branch_id, slot_time) GROUP BY ALL"""
     assert_matches_sql(found.drop("forecast"), data_dir, grid)
     forecasts = {row[:3]: row.forecast for row in found.collect()}

@@ -23,7 +23,8 @@ def numbers(spark, rows, *names, last=LONG):
 def test_a_balanced_join_is_a_join(spark, how):
     rows = numbers(spark, [(1, 1), (1, 1), (2, 2), (None, 3), (None, None)], "key", "a")
     table = numbers(spark, [(1, 5), (1, 6), (3, 7), (None, 8)], "key", "b")
-    assert values(balanced_join(rows, table, "key", how=how)) == values(rows.join(table, "key", how))
+    expected = values(rows.join(table, "key", how))
+    assert values(balanced_join(rows, table, "key", how=how)) == expected
 
 
 @pytest.mark.parametrize(("min_orders", "wide"), [(1, 2), (3, 0), (3, 5), (5, 3), (3, 100)])
@@ -35,7 +36,8 @@ def test_pairs_are_exact_whichever_orders_are_set_aside(spark, min_orders, wide)
         shared.update(combinations(items, 2))
         id_sums.update(dict.fromkeys(combinations(items, 2), order_id))
     rows = [(order_id, item, order_id) for order_id, items in enumerate(orders) for item in items]
-    pairs = frequent_pairs(numbers(spark, rows, "order_id", "item", "id_sum"), min_orders, wide=wide)
+    items = numbers(spark, rows, "order_id", "item", "id_sum")
+    pairs = frequent_pairs(items, min_orders, wide=wide)
     expected = [(*pair, n, id_sums[pair]) for pair, n in shared.items() if n >= min_orders]
     assert values(pairs, "a", "b", "n_orders", "id_sum") == sorted(expected)
 
@@ -54,7 +56,8 @@ def test_components_of_a_long_chain_a_hub_and_loners(spark):
     random.Random(0).shuffle(nodes)
     chain, hub, loners = nodes[:300], nodes[300:390], nodes[390:]
     links = [*zip(chain, chain[1:]), *((hub[0], node) for node in hub), (chain[5], chain[4])]
-    found = with_component(numbers(spark, zip(nodes), "node"), numbers(spark, links, "node", "other"))
+    links = numbers(spark, links, "node", "other")
+    found = with_component(numbers(spark, zip(nodes), "node"), links)
     expected = dict.fromkeys(chain, min(chain)) | dict.fromkeys(hub, min(hub))
     assert dict(values(found)) == expected | {node: node for node in loners}
 
@@ -62,6 +65,7 @@ def test_components_of_a_long_chain_a_hub_and_loners(spark):
 def test_ranks_across_bands_share_places_on_ties(spark):
     rng = random.Random(0)
     rows = [(rng.randrange(3), rng.randrange(-20, 20) / 7) for _ in range(200)]
-    ranked = rank_descending(numbers(spark, rows, "group", "value", last=DOUBLE), ["group"], "value", 1)
+    table = numbers(spark, rows, "group", "value", last=DOUBLE)
+    ranked = rank_descending(table, ["group"], "value", band_width=1)
     expected = [(g, v, 1 + sum(h == g and w > v for h, w in rows)) for g, v in rows]
     assert values(ranked) == sorted(expected)
