@@ -10,15 +10,14 @@ from kitchenstars.audits.lines import (
     conflicting_order_headers,
     order_count_reconciliation,
     order_lines_quality,
-    refresh_cutoff_audit,
 )
 from kitchenstars.audits.reviews import (
-    late_review_loss,
     orphan_reviews,
     review_flag_audit,
     support_rating_overlap,
     unmapped_option_tags,
 )
+from kitchenstars.audits.window import late_review_loss, refresh_cutoff_audit, refresh_window_sweep
 
 __all__ = [
     "coeff_percentiles",
@@ -31,6 +30,7 @@ __all__ = [
     "product_gate_drift",
     "product_gate_stats",
     "refresh_cutoff_audit",
+    "refresh_window_sweep",
     "review_flag_audit",
     "support_rating_overlap",
     "unmapped_option_tags",

@@ -1,11 +1,11 @@
-"""Checks of the order lines: what a refresh would drop, count twice or erase."""
+"""Checks of the order lines: what a refresh would drop or count twice."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kitchenstars.functions.calendar import filed_date, filed_month, order_date
+from kitchenstars.functions.calendar import filed_date, order_date
 from kitchenstars.functions.values import all_present
 from kitchenstars.operators.cleaning import complete_rows, is_product, product_lines
 from kitchenstars.operators.facts import order_slots, with_stars
@@ -104,37 +104,3 @@ def order_count_reconciliation(
     )
     both = source.join(fact, "date", "left").fillna(0)
     return both.withColumn("n_extra", F.col("fact_orders") - F.col("n_counted"))
-
-
-def refresh_cutoff_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each possible incremental window, its cutoff and the orders that it would erase.
-
-    A back-dated line pulls the cutoff before the window. Orders dated from there on whose lines
-    were all filed earlier would then be deleted and not rebuilt.
-    """
-    scope = ["country", "app"]
-    lines = product_lines(read_table(spark, data_dir, "order_lines"))
-    filings = complete_rows(lines, *SELLER_COLUMNS).select(
-        *scope, "order_id", order_date(), filed_month().alias("filed")
-    )
-    this_and_later = Window.partitionBy(scope).orderBy(F.desc("window_start"))
-    windows = (
-        filings.groupBy(*scope, F.col("filed").alias("window_start"))
-        .agg(F.min("date").alias("earliest"))
-        .select(*scope, "window_start", F.min("earliest").over(this_and_later).alias("cutoff"))
-    )
-    order_days = (
-        complete_rows(filings, "order_id")
-        .groupBy(*scope, "order_id", "date")
-        .agg(F.max("filed").alias("last_filed"))
-        .groupBy(*scope, "date", "last_filed")
-        .count()
-    )
-    start, cutoff = F.col("window_start"), F.col("cutoff")
-    erased = F.when((F.col("date") >= cutoff) & (F.col("last_filed") < start), F.col("count"))
-    # Both sides have one row per month or day of a scope, so the calendar bounds this join.
-    return (
-        windows.join(order_days, scope, "left")
-        .groupBy(*scope, start, cutoff, (cutoff >= start).alias("safe"))
-        .agg(F.sum(erased.otherwise(0)).alias("n_orders_erased"))
-    )

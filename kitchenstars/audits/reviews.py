@@ -1,17 +1,17 @@
-"""Checks of the reviews: which are wrong, which reach no fact, and which come too late."""
+"""Checks of the reviews: which are wrong, which reach no fact, and which tags go unmapped."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kitchenstars.functions.calendar import filed_month, review_month, year_month
-from kitchenstars.functions.scores import has_valid_score, rating_measures, score_bit
+from kitchenstars.functions.calendar import review_month, year_month
+from kitchenstars.functions.scores import has_valid_score, score_bit
 from kitchenstars.functions.text import fold_case_and_spaces
 from kitchenstars.functions.values import all_present
 from kitchenstars.operators.cleaning import complete_rows, is_product
 from kitchenstars.operators.joins import balanced_join
-from kitchenstars.operators.ratings import rated_orders, valid_ratings
+from kitchenstars.operators.ratings import valid_ratings
 from kitchenstars.schemas import REVIEW_FOLDERS, SELLER_COLUMNS, STAR_COLUMNS, STARS
 from kitchenstars.settings import CHANNELS, DEFAULT_APP
 from kitchenstars.sources.tables import lines_and_reviews, read_table
@@ -129,33 +129,3 @@ def unmapped_option_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     unmapped = tags.join(synonyms, "option", "left_anti").select("*", folded)
     return unmapped.join(suggestions, "folded", "left").drop("folded")
-
-
-def late_review_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many ratings the two-month window never picks up, and how that shifts the average.
-
-    A rating is caught only if it is filed in its order's month or the one after.
-    """
-    lines, reviews = lines_and_reviews(spark, data_dir)
-    folder = ("country", "app", "year", "month")
-    orders = rated_orders(lines, reviews, *folder, rated_only=True).select(
-        "order_id", *folder, "n_ratings", "star_sum", filed_month().alias("filed")
-    )
-    reached = F.explode(F.array(review_month(), F.add_months(review_month(), -1)))
-    in_window = (
-        valid_ratings(reviews)
-        .withColumn("filed", reached)
-        .groupBy("order_id", "filed")
-        .agg(F.bit_or(score_bit()).alias("caught"))
-    )
-    caught = rating_measures("caught")
-    return (
-        balanced_join(orders, in_window, "order_id", "filed", how="left")
-        .groupBy(*folder)
-        .agg(
-            F.sum("n_ratings").alias("n_ratings"),
-            F.sum(F.col("n_ratings") - caught["n_ratings"]).alias("n_missed"),
-            (F.sum("star_sum") / F.sum("n_ratings")).alias("avg_all"),
-            F.try_divide(F.sum(caught["star_sum"]), F.sum(caught["n_ratings"])).alias("avg_caught"),
-        )
-    )

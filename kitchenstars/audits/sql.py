@@ -129,6 +129,22 @@ SELECT country, app, year, month, count(*) AS n_ratings, count(*) FILTER (NOT ca
     avg(score) AS avg_all, avg(score) FILTER (caught) AS avg_caught
 FROM ratings GROUP BY ALL"""
 
+REFRESH_WINDOW_SWEEP = f"""
+WITH ratings AS (
+    SELECT o.*, score, bool_or(
+        date_diff('month', make_date(year, month, 1), (year_month || '-01')::DATE)
+            BETWEEN 0 AND window_months - 1
+    ) AS caught
+    FROM (
+        SELECT *, unnest([1, 2, 3, 4, 6]) AS window_months
+        FROM {orders("country, app, year, month")}) o
+    JOIN reviews r ON r.order_id = o.order_id
+    WHERE score BETWEEN 1 AND 5 GROUP BY ALL
+)
+SELECT country, app, window_months, count(*) AS n_ratings, count(*) FILTER (NOT caught) AS n_missed,
+    avg(score) AS avg_all, avg(score) FILTER (caught) AS avg_caught
+FROM ratings GROUP BY ALL"""
+
 PRODUCT_GATE_STATS = f"FROM {product_totals(detail())}"
 
 _WINDOW = detail(

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from kitchenstars.functions.text import fold_spelling
 from kitchenstars.operators.cleaning import complete_rows, product_lines
 from kitchenstars.operators.components import with_component
+from kitchenstars.operators.facts import passes, product_totals, starred_sales
 from kitchenstars.operators.joins import balanced_join
 from kitchenstars.operators.similar_text import one_edit_links
+from kitchenstars.settings import ProductGate, Selection
+from kitchenstars.sources.scans import selected_inputs
 from kitchenstars.sources.tables import read_table
 from kitchenstars.workspace import materialize
 
@@ -40,3 +43,27 @@ def name_families(lines: DataFrame) -> DataFrame:
 def product_name_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product name of every brand, with the main name of its family of spellings."""
     return name_families(read_table(spark, data_dir, "order_lines"))
+
+
+def gate_spelling_leaks(
+    spark: SparkSession,
+    data_dir: str,
+    selection: Selection = Selection(),
+    gate: ProductGate = ProductGate(),
+) -> DataFrame:
+    """Names in the product fact that are only another spelling of a product.
+
+    The gate favours rare names, so a typo of a best seller can pass where the product itself does
+    not (``main_kept``).
+    """
+    lines, reviews = selected_inputs(spark, data_dir, selection)
+    kept = materialize(product_totals(starred_sales(lines, reviews)).where(passes(gate)))
+    kept_mains = kept.selectExpr("product_name AS main_name", "true AS main_kept")
+    return (
+        name_families(lines)
+        .where(F.col("product_name") != F.col("main_name"))
+        .join(kept, "product_name")
+        .join(kept_mains, "main_name", "left")
+        .fillna({"main_kept": False})
+        .select("brand_id", "product_name", "n_reviews", "main_name", "main_kept")
+    )

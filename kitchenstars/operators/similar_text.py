@@ -17,18 +17,38 @@ def one_edit_links(texts: DataFrame, *within: str) -> DataFrame:
     link each to the first text of that cut. A cut holds at most one text per character of the
     alphabet, and is shuffled as a 128-bit digest however long the text is.
     """
-    length = F.length("text")
+    rest = F.overlay("text", F.lit(""), "at", "width")
     cuts = (
-        texts.withColumn("width", F.explode(F.lit([0, 1])))
-        .where(F.col("width") <= length)
-        .withColumn("at", F.explode(F.sequence(F.lit(1), length + 1 - F.col("width"))))
-        .select("node", *within, "at", F.overlay("text", F.lit(""), "at", "width").alias("rest"))
-        .withColumn("rest", F.unhex(F.md5("rest")))
+        _halves_to_cut(texts, *within)
+        .withColumn("at", F.explode(F.sequence("start", "end")))
+        .select("node", *within, "at", F.unhex(F.md5(rest)).alias("rest"))
     )
     first = F.min("node").over(Window.partitionBy("rest", "at", *within))
     return cuts.select("node", first.alias("other")).where(F.col("node") != F.col("other"))
 
 
+def _halves_to_cut(texts: DataFrame, *within: str) -> DataFrame:
+    """The positions, ``start`` to ``end``, at which a cut of a ``width`` can be shared.
+
+    Texts that share a cut in one half agree in the other. So a text that is unlike all others is
+    never cut, which matters because cutting takes time in the square of its length.
+    """
+    halves = """stack(2,
+        1, middle, right(text, kept - middle + 1),
+        middle + 1, kept + 1, left(text, middle)) AS (start, end, intact)"""
+    blocks = (
+        texts.withColumn("width", F.explode(F.lit([0, 1])))
+        .selectExpr("*", "length(text) - width AS kept", "int(floor(kept / 2)) + 1 AS middle")
+        .selectExpr("*", halves)
+        .where("start <= end")
+        .withColumn("block", F.xxhash64(*within, "kept", "start", "intact"))
+    )
+    shared = blocks.groupBy("block").count().where(F.col("count") > 1)
+    # A fixed number of tasks: going by the small input, Spark would give all the work to a few.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return balanced_join(blocks, shared, "block", how="left_semi").repartition(tasks, "node")
+
+
 def similar_wording(texts: DataFrame, bands: int = 16, band_size: int = 2) -> DataFrame:
     """For each text, heavier ones with many of its phrases: ``node``, ``other`` and ``jaccard``.
 

@@ -37,6 +37,8 @@ def read_checked(
     paths = folders or [path]
     stored = spark.read.options(**options).parquet(paths[-1])
     schemas.require_columns(stored.columns, schema.names, path)
+    if len(paths) == 1 and stored.schema == schema:
+        return stored
     return spark.read.options(**options).schema(schema).parquet(*paths).select(schema.names)
 
 

@@ -109,8 +109,10 @@ def maintain_alerts(
     ``reviews`` is a stream; the order lines are already stored.
     """
     # Without repeats, an order is rated once and low once per day, however many reviews it has.
-    events = """stack(3, 1, 0, NULL, 0, int(low), NULL, 0, 0, if(low, reviewed_at, NULL))
-        AS (n_rated, n_low, first_low_at)"""
+    events = """stack(3,
+        1, 0, NULL,
+        0, int(low), NULL,
+        0, 0, if(low, reviewed_at, NULL)) AS (n_rated, n_low, first_low_at)"""
     news = (
         complete_rows(valid_ratings(reviews), "reviewed_at")
         .withColumns({"review_date": F.col("reviewed_at").cast(DATE), "low": has_low_score()})

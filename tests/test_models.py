@@ -5,6 +5,7 @@ import random
 import unicodedata
 from collections import Counter
 from datetime import datetime
+from functools import cache
 from itertools import combinations
 
 import numpy as np
@@ -74,6 +75,7 @@ def test_products_have_no_effect_when_all_ratings_agree(spark, tmp_path):
     assert values(models.product_rating_attribution(spark, data_dir), "own_score") == [(4,), (4,)]
 
 
+@cache
 def fold(name):
     letters = (c for c in unicodedata.normalize("NFD", name) if not unicodedata.combining(c))
     return " ".join(filter(None, "".join(letters).lower().split(" ")))
@@ -91,6 +93,7 @@ def test_name_families_match_comparing_every_pair(spark, tmp_path):
     long_name = "".join(rng.choices("abc ", k=1500)) + "z"
     names = ["", " ", "x", "Café", "CAFÉ  ", "caef", "\U0001f354\U0001f35f", "\U0001f354a"]
     names += [long_name, long_name + "q", long_name[:700] + "QQ" + long_name[700:]]
+    names += ["unlike any other name " * 20_000]
     names += ["chain" + "o" * n for n in range(40)]
     names += ["".join(rng.choices("aábB \t", k=rng.randint(6, 9))) for _ in range(150)]
     sold = Counter((rng.choice([1, 1, 2]), name) for name in names * 3)
@@ -109,6 +112,19 @@ def test_name_families_match_comparing_every_pair(spark, tmp_path):
     assert values(found) == sorted(expected)
 
 
+def test_a_typo_of_a_best_seller_is_caught_passing_the_gate(spark, tmp_path):
+    # Made-up names, with deliberate typos, and how often each is sold and reviewed.
+    sold = {"Burger": 40, "Burgr": 5, "BURGER": 4, "Soup": 6, "soup ": 5, "Salad": 5, None: 9}
+    days = ("2023-11-01", "2024-01-01")
+    lines = [line(n, days[n % 2], name) for n, name in enumerate(Counter(sold).elements())]
+    reviews = [review(n, 4) for n in range(len(lines))]
+    data_dir = data_folder(tmp_path, order_lines=lines * 2, reviews=reviews * 2)
+    assert values(models.gate_spelling_leaks(spark, data_dir)) == [
+        (10, "Burgr", 5, "Burger", False),
+        (10, "soup ", 5, "Soup", True),
+    ]
+
+
 def test_risk_ranks_and_is_calibrated_on_later_orders(spark, medium, tmp_path):
     found = models.low_rating_risk_model(spark, medium, output=str(tmp_path)).toPandas().dropna()
     low = found.is_low.astype(bool)

@@ -2,15 +2,17 @@
 
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
+from pyspark.sql import functions as F
 
 from kitchenstars.operators.components import with_component
 from kitchenstars.operators.joins import balanced_join
 from kitchenstars.operators.pairs import frequent_pairs
 from kitchenstars.operators.ranking import rank_descending
-from kitchenstars.schemas import DOUBLE, LONG, schema_of, small_table
+from kitchenstars.operators.similar_text import one_edit_links
+from kitchenstars.schemas import DOUBLE, LONG, STRING, schema_of, small_table
 from tests.rows import values
 
 
@@ -62,6 +64,20 @@ def test_components_of_a_long_chain_a_hub_and_loners(spark):
     assert dict(values(found)) == expected | {node: node for node in loners}
 
 
+def test_texts_are_linked_exactly_when_they_are_one_edit_apart(spark):
+    words = ["".join(letters) for length in range(6) for letters in product("añ", repeat=length)]
+    pairs = list(combinations(words, 2))
+    rows = [
+        {"pair": number, "node": 2 * number + side, "text": text}
+        for number, pair in enumerate(pairs)
+        for side, text in enumerate(pair)
+    ]
+    texts = small_table(spark, rows, schema_of(pair=LONG, node=LONG, text=STRING))
+    compared = texts.groupBy("pair").agg(F.levenshtein(F.min("text"), F.max("text")).alias("edits"))
+    expected = compared.where("edits = 1").selectExpr("2 * pair + 1", "2 * pair")
+    assert values(one_edit_links(texts, "pair").distinct()) == values(expected)
+
+
 def test_ranks_across_bands_share_places_on_ties(spark):
     rng = random.Random(0)
     rows = [(rng.randrange(3), rng.randrange(-20, 20) / 7) for _ in range(200)]

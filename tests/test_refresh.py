@@ -14,7 +14,7 @@ from kitchenstars.plans.drill import stop_and_restart
 from kitchenstars.plans.refresh import backfill, refresh, stacked_facts
 from kitchenstars.plans.requests import resolve_requests
 from kitchenstars.plans.runs import folder_settings
-from kitchenstars.plans.sql import FACT_SLOT_SCORES, REFRESH_FACTS_HISTORY
+from kitchenstars.plans.sql import FACT_SLOT_SCORES, REFRESH_ALL_SCOPES
 from kitchenstars.settings import ProductGate
 from kitchenstars.sinks.database import in_process_database
 from tests.compare import assert_matches_sql
@@ -110,10 +110,10 @@ def test_a_restart_ends_like_an_undisturbed_run(spark, tmp_path, in_database):
     assert stored(spark, stopped) == stored(spark, undisturbed)
 
 
-def test_all_three_facts_reach_a_database(spark, awkward):
+def test_a_backfill_fills_an_empty_database(spark, awkward):
     settings = replace(folder_settings(spark, awkward, None), store=in_process_database(spark))
-    refresh(spark, settings, fg_history=1)
-    assert_matches_sql(stacked_facts(spark, settings), awkward, REFRESH_FACTS_HISTORY)
+    backfill(spark, settings)
+    assert_matches_sql(stacked_facts(spark, settings), awkward, REFRESH_ALL_SCOPES)
 
 
 def test_a_catch_up_resumes_after_its_last_finished_run(spark, tmp_path):
