@@ -29,7 +29,7 @@ from kitchenstars.settings import ProductGate, Selection, SlotBounds
 from kitchenstars.sinks.keyed import KeyedTable
 from kitchenstars.sources.scans import line_filter, review_filter
 from kitchenstars.sources.tables import read_table
-from kitchenstars.streaming.running import Replay, for_each_batch, lines_of
+from kitchenstars.streaming.running import Replay, first_sightings, for_each_batch, lines_of
 
 _SLOT_KEY = ("date", "country", "slot_time", *SELLER_COLUMNS)
 PRODUCT_SPANS = schema_of(product_name=STRING, first_date=DATE, last_date=DATE, n_reviews=LONG)
@@ -66,14 +66,12 @@ def maintain_slot_fact(
     An order counts once when it is placed and once more with each star vector. Its first review
     takes one off again, so that it ends up counted once per vector, or once without any.
     """
-    placed = facts.order_slots(product_lines(lines.where(line_filter(selection))), bounds=bounds)
+    lines, reviews = _selected(lines, reviews, selection)
+    placed = first_sightings(facts.line_slots(lines, bounds=bounds))
     each_vector = F.struct(F.lit(1).alias("n_orders"), *STAR_COLUMNS)
     first_review = F.struct(F.lit(-1).alias("n_orders"), *map(F.lit(0).alias, STAR_COLUMNS))
-    adjustments = (
-        complete_rows(reviews.where(review_filter(selection)), "order_id")
-        .select("order_id", F.inline(F.array(each_vector, first_review)))
-        .distinct()
-    )
+    adjustment = F.inline(F.array(each_vector, first_review))
+    adjustments = first_sightings(reviews.select("order_id", adjustment))
     changes = placed.withColumn("n_orders", F.isnotnull("order_id").cast(INT)).unionByName(
         placed.join(adjustments, "order_id"), allowMissingColumns=True
     )
@@ -95,14 +93,15 @@ def maintain_option_fact(
     bounds: SlotBounds = SlotBounds(),
 ) -> DataStreamWriter:
     """Update the tag fact from a stream of reviews whose order lines are already stored."""
-    lines = product_lines(lines.where(line_filter(selection)))
-    tagged = fold_synonyms(reviews.where(review_filter(selection)), synonyms)
+    lines, reviews = _selected(lines, reviews, selection)
+    tagged = fold_synonyms(complete_rows(reviews, "option"), synonyms)
+    vectors = first_sightings(tagged.select("order_id", "option", *STAR_COLUMNS))
 
     def apply(batch: DataFrame, number: int) -> None:
         added = facts.option_fact(lines_of(lines, batch), batch, selection.app, bounds)
         table.merge(added, totals("n_reviews", *STAR_COLUMNS), number)
 
-    return for_each_batch(facts.star_vectors(tagged, "option"), apply)
+    return for_each_batch(vectors, apply)
 
 
 def maintain_product_gate(
@@ -115,10 +114,10 @@ def maintain_product_gate(
     gate: ProductGate = ProductGate(),
 ) -> DataStreamWriter:
     """Add products to the list as their span grows, and withdraw them as reviews pile up."""
-    lines = complete_rows(product_lines(lines.where(line_filter(selection))), "product_name")
-    sales = facts.line_slots(lines, "product_name", bounds=bounds)
-    vectors = facts.star_vectors(reviews.where(review_filter(selection)))
-    reviewed = sales.distinct().join(vectors, "order_id")
+    lines, reviews = _selected(lines, reviews, selection)
+    sales = facts.line_slots(complete_rows(lines, "product_name"), "product_name", bounds=bounds)
+    vectors = first_sightings(reviews.select("order_id", *STAR_COLUMNS))
+    reviewed = first_sightings(sales).join(vectors, "order_id")
     # Repeats cannot move a first or last date, so sales reach the span without any state.
     changes = reviewed.select("product_name", "date", star_count().alias("n_reviews")).unionByName(
         sales.select("product_name", "date"), allowMissingColumns=True
@@ -165,3 +164,12 @@ def stream_product_gate(spark: SparkSession, data_dir: str, output: str | None =
     lines, reviews = replay.stream("order_lines"), replay.stream("reviews")
     replay.run({"product_gate": maintain_product_gate(lines, reviews, spans, passing)})
     return passing.read()
+
+
+def _selected(
+    lines: DataFrame, reviews: DataFrame, selection: Selection
+) -> tuple[DataFrame, DataFrame]:
+    return (
+        product_lines(lines.where(line_filter(selection))),
+        complete_rows(reviews.where(review_filter(selection)), "order_id"),
+    )

@@ -12,7 +12,7 @@ from kitchenstars.functions.scores import has_valid_score
 from kitchenstars.operators.cleaning import fold_synonyms
 from kitchenstars.schemas import REVIEW_FOLDERS, empty_table
 from kitchenstars.sources.tables import read_table
-from kitchenstars.streaming.running import Replay
+from kitchenstars.streaming.running import Replay, first_sightings
 
 
 def review_problem() -> Column:
@@ -27,12 +27,11 @@ def review_problem() -> Column:
 
 def clean_reviews(reviews: DataFrame, synonyms: DataFrame) -> DataFrame:
     """Each usable review once, with its reported tag, filed under the month it was given in."""
-    return (
+    return first_sightings(
         fold_synonyms(reviews.where(review_problem().isNull()), synonyms)
         .withColumnRenamed("option", "score_option")
         .withColumn("year_month", year_month(F.col("reviewed_at")))
         .select("order_id", "reviewed_at", "rating_type", "score", "score_option", *REVIEW_FOLDERS)
-        .distinct()
     )
 
 

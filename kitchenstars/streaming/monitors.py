@@ -16,7 +16,7 @@ from kitchenstars.operators.ratings import distinct_orders, valid_ratings
 from kitchenstars.schemas import DATE, INT, LONG, WALL_CLOCK, schema_of
 from kitchenstars.sinks.keyed import KeyedTable
 from kitchenstars.sources.tables import read_table
-from kitchenstars.streaming.running import Replay, for_each_batch, lines_of
+from kitchenstars.streaming.running import Replay, first_sightings, for_each_batch, lines_of
 
 LOAD_WINDOWS = schema_of(branch_id=LONG, window_start=WALL_CLOCK, n_orders=LONG, n_brands=LONG)
 ORDER_RATINGS = schema_of(
@@ -60,15 +60,13 @@ def maintain_load_windows(
     A stream has no distinct count, so each order and each brand is let into a window only once.
     """
     members = F.expr("stack(2, order_id, 1, 0, brand_id, 0, 1) AS (id, n_orders, n_brands)")
-    counts = (
+    newcomers = first_sightings(
         complete_rows(product_lines(lines), "order_id", "branch_id")
         .withColumn("window", F.window("created_datetime", length, every))
         .select("branch_id", F.col("window.start").alias("window_start"), members)
         .where(F.isnotnull("id"))
-        .dropDuplicates()
-        .groupBy("branch_id", "window_start")
-        .agg(*totals("n_orders", "n_brands"))
     )
+    counts = newcomers.groupBy("branch_id", "window_start").agg(*totals("n_orders", "n_brands"))
     return for_each_batch(counts, table.upsert).outputMode("update")
 
 
@@ -80,11 +78,12 @@ def maintain_order_ratings(
     An order is stored as unrated when it arrives, and its first match takes that row away. An outer
     join would need a watermark, which drops late rows and holds back the newest orders.
     """
-    orders = distinct_orders(lines, "branch_id", "created_datetime")
+    headers = product_lines(lines).select("order_id", "branch_id", "created_datetime")
+    orders = first_sightings(complete_rows(headers))
     ratings = complete_rows(valid_ratings(reviews).select("order_id", "reviewed_at", "score"))
     placed, given = F.col("created_datetime"), F.col("reviewed_at")
     in_time = given.between(placed, placed + within)
-    matches = orders.join(ratings.distinct(), "order_id").where(in_time)
+    matches = orders.join(first_sightings(ratings), "order_id").where(in_time)
 
     def apply(batch: DataFrame, number: int) -> None:
         found = batch.where(given.isNotNull()).withColumn("stands", F.lit(True))
@@ -113,12 +112,11 @@ def maintain_alerts(
         1, 0, NULL,
         0, int(low), NULL,
         0, 0, if(low, reviewed_at, NULL)) AS (n_rated, n_low, first_low_at)"""
-    news = (
+    news = first_sightings(
         complete_rows(valid_ratings(reviews), "reviewed_at")
         .withColumns({"review_date": F.col("reviewed_at").cast(DATE), "low": has_low_score()})
         .selectExpr("order_id", "review_date", events)
         .where("n_rated + n_low > 0 OR first_low_at IS NOT NULL")
-        .distinct()
     )
 
     def apply(batch: DataFrame, number: int) -> None:

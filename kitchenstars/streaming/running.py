@@ -7,12 +7,13 @@ keys of it.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from datetime import date
 from functools import reduce
 from itertools import batched, product
 from math import ceil
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -20,6 +21,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from kitchenstars import files
 from kitchenstars.functions.calendar import filed_month, review_month
 from kitchenstars.operators.joins import balanced_join
+from kitchenstars.schemas import schema_of
 from kitchenstars.session import run_together, session_defaults
 from kitchenstars.sources.tables import TABLE_SCHEMAS, read_table
 from kitchenstars.workspace import materialized, work_folder
@@ -30,12 +32,6 @@ STREAM_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # These rules drop the filters of an input without new files. That changes which columns of the
-    # state are nullable, and Spark then refuses to resume the stream.
-    "spark.sql.optimizer.excludedRules": (
-        "org.apache.spark.sql.catalyst.optimizer.ConvertToLocalRelation,"
-        "org.apache.spark.sql.catalyst.optimizer.PropagateEmptyRelation"
-    ),
 }
 _FILED_MONTH = {"order_lines": filed_month, "reviews": review_month}
 
@@ -57,6 +53,21 @@ def drain(spark: SparkSession, writer: DataStreamWriter, progress: str) -> None:
     start(spark, writer.trigger(availableNow=True), progress).awaitTermination()
 
 
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Let each distinct row of a stream pass once, when it first arrives.
+
+    Spark's streaming ``distinct`` combines nothing before its shuffle, so a flood of copies would
+    all go to one task and each cost a look-up in the state. They are thinned out first.
+    """
+
+    def thinned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            copies = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+            yield from copies.aggregate([]).to_batches()
+
+    return rows.mapInArrow(thinned, schema_of(rows.schema)).distinct()
+
+
 def for_each_batch(rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """A writer that hands over each batch with its number.
 
