@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kitchenstars.functions.calendar import order_slot, slot_label
@@ -25,30 +25,35 @@ def adjusted_scores(cells: DataFrame, passes: int = 10, shrinkage: float = 5) ->
     """
     cells = materialize(cells.select("branch_id", "brand_id", "slot", "n_ratings", "star_sum"))
     mean = cells.agg(F.sum("star_sum") / F.sum("n_ratings")).first()[0] or 0.0
-    n = F.col("n_ratings")
-    cells = cells.withColumn("excess", F.col("star_sum") - mean * n)
+    cells = cells.withColumn("excess", F.col("star_sum") - mean * F.col("n_ratings"))
 
-    def refit(rows: DataFrame, effect: str, member: str, others: str) -> DataFrame:
+    def effect(member: str, others: str) -> Column:
         own = Window.partitionBy(member)
-        unexplained = F.sum(F.col("excess") - n * F.expr(others)).over(own)
-        return rows.withColumn(effect, unexplained / (F.sum(n).over(own) + shrinkage))
+        unexplained = F.sum(F.expr(f"excess - n_ratings * ({others})")).over(own)
+        return unexplained / (F.sum("n_ratings").over(own) + shrinkage)
 
+    branch_effect = effect("branch_id", "brand_effect + slot_effect")
+    brand_effect, slot_effect = effect("brand_id", "slot_effect"), effect("slot", "brand_effect")
+    without_branches = [
+        F.sum("n_ratings").alias("n_ratings"),
+        F.sum(F.expr("excess - n_ratings * branch_effect")).alias("excess"),
+        F.max("slot_effect").alias("slot_effect"),
+    ]
     current = cells.withColumns({"brand_effect": F.lit(0.0), "slot_effect": F.lit(0.0)})
     for _ in range(passes):
-        branches = refit(current, "branch_effect", "branch_id", "brand_effect + slot_effect")
-        menus = (
-            branches.withColumn("excess", F.col("excess") - n * F.col("branch_effect"))
-            .groupBy("brand_id", "slot")
-            .agg(*totals("n_ratings", "excess"), F.max("slot_effect").alias("slot_effect"))
+        branches = current.withColumn("branch_effect", branch_effect)
+        brand_slots = materialize(
+            branches.groupBy("brand_id", "slot")
+            .agg(*without_branches)
+            .withColumn("brand_effect", brand_effect)
+            .withColumn("slot_effect", slot_effect)
         )
-        menus = refit(menus, "brand_effect", "brand_id", "slot_effect")
-        menus = materialize(refit(menus, "slot_effect", "slot", "brand_effect"))
-        current = cells.join(menus.drop("n_ratings", "excess"), ["brand_id", "slot"])
+        current = cells.join(brand_slots.drop("n_ratings", "excess"), ["brand_id", "slot"])
 
     members = {
         "branch": (branches, F.col("branch_id")),
-        "brand": (menus, F.col("brand_id")),
-        "slot": (menus, slot_label(F.col("slot"))),
+        "brand": (brand_slots, F.col("brand_id")),
+        "slot": (brand_slots, slot_label(F.col("slot"))),
     }
     scores = (
         rows.groupBy(F.lit(factor).alias("factor"), member.cast("string").alias("member")).agg(

@@ -1,7 +1,7 @@
 """Signs of trouble in a kitchen, from the sequence of its single orders.
 
 One branch can take a large share of all orders, so no window spans a branch's orders. They are
-cut into calendar hours, and only a small summary carries over from one hour to the next.
+cut into short stretches, and only a little carries over from one stretch to the next.
 """
 
 from __future__ import annotations
@@ -51,28 +51,31 @@ def kitchen_load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def low_rating_streaks(spark: SparkSession, data_dir: str, min_orders: int = 3) -> DataFrame:
     """Runs of consecutive badly rated orders at a branch. Unrated orders end nothing.
 
-    Each well rated order starts a new piece of its hour. Only the first and the last piece of an
-    hour can belong to a longer streak, so only those are lined up across a branch's hours.
+    The sequence is cut into blocks of equal size, and each well rated order starts a new piece of
+    its block. Only the first and the last piece of a block can belong to a longer streak, so only
+    those are lined up across a branch's blocks. Where the cuts fall makes no difference.
     """
     lines, reviews = lines_and_reviews(spark, data_dir)
     orders = rated_orders(lines, reviews, "branch_id", "created_datetime", rated_only=True)
     placed, low, piece = F.col("created_datetime"), F.col("n_low") > 0, F.col("piece")
-    hour = Window.partitionBy("branch_id", "hour")
-    is_enclosed = (piece > 0) & (piece < F.max(piece).over(hour))
+    block = Window.partitionBy("branch_id", "block")
+    is_enclosed = (piece > 0) & (piece < F.max(piece).over(block))
     start = F.struct(placed.alias("started_at"), F.col("order_id").alias("first_order_id"))
     pieces = (
-        orders.withColumn("hour", clock_hour(placed))
-        .withColumn("piece", F.count_if(~low).over(hour.orderBy(placed, "order_id")))
-        .groupBy("branch_id", "hour", "piece")
+        orders.select("branch_id", placed, "order_id", "n_low")
+        .repartitionByRange("branch_id", placed, "order_id")
+        .withColumn("block", F.spark_partition_id())
+        .withColumn("piece", F.count_if(~low).over(block.orderBy(placed, "order_id")))
+        .groupBy("branch_id", "block", "piece")
         .agg(
             F.min(F.when(low, start)).alias("start"),
             F.max(F.when(low, placed)).alias("ended_at"),
             F.count_if(low).alias("n_orders"),
         )
-        .withColumn("enclosed_in", F.when(is_enclosed, F.col("hour")))
+        .withColumn("enclosed_in", F.when(is_enclosed, F.col("block")))
         .where(F.isnull("enclosed_in") | (F.col("n_orders") >= min_orders))
     )
-    lined_up = Window.partitionBy("branch_id", "enclosed_in").orderBy("hour", "piece")
+    lined_up = Window.partitionBy("branch_id", "enclosed_in").orderBy("block", "piece")
     return (
         pieces.withColumn("streak", F.count_if(piece > 0).over(lined_up))
         .groupBy("branch_id", "enclosed_in", "streak")

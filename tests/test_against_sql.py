@@ -5,6 +5,7 @@ from importlib import import_module
 import pytest
 
 from kitchenstars.cli import JOBS
+from kitchenstars.session import run_together
 from tests.compare import assert_matches_sql
 
 
@@ -18,16 +19,14 @@ def statement(name: str) -> str | None:
 STATED = [name for name in JOBS if statement(name)]
 
 
-@pytest.mark.parametrize("data_dir", ["awkward", "small"], indirect=True)
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_statement(spark, name, data_dir):
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, statement(name))
+def test_job_matches_its_statement(spark, name, awkward, small, empty):
+    def compare(data_dir):
+        assert_matches_sql(JOBS[name](spark, data_dir), data_dir, statement(name))
 
+    run_together(spark, compare, [awkward, small, empty])
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_copes_with_empty_tables(spark, name, empty):
-    result = JOBS[name](spark, empty)
-    if name in STATED:
-        assert_matches_sql(result, empty, statement(name))
-    else:
-        assert result.collect() == []
+
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in STATED])
+def test_other_jobs_return_nothing_for_empty_tables(spark, name, empty):
+    assert JOBS[name](spark, empty).collect() == []

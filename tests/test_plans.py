@@ -1,5 +1,6 @@
 """The physical plans have the shape that a large cluster needs."""
 
+import random
 import re
 from datetime import date
 
@@ -9,7 +10,10 @@ from pyspark.sql import functions as F
 from kitchenstars import audits, files, plans, reports, sources, workspace
 from kitchenstars.cli import JOBS
 from kitchenstars.operators.joins import balanced_join
+from kitchenstars.reports.sql import LOW_RATING_STREAKS
 from kitchenstars.session import run_together, session_defaults
+from tests.compare import assert_matches_sql
+from tests.rows import data_folder, line, review
 
 # Thresholds under which a few megabytes are planned like terabytes.
 LIKE_A_CLUSTER = {
@@ -68,6 +72,19 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, hot_key):
     assert tasks.value_counts(normalize=True).max() < 0.15
 
 
+def test_streaks_are_joined_across_the_blocks_of_one_busy_instant(spark, tmp_path):
+    rng = random.Random(0)
+    scores = [1 if 100 <= order < 700 else rng.choice([1, 1, 2, 5]) for order in range(1000)]
+    data_dir = data_folder(
+        tmp_path,
+        order_lines=[line(order) for order in range(len(scores))],
+        reviews=[review(order, score) for order, score in enumerate(scores)],
+    )
+    with session_defaults(spark, LIKE_A_CLUSTER):
+        streaks = reports.low_rating_streaks(spark, data_dir)
+        assert_matches_sql(streaks, data_dir, LOW_RATING_STREAKS)
+
+
 def test_working_tables_lie_in_the_shared_folder_and_go_with_their_block(spark):
     with workspace.materialized(spark.range(3)) as stored:
         path = stored.inputFiles()[0]
