@@ -10,8 +10,8 @@ from pyspark.sql.types import StructType
 
 from kitchenstars.operators.cleaning import conform
 from kitchenstars.operators.ranking import top_per_group
-from kitchenstars.schemas import BOOLEAN, LONG, empty_table, schema_of
-from kitchenstars.sinks.loads import LoadLog, Record
+from kitchenstars.schemas import BOOLEAN, INT, empty_table, schema_of
+from kitchenstars.sinks.loads import Load, LoadLog
 from kitchenstars.workspace import materialized
 
 
@@ -36,31 +36,24 @@ class KeyedTable:
         self.schema = schema
         self.key = list(key)
         self._compact_after = compact_after
-        self._stored_schema = schema_of(schema, _version=LONG, _live=BOOLEAN)
+        self._stored_schema = schema_of(schema, _version=INT, _live=BOOLEAN)
         self._log = LoadLog(spark, path)
 
     def read(self) -> DataFrame:
         """The current rows; none if nothing has been written yet."""
-        folders = self._current_folders()
-        versions = self._versions(folders)
-        return self._latest(versions) if len(folders) > 1 else self._live(versions)
+        loads = self._current_loads()
+        versions = self._versions(loads)
+        return self._latest(versions, per_key=1) if len(loads) > 1 else self._live(versions)
 
     def last_changes(self) -> DataFrame:
         """The current rows of at least those keys that the latest batch wrote."""
-        return self._live(self._versions(self._current_folders()[:1]))
-
-    def holds(self, batch: int | None) -> bool:
-        """Whether the batch with this number, or a later one, has been written."""
-        latest = self._newest().get("batch")
-        return batch is not None and latest is not None and batch <= latest
+        return self._live(self._versions(self._current_loads()[:1]))
 
     def upsert(self, rows: DataFrame, batch: int | None = None, keep: Column | None = None) -> None:
         """Insert or replace one row per key. The keys of rows that fail ``keep`` are removed."""
-        if self.holds(batch):
-            return
-        self._store(self._as_next_version(rows, keep), batch)
-        if len(self._current_folders()) > self._compact_after:
-            self.compact()
+        loads = self._current_loads()
+        if not _holds(loads, batch):
+            self._add(self._as_next_version(rows, loads, keep), loads, batch)
 
     def merge(
         self, changes: DataFrame, combine: Sequence[Column], batch: int | None = None
@@ -69,63 +62,75 @@ class KeyedTable:
 
         ``combine`` holds an aggregate for each column that changes; all others follow from the key.
         """
-        if self.holds(batch):
+        loads = self._current_loads()
+        if _holds(loads, batch):
             return
-        changes, folders = conform(changes, self.schema), self._current_folders()
-        if not folders:
-            self.upsert(changes, batch)
+        changes = self._as_next_version(changes, loads)
+        if not loads:
+            self._add(changes, loads, batch)
             return
-        fixed = changes.drop(*changes.agg(*combine).columns).columns
+        changing = changes.agg(*combine).columns
+        fixed = [name for name in self.schema.names if name not in changing]
         # Files are sorted by the first key column, so its range skips those that lie outside.
         leading, bounds = F.col(self.key[0]), Observation()
         changes = changes.observe(bounds, F.min(leading).alias("low"), F.max(leading).alias("high"))
         with materialized(changes) as changes:
-            stored = self._versions(folders)
-            nearby = stored.where(leading.between(bounds.get["low"], bounds.get["high"]))
-            touched = nearby.join(changes, self.key, "left_semi")
-            both = self._latest(touched.unionByName(self._as_next_version(changes)), per_key=2)
-            self.upsert(both.groupBy(*fixed).agg(*combine), batch)
+            in_range = leading.between(bounds.get["low"], bounds.get["high"])
+            touched = self._versions(loads).where(in_range).join(changes, self.key, "left_semi")
+            stored_and_new = self._latest(touched.unionByName(changes), per_key=2)
+            merged = stored_and_new.groupBy(fixed).agg(*combine)
+            self._add(self._as_next_version(merged, loads), loads, batch)
 
     def compact(self) -> None:
         """Store the current rows as one load, so that readers need none of the earlier ones."""
-        self._store(self._as_next_version(self.read()), complete=True)
-
-    def superseded_folders(self) -> list[str]:
-        """Folders from before the last compaction, which a retention job may remove."""
-        return self._log.paths_except(self._current_folders())
-
-    def _newest(self) -> Record:
-        return next(self._log.newest_first(), {})
-
-    def _current_folders(self) -> list[str]:
-        folders = []
-        for record in self._log.newest_first():
-            folders.append(self._log.path(record))
-            if record["complete"]:
+        loads = self._current_loads()
+        self._add(self._as_next_version(self.read(), loads), loads, batch=None, complete=True)
+
+    def superseded_paths(self) -> list[str]:
+        """What is left from before the last compaction, for a retention job to remove."""
+        return self._log.paths_except(self._current_loads())
+
+    def _current_loads(self) -> list[Load]:
+        loads = []
+        for load in self._log.newest_first():
+            loads.append(load)
+            if load.details["complete"]:
                 break
-        return folders
+        return loads
 
-    def _versions(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
+    def _versions(self, loads: Sequence[Load]) -> DataFrame:
+        if not loads:
             return empty_table(self.spark, self._stored_schema)
-        return self.spark.read.schema(self._stored_schema).parquet(*folders)
+        return self.spark.read.schema(self._stored_schema).parquet(*(load.rows for load in loads))
 
-    def _latest(self, versions: DataFrame, per_key: int = 1) -> DataFrame:
+    def _latest(self, versions: DataFrame, per_key: int) -> DataFrame:
         return self._live(top_per_group(versions, self.key, [F.desc("_version")], per_key))
 
     def _live(self, versions: DataFrame) -> DataFrame:
         return versions.where("_live").select(self.schema.names)
 
-    def _next_version(self) -> int:
-        return self._newest().get("version", 0) + 1
-
-    def _as_next_version(self, rows: DataFrame, keep: Column | None = None) -> DataFrame:
+    def _as_next_version(
+        self, rows: DataFrame, loads: Sequence[Load], keep: Column | None = None
+    ) -> DataFrame:
+        version = F.lit(loads[0].number + 1 if loads else 0)
         live = F.lit(True) if keep is None else keep
-        marks = {"_version": F.lit(self._next_version()).cast(LONG), "_live": live}
-        return conform(rows.withColumns(marks), self._stored_schema)
+        return conform(rows.withColumns({"_version": version, "_live": live}), self._stored_schema)
 
-    def _store(self, versions: DataFrame, batch: int | None = None, complete: bool = False) -> None:
+    def _add(
+        self, versions: DataFrame, loads: Sequence[Load], batch: int | None, complete: bool = False
+    ) -> None:
         folder = self._log.new_folder()
         versions.sortWithinPartitions(self.key[0]).write.parquet(folder.path)
-        batch = self._newest().get("batch") if batch is None else batch
-        self._log.add(folder, version=self._next_version(), batch=batch, complete=complete)
+        batch = _last_batch(loads) if batch is None else batch
+        self._log.add(folder, batch=batch, complete=complete)
+        if not complete and len(loads) >= self._compact_after:
+            self.compact()
+
+
+def _last_batch(loads: Sequence[Load]) -> int | None:
+    return loads[0].details["batch"] if loads else None
+
+
+def _holds(loads: Sequence[Load], batch: int | None) -> bool:
+    last = _last_batch(loads)
+    return batch is not None and last is not None and batch <= last

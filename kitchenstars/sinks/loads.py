@@ -8,14 +8,21 @@ it in ``<table>/loads``. Stored files are never changed, and running readers are
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator
-from typing import Any
+from collections.abc import Collection, Iterator
+from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
 from kitchenstars import files
 
-Record = dict[str, Any]
+
+class Load(NamedTuple):
+    """A finished write: its number, the paths of its rows and record, and what the record says."""
+
+    number: int
+    rows: str
+    record: str
+    details: dict[str, Any]
 
 
 class LoadLog:
@@ -24,8 +31,8 @@ class LoadLog:
     def __init__(self, spark: SparkSession, table_path: str) -> None:
         self._spark = spark
         self._rows = f"{table_path}/rows"
-        self._loads = f"{table_path}/loads"
-        self._seen: dict[str, Record] = {}
+        self._records = f"{table_path}/loads"
+        self._seen: dict[str, Load] = {}
 
     def new_folder(self) -> files.NewFolder:
         """A place for the rows of the next load."""
@@ -33,21 +40,21 @@ class LoadLog:
 
     def add(self, folder: files.NewFolder, **details: object) -> None:
         """Make a written folder count. Loads that finish together are ordered by their names."""
-        position = len(files.list_names(self._spark, self._loads))
-        record = json.dumps({"folder": folder.name, **details}, default=str)
-        files.write_text(self._spark, self._loads, f"{position:012d}-{folder.name}.json", record)
+        newest = next(self.newest_first(), None)
+        name = f"{newest.number + 1 if newest else 0:010d}.{folder.name}.json"
+        files.write_text(self._spark, self._records, name, json.dumps(details, default=str))
 
-    def newest_first(self) -> Iterator[Record]:
-        """The finished loads. A record is read only when the caller gets to it."""
-        for name in reversed(files.list_names(self._spark, self._loads)):
+    def newest_first(self) -> Iterator[Load]:
+        """The finished loads. A record is read only when the caller gets to it, and only once."""
+        for name in reversed(files.list_names(self._spark, self._records)):
             if name not in self._seen:
-                self._seen[name] = json.loads(files.read_text(self._spark, f"{self._loads}/{name}"))
+                (number, folder, _), record = name.split("."), f"{self._records}/{name}"
+                details = json.loads(files.read_text(self._spark, record))
+                self._seen[name] = Load(int(number), f"{self._rows}/{folder}", record, details)
             yield self._seen[name]
 
-    def path(self, record: Record) -> str:
-        """Where the rows of a load are."""
-        return f"{self._rows}/{record['folder']}"
-
-    def paths_except(self, in_use: Iterable[str]) -> list[str]:
-        """The folders of finished loads other than the given ones."""
-        return sorted(set(map(self.path, self.newest_first())) - set(in_use))
+    def paths_except(self, in_use: Collection[Load]) -> list[str]:
+        """The rows and records of all other loads, apart from any that have just been added."""
+        newest = max((load.number for load in in_use), default=0)
+        older = (load for load in self.newest_first() if load.number < newest)
+        return [path for load in older if load not in in_use for path in (load.rows, load.record)]

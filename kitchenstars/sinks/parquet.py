@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from kitchenstars.schemas import empty_table
 from kitchenstars.sinks.dated import DatedTable, Slice, StagedBatch
-from kitchenstars.sinks.loads import LoadLog, Record
+from kitchenstars.sinks.loads import Load, LoadLog
 
 
 class ParquetTable(DatedTable):
@@ -26,8 +26,8 @@ class ParquetTable(DatedTable):
 
     def read(self) -> DataFrame:
         parts, newer = [], []
-        for path, target in self._live_loads().items():
-            rows = self.spark.read.schema(self.schema).parquet(path)
+        for load in self._live_loads():
+            rows, target = self.spark.read.schema(self.schema).parquet(load.rows), _slice_of(load)
             # As constants, the scope values let Spark skip the loads that a filter rules out.
             rows = rows.withColumns({name: F.lit(value) for name, value in target.scope.items()})
             for replaced in filter(target.shares_scope, newer):
@@ -40,8 +40,8 @@ class ParquetTable(DatedTable):
         """Store the current rows as one load. No other write may run at the same time."""
         self.replace(self.read())
 
-    def superseded_folders(self) -> list[str]:
-        """Folders of wholly replaced loads, which a retention job may remove."""
+    def superseded_paths(self) -> list[str]:
+        """What is left of wholly replaced loads, for a retention job to remove."""
         return self._log.paths_except(self._live_loads())
 
     @contextmanager
@@ -61,13 +61,13 @@ class ParquetTable(DatedTable):
 
             yield StagedBatch(written.get["rows"], written.get["first"], publish)
 
-    def _live_loads(self) -> dict[str, Slice]:
+    def _live_loads(self) -> list[Load]:
         """The loads that no later one has wholly replaced, newest first."""
-        live: dict[str, Slice] = {}
-        for record in self._log.newest_first():
-            target = _slice_of(record)
-            if not any(newer.covers(target) for newer in live.values()):
-                live[self._log.path(record)] = target
+        live = []
+        for load in self._log.newest_first():
+            target = _slice_of(load)
+            if not any(_slice_of(newer).covers(target) for newer in live):
+                live.append(load)
             if target == Slice():
                 break
         return live
@@ -84,6 +84,6 @@ class ParquetStore:
         return ParquetTable(spark, f"{self.path}/{name}", schema)
 
 
-def _slice_of(record: Record) -> Slice:
-    start = date.fromisoformat(record["start"]) if record["start"] else None
-    return Slice(record["scope"], start, tuple(map(date.fromisoformat, record["dates"])))
+def _slice_of(load: Load) -> Slice:
+    scope, start, dates = (load.details[name] for name in ("scope", "start", "dates"))
+    return Slice(scope, start and date.fromisoformat(start), tuple(map(date.fromisoformat, dates)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from collections.abc import Sequence
 from datetime import date, datetime
 from pathlib import Path
@@ -92,6 +93,15 @@ def data_folder(folder: Path, **tables: Sequence[Row]) -> str:
     return str(folder)
 
 
+def remove_all(paths: Sequence[str]) -> None:
+    """Do what a retention job does with the superseded paths of a table that the test made."""
+    for path in map(Path, paths):
+        if path.is_dir():
+            shutil.rmtree(path)
+        else:
+            path.unlink()
+
+
 def values(rows: DataFrame, *columns: str) -> list[tuple]:
     """Some or all columns of a small result as sorted tuples, nulls first."""
     collected = map(tuple, rows.select(*(columns or ["*"])).collect())

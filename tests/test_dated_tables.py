@@ -1,5 +1,6 @@
 """Replacing rows of a stored table, in Parquet and in a database alike."""
 
+import random
 from datetime import date
 from pathlib import Path
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from kitchenstars.schemas import DATE, LONG, STRING, MissingColumnsError, schema_of, small_table
 from kitchenstars.sinks.database import Database, in_process_database
 from kitchenstars.sinks.parquet import ParquetStore, ParquetTable
-from tests.rows import values
+from tests.rows import remove_all, values
 
 SCHEMA = schema_of(country=STRING, date=DATE, load=LONG)
 AR = {"country": "AR"}
@@ -124,7 +125,27 @@ def test_a_write_removes_only_its_own_unpublished_files(spark, tmp_path):
     assert set(tmp_path.rglob("*")) == before
     table.replace(batch(spark))
     assert set(tmp_path.rglob("*")) > before
-    assert [Path(folder) in before for folder in table.superseded_folders()] == [True]
+    assert [Path(path) in before for path in table.superseded_paths()] == [True, True]
+
+
+def test_any_series_of_writes_reads_back_like_deletes_and_inserts(spark, tmp_path):
+    table, rng, expected = ParquetTable(spark, str(tmp_path), SCHEMA), random.Random(0), []
+    for load in range(25):
+        countries = rng.choice([["AR"], ["AR"], ["CL"], ["CL"], ["AR", "CL"]])
+        scope = {"country": countries[0]} if len(countries) == 1 else None
+        labels = [f"{rng.choice(countries)} 12-0{day}" for day in rng.sample(range(1, 10), 2)]
+        days = [day for _, day, _ in rows(labels, load)]
+        if load % 2:
+            table.replace_dates(batch(spark, labels, load), days, scope)
+        else:
+            table.replace_from_date(batch(spark, labels, load), scope)
+            days = [day for _, day, _ in expected if day >= min(days)]
+        kept = [row for row in expected if row[0] not in countries or row[1] not in days]
+        expected = sorted(kept + rows(labels, load))
+        if load == 15:
+            table.compact()
+        remove_all(table.superseded_paths())
+        assert values(table.read()) == expected
 
 
 def test_a_reader_keeps_its_rows_while_the_table_is_replaced(spark, tmp_path):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kitchenstars.functions.scores import totals
 from kitchenstars.schemas import LONG, STRING, schema_of, small_table
 from kitchenstars.sinks.keyed import KeyedTable
-from tests.rows import values
+from tests.rows import remove_all, values
 
 SCHEMA = schema_of(name=STRING, n=LONG)
 
@@ -32,7 +32,7 @@ def test_rows_are_inserted_replaced_removed_and_inserted_again(spark, reopen):
     assert values(reopen().read()) == [("a", 1), ("b", 3), ("c", 2)]
 
 
-def test_each_numbered_batch_counts_once_across_restarts_and_compactions(spark, reopen):
+def test_each_numbered_batch_counts_once_across_restarts_and_compactions(spark, reopen, tmp_path):
     rng, expected = random.Random(0), {}
     for number in range(8):
         added = {name: rng.randint(1, 9) for name in rng.sample("abcdef", number % 4)}
@@ -40,7 +40,8 @@ def test_each_numbered_batch_counts_once_across_restarts_and_compactions(spark,
             reopen().merge(counts(spark, **added), totals("n"), repeat)
         expected |= {name: expected.get(name, 0) + n for name, n in added.items()}
         assert dict(values(reopen().read())) == expected
-    assert reopen().superseded_folders()
+        remove_all(reopen().superseded_paths())
+    assert len(list(tmp_path.glob("rows/*"))) <= 3
 
 
 def test_files_of_a_write_that_stopped_do_not_count(spark, reopen, monkeypatch):
