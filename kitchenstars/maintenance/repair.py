@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitchenstars.functions.calendar import filed_date, order_date, review_month
+from kitchenstars.operators import facts
 from kitchenstars.operators.cleaning import complete_rows
-from kitchenstars.operators.facts import slot_fact
 from kitchenstars.operators.joins import balanced_join
+from kitchenstars.operators.ratings import distinct_orders
 from kitchenstars.schemas import BOOLEAN, SLOT_FACT, schema_of
 from kitchenstars.settings import Selection, SlotBounds
 from kitchenstars.sinks.dated import DatedTable, Slice, WriteResult
@@ -23,11 +24,11 @@ BRANCH_DAY = ("branch_id", "date")
 
 def touched_branch_days(lines: DataFrame, reviews: DataFrame, since: date) -> DataFrame:
     """The branch-days with a line filed since a day, or a review filed since that day's month."""
-    dated = lines.withColumn("date", order_date())
     reviewed = reviews.where(review_month() >= since.replace(day=1)).select("order_id").distinct()
-    new = dated.where(filed_date() >= since)
-    old = balanced_join(dated.where(filed_date() < since), reviewed, "order_id", how="left_semi")
-    return complete_rows(new.unionByName(old).select(*BRANCH_DAY)).distinct()
+    new = lines.where(filed_date() >= since).select("branch_id", order_date())
+    old = distinct_orders(lines.where(filed_date() < since), "branch_id", order_date())
+    rated_late = balanced_join(old, reviewed, "order_id", how="left_semi").select(*BRANCH_DAY)
+    return complete_rows(new.union(rated_late)).distinct()
 
 
 def repair_slot_fact(
@@ -45,13 +46,13 @@ def repair_slot_fact(
     """
     with materialized(touched_branch_days(lines, reviews, since)) as touched:
         dates = tuple(row.date for row in touched.select("date").distinct().collect())
-        dated = lines.withColumn("date", order_date())
-        affected = balanced_join(dated, touched, *BRANCH_DAY, how="left_semi")
-        rebuilt = slot_fact(affected, reviews, selection.app, bounds)
+        orders = facts.order_slots(lines.where(order_date().isin(*dates)), bounds=bounds)
+        affected = balanced_join(orders, touched, *BRANCH_DAY, how="left_semi")
+        histogram = facts.slot_histogram(facts.with_stars(affected, reviews))
+        rebuilt = facts.as_slot_fact(histogram, selection.app).withColumn("rebuilt", F.lit(True))
         stored = table.read().where(Slice(selection.scope, dates=dates).condition())
         kept = balanced_join(stored, touched, *BRANCH_DAY, how="left_anti")
-        marked = rebuilt.withColumn("rebuilt", F.lit(True))
-        batch = marked.unionByName(kept, allowMissingColumns=True)
+        batch = rebuilt.unionByName(kept, allowMissingColumns=True)
         return table.replace_dates(batch, dates, selection.scope)
 
 
@@ -63,7 +64,7 @@ def repair_late_dates(
     lines, reviews = selected_inputs(spark, data_dir, selection)
     path = output or work_folder(spark, "slot_fact")
     table = ParquetTable(spark, path, schema_of(SLOT_FACT, rebuilt=BOOLEAN))
-    earlier = slot_fact(*filed_before(lines, reviews, since))
+    earlier = facts.slot_fact(*filed_before(lines, reviews, since))
     table.replace(earlier.withColumn("rebuilt", F.lit(False)), selection.scope)
     repair_slot_fact(table, lines, reviews, since, selection)
     return table.read()

@@ -20,7 +20,7 @@ from kitchenstars.workspace import materialize, work_folder
 # A branch without an order in this many days is taken to be closed.
 ACTIVE_DAYS = 28
 # The share by which a branch's true level is expected to move in a week.
-WEEKLY_DRIFT = 0.03
+WEEKLY_DRIFT = 0.06
 # A slot needs about this many orders before a branch's own weekdays count as much as everyone's.
 WEEKDAY_PRIOR = 500
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kitchenstars.functions.values import all_present, strict_cast
+from kitchenstars.operators.joins import balanced_join
 from kitchenstars.schemas import STAR_COLUMNS, TOPPING_COLUMNS, require_columns
 
 
@@ -30,9 +31,15 @@ def complete_rows(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.where(all_present(*(keys or rows.columns)))
 
 
-def fold_synonyms(reviews: DataFrame, synonyms: DataFrame) -> DataFrame:
-    """Map ``option`` once through the lookup, by exact match. Unlisted tags and nulls stay."""
-    folded = reviews.join(synonyms, "option", "left")
+def fold_synonyms(reviews: DataFrame, synonyms: DataFrame, inline_up_to: int = 100) -> DataFrame:
+    """Map ``option`` once through the lookup, by exact match. Unlisted tags and nulls stay.
+
+    A short lookup becomes an expression, which needs no shuffle. A longer one is joined.
+    """
+    entries = synonyms.select("option", "score_option").take(inline_up_to + 1)
+    if len(entries) <= inline_up_to:
+        return reviews.replace(dict(entries), subset="option")
+    folded = balanced_join(reviews, synonyms, "option", how="left")
     return folded.withColumn("option", F.coalesce("score_option", "option")).select(reviews.columns)
 
 

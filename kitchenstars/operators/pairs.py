@@ -1,11 +1,8 @@
 """Items that share orders, counted exactly without expanding the widest orders into pairs.
 
-Two filters keep the work close to the size of the result:
-
-* An item with fewer than ``min_orders`` orders is in no pair (Agrawal and Srikant, 1994).
-* A pair with ``min_orders`` shared orders has one that is among the ``min_orders - 1`` widest
-  orders of neither item (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006). Those wide
-  orders therefore need not propose pairs. They are only looked up for pairs found elsewhere.
+A pair with ``min_orders`` shared orders has one that is among the ``min_orders - 1`` widest orders
+of neither item (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006). Those wide orders
+therefore need not propose pairs. They are only looked up for the pairs that were found elsewhere.
 """
 
 from __future__ import annotations
@@ -38,11 +35,9 @@ def frequent_pairs(
     measures = totals(*(name for name in items.columns if name not in ("order_id", "item")))
     pairing = F.col("a") < F.col("b") if pairing is None else pairing
 
-    frequent = items.groupBy("item").count().where(F.col("count") >= min_orders)
-    proposers = balanced_join(items, frequent, "item", how="left_semi")
-    set_aside = _widest_orders(items, min_orders - 1, wide)
+    proposers, set_aside = items, _widest_orders(items, min_orders - 1, wide)
     if set_aside is not None:
-        proposers = balanced_join(proposers, set_aside, "order_id", "item", how="left_anti")
+        proposers = balanced_join(items, set_aside, "order_id", "item", how="left_anti")
 
     pairs = (
         proposers.withColumnRenamed("item", "a")

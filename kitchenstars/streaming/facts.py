@@ -29,7 +29,7 @@ from kitchenstars.settings import ProductGate, Selection, SlotBounds
 from kitchenstars.sinks.keyed import KeyedTable
 from kitchenstars.sources.scans import line_filter, review_filter
 from kitchenstars.sources.tables import read_table
-from kitchenstars.streaming.running import Replay, first_sightings, for_each_batch, lines_of
+from kitchenstars.streaming.running import Replay, first_sightings, for_each_batch, only_orders_of
 
 _SLOT_KEY = ("date", "country", "slot_time", *SELLER_COLUMNS)
 PRODUCT_SPANS = schema_of(product_name=STRING, first_date=DATE, last_date=DATE, n_reviews=LONG)
@@ -98,7 +98,8 @@ def maintain_option_fact(
     vectors = first_sightings(tagged.select("order_id", "option", *STAR_COLUMNS))
 
     def apply(batch: DataFrame, number: int) -> None:
-        added = facts.option_fact(lines_of(lines, batch), batch, selection.app, bounds)
+        orders = only_orders_of(batch, facts.order_slots(lines, bounds=bounds))
+        added = facts.as_option_fact(facts.option_histogram(orders, batch), selection.app)
         table.merge(added, totals("n_reviews", *STAR_COLUMNS), number)
 
     return for_each_batch(vectors, apply)

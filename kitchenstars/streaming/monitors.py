@@ -16,7 +16,7 @@ from kitchenstars.operators.ratings import distinct_orders, valid_ratings
 from kitchenstars.schemas import DATE, INT, LONG, WALL_CLOCK, schema_of
 from kitchenstars.sinks.keyed import KeyedTable
 from kitchenstars.sources.tables import read_table
-from kitchenstars.streaming.running import Replay, first_sightings, for_each_batch, lines_of
+from kitchenstars.streaming.running import Replay, first_sightings, for_each_batch, only_orders_of
 
 LOAD_WINDOWS = schema_of(branch_id=LONG, window_start=WALL_CLOCK, n_orders=LONG, n_brands=LONG)
 ORDER_RATINGS = schema_of(
@@ -121,7 +121,7 @@ def maintain_alerts(
 
     def apply(batch: DataFrame, number: int) -> None:
         combine = [*totals("n_rated", "n_low"), F.min("first_low_at").alias("first_low_at")]
-        branches = distinct_orders(lines_of(lines, batch), "branch_id")
+        branches = only_orders_of(batch, distinct_orders(lines, "branch_id"))
         added = balanced_join(branches, batch, "order_id").groupBy(days.key).agg(*combine)
         days.merge(added, combine, number)
         is_bad = F.col("n_low") >= F.greatest(F.lit(min_low), min_share * F.col("n_rated"))

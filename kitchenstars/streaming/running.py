@@ -82,10 +82,10 @@ def for_each_batch(rows: DataFrame, apply: Callable[[DataFrame, int], None]) ->
     return rows.writeStream.foreachBatch(handle)
 
 
-def lines_of(lines: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored lines of a batch's orders. Files outside the range of their ids are skipped."""
+def only_orders_of(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored rows of a batch's orders. Files outside the range of their ids are skipped."""
     lowest, highest = batch.agg(F.min("order_id"), F.max("order_id")).first()
-    nearby = lines.where(F.col("order_id").between(lowest, highest))
+    nearby = stored.where(F.col("order_id").between(lowest, highest))
     return balanced_join(nearby, batch, "order_id", how="left_semi")
 
 

@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from kitchenstars import audits, files, plans, reports, sources, workspace
 from kitchenstars.cli import JOBS
+from kitchenstars.operators.facts import order_slots
 from kitchenstars.operators.joins import balanced_join
 from kitchenstars.reports.sql import LOW_RATING_STREAKS
 from kitchenstars.session import run_together, session_defaults
+from kitchenstars.sources.tables import lines_and_reviews
+from kitchenstars.streaming.running import only_orders_of
 from tests.compare import assert_matches_sql
 from tests.rows import data_folder, line, review
 
@@ -72,6 +75,14 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, hot_key):
     assert tasks.value_counts(normalize=True).max() < 0.15
 
 
+def test_a_small_batch_filters_stored_lines_before_their_shuffle(spark, small, explained):
+    lines, reviews = lines_and_reviews(spark, small)
+    plan = explained(only_orders_of(reviews, order_slots(lines)))
+    steps = re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
+    assert steps.index("BroadcastHashJoin") < steps.index("Exchange")
+    assert "GreaterThanOrEqual(order_id" in plan
+
+
 def test_streaks_are_joined_across_the_blocks_of_one_busy_instant(spark, tmp_path):
     rng = random.Random(0)
     scores = [1 if 100 <= order < 700 else rng.choice([1, 1, 2, 5]) for order in range(1000)]
