@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,20 +26,24 @@ def product_gate_stats(
 
 
 def product_gate_drift(
-    spark: SparkSession, data_dir: str, as_of: date = date(2024, 1, 15)
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = date(2024, 1, 15),
+    selection: Selection = Selection(),
+    gate: ProductGate = ProductGate(),
 ) -> DataFrame:
     """The products that only a history run or only an incremental run keeps.
 
     The gate sees just the rows of its own run, so these appear and vanish in dashboards.
     """
 
-    def side(name: str, selection: Selection) -> DataFrame:
-        stats = product_gate_stats(spark, data_dir, selection).drop("coeff")
-        return stats.toDF("product_name", f"{name}_days", f"{name}_reviews", name)
+    def side(name: str, as_of: date | None) -> DataFrame:
+        stats = product_gate_stats(spark, data_dir, replace(selection, as_of=as_of), gate)
+        return stats.drop("coeff").toDF("product_name", f"{name}_days", f"{name}_reviews", name)
 
     return (
-        side("history", Selection())
-        .join(side("window", Selection(as_of=as_of)), "product_name", "full")
+        side("history", None)
+        .join(side("window", as_of), "product_name", "full")
         .fillna(False)
         .where(F.col("history") != F.col("window"))
         .select(
@@ -57,6 +62,7 @@ def gate_threshold_sweep(
     data_dir: str,
     coeffs: Sequence[float] = (0, 1, 2, 4, 8, 16),
     review_counts: Sequence[int] = (0, 2, 4, 9, 19),
+    selection: Selection = Selection(),
 ) -> DataFrame:
     """How many products and reviews each pair of thresholds would keep, from one aggregation."""
     outcomes = []
@@ -71,16 +77,19 @@ def gate_threshold_sweep(
             F.try_divide(n_reviews, F.sum("n_reviews")).alias("review_share"),
         )
         outcomes.append(outcome)
-    summary = product_gate_stats(spark, data_dir).agg(F.array(*outcomes).alias("outcomes"))
-    return summary.select(F.inline("outcomes"))
+    products = product_gate_stats(spark, data_dir, selection)
+    return products.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
 
 
 def coeff_percentiles(
-    spark: SparkSession, data_dir: str, percents: Sequence[int] = range(10, 100, 10)
+    spark: SparkSession,
+    data_dir: str,
+    percents: Sequence[int] = range(10, 100, 10),
+    selection: Selection = Selection(),
 ) -> DataFrame:
     """The deciles of days per review across products, from which the gate's cutoff is chosen."""
     shares = [percent / 100 for percent in percents]
-    summary = product_gate_stats(spark, data_dir).agg(
+    summary = product_gate_stats(spark, data_dir, selection).agg(
         F.lit(list(percents)).alias("percent"),
         F.count("coeff").alias("n_products"),
         F.percentile_approx("coeff", shares, PERCENTILE_ACCURACY).alias("coeff"),

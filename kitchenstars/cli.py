@@ -7,6 +7,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from datetime import date
 from pathlib import Path
 
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from kitchenstars import audits, maintenance, models, plans, reports, sources, streaming
 from kitchenstars.plans.refresh import RefreshSettings, refresh, report_json
 from kitchenstars.session import build_session
-from kitchenstars.settings import DEFAULT_APP, DEFAULT_COUNTRY, ProductGate, SlotBounds
+from kitchenstars.settings import DEFAULT_APP, DEFAULT_COUNTRY, ProductGate, Selection, SlotBounds
 from kitchenstars.sinks.database import Database
 from kitchenstars.sinks.parquet import ParquetStore
 
@@ -62,6 +63,14 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("job", choices=JOBS, metavar="JOB")
     command.add_argument("--data", required=True, help="folder of the input tables")
     command.add_argument("--output", required=True, help="new folder for the result and tables")
+    command.add_argument(
+        "--set",
+        nargs="+",
+        default=[],
+        type=_assignment,
+        metavar="NAME=VALUE",
+        help="arguments of the job or its selection, such as country=CL or split=2024-01-01",
+    )
 
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
     return parser
@@ -89,10 +98,14 @@ def _refresh(options: argparse.Namespace) -> int:
 
 
 def _run(options: argparse.Namespace) -> int:
-    job = JOBS[options.job]
-    keeps_tables = "output" in inspect.signature(job).parameters
-    extra = {"output": f"{options.output}/tables"} if keeps_tables else {}
-    job(build_session(), options.data, **extra).write.parquet(f"{options.output}/result")
+    job, arguments = JOBS[options.job], dict(options.set)
+    parameters = inspect.signature(job).parameters
+    if "selection" in parameters:
+        others = [name for name in arguments if name not in parameters]
+        arguments["selection"] = Selection(**{name: arguments.pop(name) for name in others})
+    if "output" in parameters:
+        arguments["output"] = f"{options.output}/tables"
+    job(build_session(), options.data, **arguments).write.parquet(f"{options.output}/result")
     return 0
 
 
@@ -100,3 +113,18 @@ def _list(_: argparse.Namespace) -> int:
     for name, job in JOBS.items():
         print(f"{name:<30}{job.__doc__.splitlines()[0]}")
     return 0
+
+
+def _assignment(text: str) -> tuple[str, object]:
+    name, value = text.split("=", 1)
+    return name, _typed(value)
+
+
+def _typed(text: str) -> object:
+    """A number, a date or text; with commas, a list of those."""
+    if "," in text:
+        return [_typed(part) for part in text.split(",") if part]
+    for parse in (int, float, date.fromisoformat):
+        with suppress(ValueError):
+            return parse(text)
+    return text

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -25,13 +26,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder, without hidden ones. A missing folder is empty."""
+def list_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder, in no order and without hidden ones. A missing folder is empty."""
     file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith((".", "_")))
+    entries = file_system.listStatus(location) if file_system.exists(location) else ()
+    names = (entry.getPath().getName() for entry in entries)
+    return (name for name in names if not name.startswith((".", "_")))
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kitchenstars.operators.facts import product_fact
 from kitchenstars.schemas import SLOT_KEY, STAR_COLUMNS
+from kitchenstars.settings import Selection
 from kitchenstars.sources.scans import filed_before, selected_inputs
 
 
@@ -31,10 +32,13 @@ def change_feed(
 
 
 def fact_change_feed(
-    spark: SparkSession, data_dir: str, since: date = date(2024, 1, 1)
+    spark: SparkSession,
+    data_dir: str,
+    since: date = date(2024, 1, 1),
+    selection: Selection = Selection(),
 ) -> DataFrame:
     """How the product fact changed with the lines and reviews filed since a day."""
-    lines, reviews = selected_inputs(spark, data_dir)
+    lines, reviews = selected_inputs(spark, data_dir, selection)
     old, new = product_fact(*filed_before(lines, reviews, since)), product_fact(lines, reviews)
     key = (*SLOT_KEY, "product_name")
     return change_feed(old, new, key, ("n_reviews", *STAR_COLUMNS)).select(

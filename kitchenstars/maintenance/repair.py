@@ -57,14 +57,17 @@ def repair_slot_fact(
 
 
 def repair_late_dates(
-    spark: SparkSession, data_dir: str, since: date = date(2024, 1, 1), output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    since: date = date(2024, 1, 1),
+    selection: Selection = Selection(),
+    output: str | None = None,
 ) -> DataFrame:
     """A slot fact that was stored before ``since``, brought fully up to date by a repair."""
-    selection = Selection()
     lines, reviews = selected_inputs(spark, data_dir, selection)
     path = output or work_folder(spark, "slot_fact")
     table = ParquetTable(spark, path, schema_of(SLOT_FACT, rebuilt=BOOLEAN))
-    earlier = facts.slot_fact(*filed_before(lines, reviews, since))
+    earlier = facts.slot_fact(*filed_before(lines, reviews, since), selection.app)
     table.replace(earlier.withColumn("rebuilt", F.lit(False)), selection.scope)
     repair_slot_fact(table, lines, reviews, since, selection)
     return table.read()

@@ -46,7 +46,7 @@ class LoadLog:
 
     def newest_first(self) -> Iterator[Load]:
         """The finished loads. A record is read only when the caller gets to it, and only once."""
-        for name in reversed(files.list_names(self._spark, self._records)):
+        for name in sorted(files.list_names(self._spark, self._records), reverse=True):
             if name not in self._seen:
                 (number, folder, _), record = name.split("."), f"{self._records}/{name}"
                 details = json.loads(files.read_text(self._spark, record))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,31 +32,36 @@ def partitioned(spark: SparkSession, data_dir: str, name: str) -> str:
     return path
 
 
-def scan_orders_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All product lines of the default country and channel, read from partition folders."""
-    return scan_product_lines(spark, partitioned(spark, data_dir, "order_lines"), Selection())
+def scan_orders_history(
+    spark: SparkSession, data_dir: str, selection: Selection = Selection()
+) -> DataFrame:
+    """The product lines of one country and channel, read from partition folders."""
+    return scan_product_lines(spark, partitioned(spark, data_dir, "order_lines"), selection)
 
 
 def scan_orders_incremental(
-    spark: SparkSession, data_dir: str, as_of: date = date(2024, 1, 15)
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = date(2024, 1, 15),
+    selection: Selection = Selection(),
 ) -> DataFrame:
     """The product lines filed since the start of the month before ``as_of``."""
-    path = partitioned(spark, data_dir, "order_lines")
-    return scan_product_lines(spark, path, Selection(as_of=as_of))
+    return scan_orders_history(spark, data_dir, replace(selection, as_of=as_of))
 
 
-def scan_reviews_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All reviews of the default country, read from partition folders, with synonyms folded."""
-    return _load_reviews(spark, data_dir, Selection())
+def scan_reviews_history(
+    spark: SparkSession, data_dir: str, selection: Selection = Selection()
+) -> DataFrame:
+    """The reviews of one country, read from partition folders, with synonyms folded."""
+    reviews = scan_reviews(spark, partitioned(spark, data_dir, "reviews"), selection)
+    return review_columns(fold_synonyms(reviews, read_table(spark, data_dir, "option_synonyms")))
 
 
 def scan_reviews_incremental(
-    spark: SparkSession, data_dir: str, as_of: date = date(2024, 1, 15)
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = date(2024, 1, 15),
+    selection: Selection = Selection(),
 ) -> DataFrame:
     """The reviews filed in the month of ``as_of`` and the one before, with synonyms folded."""
-    return _load_reviews(spark, data_dir, Selection(as_of=as_of))
-
-
-def _load_reviews(spark: SparkSession, data_dir: str, selection: Selection) -> DataFrame:
-    reviews = scan_reviews(spark, partitioned(spark, data_dir, "reviews"), selection)
-    return review_columns(fold_synonyms(reviews, read_table(spark, data_dir, "option_synonyms")))
+    return scan_reviews_history(spark, data_dir, replace(selection, as_of=as_of))

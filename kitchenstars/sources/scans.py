@@ -118,14 +118,17 @@ def _scan(
 ) -> DataFrame:
     if not is_partitioned(spark, path):
         return read_checked(spark, path, schema)
-    country = _subfolders(spark, path, "country").get(selection.country)
-    scope = country and _subfolders(spark, country, "app").get(app)
-    folders = scope and (window_folders(scope) if selection.as_of else [scope])
+    scope = path
+    for column, value in (("country", selection.country), ("app", app)):
+        scope = _subfolders(spark, scope, column).get(value)
+        if scope is None:
+            return empty_table(spark, schema)
+    folders = window_folders(scope) if selection.as_of else [scope]
     return read_checked(spark, path, schema, folders) if folders else empty_table(spark, schema)
 
 
 def _subfolders(spark: SparkSession, folder: str, column: str) -> dict[str, str]:
     """The paths of the partition folders of a column, by their value."""
     prefix = f"{column}="
-    names = (name for name in files.list_names(spark, folder) if name.startswith(prefix))
+    names = sorted(name for name in files.list_names(spark, folder) if name.startswith(prefix))
     return {unquote(name.removeprefix(prefix)): f"{folder}/{name}" for name in names}

@@ -29,7 +29,8 @@ from kitchenstars.settings import ProductGate, Selection, SlotBounds
 from kitchenstars.sinks.keyed import KeyedTable
 from kitchenstars.sources.scans import line_filter, review_filter
 from kitchenstars.sources.tables import read_table
-from kitchenstars.streaming.running import Replay, first_sightings, for_each_batch, only_orders_of
+from kitchenstars.streaming.replay import Replay
+from kitchenstars.streaming.running import first_sightings, for_each_batch, only_orders_of
 
 _SLOT_KEY = ("date", "country", "slot_time", *SELLER_COLUMNS)
 PRODUCT_SPANS = schema_of(product_name=STRING, first_date=DATE, last_date=DATE, n_reviews=LONG)
@@ -139,31 +140,46 @@ def maintain_product_gate(
     return for_each_batch(changes, apply)
 
 
-def stream_slot_fact(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_slot_fact(
+    spark: SparkSession,
+    data_dir: str,
+    selection: Selection = Selection(),
+    output: str | None = None,
+) -> DataFrame:
     """The slot fact after all stored lines and reviews have come in as streams."""
     replay = Replay(spark, data_dir, output)
     table = slot_fact_table(spark, f"{replay.folder}/slot_fact")
     lines, reviews = replay.stream("order_lines"), replay.stream("reviews")
-    replay.run({"slot_fact": maintain_slot_fact(lines, reviews, table)})
+    replay.run({"slot_fact": maintain_slot_fact(lines, reviews, table, selection)})
     return table.read()
 
 
-def stream_option_fact(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_option_fact(
+    spark: SparkSession,
+    data_dir: str,
+    selection: Selection = Selection(),
+    output: str | None = None,
+) -> DataFrame:
     """The tag fact after all stored reviews have come in as a stream."""
     replay = Replay(spark, data_dir, output)
     table = option_fact_table(spark, f"{replay.folder}/option_fact")
     lines, reviews = read_table(spark, data_dir, "order_lines"), replay.stream("reviews")
     synonyms = read_table(spark, data_dir, "option_synonyms")
-    replay.run({"option_fact": maintain_option_fact(lines, reviews, synonyms, table)})
+    replay.run({"option_fact": maintain_option_fact(lines, reviews, synonyms, table, selection)})
     return table.read()
 
 
-def stream_product_gate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_product_gate(
+    spark: SparkSession,
+    data_dir: str,
+    selection: Selection = Selection(),
+    output: str | None = None,
+) -> DataFrame:
     """The products that pass the gate after all stored lines and reviews have streamed in."""
     replay = Replay(spark, data_dir, output)
     spans, passing = product_gate_tables(spark, f"{replay.folder}/product_gate")
     lines, reviews = replay.stream("order_lines"), replay.stream("reviews")
-    replay.run({"product_gate": maintain_product_gate(lines, reviews, spans, passing)})
+    replay.run({"product_gate": maintain_product_gate(lines, reviews, spans, passing, selection)})
     return passing.read()
 
 

@@ -12,7 +12,8 @@ from kitchenstars.functions.scores import has_valid_score
 from kitchenstars.operators.cleaning import fold_synonyms
 from kitchenstars.schemas import REVIEW_FOLDERS, empty_table
 from kitchenstars.sources.tables import read_table
-from kitchenstars.streaming.running import Replay, first_sightings
+from kitchenstars.streaming.replay import Replay
+from kitchenstars.streaming.running import first_sightings
 
 
 def review_problem() -> Column:

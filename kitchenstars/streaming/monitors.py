@@ -16,7 +16,8 @@ from kitchenstars.operators.ratings import distinct_orders, valid_ratings
 from kitchenstars.schemas import DATE, INT, LONG, WALL_CLOCK, schema_of
 from kitchenstars.sinks.keyed import KeyedTable
 from kitchenstars.sources.tables import read_table
-from kitchenstars.streaming.running import Replay, first_sightings, for_each_batch, only_orders_of
+from kitchenstars.streaming.replay import Replay
+from kitchenstars.streaming.running import first_sightings, for_each_batch, only_orders_of
 
 LOAD_WINDOWS = schema_of(branch_id=LONG, window_start=WALL_CLOCK, n_orders=LONG, n_brands=LONG)
 ORDER_RATINGS = schema_of(

@@ -1,4 +1,4 @@
-"""Reading, starting and replaying the streams.
+"""What all streams share: how they read, drop repeats, hand over batches and resume.
 
 A review can follow its order by months and must still count, so no stream has a watermark. Their
 state grows with the distinct orders and is kept on disk, in RocksDB; a batch touches only its own
@@ -7,24 +7,18 @@ keys of it.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from datetime import date
-from functools import reduce
-from itertools import batched, product
-from math import ceil
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from kitchenstars import files
-from kitchenstars.functions.calendar import filed_month, review_month
 from kitchenstars.operators.joins import balanced_join
 from kitchenstars.schemas import schema_of
-from kitchenstars.session import run_together, session_defaults
-from kitchenstars.sources.tables import TABLE_SCHEMAS, read_table
-from kitchenstars.workspace import materialized, work_folder
+from kitchenstars.session import session_defaults
+from kitchenstars.sources.tables import TABLE_SCHEMAS
+from kitchenstars.workspace import materialized
 
 STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -33,7 +27,6 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_FILED_MONTH = {"order_lines": filed_month, "reviews": review_month}
 
 
 def read_stream(spark: SparkSession, path: str, table: str, max_files: int = 10_000) -> DataFrame:
@@ -43,7 +36,10 @@ def read_stream(spark: SparkSession, path: str, table: str, max_files: int = 10_
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, progress: str) -> StreamingQuery:
-    """Start a stream, or resume it from the progress that it saved in a shared folder."""
+    """Start a stream, or resume it from the progress that it saved in a shared folder.
+
+    That folder and the stream's tables belong together: to start afresh, give both new paths.
+    """
     with session_defaults(spark, STREAM_SETTINGS):
         return writer.option("checkpointLocation", progress).start()
 
@@ -87,44 +83,3 @@ def only_orders_of(batch: DataFrame, stored: DataFrame) -> DataFrame:
     lowest, highest = batch.agg(F.min("order_id"), F.max("order_id")).first()
     nearby = stored.where(F.col("order_id").between(lowest, highest))
     return balanced_join(nearby, batch, "order_id", how="left_semi")
-
-
-class Replay:
-    """Feeds the stored tables of a data folder to streams, a few months at a time.
-
-    The streams are stopped after each delivery and resumed from their saved progress.
-    """
-
-    def __init__(self, spark: SparkSession, data_dir: str, output: str | None = None) -> None:
-        self.folder = output or work_folder(spark, "stream")
-        self._spark = spark
-        self._data_dir = data_dir
-        self._inputs: dict[str, DataFrame] = {}
-
-    def stream(self, table: str) -> DataFrame:
-        """The stream on which the rows of an input table will arrive."""
-        self._inputs[table] = read_table(self._spark, self._data_dir, table)
-        files.make_folder(self._spark, self._inbox(table))
-        return read_stream(self._spark, f"{self._inbox(table)}/*", table)
-
-    def run(self, writers: Mapping[str, DataStreamWriter], deliveries: int = 3) -> None:
-        """Deliver all rows in filing order, and drain each named writer after each delivery."""
-        filed = (rows.select(_FILED_MONTH[table]()) for table, rows in self._inputs.items())
-        months = sorted(month for (month,) in reduce(DataFrame.union, filed).distinct().collect())
-        periods = list(batched(months, ceil(len(months) / deliveries) or 1))
-        parcels = list(product(self._inputs, periods))
-        packed = dict(zip(parcels, run_together(self._spark, self._pack, parcels)))
-        for period in periods:
-            for table in self._inputs:
-                packed[table, period].move_into(self._inbox(table))
-            for name, writer in writers.items():
-                drain(self._spark, writer, f"{self.folder}/progress/{name}")
-
-    def _pack(self, parcel: tuple[str, Sequence[date]]) -> files.NewFolder:
-        table, months = parcel
-        folder = files.NewFolder(self._spark, f"{self.folder}/undelivered", f"{months[0]:%Y-%m}")
-        self._inputs[table].where(_FILED_MONTH[table]().isin(*months)).write.parquet(folder.path)
-        return folder
-
-    def _inbox(self, table: str) -> str:
-        return f"{self.folder}/inbox/{table}"

@@ -174,3 +174,12 @@ def test_the_command_line_lists_and_runs_jobs(spark, medium, tmp_path, capsys):
     assert len(capsys.readouterr().out.splitlines()) == len(cli.JOBS)
     cli.main(["run", "fact_slot_scores", "--data", medium, "--output", str(tmp_path)])
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), medium, FACT_SLOT_SCORES)
+
+
+def test_the_command_line_passes_arguments_to_a_job_and_its_selection(spark, tmp_path):
+    data_dir = data_folder(tmp_path / "data", order_lines=LINES)
+    command = ["run", "repair_late_dates", "--data", data_dir, "--output", f"{tmp_path}/out"]
+    cli.main([*command, "--set", "app=PY", "since=2023-12-01"])
+    result = spark.read.parquet(f"{tmp_path}/out/result")
+    assert values(result, "app", "date", "rebuilt") == [("PY", date(2023, 12, 7), True)]
+    assert (tmp_path / "out/tables").is_dir()

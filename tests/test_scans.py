@@ -3,6 +3,8 @@
 from datetime import date
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -10,7 +12,7 @@ from kitchenstars.schemas import LINE_FOLDERS, REVIEW_FOLDERS, MissingColumnsErr
 from kitchenstars.settings import Selection
 from kitchenstars.sources.folders import write_folders
 from kitchenstars.sources.scans import scan_product_lines, scan_reviews, stored_scopes
-from tests.rows import frame, line, review, values
+from tests.rows import arrow_table, frame, line, review, time, values
 
 JANUARY = Selection(as_of=date(2024, 1, 15))
 LINES = [
@@ -88,6 +90,16 @@ def test_a_missing_column_is_an_error(spark, tmp_path, folders):
         scan_reviews(spark, f"{tmp_path}/r", JANUARY)
 
 
+def test_times_stored_as_utc_and_narrow_ids_are_read_as_they_are(spark, tmp_path):
+    table = arrow_table("order_lines", [line(1, "2024-01-05 19:00")])
+    types = {"order_id": pa.int32(), "created_datetime": pa.timestamp("ms", "UTC")}
+    for name, stored_as in types.items():
+        table = table.drop_columns(name).append_column(name, table[name].cast(stored_as))
+    pq.write_table(table, tmp_path / "lines")
+    lines = scan_product_lines(spark, f"{tmp_path}/lines", JANUARY)
+    assert values(lines, "order_id", "created_datetime") == [(1, time("2024-01-05 19:00"))]
+
+
 def test_a_missing_data_set_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         scan_reviews(spark, f"{tmp_path}/nowhere", JANUARY)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from kitchenstars import files
+from kitchenstars.sources.folders import FOLDER_COLUMNS, write_folders
 from kitchenstars.streaming import facts, monitors, stream_review_ingest
 from kitchenstars.streaming.running import drain, read_stream
 from tests.rows import SYNONYMS, arrow_table, data_folder, frame, line, review, time, values
@@ -78,6 +79,16 @@ def test_a_stream_resumes_when_only_one_input_has_new_files(spark, inbox, tmp_pa
     assert values(table.read(), "n_orders", "score_5") == [(2, 2)]
 
 
+def test_a_stream_reads_trees_of_partition_folders(spark, tmp_path):
+    streams = []
+    for name, rows in {"order_lines": [line(1), line(2)], "reviews": [review(1, 5)]}.items():
+        write_folders(frame(spark, name, rows), f"{tmp_path}/{name}", FOLDER_COLUMNS[name])
+        streams.append(read_stream(spark, f"{tmp_path}/{name}", name))
+    table = facts.slot_fact_table(spark, f"{tmp_path}/fact")
+    drain(spark, facts.maintain_slot_fact(*streams, table), f"{tmp_path}/progress")
+    assert values(table.read(), "country", "n_orders", "score_5") == [("AR", 2, 1)]
+
+
 def test_a_synonym_in_a_later_batch_is_not_counted_again(spark, inbox, tmp_path):
     table = facts.option_fact_table(spark, f"{tmp_path}/fact")
     lines = frame(spark, "order_lines", [line(1), line(2)])
