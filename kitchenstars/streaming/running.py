@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kitchenstars.operators.joins import balanced_join
 from kitchenstars.schemas import schema_of
-from kitchenstars.session import session_defaults
+from kitchenstars.session import is_local, session_settings
 from kitchenstars.sources.tables import TABLE_SCHEMAS
 from kitchenstars.workspace import materialized
 
@@ -40,7 +40,11 @@ def start(spark: SparkSession, writer: DataStreamWriter, progress: str) -> Strea
 
     That folder and the stream's tables belong together: to start afresh, give both new paths.
     """
-    with session_defaults(spark, STREAM_SETTINGS):
+    settings = dict(STREAM_SETTINGS)
+    if is_local(spark):
+        # Each partition has its own state store to open and commit, and none are ever merged.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with session_settings(spark, settings):
         return writer.option("checkpointLocation", progress).start()
 
 

@@ -12,7 +12,7 @@ from kitchenstars.cli import JOBS
 from kitchenstars.operators.facts import order_slots
 from kitchenstars.operators.joins import balanced_join
 from kitchenstars.reports.sql import LOW_RATING_STREAKS
-from kitchenstars.session import run_together, session_defaults
+from kitchenstars.session import run_together, session_settings
 from kitchenstars.sources.tables import lines_and_reviews
 from kitchenstars.streaming.running import only_orders_of
 from tests.compare import assert_matches_sql
@@ -57,7 +57,7 @@ def test_an_incremental_scan_prunes_partitions(spark, small, explained):
 def test_no_plan_multiplies_tables_forces_a_broadcast_or_leaves_the_jvm(
     spark, small, explained, name
 ):
-    with session_defaults(spark, LIKE_A_CLUSTER):
+    with session_settings(spark, LIKE_A_CLUSTER):
         plan = explained(JOBS[name](spark, small))
     assert not re.search(r"Cartesian|Broadcast|Python|collect_(list|set)", plan)
     assert not re.search(r"windowspecdefinition\((specifiedwindowframe|\S+ (ASC|DESC))", plan)
@@ -68,7 +68,7 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, hot_key):
     ids = spark.range(300_000, numPartitions=16)
     rows = ids.selectExpr(f"if(id % 3 = 0, {hot_key}, id) AS key", "xxhash64(id) AS payload")
     table = ids.groupBy(F.col("id").alias("key")).count()
-    with session_defaults(spark, LIKE_A_CLUSTER):
+    with session_settings(spark, LIKE_A_CLUSTER):
         joined = balanced_join(rows, table, "key", how="left")
         tasks = joined.withColumn("task", F.spark_partition_id()).toArrow().to_pandas().task
     assert len(tasks) == 300_000
@@ -91,7 +91,7 @@ def test_streaks_are_joined_across_the_blocks_of_one_busy_instant(spark, tmp_pat
         order_lines=[line(order) for order in range(len(scores))],
         reviews=[review(order, score) for order, score in enumerate(scores)],
     )
-    with session_defaults(spark, LIKE_A_CLUSTER):
+    with session_settings(spark, LIKE_A_CLUSTER):
         streaks = reports.low_rating_streaks(spark, data_dir)
         assert_matches_sql(streaks, data_dir, LOW_RATING_STREAKS)
 

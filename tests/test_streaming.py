@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from kitchenstars import files
 from kitchenstars.sources.folders import FOLDER_COLUMNS, write_folders
 from kitchenstars.streaming import facts, monitors, stream_review_ingest
-from kitchenstars.streaming.running import drain, read_stream
+from kitchenstars.streaming.running import drain, first_sightings, read_stream
 from tests.rows import SYNONYMS, arrow_table, data_folder, frame, line, review, time, values
 
 
@@ -89,6 +89,13 @@ def test_a_stream_reads_trees_of_partition_folders(spark, tmp_path):
     assert values(table.read(), "country", "n_orders", "score_5") == [("AR", 2, 1)]
 
 
+def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, inbox, tmp_path):
+    before = spark.conf.getAll
+    inbox.deliver(first_sightings(inbox.reviews).writeStream.format("noop"), reviews=[review(1, 5)])
+    assert "RocksDBStateStoreProvider" in (tmp_path / "progress/offsets/0").read_text()
+    assert spark.conf.getAll == before
+
+
 def test_a_synonym_in_a_later_batch_is_not_counted_again(spark, inbox, tmp_path):
     table = facts.option_fact_table(spark, f"{tmp_path}/fact")
     lines = frame(spark, "order_lines", [line(1), line(2)])
