@@ -48,7 +48,7 @@ def order_features(orders: DataFrame, sales: DataFrame, base_rate: float) -> Dat
     )
     weekend = is_weekend(order_date(), order_slot()).cast("double")
     return (
-        balanced_join(orders, baskets, "order_id", how="left")
+        orders.join(baskets, "order_id", "left")
         .withColumns({"hour": order_hour(), "weekend": weekend})
         .select("order_id", "date", "is_low", "label", *CATEGORIES, *QUANTITIES)
     )
