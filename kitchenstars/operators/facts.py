@@ -2,8 +2,8 @@
 
 A fact counts every distinct pairing of an order's slot with a star vector of its reviews. Joining
 lines to reviews first would multiply them only to remove the repeats again, so each side is
-reduced on its own and the join adds no rows. Calendar labels follow from date and slot and are
-attached to the finished rows, which keeps them out of every shuffle.
+reduced on its own before they meet. Calendar labels follow from date and slot and are attached to
+the finished rows, which keeps them out of every shuffle.
 """
 
 from __future__ import annotations
@@ -59,11 +59,11 @@ def star_vectors(reviews: DataFrame, *details: str) -> DataFrame:
     return known.select("order_id", *details, *STAR_COLUMNS).distinct()
 
 
-def order_stars(reviews: DataFrame, *details: str) -> DataFrame:
-    """One row per order and detail: its number of star vectors, ``n_vectors``, and their sums."""
+def order_stars(reviews: DataFrame) -> DataFrame:
+    """One row per order: its number of star vectors, ``n_vectors``, and their sums."""
     return (
-        star_vectors(reviews, *details)
-        .groupBy("order_id", *details)
+        star_vectors(reviews)
+        .groupBy("order_id")
         .agg(F.count("*").alias("n_vectors"), *totals(*STAR_COLUMNS))
     )
 
@@ -93,9 +93,9 @@ def slot_histogram(starred: DataFrame) -> DataFrame:
 def option_histogram(orders: DataFrame, reviews: DataFrame) -> DataFrame:
     """Reviews and stars per slot and tag. Unreviewed and untagged orders fall out."""
     return (
-        balanced_join(orders, order_stars(reviews, "option"), "order_id")
+        balanced_join(orders, star_vectors(reviews, "option"), "order_id")
         .groupBy(*SLOT_GRAIN, F.col("option").alias("score_option"))
-        .agg(F.sum("n_vectors").alias("n_reviews"), *totals(*STAR_COLUMNS))
+        .agg(F.count("*").alias("n_reviews"), *totals(*STAR_COLUMNS))
     )
 
 
