@@ -217,6 +217,12 @@ def test_the_forecast_covers_active_branches_and_ignores_later_orders(spark, tmp
 @pytest.mark.parametrize("data_dir", ["small", "large"], indirect=True)
 def test_clusters_are_settled_tight_and_repeatable(spark, data_dir):
     clusters = models.branch_demand_clusters(spark, data_dir)
+    shares = (f"avg((slot = '{slot}')::INT) AS {name}" for slot, name in zip(SLOT_LABELS, SHARES))
+    exact = f"""
+        SELECT branch_id, count(*) AS n_orders, {", ".join(shares)}
+        FROM (SELECT branch_id, {slot_time()} AS slot FROM {orders("branch_id, created_datetime")})
+        GROUP BY ALL HAVING n_orders >= 20"""
+    assert_matches_sql(clusters.drop("cluster"), data_dir, exact)
     found = clusters.toPandas()
     profiles = found[list(SHARES)]
     centres = profiles.groupby(found.cluster).mean()
