@@ -46,15 +46,27 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Add a small UTF-8 file that readers see either whole or not at all."""
+    write_bytes(spark, folder, name, text.encode())
+
+
+def write_bytes(spark: SparkSession, folder: str, name: str, content: bytes) -> str:
+    """Add a small file that readers see either whole or not at all, and return its URI."""
     file_system, draft = _locate(spark, f"{folder}/.{uuid4().hex}")
     stream = file_system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     _, final = _locate(spark, f"{folder}/{name}")
     if not file_system.rename(draft, final):
         raise OSError(f"could not write {folder}/{name}")
+    return qualified(spark, f"{folder}/{name}")
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with the scheme and the host that Spark would assume for it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
 
 
 class NewFolder:
