@@ -30,3 +30,11 @@ def balanced_join(
         .join(table.withColumn("_salt", keyed), [*keys, "_salt"], how)
         .drop("_salt")
     )
+
+
+def broadcast_if_small(table: DataFrame, max_rows: int = 500_000) -> DataFrame:
+    """Mark a stored table of narrow rows for broadcast if a count shows it to be small.
+
+    A larger one is returned as it is, so the join shuffles instead, with the same result.
+    """
+    return F.broadcast(table) if table.count() <= max_rows else table
