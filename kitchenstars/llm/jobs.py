@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kitchenstars.llm.decontamination import find_contamination
+from kitchenstars.llm.embeddings import embedding_classes
+from kitchenstars.llm.jaccard import near_duplicate_classes
 from kitchenstars.llm.language import train_languages, with_language
 from kitchenstars.llm.packing import cut_pieces, pack
+from kitchenstars.llm.secret_labels import labelled_findings
+from kitchenstars.llm.secret_rules import BASE_RULES
+from kitchenstars.llm.secret_scan import train_secret_model, with_secrets
 from kitchenstars.llm.token_counts import characters_within, token_count, with_prefix_counts
 from kitchenstars.llm.toxicity import ToxicityModel, train_toxicity, with_toxicity
 from kitchenstars.llm.training import is_held_out
@@ -69,3 +75,38 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_language(documents, model).select(
         "doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "family"
     )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of each document under a Jaccard similarity of 0.75 on five-word shingles."""
+    return near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class and the number of links of each embedding under a cosine of 0.9."""
+    return embedding_classes(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document that contains a benchmark item, with the item and where it lies."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return find_contamination(documents, read_corpus_table(spark, data_dir, "benchmark"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds secrets, with counts and a digest of what the base rules found."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(parts, ",")
+
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return with_secrets(documents, train_secret_model(labelled_findings(documents))).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_RULES),
+        F.sha2(listed(of_kinds(*BASE_RULES)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )

@@ -147,6 +147,12 @@ def with_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_fields(documents, map_texts(documents.sparkSession, score_texts, model, SCORES))
 
 
+def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
+    """The rows that score below ``threshold``, with all their columns and repeats."""
+    scores = map_texts(documents.sparkSession, score_texts, model, SCORES)
+    return documents.where(scores["score"] < threshold)
+
+
 def score_texts(model: ToxicityModel, texts: pa.Array) -> pa.Array:
     """The score and the offending sentences of each text of a batch."""
     sentences = Sentences.of(texts)
