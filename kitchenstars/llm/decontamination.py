@@ -26,6 +26,8 @@ from kitchenstars.workspace import materialize
 BITS = 64
 # A feature is a shingle's hash with its weight in the lowest bits. Feature 0 is any other shingle.
 MAX_WEIGHT = 15
+# Long passages are cut into overlapping ones, which start this many of the longest items apart.
+ITEMS_PER_PASSAGE = 4
 
 
 @dataclass(frozen=True)
@@ -117,7 +119,7 @@ def _matches(documents: DataFrame, benchmark: DataFrame, matching: Matching) ->
     texts = documents.select(_document().alias("document"), "text")
     hits = _shingles(texts, matching.words).join(broadcast_if_small(vocabulary), "shingle")
     least_weight = matching.similarity * min(lightest.values(), default=0)
-    places = materialize(_passages(hits, max(lightest, default=0), least_weight))
+    places = materialize(_passages(hits, max(lightest, default=1), least_weight))
     passages = places.select("passage_id", "passage").distinct()
 
     windows = materialize(_windows(passages, lightest, matching.similarity))
@@ -201,13 +203,16 @@ def _fingerprint(votes: Column) -> Column:
 def _passages(hits: DataFrame, longest: int, least_weight: float) -> DataFrame:
     """Split each document's hits where no window spans the gap, and keep what could hold an item.
 
-    A ``passage`` has the feature of every position from its first hit, at ``position``, to its last.
+    A ``passage`` has the feature of every position from ``position`` on. Its length is bounded, also
+    where a document is a dump of the whole benchmark.
     """
     in_order = F.sort_array(F.collect_set(F.struct("position", "feature")))
     opens = f"i = 0 OR hits[i].position - hits[i - 1].position >= {longest}"
     cuts = f"filter(sequence(0, size(hits)), i -> i = size(hits) OR {opens})"
     runs = "zip_with(cuts, slice(cuts, 2, size(cuts)), (a, b) -> slice(hits, a + 1, b - a))"
     gap = "array_repeat(0L, hit.position - run[greatest(i - 1, 0)].position - 1)"
+    step = ITEMS_PER_PASSAGE * longest
+    part = f"named_struct('position', first + at, 'passage', slice(whole, at + 1, {step + longest}))"
     return (
         hits.groupBy("document")
         .agg(in_order.alias("hits"))
@@ -216,8 +221,11 @@ def _passages(hits: DataFrame, longest: int, least_weight: float) -> DataFrame:
         .where(_total_weight(F.col("run.feature")) >= least_weight)
         .selectExpr(
             "document",
-            "run[0].position AS position",
-            f"flatten(transform(run, (hit, i) -> concat({gap}, array(hit.feature)))) AS passage",
+            "run[0].position AS first",
+            f"flatten(transform(run, (hit, i) -> concat({gap}, array(hit.feature)))) AS whole",
+        )
+        .selectExpr(
+            "document", f"inline(transform(sequence(0, size(whole) - 1, {step}), at -> {part}))"
         )
         .withColumn("passage_id", F.xxhash64("passage"))
     )
@@ -242,18 +250,24 @@ def _windows(passages: DataFrame, lightest: dict[int, int], similarity: float) -
         .agg(F.concat(nothing, in_order).alias("sums"))
     )
 
-    needs = ", ".join(f"{size}, {similarity * weight}D" for size, weight in lightest.items())
-    needs = F.expr(f"cast(map({needs}) AS map<int, double>)")
-    before, first = F.expr("sums[start]"), F.expr("sums[start + 1]")
-    after = F.expr("sums[least(start + size, size(sums) - 1)]")
-    votes = F.slice(F.zip_with(after, before, lambda total, earlier: total - earlier), 1, BITS)
-    return (
-        sums.withColumn("start", F.explode(F.sequence(F.lit(0), F.size("sums") - 2)))
-        .where(first[BITS] > before[BITS])
-        .select("*", F.explode(needs).alias("size", "needed"))
-        .where(after[BITS] - before[BITS] >= F.col("needed"))
-        .select("passage_id", "start", "size", _fingerprint(votes).alias("fingerprint"))
-    )
+    needs = ", ".join(f"({size}, {similarity * weight}D)" for size, weight in lightest.items())
+    needs = F.expr(f"cast(array({needs}) AS array<struct<size: int, weight: double>>)")
+
+    def starting_at(before: Column, start: Column) -> Column:
+        def after(size: Column | int) -> Column:
+            return F.get("sums", F.least(start + size, F.size("sums") - 1))
+
+        def is_heavy(need: Column) -> Column:
+            return after(need.size)[BITS] - before[BITS] >= need.weight
+
+        def window(need: Column) -> Column:
+            votes = F.zip_with(after(need.size), before, lambda total, earlier: total - earlier)
+            return F.struct(start, need.size, _fingerprint(F.slice(votes, 1, BITS)))
+
+        return F.when(after(1)[BITS] > before[BITS], F.transform(F.filter(needs, is_heavy), window))
+
+    windows = F.inline(F.flatten(F.array_compact(F.transform("sums", starting_at))))
+    return sums.select("passage_id", windows.alias("start", "size", "fingerprint"))
 
 
 def _best_windows(candidates: DataFrame, passages: DataFrame, items: DataFrame) -> DataFrame:
