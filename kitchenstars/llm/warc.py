@@ -87,6 +87,11 @@ def split_records(
         yield offset, length, digest.hexdigest()
 
 
+def locate(path: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for a qualified path as Spark writes it."""
+    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe=":/@"))
+
+
 def _record(captured: datetime, page_id: int | None, url: str, html: bytes | None) -> bytes:
     body, target = html or b"", quote(url or "about:blank", safe=punctuation)
     digest = sha256(body).hexdigest()
@@ -106,7 +111,7 @@ def _record(captured: datetime, page_id: int | None, url: str, html: bytes | Non
 def _write_files(
     folder: str, captured: datetime, archive_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    storage, root = FileSystem.from_uri(quote(folder, safe=":/@"))
+    storage, root = locate(folder)
     task = TaskContext.get()
     pages = ([cell.as_py() for cell in row] for batch in batches for row in zip(*batch.columns))
     records = (_record(captured, *page) for page in pages)
@@ -136,7 +141,7 @@ def _list_archives(spark: SparkSession, replica: str, folder: str) -> DataFrame:
 
 def _hash_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for file in chain.from_iterable(batch.to_pylist() for batch in batches):
-        storage, path = FileSystem.from_uri(file["path"])
+        storage, path = locate(file["path"])
         with storage.open_input_stream(path, compression=None) as stream:
             records = split_records(stream, GZIP_START if path.endswith(".gz") else PLAIN_START)
             rows = ((file["replica"], file["archive"], *record) for record in records)
