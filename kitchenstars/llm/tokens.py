@@ -22,8 +22,8 @@ from kitchenstars.llm.characters import among, code_points, letters, raw_bytes,
 
 REMEMBERED_CHUNKS = 500_000
 LONGEST_REMEMBERED = 32
-# Below this code point, all versions of Unicode agree on what a letter is.
-LATIN_END = 0x250
+# Below this code point, a letter is one in every version of Unicode, and stays one in lower case.
+LATIN_END = 0x100
 # How vocabularies that mark word ends normalize and split a text.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 WORD_NORMALIZERS = [
