@@ -32,7 +32,7 @@ TOKEN_PREFIXES = ("ghp_", "glpat-", "xoxb-", "sk_live_", "sk-", "AIza", "hf_", "
 SECRET_NAMES = ("pwd", "pass", "auth", "credential", "access_key", "private_key", "password", "token")
 OTHER_NAMES = ("name", "path", "id", "version", "host", "title", "format", "author", "class", "note")
 CHECKSUM_NAMES = ("commit ", "sha256:", "md5: ", "checksum = ", "etag: ")
-PLACEHOLDERS = ("changeme", "your_key_here", "xxxxxxxxxxxxxxxx", "${API_KEY}", "[REDACTED]", "********")
+PLACEHOLDERS = ("change_%s", "your_%s_here", "xxxxxxxx%s", "${%s_key}", "[redacted%s]", "<my-%s>")
 
 
 def labelled_findings(documents: DataFrame, generated: int = 5000) -> DataFrame:
@@ -138,5 +138,6 @@ def _look_alike(random: Random) -> str:
         ]
     )
     checksum = random.choice(CHECKSUM_NAMES) + _drawn(random, "0123456789abcdef", 32, 64)
-    unset = _setting(random, SECRET_NAMES, random.choice(PLACEHOLDERS))
-    return random.choices([value, _setting(random, OTHER_NAMES, value), checksum, unset], [5, 5, 1, 1])[0]
+    placeholder = random.choice([str, str.upper])(random.choice(PLACEHOLDERS) % words[0])
+    settings = _setting(random, OTHER_NAMES, value), _setting(random, SECRET_NAMES, placeholder)
+    return random.choices([value, *settings, checksum], [5, 5, 1, 1])[0]

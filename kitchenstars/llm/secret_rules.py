@@ -37,7 +37,11 @@ BASE_RULES = {
 # Passwords in addresses, values of any setting or header, and long strings that are no plain words.
 CANDIDATE_RULES = {
     "login": Rule(r"://[^\s/:@]+:([^\s/@]+)@", shortest=6),
-    "value": Rule(r"""(?:[\w"'] ?[:=] ?|Bearer |Basic )["']?([^\s"',;/][^\s"',;&]*)""", shortest=8),
+    "value": Rule(
+        r"""(?:[\w"'] ?[:=] ?|Bearer |Basic )["']?(?!/)((?:(?!@[\w-]+[.:/])[^\s"',;&])++)""",
+        shortest=8,
+        hint="[:=]|Bearer |Basic ",
+    ),
     "opaque": Rule(
         r"(?<![\w+/.-])(?=[\w+/.-]{16})(?=[\w+/.-]*?(?:\d|[a-z][A-Z]))[\w+/.-]*\w=*",
         shortest=16,
