@@ -9,15 +9,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from kitchenstars.sources.tables import TABLE_SCHEMAS, table_path
-
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of a data folder."""
     connection = duckdb.connect()
-    for name in TABLE_SCHEMAS:
-        if Path(path := table_path(data_dir, name)).is_file():
-            connection.read_parquet(path).create_view(name)
+    for path in filter(Path.is_file, Path(data_dir).glob("*.parquet")):
+        connection.read_parquet(str(path)).create_view(path.stem)
     return connection
 
 
