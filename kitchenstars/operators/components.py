@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kitchenstars.operators.joins import balanced_join
-from kitchenstars.workspace import materialize
+from kitchenstars.workspace import LoopState
 
 
 def with_component(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -21,9 +21,10 @@ def with_component(nodes: DataFrame, links: DataFrame) -> DataFrame:
     downward = links.select(
         F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
     )
-    links = materialize(downward.where(F.col("node") != F.col("other")).distinct())
+    state = LoopState()
+    links = state.store(downward.where(F.col("node") != F.col("other")).distinct())
     while not _only_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        links = state.store(_small_star(state.store(_large_star(links))))
     return (
         balanced_join(nodes, links, "node", how="left")
         .withColumn("component", F.coalesce("other", "node"))

@@ -46,6 +46,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return save(rows, work_folder(rows.sparkSession, "rows"))
 
 
+class LoopState:
+    """Like ``materialize``, for the steps of a loop: storing one frees the one before it."""
+
+    def __init__(self) -> None:
+        self._previous: NewFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Store the next state. The earlier one can no longer be read afterwards."""
+        folder = NewFolder(rows.sparkSession, shared_root(rows.sparkSession), "work")
+        folder.discard_on_exit()
+        stored = save(rows, f"{folder.path}/rows")
+        if self._previous:
+            self._previous.discard()
+        self._previous = folder
+        return stored
+
+
 @contextmanager
 def materialized(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
     """Like ``materialize``, for rows that are needed only within a block."""
