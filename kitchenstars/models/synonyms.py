@@ -8,8 +8,9 @@ does not know may then follow one more established spelling, on the strongest of
 * ``wording``: the two share half of their words and short phrases;
 * ``usage``: each is the tag most often chosen with the other, at nearly the same star levels.
 
-Their mean stars must be close in any case, which keeps "not late" apart from "late". Known
-spellings follow nothing, so two groups of the lookup are never merged.
+Where both have ratings their mean stars must be close, which keeps "not late" apart from "late".
+Known spellings follow nothing, so two groups of the lookup are never merged. Every search is exact,
+and no threshold depends on how many other reviews there are.
 """
 
 from __future__ import annotations
@@ -25,15 +26,13 @@ from kitchenstars.operators.components import with_component
 from kitchenstars.operators.joins import balanced_join
 from kitchenstars.operators.ranking import top_per_group
 from kitchenstars.operators.ratings import rating_totals
-from kitchenstars.operators.similar_text import similar_wording
+from kitchenstars.operators.similar_text import one_edit_pairs, similar_wording
 from kitchenstars.reports.tags import tag_uses, tags_chosen_together
 from kitchenstars.sources.tables import read_table
 from kitchenstars.workspace import materialize
 
 # Fewer orders than this make neither a group, nor a common tag, nor a habit of choosing two tags.
 MIN_ORDERS = 5
-# A tag is common from this share of all uses on, so there are at most 200 common ones.
-COMMON_SHARE = 0.005
 MIN_SAME_LETTERS = 0.8
 MIN_SHARED_PHRASES = 0.5
 MIN_STAR_OVERLAP = 0.9
@@ -43,10 +42,9 @@ MAX_STAR_GAP = 1.5
 def propose_synonyms(reviews: DataFrame, synonyms: DataFrame) -> DataFrame:
     """New rows for the lookup, ``option`` and ``score_option``, with the evidence for each."""
     uses = materialize(tag_uses(reviews))
-    tags = materialize(_raw_tags(uses, synonyms))
+    tags = materialize(_raw_tags(reviews, uses, synonyms))
     spellings = materialize(_spellings(tags))
-    all_uses = spellings.agg(*totals("n_orders")).first().n_orders
-    common = spellings.where(F.col("n_orders") >= max(COMMON_SHARE * all_uses, MIN_ORDERS))
+    common = spellings.where(F.col("n_orders") >= MIN_ORDERS)
     grounds = {
         "typo": _typos(spellings, common),
         "mention": _mentions(spellings, common),
@@ -77,10 +75,12 @@ def tag_synonym_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return propose_synonyms(reviews, read_table(spark, data_dir, "option_synonyms"))
 
 
-def _raw_tags(uses: DataFrame, synonyms: DataFrame) -> DataFrame:
+def _raw_tags(reviews: DataFrame, uses: DataFrame, synonyms: DataFrame) -> DataFrame:
     """The used and the listed tags that are not blank, each with the ``node`` of its spelling."""
     return (
-        rating_totals(uses, F.col("item").alias("option"))
+        reviews.groupBy("option")
+        .agg(F.count_distinct("order_id").alias("n_orders"))
+        .join(rating_totals(uses, F.col("item").alias("option")).drop("n_orders"), "option", "left")
         .join(synonyms.withColumnRenamed("score_option", "listed_as"), "option", "full")
         .where(F.trim("option") != "")
         .withColumn("text", fold_spelling(F.col("option")))
@@ -106,36 +106,31 @@ def _spellings(tags: DataFrame) -> DataFrame:
 
 def _typos(spellings: DataFrame, common: DataFrame) -> DataFrame:
     length = F.length("text")
-    intended = common.select(
-        F.col("node").alias("other"),
-        F.col("text").alias("intended"),
-        F.explode(F.sequence(length - 1, length + 1)).alias("length"),
-    )
+    intended = common.select(F.col("node").alias("other"))
     return (
-        spellings.withColumn("length", length)
-        .join(intended, "length")
-        .where(F.levenshtein("text", "intended", 1) == 1)
+        balanced_join(one_edit_pairs(spellings.select("node", "text")), intended, "other")
+        .join(spellings, "node")
         .select("node", "other", F.try_divide(length - 1, length).alias("similarity"))
         .where(F.col("similarity") >= MIN_SAME_LETTERS)
     )
 
 
 def _mentions(spellings: DataFrame, common: DataFrame) -> DataFrame:
+    """A text with all the words of a tag has its rarest one, so only that is joined."""
     word = F.explode("words").alias("word")
-    sought = common.select(F.col("node").alias("other"), F.size("words").alias("needed"), word)
+    holders = spellings.select("node", word)
+    sought = common.select(F.col("node").alias("other"), F.col("words").alias("needed"), word)
+    sought = balanced_join(sought, holders.groupBy("word").count(), "word")
+    rarest = top_per_group(sought, ["other"], ["count", "word"], 1)
     return (
-        spellings.select("node", F.size("words").alias("n_words"), word)
-        .join(sought, "word")
-        .groupBy("node", "other", "needed", "n_words")
-        .count()
-        .where(F.col("count") == F.col("needed"))
-        .select("node", "other", (F.col("needed") / F.col("n_words")).alias("similarity"))
+        balanced_join(balanced_join(holders, rarest, "word"), spellings, "node")
+        .where(F.size(F.array_except("needed", "words")) == 0)
+        .select("node", "other", (F.size("needed") / F.size("words")).alias("similarity"))
     )
 
 
 def _alike_in_wording(spellings: DataFrame) -> DataFrame:
-    similar = similar_wording(spellings).withColumnRenamed("jaccard", "similarity")
-    return similar.where(F.col("similarity") >= MIN_SHARED_PHRASES)
+    return similar_wording(spellings, MIN_SHARED_PHRASES).withColumnRenamed("jaccard", "similarity")
 
 
 def _alike_in_usage(uses: DataFrame, tags: DataFrame) -> DataFrame:
@@ -161,7 +156,7 @@ def _strongest(candidates: DataFrame, spellings: DataFrame) -> DataFrame:
         candidates.join(followers, "node")
         .join(leaders, "other")
         .where(F.col("follower.standing") < F.col("leader.standing"))
-        .where(F.abs(F.col("follower.stars") - F.col("leader.stars")) <= MAX_STAR_GAP)
+        .where(F.zeroifnull(F.abs(F.col("follower.stars") - F.col("leader.stars"))) <= MAX_STAR_GAP)
     )
     best = top_per_group(allowed, ["node"], [F.desc("similarity"), "other", "evidence"], 1)
     return best.select("node", "other", "evidence", "similarity")

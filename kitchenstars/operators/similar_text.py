@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kitchenstars.operators.joins import balanced_join
+from kitchenstars.workspace import materialize
 
 
 def one_edit_links(texts: DataFrame, *within: str) -> DataFrame:
@@ -17,14 +18,25 @@ def one_edit_links(texts: DataFrame, *within: str) -> DataFrame:
     link each to the first text of that cut. A cut holds at most one text per character of the
     alphabet, and is shuffled as a 128-bit digest however long the text is.
     """
+    first = F.min("node").over(Window.partitionBy("rest", "at", *within))
+    links = _cuts(texts, *within).select("node", first.alias("other"))
+    return links.where(F.col("node") != F.col("other"))
+
+
+def one_edit_pairs(texts: DataFrame) -> DataFrame:
+    """Every ``node`` with each ``other`` whose distinct ``text`` is one edit from its own."""
+    cuts = _cuts(texts)
+    pairs = cuts.join(cuts.withColumnRenamed("node", "other"), ["rest", "at"])
+    return pairs.where(F.col("node") != F.col("other")).select("node", "other").distinct()
+
+
+def _cuts(texts: DataFrame, *within: str) -> DataFrame:
     rest = F.overlay("text", F.lit(""), "at", "width")
-    cuts = (
+    return (
         _halves_to_cut(texts, *within)
         .withColumn("at", F.explode(F.sequence("start", "end")))
         .select("node", *within, "at", F.unhex(F.md5(rest)).alias("rest"))
     )
-    first = F.min("node").over(Window.partitionBy("rest", "at", *within))
-    return cuts.select("node", first.alias("other")).where(F.col("node") != F.col("other"))
 
 
 def _halves_to_cut(texts: DataFrame, *within: str) -> DataFrame:
@@ -49,35 +61,39 @@ def _halves_to_cut(texts: DataFrame, *within: str) -> DataFrame:
     return balanced_join(blocks, shared, "block", how="left_semi").repartition(tasks, "node")
 
 
-def similar_wording(texts: DataFrame, bands: int = 16, band_size: int = 2) -> DataFrame:
-    """For each text, heavier ones with many of its phrases: ``node``, ``other`` and ``jaccard``.
+def similar_wording(texts: DataFrame, least: float) -> DataFrame:
+    """Every ``node`` with each ``other`` whose ``phrases`` have a ``jaccard`` of at least so much.
 
-    ``texts`` has one row per ``node`` with its distinct ``phrases`` and its ``weight``. Texts fall
-    into MinHash buckets (Broder, 1997) and are compared with the heaviest text of each bucket, so
-    the work is linear however full a bucket gets. The similarity that is returned is exact.
+    With phrases ordered from rare to common, the first one that two such texts share comes early in
+    both (Xiao, Wang, Lin and Yu, 2008). So only their rare phrases are joined, and no pair is missed.
     """
-
-    def band_digest(band: int) -> str:
-        seeds = range(band * band_size, (band + 1) * band_size)
-        lowest = (f"array_min(transform(phrases, p -> xxhash64({seed}, p)))" for seed in seeds)
-        return f"xxhash64({', '.join(lowest)})"
-
-    bucket = F.explode(F.array(*(F.expr(band_digest(band)) for band in range(bands))))
-    members = texts.where(F.size("phrases") > 0).select("node", "weight", bucket.alias("bucket"))
-    heaviest = members.groupBy("bucket").agg(
-        F.max_by("node", F.struct("weight", "node")).alias("other")
+    postings = texts.select("node", F.size("phrases").alias("size"), F.explode("phrases").alias("key"))
+    postings = postings.withColumn("key", F.xxhash64("key"))
+    rarest_first = Window.partitionBy("node").orderBy("count", "key")
+    # The most phrases that the text can share if this is the first; the slack absorbs rounding.
+    reach = F.col("size") - F.row_number().over(rarest_first) + 1 + 1e-9
+    prefixes = materialize(
+        balanced_join(postings, postings.groupBy("key").count(), "key")
+        .withColumn("reach", reach)
+        .where((F.col("count") > 1) & (F.col("reach") >= least * F.col("size")))
     )
+    share = least / (1 + least)
+    smaller = prefixes.where(F.col("reach") >= 2 * share * F.col("size"))
     candidates = (
-        balanced_join(members, heaviest, "bucket")
-        .where(F.col("node") != F.col("other"))
-        .select("node", "other")
+        smaller.alias("a")
+        .join(prefixes.alias("b"), "key")
+        .where("(a.size, a.node) < (b.size, b.node)")
+        .where(F.least("a.reach", "b.reach") >= share * (F.col("a.size") + F.col("b.size")))
+        .select("a.node", F.col("b.node").alias("other"))
         .distinct()
     )
-    others = texts.select(F.col("node").alias("other"), F.col("phrases").alias("other_phrases"))
+    texts = texts.select("node", "phrases")
+    others = texts.toDF("other", "other_phrases")
     shared = F.size(F.array_intersect("phrases", "other_phrases"))
     either = F.size(F.array_union("phrases", "other_phrases"))
     return (
-        candidates.join(texts, "node")
-        .join(others, "other")
-        .select("node", "other", (shared / either).alias("jaccard"))
+        balanced_join(balanced_join(candidates, texts, "node"), others, "other")
+        .withColumn("jaccard", shared / either)
+        .where(F.col("jaccard") >= least)
+        .selectExpr("stack(2, node, other, other, node) AS (node, other)", "jaccard")
     )

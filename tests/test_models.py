@@ -278,6 +278,21 @@ def test_planted_synonyms_are_found_and_lookalikes_are_not(spark, tmp_path):
     ]
 
 
+def test_proposals_hold_beside_many_unrelated_reviews_and_for_unrated_tags(spark, tmp_path):
+    # Made-up tags with deliberate typos.
+    reviews = [review(n, 2, "Arrived cold") for n in range(30)]
+    reviews += [review(30, 2, "Arived cold"), review(31, 2, "the soup arrived very cold today")]
+    reviews += [review(None, 2, "ARRIVED COLD"), review(32, None, "Arrived colt")]
+    reviews += [review(n, 5, "Kind courier") for n in range(100, 10_000)]
+    found = models.tag_synonym_discovery(spark, data_folder(tmp_path, reviews=reviews))
+    assert values(found.where("score_option = 'Arrived cold'"), "option", "evidence") == [
+        ("ARRIVED COLD", "spelling"),
+        ("Arived cold", "typo"),
+        ("Arrived colt", "typo"),
+        ("the soup arrived very cold today", "mention"),
+    ]
+
+
 def test_synonyms_that_are_withheld_from_the_lookup_are_found_again(spark, medium, tmp_path):
     reviews = run_sql(medium, "FROM reviews").to_pylist()
     data_dir = data_folder(tmp_path, reviews=reviews, option_synonyms=[])

@@ -11,7 +11,7 @@ from kitchenstars.operators.components import with_component
 from kitchenstars.operators.joins import balanced_join
 from kitchenstars.operators.pairs import frequent_pairs
 from kitchenstars.operators.ranking import rank_descending
-from kitchenstars.operators.similar_text import one_edit_links
+from kitchenstars.operators.similar_text import one_edit_links, similar_wording
 from kitchenstars.schemas import DOUBLE, LONG, STRING, schema_of, small_table
 from tests.rows import values
 
@@ -78,6 +78,17 @@ def test_texts_are_linked_exactly_when_they_are_one_edit_apart(spark):
     assert values(one_edit_links(texts, "pair").distinct()) == values(expected)
 
 
+def test_similar_wording_finds_every_pair(spark):
+    rng = random.Random(0)
+    sets = [set(rng.choices("aaaabbbccdefghijk", k=rng.randint(0, 9))) for _ in range(80)]
+    texts = spark.createDataFrame(enumerate(map(list, sets)), "node long, phrases array<string>")
+    assert values(similar_wording(texts, 0.5)) == [
+        (i, j, len(a & b) / len(a | b))
+        for (i, a), (j, b) in product(enumerate(sets), repeat=2)
+        if i != j and a and 2 * len(a & b) >= len(a | b)
+    ]
+
+
 def test_ranks_across_bands_share_places_on_ties(spark):
     rng = random.Random(0)
     rows = [(rng.randrange(3), rng.randrange(-20, 20) / 7) for _ in range(200)]
