@@ -31,14 +31,16 @@ def complete_rows(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.where(all_present(*(keys or rows.columns)))
 
 
-def fold_synonyms(reviews: DataFrame, synonyms: DataFrame, inline_up_to: int = 100) -> DataFrame:
+def fold_synonyms(reviews: DataFrame, synonyms: DataFrame) -> DataFrame:
     """Map ``option`` once through the lookup, by exact match. Unlisted tags and nulls stay.
 
-    A short lookup becomes an expression, which needs no shuffle. A longer one is joined.
+    A lookup with a null, or with an option that is listed twice, is rejected.
     """
-    entries = synonyms.select("option", "score_option").take(inline_up_to + 1)
-    if len(entries) <= inline_up_to:
-        return reviews.replace(dict(entries), subset="option")
+    synonyms = synonyms.select("option", "score_option")
+    is_sound = (F.count("*") == 1) & F.every(all_present("option", "score_option"))
+    unsound = synonyms.groupBy("option").agg(is_sound.alias("sound")).where("NOT sound").first()
+    if unsound:
+        raise ValueError(f"the tag lookup has a null or repeated entry for {unsound.option!r}")
     folded = balanced_join(reviews, synonyms, "option", how="left")
     return folded.withColumn("option", F.coalesce("score_option", "option")).select(reviews.columns)
 

@@ -70,15 +70,23 @@ def test_two_synonyms_on_one_rating_count_once(spark):
     ]
 
 
-@pytest.mark.parametrize("inline_up_to", [2, 3])
-def test_tags_are_mapped_once_by_a_short_or_long_lookup(spark, inline_up_to):
+@pytest.mark.parametrize("others", [0, 200])
+def test_tags_are_mapped_once_by_a_short_or_long_lookup(spark, others):
     lookup = [{"option": raw, "score_option": to} for raw, to in ("ab", "bc", ("", "d"))]
+    lookup += [{"option": str(n), "score_option": "other"} for n in range(others)]
     tags = ["a", "b", "", "A", "a ", None]
     reviews = frame(spark, "reviews", [review(n, 5, tag) for n, tag in enumerate(tags)])
-    folded = fold_synonyms(reviews, frame(spark, "option_synonyms", lookup), inline_up_to)
+    folded = fold_synonyms(reviews, frame(spark, "option_synonyms", lookup))
     assert values(folded, "order_id", "option") == list(enumerate(["b", "c", "d", "A", "a ", None]))
 
 
+@pytest.mark.parametrize("entry", [("a", "c"), (None, "c"), ("c", None)])
+def test_a_lookup_with_a_repeat_or_a_null_is_rejected(spark, entry):
+    lookup = [{"option": raw, "score_option": to} for raw, to in ("ab", entry)]
+    with pytest.raises(ValueError, match="null or repeated"):
+        fold_synonyms(frame(spark, "reviews", []), frame(spark, "option_synonyms", lookup))
+
+
 def test_each_product_gets_the_stars_of_its_order(spark):
     histogram = facts.product_histogram(facts.starred_sales(*inputs(spark)))
     assert values(histogram, "slot", "product_name", *STAR_COLUMNS, "n_reviews") == [
