@@ -20,6 +20,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a file is there, and not a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
+def holds_files(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a file, or has one below it that is not hidden."""
+    below = (holds_files(spark, f"{path}/{name}") for name in list_names(spark, path))
+    return is_file(spark, path) or any(below)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless it is there."""
     file_system, location = _locate(spark, path)
@@ -78,11 +90,13 @@ class NewFolder:
         self._spark = spark
         self._file_system, self._location = _locate(spark, self.path)
 
-    def move_into(self, parent: str) -> None:
+    def move_into(self, parent: str, name: str | None = None) -> None:
         """Hand the written folder over to an existing one, where it appears all at once."""
-        _, target = _locate(self._spark, f"{parent}/{self.name}")
-        if not self._file_system.rename(self._location, target):
-            raise OSError(f"could not move {self.path} into {parent}")
+        path = f"{parent}/{name or self.name}"
+        _, target = _locate(self._spark, path)
+        if self._file_system.exists(target) or not self._file_system.rename(self._location, target):
+            raise OSError(f"could not move {self.path} to {path}")
+        self.path, self._location = path, target
 
     def discard(self) -> None:
         """Remove the folder with what this run wrote into it."""

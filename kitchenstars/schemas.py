@@ -41,7 +41,15 @@ LINE_FOLDERS = ("country", "app", "year", "month", "day")
 REVIEW_FOLDERS = ("country", "app", "year_month")
 
 
-class MissingColumnsError(ValueError):
+class InputError(ValueError):
+    """An input cannot be used. ``source`` is its path, and the message names the place at fault."""
+
+    def __init__(self, source: str, reason: str) -> None:
+        super().__init__(reason)
+        self.source = source
+
+
+class MissingColumnsError(InputError):
     """An input lacks columns that a job needs."""
 
 
@@ -49,7 +57,7 @@ def require_columns(present: Iterable[str], required: Iterable[str], source: str
     """Raise unless every required column is present."""
     missing = sorted(set(required) - set(present))
     if missing:
-        raise MissingColumnsError(f"{source} lacks the columns {', '.join(missing)}")
+        raise MissingColumnsError(source, f"{source} lacks the columns {', '.join(missing)}")
 
 
 def schema_of(base: StructType | None = None, /, **columns: DataType) -> StructType:

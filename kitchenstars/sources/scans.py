@@ -20,6 +20,7 @@ from kitchenstars.functions.values import all_equal
 from kitchenstars.operators.cleaning import product_lines, without_toppings
 from kitchenstars.schemas import ORDER_LINES, REVIEWS, STRING, empty_table, schema_of
 from kitchenstars.settings import Selection
+from kitchenstars.sources.checks import require_delivery
 from kitchenstars.sources.tables import read_checked, table_path
 
 
@@ -49,7 +50,8 @@ def filed_before(lines: DataFrame, reviews: DataFrame, day: date) -> tuple[DataF
 
 
 def is_partitioned(spark: SparkSession, path: str) -> bool:
-    """Whether a data set is a tree of partition folders, which may still be without any."""
+    """Whether a data set is a tree of partition folders; a finished write may have made none."""
+    require_delivery(spark, path)
     names = files.list_names(spark, path)
     return files.exists(spark, path) and all(name.startswith("country=") for name in names)
 

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from kitchenstars import schemas
 from kitchenstars.operators.cleaning import fold_synonyms
 from kitchenstars.settings import TAG_SYNONYMS
+from kitchenstars.sources.checks import require_delivery, require_sound_files
 
 TABLE_SCHEMAS = {
     "order_lines": schemas.ORDER_LINES,
@@ -31,14 +32,12 @@ def read_checked(
 ) -> DataFrame:
     """Read a Parquet data set, or some of its partition folders, with a declared schema.
 
-    Spark would fill a column that the files lack with nulls; this raises instead.
+    An empty folder, an unreadable file or one that lacks a column raises an ``InputError``.
     """
+    require_delivery(spark, path)
+    require_sound_files(spark, path, schema, folders)
     options = {"basePath": path} if folders else {}
     paths = folders or [path]
-    stored = spark.read.options(**options).parquet(paths[-1])
-    schemas.require_columns(stored.columns, schema.names, path)
-    if len(paths) == 1 and stored.schema == schema:
-        return stored
     return spark.read.options(**options).schema(schema).parquet(*paths).select(schema.names)
 
 
