@@ -15,7 +15,7 @@ from kitchenstars.functions.calendar import calendar_labels, order_date, order_h
 from kitchenstars.functions.scores import days_per_review, star_count, totals
 from kitchenstars.functions.values import all_present, checked
 from kitchenstars.operators.cleaning import complete_rows, review_columns, with_app
-from kitchenstars.operators.joins import balanced_join
+from kitchenstars.operators.joins import attach, balanced_join, spread_left_join
 from kitchenstars.schemas import OPTION_FACT, PRODUCT_FACT, SELLER_COLUMNS, SLOT_FACT, STAR_COLUMNS
 from kitchenstars.settings import DEFAULT_APP, ProductGate, SlotBounds
 
@@ -35,7 +35,7 @@ def with_slot_features(lines: DataFrame, bounds: SlotBounds = SlotBounds()) -> D
 
 def join_reviews(lines: DataFrame, reviews: DataFrame) -> DataFrame:
     """Pair each line with each review of its order. Lines without one stay, with nulls."""
-    return balanced_join(lines, review_columns(reviews), "order_id", how="left")
+    return spread_left_join(lines, review_columns(reviews), "order_id")
 
 
 def line_slots(lines: DataFrame, *details: str, bounds: SlotBounds = SlotBounds()) -> DataFrame:
@@ -70,7 +70,7 @@ def order_stars(reviews: DataFrame) -> DataFrame:
 
 def with_stars(rows: DataFrame, reviews: DataFrame) -> DataFrame:
     """Attach ``order_stars`` to rows of orders, with nulls where an order has no review."""
-    return balanced_join(rows, order_stars(reviews), "order_id", how="left")
+    return attach(rows, order_stars(reviews), "order_id")
 
 
 def starred_sales(

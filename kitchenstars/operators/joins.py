@@ -1,4 +1,4 @@
-"""A join that stays balanced when one key, or the null key, holds much of a table."""
+"""Joins that stay balanced when one key, or the null key, holds much of a table."""
 
 from __future__ import annotations
 
@@ -32,6 +32,28 @@ def balanced_join(
     )
 
 
+def spread_left_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """A left join of raw tables, where a key may be hot on either side and rows may be copies.
+
+    Adaptive execution can split only the left side of a left join, but both sides of an inner one.
+    So the matches are joined apart from the rest, and rows with a null key are not shuffled at all.
+    """
+    keyed = rows.where(all_present(key))
+    unmatched = balanced_join(keyed, table.select(key).distinct(), key, how="left_anti")
+    without_match = unmatched.unionByName(rows.where(F.isnull(key)))
+    return balanced_join(keyed, table, key).unionByName(without_match, allowMissingColumns=True)
+
+
+def attach(rows: DataFrame, totals: DataFrame, key: str) -> DataFrame:
+    """A left join of distinct rows to an aggregate by ``key``, which is not shuffled again.
+
+    A row with a null key travels under a hash of itself in the key's place, and matches nothing.
+    """
+    stand_in = F.hash(*rows.columns).cast(rows.schema[key].dataType)
+    matches = (F.coalesce(key, stand_in) == F.col("_key")) & F.isnotnull(key)
+    return rows.join(totals.withColumnRenamed(key, "_key"), matches, "left").drop("_key")
+
+
 def broadcast_if_small(table: DataFrame, max_rows: int = 500_000) -> DataFrame:
     """Mark a stored table of narrow rows for broadcast if a count shows it to be small.
 
