@@ -27,7 +27,8 @@ from kitchenstars.operators.sql import (
 from kitchenstars.sources.sql import TYPED_EXPORT_LINES
 
 
-def _stacked(rows: str, app: str = "RP", **gate: object) -> str:
+def stacked(rows: str, app: str = "RP", **gate: object) -> str:
+    """The three facts of a ``detail`` as one table."""
     return f"""(
     SELECT *, '{app}' AS app FROM (
         SELECT 'slot' AS fact, {DIMENSIONS}, '' AS detail, n_orders, score_n_orders AS n_reviews,
@@ -62,6 +63,14 @@ def _every_country(channel: str, lines: str = "true", reviews: str = "true") ->
     LEFT JOIN (FROM {folded()} WHERE app = 'RP' AND {reviews}) r USING (country, order_id))"""
 
 
+def all_scopes(lines: str = "true", reviews: str = "true") -> str:
+    """The stacked facts of every country and channel, over the rows that meet two conditions."""
+    return " UNION ALL ".join(
+        "FROM " + stacked(_every_country(channel, lines, reviews), app, per="country, product_name")
+        for app, channel in (("RP", "rappi"), ("PY", "peya"))
+    )
+
+
 def _replaced(stored: str, batch: str, not_before: str = "0001-01-01", per: str = "app") -> str:
     return f"""(
     WITH batch AS {batch}, cutoffs AS (
@@ -89,35 +98,32 @@ ENRICH_SLOT_FEATURES = f"""
 SELECT order_id, created_datetime, {DIMENSIONS}, hour, product_name, score, score_option, {STARS}
 FROM {detail()}"""
 
-REFRESH_FACTS_HISTORY = f"FROM {_stacked(detail())}"
+REFRESH_FACTS_HISTORY = f"FROM {stacked(detail())}"
 
 REFRESH_FACTS = f"""
 SELECT fact, 'AR' AS country, 'RP' AS app, 'replaced' AS status, count(date) AS n_rows,
     min(date) AS cutoff
 FROM (VALUES ('slot'), ('option'), ('product')) facts (fact)
-LEFT JOIN {_stacked(detail())} USING (fact) GROUP BY fact"""
+LEFT JOIN {stacked(detail())} USING (fact) GROUP BY fact"""
 
 REFRESH_FACTS_INCREMENTAL = "FROM " + _replaced(
-    _stacked(_known_before("2023-12-20")), _stacked(_window("2023-12-01")), "2023-12-01", "fact"
+    stacked(_known_before("2023-12-20")), stacked(_window("2023-12-01")), "2023-12-01", "fact"
 )
 
 _RESTARTED = _replaced(
-    _stacked(_known_before("2024-01-20")), _stacked(_window("2024-01-01")), "2024-01-01", "fact"
+    stacked(_known_before("2024-01-20")), stacked(_window("2024-01-01")), "2024-01-01", "fact"
 )
 REFRESH_FACTS_RESTART = f"""
 SELECT fact, date, count(*) AS n_rows, sum(n_orders)::BIGINT AS n_orders,
     sum(n_reviews)::BIGINT AS n_reviews, {STAR_SUMS}
 FROM {_RESTARTED} GROUP BY ALL"""
 
-REFRESH_ALL_SCOPES = f"""
-FROM {_stacked(_every_country("rappi"), "RP", per="country, product_name")}
-UNION ALL
-FROM {_stacked(_every_country("peya"), "PY", per="country, product_name")}"""
+REFRESH_ALL_SCOPES = all_scopes()
 
 _SECOND_CHANNEL = detail(
     "country = 'AR' AND app = 'peya'", "country = 'AR' AND app = 'PY'", starts=(6, 12, 15, 20)
 )
-REFRESH_CUSTOM_SETTINGS = "FROM " + _stacked(_SECOND_CHANNEL, "PY", min_coeff=1.5, min_reviews=2)
+REFRESH_CUSTOM_SETTINGS = "FROM " + stacked(_SECOND_CHANNEL, "PY", min_coeff=1.5, min_reviews=2)
 
 REFRESH_SCHEDULED_RUNS = "FROM " + reduce(
     _after_run,
@@ -185,7 +191,7 @@ WITH parsed AS (
 SELECT request_id, country IS NOT NULL AS accepted, sized.* EXCLUDE (request_id)
 FROM refresh_requests LEFT JOIN sized USING (request_id)"""
 
-_EVERYTHING = detail("true", "true")
+_SELECTED = detail()
 _TOPPINGS = "topping_id, topping_name, topping_units, topping_price"
 _LINE_FEATURES = f"SELECT order_id, created_datetime, {{}} FROM {labelled('order_lines')}"
 
@@ -205,34 +211,35 @@ SLOT_WEEKTIME = _LINE_FEATURES.format("slot_weektime")
 
 JOIN_ORDERS_REVIEWS = f"""
 SELECT * EXCLUDE ({_TOPPINGS})
-FROM ({FILTER_PRODUCT_LINES}) LEFT JOIN ({PROJECT_REVIEWS}) USING (order_id)"""
+FROM ({FILTER_PRODUCT_LINES} AND {DEFAULT_LINES})
+LEFT JOIN ({PROJECT_REVIEWS} WHERE {DEFAULT_REVIEWS}) USING (order_id)"""
 
-DISTINCT_ORDER_SCORES = f"FROM {counted(_EVERYTHING)}"
+DISTINCT_ORDER_SCORES = f"FROM {counted(_SELECTED)}"
 DISTINCT_ORDER_OPTIONS = f"""
 SELECT {DIMENSIONS}, order_id, score_option, {STARS}
-FROM {counted(_EVERYTHING, DIMENSIONS + ", score_option")}"""
+FROM {counted(_SELECTED, DIMENSIONS + ", score_option")}"""
 DISTINCT_ORDER_PRODUCTS = f"""
 SELECT {DIMENSIONS}, order_id, product_name, {STARS}
-FROM {counted(_EVERYTHING, DIMENSIONS + ", product_name")}"""
+FROM {counted(_SELECTED, DIMENSIONS + ", product_name")}"""
 
-JOIN_COUNTS_SCORES = f"SELECT {DIMENSIONS}, n_orders, {STARS} FROM {slot_rows(_EVERYTHING)}"
-AGG_SLOT_ORDERS = f"SELECT {DIMENSIONS}, n_orders FROM {slot_rows(_EVERYTHING)}"
-AGG_SLOT_SCORES = f"SELECT {DIMENSIONS}, {STARS} FROM {slot_rows(_EVERYTHING)}"
-ROW_SUM_SCORES = f"SELECT {DIMENSIONS}, {STARS}, score_n_orders FROM {slot_rows(_EVERYTHING)}"
-AGG_OPTION_SCORES = f"FROM {option_rows(_EVERYTHING)}"
-AGG_PRODUCT_SCORES = f"FROM {product_rows(_EVERYTHING)}"
+JOIN_COUNTS_SCORES = f"SELECT {DIMENSIONS}, n_orders, {STARS} FROM {slot_rows(_SELECTED)}"
+AGG_SLOT_ORDERS = f"SELECT {DIMENSIONS}, n_orders FROM {slot_rows(_SELECTED)}"
+AGG_SLOT_SCORES = f"SELECT {DIMENSIONS}, {STARS} FROM {slot_rows(_SELECTED)}"
+ROW_SUM_SCORES = f"SELECT {DIMENSIONS}, {STARS}, score_n_orders FROM {slot_rows(_SELECTED)}"
+AGG_OPTION_SCORES = f"FROM {option_rows(_SELECTED)}"
+AGG_PRODUCT_SCORES = f"FROM {product_rows(_SELECTED)}"
 
 WINDOW_PRODUCT_SPAN = f"""
 SELECT *, (max(date) OVER product - min(date) OVER product)::INT AS days_product
-FROM {product_rows(_EVERYTHING)} WINDOW product AS (PARTITION BY product_name)"""
+FROM {product_rows(_SELECTED)} WINDOW product AS (PARTITION BY product_name)"""
 
-AGG_PRODUCT_TOTALS = f"SELECT * EXCLUDE (coeff, kept) FROM {product_totals(_EVERYTHING)}"
-REVIEW_COEFFICIENT = f"SELECT * EXCLUDE (kept) FROM {product_totals(_EVERYTHING)}"
+AGG_PRODUCT_TOTALS = f"SELECT * EXCLUDE (coeff, kept) FROM {product_totals(_SELECTED)}"
+REVIEW_COEFFICIENT = f"SELECT * EXCLUDE (kept) FROM {product_totals(_SELECTED)}"
 FILTER_ELIGIBLE_PRODUCTS = f"{REVIEW_COEFFICIENT} WHERE coeff >= 4 AND n_reviews > 4"
-SEMI_JOIN_PRODUCTS = f"FROM {gated_rows(_EVERYTHING)}"
+SEMI_JOIN_PRODUCTS = f"FROM {gated_rows(_SELECTED)}"
 
 TAG_APP = " UNION ALL ".join(
-    f"SELECT *, '{code}' AS app FROM " + slot_rows(detail(f"app = '{channel}'", "true"))
+    f"SELECT *, '{code}' AS app FROM " + slot_rows(_every_country(channel))
     for code, channel in (("RP", "rappi"), ("PY", "peya"))
 )
 

@@ -1,6 +1,7 @@
 """Every step between the raw tables and the facts, on its own, for tracing a figure to its source.
 
-The steps use the same operators as the refresh job, but look at all countries and channels at once.
+The steps use the same operators as the refresh job. Those that work row by row cover the whole
+table. From the join on they read one selection, as the job does, so their figures add up to its facts.
 """
 
 from __future__ import annotations
@@ -13,18 +14,22 @@ from pyspark.sql import functions as F
 from kitchenstars.functions.scores import star_count
 from kitchenstars.operators import cleaning, facts
 from kitchenstars.operators.joins import balanced_join
+from kitchenstars.plans.facts import fact_slot_scores
 from kitchenstars.schemas import (
     DATE,
     LONG,
     SELLER_COLUMNS,
     SLOT_DIMENSIONS,
+    SLOT_FACT,
     STAR_COLUMNS,
     STRING,
+    empty_table,
     schema_of,
 )
-from kitchenstars.settings import CHANNELS, ProductGate
+from kitchenstars.settings import CHANNELS, ProductGate, Selection
 from kitchenstars.sources.exports import with_problem
-from kitchenstars.sources.tables import lines_and_folded_reviews, lines_and_reviews, read_table
+from kitchenstars.sources.scans import selected_inputs, stored_scopes
+from kitchenstars.sources.tables import read_table, table_path
 
 
 def project_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,114 +90,148 @@ def slot_weektime(spark: SparkSession, data_dir: str) -> DataFrame:
     return _line_features(spark, data_dir, "slot_weektime")
 
 
-def join_orders_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_orders_reviews(
+    spark: SparkSession, data_dir: str, selection: Selection = Selection()
+) -> DataFrame:
     """Each product line with each review of its order. Unreviewed lines stay."""
-    lines, reviews = _inputs(spark, data_dir)
+    lines, reviews = selected_inputs(spark, data_dir, selection)
     return facts.join_reviews(cleaning.without_toppings(lines), reviews)
 
 
-def distinct_order_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_order_scores(
+    spark: SparkSession, data_dir: str, selection: Selection = Selection()
+) -> DataFrame:
     """What the slot fact counts: one row per order, slot and star vector."""
-    lines, reviews = _inputs(spark, data_dir)
+    lines, reviews = selected_inputs(spark, data_dir, selection)
     vectors = facts.star_vectors(reviews)
     counted = balanced_join(facts.order_slots(lines), vectors, "order_id", how="left")
     return _labelled(counted, "order_id", *STAR_COLUMNS)
 
 
-def distinct_order_options(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_order_options(
+    spark: SparkSession, data_dir: str, selection: Selection = Selection()
+) -> DataFrame:
     """What the tag fact counts: one row per order, slot, reported tag and star vector."""
-    lines, reviews = lines_and_folded_reviews(spark, data_dir)
-    orders = facts.order_slots(cleaning.product_lines(lines))
+    lines, reviews = _folded_inputs(spark, data_dir, selection)
+    orders = facts.order_slots(lines)
     vectors = facts.star_vectors(reviews, "option").withColumnRenamed("option", "score_option")
     counted = balanced_join(orders, vectors, "order_id")
     return _labelled(counted, "order_id", "score_option", *STAR_COLUMNS)
 
 
-def distinct_order_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_order_products(
+    spark: SparkSession, data_dir: str, selection: Selection = Selection()
+) -> DataFrame:
     """What the product fact counts: one row per order, slot, product and star vector."""
-    lines, reviews = _inputs(spark, data_dir)
+    lines, reviews = selected_inputs(spark, data_dir, selection)
     sales = facts.order_slots(cleaning.complete_rows(lines, "product_name"), "product_name")
     counted = balanced_join(sales, facts.star_vectors(reviews), "order_id", how="left")
     return _labelled(counted, "order_id", "product_name", *STAR_COLUMNS)
 
 
-def join_counts_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_counts_scores(
+    spark: SparkSession, data_dir: str, selection: Selection = Selection()
+) -> DataFrame:
     """Each slot's order count beside its star histogram. One aggregation yields both."""
-    lines, reviews = _inputs(spark, data_dir)
+    lines, reviews = selected_inputs(spark, data_dir, selection)
     histogram = facts.slot_histogram(facts.with_stars(facts.order_slots(lines), reviews))
     return _labelled(histogram, "n_orders", *STAR_COLUMNS)
 
 
-def agg_slot_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def agg_slot_orders(
+    spark: SparkSession, data_dir: str, selection: Selection = Selection()
+) -> DataFrame:
     """The orders of each slot, counting one with two different ratings twice."""
-    return join_counts_scores(spark, data_dir).drop(*STAR_COLUMNS)
+    return join_counts_scores(spark, data_dir, selection).drop(*STAR_COLUMNS)
 
 
-def agg_slot_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def agg_slot_scores(
+    spark: SparkSession, data_dir: str, selection: Selection = Selection()
+) -> DataFrame:
     """The star histogram of each slot, with zeros where nothing was rated."""
-    return join_counts_scores(spark, data_dir).drop("n_orders")
+    return join_counts_scores(spark, data_dir, selection).drop("n_orders")
 
 
-def row_sum_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def row_sum_scores(
+    spark: SparkSession, data_dir: str, selection: Selection = Selection()
+) -> DataFrame:
     """The star histogram of each slot with its total."""
-    return agg_slot_scores(spark, data_dir).withColumn("score_n_orders", star_count())
+    return agg_slot_scores(spark, data_dir, selection).withColumn("score_n_orders", star_count())
 
 
-def agg_option_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def agg_option_scores(
+    spark: SparkSession, data_dir: str, selection: Selection = Selection()
+) -> DataFrame:
     """The reviews and star histogram of each slot and reported tag."""
-    lines, reviews = lines_and_folded_reviews(spark, data_dir)
-    histogram = facts.option_histogram(facts.order_slots(cleaning.product_lines(lines)), reviews)
+    lines, reviews = _folded_inputs(spark, data_dir, selection)
+    histogram = facts.option_histogram(facts.order_slots(lines), reviews)
     return _labelled(histogram, "score_option", "n_reviews", *STAR_COLUMNS)
 
 
-def agg_product_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def agg_product_scores(
+    spark: SparkSession, data_dir: str, selection: Selection = Selection()
+) -> DataFrame:
     """The star histogram of each slot and product, before the gate."""
-    return _product_rows(_sales(spark, data_dir))
+    return _product_rows(_sales(spark, data_dir, selection))
 
 
-def window_product_span(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_product_span(
+    spark: SparkSession, data_dir: str, selection: Selection = Selection()
+) -> DataFrame:
     """Each slot and product with the days between that product's first and last sale.
 
     The span is aggregated and joined back: a window would send a best seller to a single task.
     """
-    sales = _sales(spark, data_dir)
+    sales = _sales(spark, data_dir, selection)
     spans = facts.product_totals(sales).select("product_name", "days_product")
     rows = _product_rows(sales)
     return balanced_join(rows, spans, "product_name").select(*rows.columns, "days_product")
 
 
-def agg_product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def agg_product_totals(
+    spark: SparkSession, data_dir: str, selection: Selection = Selection()
+) -> DataFrame:
     """The sale span and the reviews of each product, across branches and brands."""
-    return review_coefficient(spark, data_dir).drop("coeff")
+    return review_coefficient(spark, data_dir, selection).drop("coeff")
 
 
-def review_coefficient(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_coefficient(
+    spark: SparkSession, data_dir: str, selection: Selection = Selection()
+) -> DataFrame:
     """The days on sale per review of each product; null without reviews."""
-    return facts.product_totals(_sales(spark, data_dir))
+    return facts.product_totals(_sales(spark, data_dir, selection))
 
 
 def filter_eligible_products(
-    spark: SparkSession, data_dir: str, gate: ProductGate = ProductGate()
+    spark: SparkSession,
+    data_dir: str,
+    selection: Selection = Selection(),
+    gate: ProductGate = ProductGate(),
 ) -> DataFrame:
     """The products that pass the gate."""
-    return review_coefficient(spark, data_dir).where(facts.passes(gate))
+    return review_coefficient(spark, data_dir, selection).where(facts.passes(gate))
 
 
 def semi_join_products(
-    spark: SparkSession, data_dir: str, gate: ProductGate = ProductGate()
+    spark: SparkSession,
+    data_dir: str,
+    selection: Selection = Selection(),
+    gate: ProductGate = ProductGate(),
 ) -> DataFrame:
     """The star histogram of each slot and product, for the products that pass the gate."""
-    return _product_rows(facts.eligible_only(_sales(spark, data_dir), gate))
+    return _product_rows(facts.eligible_only(_sales(spark, data_dir, selection), gate))
 
 
 def tag_app(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The slot rows of each sales channel, marked with the code that the facts store for it."""
-    lines, reviews = _inputs(spark, data_dir)
-    per_channel = (
-        facts.slot_fact(lines.where(F.col("app") == channel), reviews, code)
-        for code, channel in CHANNELS.items()
+    """The slot fact of each country and channel, marked with the code that is stored for it."""
+    scopes = stored_scopes(spark, table_path(data_dir, "order_lines"))
+    per_scope = (
+        fact_slot_scores(spark, data_dir, Selection(country, code))
+        for country, channel in scopes
+        for code in CHANNELS
+        if CHANNELS[code] == channel
     )
-    return reduce(DataFrame.union, per_channel)
+    return reduce(DataFrame.union, per_scope, empty_table(spark, SLOT_FACT))
 
 
 def cast_fact_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,13 +247,15 @@ def refresh_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return slots.groupBy("country", "app").agg(F.min("date").alias("cutoff"))
 
 
-def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    lines, reviews = lines_and_reviews(spark, data_dir)
-    return cleaning.product_lines(lines), reviews
+def _folded_inputs(
+    spark: SparkSession, data_dir: str, selection: Selection
+) -> tuple[DataFrame, DataFrame]:
+    lines, reviews = selected_inputs(spark, data_dir, selection)
+    return lines, cleaning.fold_synonyms(reviews, read_table(spark, data_dir, "option_synonyms"))
 
 
-def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return facts.starred_sales(*_inputs(spark, data_dir))
+def _sales(spark: SparkSession, data_dir: str, selection: Selection) -> DataFrame:
+    return facts.starred_sales(*selected_inputs(spark, data_dir, selection))
 
 
 def _line_features(spark: SparkSession, data_dir: str, *features: str) -> DataFrame:
