@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from pyspark.sql.types import StructType
 
 from kitchenstars.operators.cleaning import conform
 from kitchenstars.operators.ranking import top_per_group
-from kitchenstars.schemas import BOOLEAN, INT, empty_table, schema_of
+from kitchenstars.schemas import BOOLEAN, INT, schema_of
+from kitchenstars.sinks.buckets import bucket_count, bucket_of, read_buckets, write_buckets
 from kitchenstars.sinks.loads import Load, LoadLog
 from kitchenstars.workspace import materialized
 
@@ -20,8 +22,11 @@ class KeyedTable:
 
     Readers take the latest version of each key. Batches may carry rising numbers; one that the
     table already holds is then skipped, so a job or stream that is started again neither loses nor
-    doubles a change. After ``compact_after`` batches the current rows are stored afresh, which
-    bounds the versions that a reader compares.
+    doubles a change.
+
+    Rows lie in hash ``buckets`` of the first key column; the first write fixes their number. A batch
+    reads and writes only the buckets of its own keys. A bucket that ``compact_after`` batches have
+    changed is stored afresh, which bounds the versions that a reader compares.
     """
 
     def __init__(
@@ -31,29 +36,31 @@ class KeyedTable:
         schema: StructType,
         key: Sequence[str],
         compact_after: int = 50,
+        buckets: int | None = None,
     ) -> None:
         self.spark = spark
         self.schema = schema
         self.key = list(key)
         self._compact_after = compact_after
+        self._buckets_if_new = buckets or bucket_count(spark)
         self._stored_schema = schema_of(schema, _version=INT, _live=BOOLEAN)
         self._log = LoadLog(spark, path)
 
     def read(self) -> DataFrame:
         """The current rows; none if nothing has been written yet."""
-        loads = self._current_loads()
-        versions = self._versions(loads)
-        return self._latest(versions, per_key=1) if len(loads) > 1 else self._live(versions)
+        return self._current(self._loads_by_bucket())
 
     def last_changes(self) -> DataFrame:
-        """The current rows of at least those keys that the latest batch wrote."""
-        return self._live(self._versions(self._current_loads()[:1]))
+        """The current rows of the keys that the latest batch wrote."""
+        parts = ((load, bucket) for load in self._last_batch() for bucket in load.details["filled"])
+        return self._live(self._versions(parts))
 
     def upsert(self, rows: DataFrame, batch: int | None = None, keep: Column | None = None) -> None:
         """Insert or replace one row per key. The keys of rows that fail ``keep`` are removed."""
-        loads = self._current_loads()
-        if not _holds(loads, batch):
-            self._add(self._as_next_version(rows, loads, keep), loads, batch)
+        if not self._holds(batch):
+            self._add(rows, batch, keep)
+            loads = self._loads_by_bucket()
+            self.compact([bucket for bucket in loads if len(loads[bucket]) > self._compact_after])
 
     def merge(
         self, changes: DataFrame, combine: Sequence[Column], batch: int | None = None
@@ -62,46 +69,69 @@ class KeyedTable:
 
         ``combine`` holds an aggregate for each column that changes; all others follow from the key.
         """
-        loads = self._current_loads()
-        if _holds(loads, batch):
-            return
-        changes = self._as_next_version(changes, loads)
-        if not loads:
-            self._add(changes, loads, batch)
+        loads = self._loads_by_bucket()
+        if self._holds(batch) or not loads:
+            self.upsert(changes, batch)
             return
         changing = changes.agg(*combine).columns
         fixed = [name for name in self.schema.names if name not in changing]
-        # Files are sorted by the first key column, so its range skips those that lie outside.
-        leading, bounds = F.col(self.key[0]), Observation()
-        changes = changes.observe(bounds, F.min(leading).alias("low"), F.max(leading).alias("high"))
+        seen = Observation()
+        changes = self._as_next_version(changes)
+        changes = changes.observe(seen, F.collect_set(self._bucket()).alias("buckets"))
         with materialized(changes) as changes:
-            in_range = leading.between(bounds.get["low"], bounds.get["high"])
-            touched = self._versions(loads).where(in_range).join(changes, self.key, "left_semi")
+            parts = ((load, bucket) for bucket in seen.get["buckets"] for load in loads[bucket])
+            touched = self._versions(parts).join(changes, self.key, "left_semi")
             stored_and_new = self._latest(touched.unionByName(changes), per_key=2)
-            merged = stored_and_new.groupBy(fixed).agg(*combine)
-            self._add(self._as_next_version(merged, loads), loads, batch)
+            self.upsert(stored_and_new.groupBy(fixed).agg(*combine), batch)
 
-    def compact(self) -> None:
-        """Store the current rows as one load, so that readers need none of the earlier ones."""
-        loads = self._current_loads()
-        self._add(self._as_next_version(self.read(), loads), loads, batch=None, complete=True)
+    def compact(self, buckets: Collection[int] | None = None) -> None:
+        """Store the current rows of some or all buckets, so that they need no earlier load."""
+        loads = self._loads_by_bucket()
+        if chosen := {bucket: loads[bucket] for bucket in loads if buckets is None or bucket in buckets}:
+            self._add(self._current(chosen), batch=None, complete=list(chosen))
 
     def superseded_paths(self) -> list[str]:
-        """What is left from before the last compaction, for a retention job to remove."""
-        return self._log.paths_except(self._current_loads())
+        """What compactions have replaced or crashes have left, for a retention job to remove."""
+        in_use = [load for loads in self._loads_by_bucket().values() for load in loads]
+        return self._log.paths_except([*in_use, *self._last_batch()])
 
-    def _current_loads(self) -> list[Load]:
-        loads = []
+    def _loads_by_bucket(self) -> dict[int, list[Load]]:
+        """The loads that each bucket is read from, newest first."""
+        loads, complete = defaultdict(list), set()
         for load in self._log.newest_first():
-            loads.append(load)
-            if load.details["complete"]:
-                break
+            for bucket in set(load.details["filled"]) - complete:
+                loads[bucket].append(load)
+            complete.update(load.details["complete"])
         return loads
 
-    def _versions(self, loads: Sequence[Load]) -> DataFrame:
-        if not loads:
-            return empty_table(self.spark, self._stored_schema)
-        return self.spark.read.schema(self._stored_schema).parquet(*(load.rows for load in loads))
+    def _last_batch(self) -> list[Load]:
+        """The newest load that is no compaction, if there is one."""
+        return next(([load] for load in self._log.newest_first() if not load.details["complete"]), [])
+
+    def _recorded(self, name: str) -> int | None:
+        return next((load.details[name] for load in self._log.newest_first()), None)
+
+    def _holds(self, batch: int | None) -> bool:
+        last = self._recorded("batch")
+        return batch is not None and last is not None and batch <= last
+
+    def _buckets(self) -> int:
+        return self._recorded("buckets") or self._buckets_if_new
+
+    def _bucket(self) -> Column:
+        return bucket_of(self.key[0], self._buckets())
+
+    def _versions(self, parts: Iterable[tuple[Load, int]]) -> DataFrame:
+        folders = ((load.rows, bucket) for load, bucket in parts)
+        return read_buckets(self.spark, folders, self._stored_schema)
+
+    def _current(self, loads: dict[int, list[Load]]) -> DataFrame:
+        """Only the later loads are ranked. The oldest holds most rows, and just loses their keys."""
+        oldest = self._versions((loads[bucket][-1], bucket) for bucket in loads)
+        later = self._versions((load, bucket) for bucket in loads for load in loads[bucket][:-1])
+        key = F.struct(*self.key)
+        unchanged = oldest.join(later.select(key.alias("_key")), key == F.col("_key"), "left_anti")
+        return self._live(unchanged).union(self._latest(later, per_key=1))
 
     def _latest(self, versions: DataFrame, per_key: int) -> DataFrame:
         return self._live(top_per_group(versions, self.key, [F.desc("_version")], per_key))
@@ -109,28 +139,19 @@ class KeyedTable:
     def _live(self, versions: DataFrame) -> DataFrame:
         return versions.where("_live").select(self.schema.names)
 
-    def _as_next_version(
-        self, rows: DataFrame, loads: Sequence[Load], keep: Column | None = None
-    ) -> DataFrame:
-        version = F.lit(loads[0].number + 1 if loads else 0)
+    def _as_next_version(self, rows: DataFrame, keep: Column | None = None) -> DataFrame:
+        version = F.lit(self._log.next_number())
         live = F.lit(True) if keep is None else keep
         return conform(rows.withColumns({"_version": version, "_live": live}), self._stored_schema)
 
     def _add(
-        self, versions: DataFrame, loads: Sequence[Load], batch: int | None, complete: bool = False
+        self,
+        rows: DataFrame,
+        batch: int | None,
+        keep: Column | None = None,
+        complete: Sequence[int] = (),
     ) -> None:
         folder = self._log.new_folder()
-        versions.sortWithinPartitions(self.key[0]).write.parquet(folder.path)
-        batch = _last_batch(loads) if batch is None else batch
-        self._log.add(folder, batch=batch, complete=complete)
-        if not complete and len(loads) >= self._compact_after:
-            self.compact()
-
-
-def _last_batch(loads: Sequence[Load]) -> int | None:
-    return loads[0].details["batch"] if loads else None
-
-
-def _holds(loads: Sequence[Load], batch: int | None) -> bool:
-    last = _last_batch(loads)
-    return batch is not None and last is not None and batch <= last
+        filled = write_buckets(self._as_next_version(rows, keep), self._bucket(), folder.path)
+        batch = self._recorded("batch") if batch is None else batch
+        self._log.add(folder, batch=batch, buckets=self._buckets(), filled=filled, complete=complete)

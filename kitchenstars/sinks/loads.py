@@ -40,10 +40,13 @@ class LoadLog:
 
     def add(self, folder: files.NewFolder, **details: object) -> None:
         """Make a written folder count. Loads that finish together are ordered by their names."""
-        newest = next(self.newest_first(), None)
-        name = f"{newest.number + 1 if newest else 0:010d}.{folder.name}.json"
+        name = f"{self.next_number():010d}.{folder.name}.json"
         files.write_text(self._spark, self._records, name, json.dumps(details, default=str))
 
+    def next_number(self) -> int:
+        """The number that the next load will get."""
+        return next((load.number + 1 for load in self.newest_first()), 0)
+
     def newest_first(self) -> Iterator[Load]:
         """The finished loads. A record is read only when the caller gets to it, and only once."""
         for name in sorted(files.list_names(self._spark, self._records), reverse=True):
@@ -54,7 +57,13 @@ class LoadLog:
             yield self._seen[name]
 
     def paths_except(self, in_use: Collection[Load]) -> list[str]:
-        """The rows and records of all other loads, apart from any that have just been added."""
+        """The rows and records of all older loads, and the rows of writes that never finished.
+
+        A write that is still running looks like one of the latter, so ask while there is none.
+        """
         newest = max((load.number for load in in_use), default=0)
-        older = (load for load in self.newest_first() if load.number < newest)
-        return [path for load in older if load not in in_use for path in (load.rows, load.record)]
+        needed, loads = {load.rows for load in in_use}, list(self.newest_first())
+        replaced = (load for load in loads if load.number < newest and load.rows not in needed)
+        folders = {f"{self._rows}/{name}" for name in files.list_names(self._spark, self._rows)}
+        unfinished = sorted(folders - {load.rows for load in loads})
+        return [*(path for load in replaced for path in (load.rows, load.record)), *unfinished]

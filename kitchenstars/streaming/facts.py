@@ -29,8 +29,9 @@ from kitchenstars.settings import ProductGate, Selection, SlotBounds
 from kitchenstars.sinks.keyed import KeyedTable
 from kitchenstars.sources.scans import line_filter, review_filter
 from kitchenstars.sources.tables import read_table
+from kitchenstars.streaming.lookup import OrderLookup
 from kitchenstars.streaming.replay import Replay
-from kitchenstars.streaming.running import first_sightings, for_each_batch, only_orders_of
+from kitchenstars.streaming.running import first_sightings, for_each_batch
 
 _SLOT_KEY = ("date", "country", "slot_time", *SELLER_COLUMNS)
 PRODUCT_SPANS = schema_of(product_name=STRING, first_date=DATE, last_date=DATE, n_reviews=LONG)
@@ -97,9 +98,10 @@ def maintain_option_fact(
     lines, reviews = _selected(lines, reviews, selection)
     tagged = fold_synonyms(complete_rows(reviews, "option"), synonyms)
     vectors = first_sightings(tagged.select("order_id", "option", *STAR_COLUMNS))
+    lookup = OrderLookup(facts.order_slots(lines, bounds=bounds))
 
     def apply(batch: DataFrame, number: int) -> None:
-        orders = only_orders_of(batch, facts.order_slots(lines, bounds=bounds))
+        orders = lookup.orders_of(batch)
         added = facts.as_option_fact(facts.option_histogram(orders, batch), selection.app)
         table.merge(added, totals("n_reviews", *STAR_COLUMNS), number)
 

@@ -16,8 +16,9 @@ from kitchenstars.operators.ratings import distinct_orders, valid_ratings
 from kitchenstars.schemas import DATE, INT, LONG, WALL_CLOCK, schema_of
 from kitchenstars.sinks.keyed import KeyedTable
 from kitchenstars.sources.tables import read_table
+from kitchenstars.streaming.lookup import OrderLookup
 from kitchenstars.streaming.replay import Replay
-from kitchenstars.streaming.running import first_sightings, for_each_batch, only_orders_of
+from kitchenstars.streaming.running import first_sightings, for_each_batch
 
 LOAD_WINDOWS = schema_of(branch_id=LONG, window_start=WALL_CLOCK, n_orders=LONG, n_brands=LONG)
 ORDER_RATINGS = schema_of(
@@ -119,10 +120,11 @@ def maintain_alerts(
         .selectExpr("order_id", "review_date", events)
         .where("n_rated + n_low > 0 OR first_low_at IS NOT NULL")
     )
+    lookup = OrderLookup(distinct_orders(lines, "branch_id"))
 
     def apply(batch: DataFrame, number: int) -> None:
         combine = [*totals("n_rated", "n_low"), F.min("first_low_at").alias("first_low_at")]
-        branches = only_orders_of(batch, distinct_orders(lines, "branch_id"))
+        branches = lookup.orders_of(batch)
         added = balanced_join(branches, batch, "order_id").groupBy(days.key).agg(*combine)
         days.merge(added, combine, number)
         is_bad = F.col("n_low") >= F.greatest(F.lit(min_low), min_share * F.col("n_rated"))

@@ -24,7 +24,9 @@ _FILED_MONTH = {"order_lines": filed_month, "reviews": review_month}
 class Replay:
     """Feeds the stored tables of a data folder to streams, a few months at a time.
 
-    The streams are stopped after each delivery and resumed from their saved progress.
+    The streams are stopped after each delivery and resumed from their saved progress. A delivery
+    is named after its first and last month, so a replay that is started again with the same
+    ``output`` sends only the months that have not arrived.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, output: str | None = None) -> None:
@@ -44,19 +46,29 @@ class Replay:
         filed = (rows.select(_FILED_MONTH[table]()) for table, rows in self._inputs.items())
         months = sorted(month for (month,) in reduce(DataFrame.union, filed).distinct().collect())
         periods = list(batched(months, ceil(len(months) / deliveries) or 1))
-        parcels = list(product(self._inputs, periods))
-        packed = dict(zip(parcels, run_together(self._spark, self._pack, parcels)))
+        parcels = {
+            (table, period): due
+            for table, period in product(self._inputs, periods)
+            if (due := self._undelivered(table, period))
+        }
+
+        def pack(parcel: tuple[str, Sequence[date]]) -> files.NewFolder:
+            table, folder = parcel[0], files.NewFolder(self._spark, self.folder, "undelivered")
+            filed_then = _FILED_MONTH[table]().isin(*parcels[parcel])
+            self._inputs[table].where(filed_then).write.parquet(folder.path)
+            return folder
+
+        packed = dict(zip(parcels, run_together(self._spark, pack, parcels)))
         for period in periods:
             for table in self._inputs:
-                packed[table, period].move_into(self._inbox(table))
+                if due := parcels.get((table, period)):
+                    packed[table, period].move_into(self._inbox(table), f"{due[0]}_{due[-1]}")
             for name, writer in writers.items():
                 drain(self._spark, writer, f"{self.folder}/progress/{name}")
 
-    def _pack(self, parcel: tuple[str, Sequence[date]]) -> files.NewFolder:
-        table, months = parcel
-        folder = files.NewFolder(self._spark, f"{self.folder}/undelivered", f"{months[0]:%Y-%m}")
-        self._inputs[table].where(_FILED_MONTH[table]().isin(*months)).write.parquet(folder.path)
-        return folder
+    def _undelivered(self, table: str, months: Sequence[date]) -> list[date]:
+        sent = [name.split("_") for name in files.list_names(self._spark, self._inbox(table))]
+        return [m for m in months if not any(first <= str(m) <= last for first, last in sent)]
 
     def _inbox(self, table: str) -> str:
         return f"{self.folder}/inbox/{table}"

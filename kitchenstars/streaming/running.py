@@ -11,10 +11,8 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from kitchenstars.operators.joins import balanced_join
 from kitchenstars.schemas import schema_of
 from kitchenstars.session import is_local, session_settings
 from kitchenstars.sources.tables import TABLE_SCHEMAS
@@ -80,10 +78,3 @@ def for_each_batch(rows: DataFrame, apply: Callable[[DataFrame, int], None]) ->
             apply(stored, number)
 
     return rows.writeStream.foreachBatch(handle)
-
-
-def only_orders_of(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """The stored rows of a batch's orders. Files outside the range of their ids are skipped."""
-    lowest, highest = batch.agg(F.min("order_id"), F.max("order_id")).first()
-    nearby = stored.where(F.col("order_id").between(lowest, highest))
-    return balanced_join(nearby, batch, "order_id", how="left_semi")

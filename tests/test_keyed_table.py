@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kitchenstars.functions.scores import totals
 from kitchenstars.schemas import LONG, STRING, schema_of, small_table
+from kitchenstars.sinks.buckets import BUCKET, bucket_of
 from kitchenstars.sinks.keyed import KeyedTable
 from tests.rows import remove_all, values
 
@@ -19,7 +20,7 @@ def counts(spark, **rows):
 
 @pytest.fixture
 def reopen(spark, tmp_path):
-    return lambda: KeyedTable(spark, str(tmp_path), SCHEMA, ["name"], compact_after=3)
+    return lambda: KeyedTable(spark, str(tmp_path), SCHEMA, ["name"], compact_after=3, buckets=1)
 
 
 def test_rows_are_inserted_replaced_removed_and_inserted_again(spark, reopen):
@@ -56,3 +57,28 @@ def test_files_of_a_write_that_stopped_do_not_count(spark, reopen, monkeypatch):
     assert values(reopen().read()) == [("a", 1)]
     reopen().merge(counts(spark, a=10), totals("n"), 1)
     assert values(reopen().read()) == [("a", 11)]
+    assert len(reopen().superseded_paths()) == 1
+
+
+def test_batches_read_and_compact_only_their_own_buckets(spark, tmp_path):
+    def reopen(buckets):
+        return KeyedTable(spark, str(tmp_path), SCHEMA, ["name"], compact_after=2, buckets=buckets)
+
+    stored = {str(n): 1 for n in range(40)}
+    reopen(8).upsert(counts(spark, **stored))
+    (own,) = counts(spark, late=1).select(bucket_of("name", 8)).first()
+    others = {
+        file: file.read_bytes()
+        for file in tmp_path.glob("rows/*/*/*.parquet")
+        if file.parent.name != f"{BUCKET}={own}"
+    }
+    for file in others:
+        # Made-up garbage: opening this file fails the test.
+        file.write_text("not Parquet")
+    for _ in range(3):
+        reopen(5).merge(counts(spark, late=1), totals("n"))
+    for file, content in others.items():
+        file.write_bytes(content)
+    assert len(others) == 7 and reopen(5).superseded_paths()
+    remove_all(reopen(5).superseded_paths())
+    assert dict(values(reopen(5).read())) == stored | {"late": 3}

@@ -8,10 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from kitchenstars import files
+from kitchenstars import files, streaming
 from kitchenstars.sources.folders import FOLDER_COLUMNS, write_folders
-from kitchenstars.streaming import facts, monitors, stream_review_ingest
+from kitchenstars.streaming import facts, monitors, replay, sql, stream_review_ingest
 from kitchenstars.streaming.running import drain, first_sightings, read_stream
+from tests.compare import assert_matches_sql
 from tests.rows import SYNONYMS, arrow_table, data_folder, frame, line, review, time, values
 
 
@@ -160,7 +161,9 @@ def test_ingest_files_reviews_by_month_and_sets_bad_ones_aside(spark, tmp_path):
     reviews = [review(1, 5, at="2023-11-30", year_month=month) for month in ("2023-12", "2024-02")]
     reviews += [review(None, 5), review(2, 6), review(3, 5, reviewed_at=None)]
     data_dir = data_folder(tmp_path / "data", reviews=reviews)
-    assert values(stream_review_ingest(spark, data_dir, f"{tmp_path}/out"), "order_id") == [(1,)]
+    for _ in range(2):
+        taken_in = stream_review_ingest(spark, data_dir, f"{tmp_path}/out")
+        assert values(taken_in, "order_id") == [(1,)]
     assert (tmp_path / "out/reviews/country=AR/app=RP/year_month=2023-11").is_dir()
     quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine")
     assert values(quarantine, "order_id", "problem") == [
@@ -168,3 +171,20 @@ def test_ingest_files_reviews_by_month_and_sets_bad_ones_aside(spark, tmp_path):
         (2, "score"),
         (3, "reviewed_at"),
     ]
+
+
+@pytest.mark.parametrize("name", streaming.__all__)
+def test_a_replay_that_stopped_after_one_delivery_ends_like_any_other(
+    spark, awkward, tmp_path, monkeypatch, name
+):
+    def drain_and_stop(*arguments):
+        drain(*arguments)
+        raise InterruptedError
+
+    job = getattr(streaming, name)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(replay, "drain", drain_and_stop)
+        job(spark, awkward, output=str(tmp_path))
+    resumed = job(spark, awkward, output=str(tmp_path))
+    assert_matches_sql(resumed, awkward, getattr(sql, name.upper()))
+    assert {len(list(inbox.iterdir())) for inbox in tmp_path.glob("inbox/*")} == {3}
