@@ -4,31 +4,41 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kitchenstars.functions.calendar import filed_date, order_date, review_month
 from kitchenstars.operators import facts
 from kitchenstars.operators.cleaning import complete_rows
-from kitchenstars.operators.joins import balanced_join
-from kitchenstars.operators.ratings import distinct_orders
+from kitchenstars.operators.joins import attach, balanced_join
 from kitchenstars.schemas import BOOLEAN, SLOT_FACT, schema_of
 from kitchenstars.settings import Selection, SlotBounds
 from kitchenstars.sinks.dated import DatedTable, Slice, WriteResult
 from kitchenstars.sinks.parquet import ParquetTable
 from kitchenstars.sources.scans import filed_before, selected_inputs
-from kitchenstars.workspace import materialized, work_folder
+from kitchenstars.workspace import materialize, materialized, work_folder
 
 BRANCH_DAY = ("branch_id", "date")
 
 
 def touched_branch_days(lines: DataFrame, reviews: DataFrame, since: date) -> DataFrame:
-    """The branch-days with a line filed since a day, or a review filed since that day's month."""
+    """The branch-days with a line filed since a day, or a review filed since that day's month.
+
+    Each comes once for every day under which some of its lines are ``filed``. This takes one pass
+    over the ids and times of the lines, since a late review may belong to an order of any age.
+    """
     reviewed = reviews.where(review_month() >= since.replace(day=1)).select("order_id").distinct()
-    new = lines.where(filed_date() >= since).select("branch_id", order_date())
-    old = distinct_orders(lines.where(filed_date() < since), "branch_id", order_date())
-    rated_late = balanced_join(old, reviewed, "order_id", how="left_semi").select(*BRANCH_DAY)
-    return complete_rows(new.union(rated_late)).distinct()
+    placed = lines.select("order_id", "branch_id", order_date(), filed_date().alias("filed"))
+    placed = complete_rows(placed, *BRANCH_DAY).distinct()
+    is_news = (F.col("filed") >= since) | F.isnotnull("reviewed")
+    return (
+        attach(placed, reviewed.withColumn("reviewed", F.lit(True)), "order_id")
+        .groupBy(*BRANCH_DAY, "filed")
+        .agg(F.bool_or(is_news).alias("touched"))
+        .withColumn("touched", F.bool_or("touched").over(Window.partitionBy(*BRANCH_DAY)))
+        .where("touched")
+        .drop("touched")
+    )
 
 
 def repair_slot_fact(
@@ -41,16 +51,20 @@ def repair_slot_fact(
 ) -> WriteResult:
     """Rebuild the touched branch-days from all product lines and reviews of a selection.
 
-    Only their dates are written anew, and other branches keep their stored rows on those. If the
+    Only the folders that hold their lines are read in full, and only their reviews are summed. Only
+    their dates are written anew, and other branches keep their stored rows on those. If the
     table has a column ``rebuilt``, it is set on the rebuilt rows.
     """
     with materialized(touched_branch_days(lines, reviews, since)) as touched:
-        dates = tuple(row.date for row in touched.select("date").distinct().collect())
-        orders = facts.order_slots(lines.where(order_date().isin(*dates)), bounds=bounds)
-        affected = balanced_join(orders, touched, *BRANCH_DAY, how="left_semi")
-        histogram = facts.slot_histogram(facts.with_stars(affected, reviews))
+        dates, folders = touched.agg(F.collect_set("date"), F.collect_set("filed")).first()
+        nearby = lines.where(filed_date().isin(folders) & order_date().isin(dates))
+        slots = facts.line_slots(nearby, bounds=bounds)
+        affected = materialize(balanced_join(slots, touched, *BRANCH_DAY, how="left_semi").distinct())
+        orders = affected.select("order_id").distinct()
+        their_reviews = balanced_join(reviews, orders, "order_id", how="left_semi")
+        histogram = facts.slot_histogram(facts.with_stars(affected, their_reviews))
         rebuilt = facts.as_slot_fact(histogram, selection.app).withColumn("rebuilt", F.lit(True))
-        stored = table.read().where(Slice(selection.scope, dates=dates).condition())
+        stored = table.read().where(Slice(selection.scope, dates=tuple(dates)).condition())
         kept = balanced_join(stored, touched, *BRANCH_DAY, how="left_anti")
         batch = rebuilt.unionByName(kept, allowMissingColumns=True)
         return table.replace_dates(batch, dates, selection.scope)
