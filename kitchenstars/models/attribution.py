@@ -3,20 +3,22 @@
 A rating is modelled as the overall mean plus the mean effect of the order's products. The effects
 solve a ridge regression with one unknown per product, by conjugate gradients with a diagonal
 preconditioner. The unknowns stay in a table and the matrix of product pairs is never formed; only
-a few sums per step leave the cluster.
+a few sums per step leave the cluster. Orders of the same products are merged into one weighted
+basket beforehand, so a step's work follows the distinct baskets and not the orders.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kitchenstars.functions.scores import mean_score, totals
+from kitchenstars.operators.joins import balanced_join
 from kitchenstars.operators.ratings import rated_orders
 from kitchenstars.sources.tables import lines_and_reviews
-from kitchenstars.workspace import cached, materialize
+from kitchenstars.workspace import LoopState, cached, materialize
 
 # Inner products of a step. ``image`` is the system's matrix times ``direction``.
 _STEP_SUMS = {
@@ -35,29 +37,32 @@ def own_scores(
 
     Every ``own_score`` is within ``tolerance`` of the exact solution, or the job fails.
     """
-    # An order has one row per distinct product, so no window is larger than the catalogue.
-    order = Window.partitionBy("order_id")
-    sales = sales.select("order_id", "product_name", "n_ratings", "star_sum")
-    with cached(sales.withColumn("part", 1 / F.count("*").over(order))) as sales:
-        mean = sales.agg(F.expr("sum(star_sum * part) / sum(n_ratings * part)")).first()[0] or 0.0
+    sales = materialize(sales.select("order_id", "product_name", "n_ratings", "star_sum"))
+    named = sales.groupBy("product_name").agg(*totals("n_ratings", "star_sum"))
+    named = materialize(named.withColumn("product", F.monotonically_increasing_id()))
+    numbered = balanced_join(sales, named.select("product_name", "product"), "product_name")
+
+    with cached(_baskets(numbered).repartition("basket")) as baskets:
+        mean = baskets.agg(F.expr("sum(star_sum * part) / sum(n_ratings * part)")).first()[0] or 0.0
         weight = F.expr("n_ratings * part * part")
         excess = (F.col("star_sum") - mean * F.col("n_ratings")) * F.col("part")
-        start = sales.groupBy("product_name").agg(
-            *totals("n_ratings", "star_sum"),
+        start = baskets.groupBy("product").agg(
             (penalty + F.sum(weight)).alias("diagonal"),
             F.sum(excess).alias("residual"),
             F.lit(0.0).alias("effect"),
         )
-        products = materialize(start).withColumn("direction", F.expr("residual / diagonal"))
-        shared = sales.where("part < 1").select("order_id", "product_name", weight.alias("weight"))
+        state = LoopState()
+        products = state.store(start).withColumn("direction", F.expr("residual / diagonal"))
+        shared = baskets.where("part < 1").select("basket", "product", weight.alias("weight"))
 
         for _ in range(max_steps):
-            products, residual_norm = _step(_with_image(products, shared))
+            products, residual_norm = _step(_with_image(products, shared), state)
             # No eigenvalue is below the penalty, so the residual bounds the error.
             if residual_norm <= tolerance * penalty:
                 own_score = (mean + F.col("effect")).alias("own_score")
                 plain = mean_score().alias("plain_avg")
-                return products.select("product_name", "n_ratings", plain, own_score)
+                scored = named.join(products, "product")
+                return scored.select("product_name", "n_ratings", plain, own_score)
     raise RuntimeError(f"the product effects did not converge in {max_steps} steps")
 
 
@@ -67,24 +72,41 @@ def product_rating_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return own_scores(rated_orders(lines, reviews, "product_name", rated_only=True))
 
 
+def _baskets(sales: DataFrame) -> DataFrame:
+    """A row per distinct set of products and ``product`` in it, with the ratings of all its orders.
+
+    Sets are compared by their size and a 128-bit digest, so no order's products are ever gathered.
+    """
+    digests = (F.bit_xor(F.xxhash64("product", F.lit(half))).alias(half) for half in ("low", "high"))
+    ratings = (F.max(name).alias(name) for name in ("n_ratings", "star_sum"))
+    baskets = (
+        sales.groupBy("order_id")
+        .agg((1 / F.count("*")).alias("part"), *digests, *ratings)
+        .groupBy("part", "low", "high")
+        .agg(F.min("order_id").alias("basket"), *totals("n_ratings", "star_sum"))
+    )
+    contents = sales.select(F.col("order_id").alias("basket"), "product")
+    return balanced_join(contents, baskets.drop("low", "high"), "basket")
+
+
 def _with_image(products: DataFrame, shared: DataFrame) -> DataFrame:
-    """Multiply ``direction`` by the matrix. Only orders of several products are off-diagonal."""
-    others = F.sum("direction").over(Window.partitionBy("order_id")) - F.col("direction")
+    """Multiply ``direction`` by the matrix. Only baskets of several products are off-diagonal."""
+    directed = balanced_join(shared, products.select("product", "direction"), "product")
+    in_basket = directed.groupBy("basket").agg(F.sum("direction").alias("in_basket"))
     pull = (
-        shared.join(products.select("product_name", "direction"), "product_name")
-        .withColumn("pull", F.col("weight") * others)
-        .groupBy("product_name")
-        .agg(*totals("pull"))
+        shared.join(in_basket, "basket")
+        .groupBy("product")
+        .agg(F.expr("sum(weight * in_basket) AS pull"), F.sum("weight").alias("own_weight"))
     )
-    image = F.expr("diagonal * direction + coalesce(pull, 0)")
-    return products.join(pull, "product_name", "left").withColumn("image", image).drop("pull")
+    image = F.expr("diagonal * direction + coalesce(pull - own_weight * direction, 0)")
+    return products.join(pull, "product", "left").withColumn("image", image).drop("pull", "own_weight")
 
 
-def _step(products: DataFrame) -> tuple[DataFrame, float]:
+def _step(products: DataFrame, state: LoopState) -> tuple[DataFrame, float]:
     """Move along ``direction`` and choose the next one. Also return the residual's norm before."""
     observed = Observation()
     metrics = (F.expr(f"coalesce(sum({term}), 0) AS {name}") for name, term in _STEP_SUMS.items())
-    products = materialize(products.observe(observed, *metrics))
+    products = state.store(products.observe(observed, *metrics))
     sums = observed.get
     if not sums["curvature"]:
         return products, 0.0

@@ -1,8 +1,11 @@
 """Items that share orders, counted exactly without expanding the widest orders into pairs.
 
+Items with fewer than ``min_orders`` orders can be in no pair, and are dropped first.
+
 A pair with ``min_orders`` shared orders has one that is among the ``min_orders - 1`` widest orders
 of neither item (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006). Those wide orders
 therefore need not propose pairs. They are only looked up for the pairs that were found elsewhere.
+Wide orders that must be paired all the same are cut into blocks, which spread over the tasks.
 """
 
 from __future__ import annotations
@@ -31,26 +34,41 @@ def frequent_pairs(
         pairing: Which ``a`` and ``b`` form a pair; by default those where ``a`` sorts first.
         wide: The number of items above which an order is set aside.
     """
+    frequent = items.groupBy("item").count().where(F.col("count") >= min_orders)
+    items = materialize(balanced_join(items, frequent, "item", how="left_semi"))
     items = items.withColumn("n_orders", F.lit(1))
     measures = totals(*(name for name in items.columns if name not in ("order_id", "item")))
     pairing = F.col("a") < F.col("b") if pairing is None else pairing
 
-    proposers, set_aside = items, _widest_orders(items, min_orders - 1, wide)
-    if set_aside is not None:
-        proposers = balanced_join(items, set_aside, "order_id", "item", how="left_anti")
+    wide_orders = _wide_orders(items, wide)
+    if wide_orders.isEmpty():
+        shared = items.withColumnRenamed("item", "a").join(_as_side(items, "b"), "order_id")
+        shared = shared.where(pairing)
+    else:
+        set_aside = _widest_orders(items, wide_orders, min_orders - 1)
+        proposers = materialize(balanced_join(items, set_aside, "order_id", "item", how="left_anti"))
+        proposed = pairs_in_blocks(proposers, max(wide, 1)).where(pairing)
+        proposed = materialize(proposed.groupBy("a", "b").agg(*measures))
+        shared = proposed.unionByName(_shared_among(set_aside, proposed, items).drop("order_id"))
+    pairs = shared.groupBy("a", "b").agg(*measures)
+    return pairs.where(F.col("n_orders") >= min_orders)
+
 
-    pairs = (
-        proposers.withColumnRenamed("item", "a")
-        .join(_as_side(proposers, "b"), "order_id")
-        .where(pairing)
-        .groupBy("a", "b")
-        .agg(*measures)
+def pairs_in_blocks(items: DataFrame, block_size: int) -> DataFrame:
+    """Each item ``a`` with each item ``b`` of its order. A wide order is paired block by block."""
+    blocks = F.coalesce(F.ceil(F.col("count") / block_size), F.lit(1))
+    own, each = F.pmod(F.xxhash64("item"), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
+    sized = balanced_join(items, _wide_orders(items, block_size), "order_id", how="left")
+    # A fixed number of tasks: going by the small input, Spark would give all the work to a few.
+    tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = ["order_id", "block_a", "block_b"]
+    a, b = (
+        sized.select("*", own.alias(f"block_{side}"), each.alias(f"block_{other}"))
+        .withColumnRenamed("item", side)
+        .repartition(tasks, *keys)
+        for side, other in ("ab", "ba")
     )
-    if set_aside is not None:
-        pairs = materialize(pairs)
-        missed = _shared_among(set_aside, pairs, items)
-        pairs = pairs.unionByName(missed.drop("order_id")).groupBy("a", "b").agg(*measures)
-    return pairs.where(F.col("n_orders") >= min_orders)
+    return a.join(b.select(*keys, "b"), keys).drop("block_a", "block_b", "count")
 
 
 def with_item_details(pairs: DataFrame, details: DataFrame) -> DataFrame:
@@ -62,12 +80,12 @@ def with_item_details(pairs: DataFrame, details: DataFrame) -> DataFrame:
     return pairs
 
 
-def _widest_orders(items: DataFrame, per_item: int, wide: int) -> DataFrame | None:
-    """Each item's widest orders, or ``None`` if no order is wide."""
-    widths = items.groupBy("order_id").count().where(F.col("count") > wide)
-    if widths.isEmpty():
-        return None
-    in_wide_orders = balanced_join(items.select("order_id", "item"), widths, "order_id")
+def _wide_orders(items: DataFrame, wide: int) -> DataFrame:
+    return items.groupBy("order_id").count().where(F.col("count") > wide)
+
+
+def _widest_orders(items: DataFrame, wide_orders: DataFrame, per_item: int) -> DataFrame:
+    in_wide_orders = balanced_join(items.select("order_id", "item"), wide_orders, "order_id")
     widest = top_per_group(in_wide_orders, ["item"], [F.desc("count"), "order_id"], per_item)
     return materialize(widest.select("order_id", "item"))
 

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from kitchenstars import audits, files, plans, reports, sources, workspace
 from kitchenstars.cli import JOBS
 from kitchenstars.operators.facts import order_slots
-from kitchenstars.operators.joins import balanced_join
+from kitchenstars.operators.joins import attach, balanced_join, spread_left_join
+from kitchenstars.operators.pairs import pairs_in_blocks
 from kitchenstars.reports.sql import LOW_RATING_STREAKS
 from kitchenstars.session import run_together, session_settings
 from kitchenstars.sources.tables import lines_and_reviews
-from kitchenstars.streaming.running import only_orders_of
+from kitchenstars.streaming.lookup import OrderLookup
 from tests.compare import assert_matches_sql
 from tests.rows import data_folder, line, review
 
@@ -75,12 +76,63 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, hot_key):
     assert tasks.value_counts(normalize=True).max() < 0.15
 
 
-def test_a_small_batch_filters_stored_lines_before_their_shuffle(spark, small, explained):
-    lines, reviews = lines_and_reviews(spark, small)
-    plan = explained(only_orders_of(reviews, order_slots(lines)))
-    steps = re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
-    assert steps.index("BroadcastHashJoin") < steps.index("Exchange")
-    assert "GreaterThanOrEqual(order_id" in plan
+def largest_task(rows):
+    """The number of rows, and the largest share of them that one task holds."""
+    tasks = rows.withColumn("task", F.spark_partition_id()).toArrow().to_pandas().task
+    return len(tasks), tasks.value_counts(normalize=True).max()
+
+
+@pytest.mark.parametrize(
+    ("left", "right", "n_rows"),
+    [("7", "id", 300_000), ("NULL", "id", 300_000), ("id", "7", 400_000)],
+)
+def test_the_detail_join_spreads_either_hot_side_and_identical_nulls(spark, left, right, n_rows):
+    ids = spark.range(300_000, numPartitions=16)
+    rows = ids.selectExpr(f"if(id % 3 = 0, {left}, id) AS key", "xxhash64(key + id) AS sold")
+    table = ids.selectExpr(f"if(id % 3 = 0, {right}, id) AS key", "xxhash64(id) AS said")
+    with session_settings(spark, {**LIKE_A_CLUSTER, "spark.sql.shuffle.partitions": "16"}):
+        count, share = largest_task(spread_left_join(rows, table, "key"))
+    assert count == n_rows and share < 0.15
+
+
+def test_rows_without_a_key_are_spread_and_get_no_totals(spark):
+    ids = spark.range(30_000)
+    rows = ids.selectExpr("if(id % 3 = 0, NULL, id) AS key", "id")
+    # These are the keys under which the rows without one travel.
+    totals = rows.where("key IS NULL").groupBy(F.hash("key", "id").cast("long").alias("key")).count()
+    with session_settings(spark, LIKE_A_CLUSTER):
+        count, share = largest_task(attach(rows, totals, "key").where("count IS NULL"))
+    assert count == 30_000 and share < 0.15
+
+
+def test_the_pairs_of_wide_orders_are_spread_over_tasks(spark):
+    items = spark.range(1200).selectExpr("id % 2 AS order_id", "id AS item")
+    with session_settings(spark, {**LIKE_A_CLUSTER, "spark.sql.shuffle.partitions": "16"}):
+        count, share = largest_task(pairs_in_blocks(items, 64))
+    assert count == 2 * 600**2 and share < 0.15
+
+
+def test_summed_reviews_are_not_shuffled_again_for_the_join(spark, small, explained):
+    with session_settings(spark, LIKE_A_CLUSTER):
+        plan = explained(plans.fact_slot_scores(spark, small))
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 5
+
+
+def test_a_very_late_review_reads_only_its_own_bucket_of_orders(spark, small, explained):
+    orders = order_slots(lines_and_reviews(spark, small)[0])
+    oldest_and_newest = F.explode(F.array(F.min("order_id"), F.max("order_id"))).alias("order_id")
+    batch = workspace.materialize(orders.select(oldest_and_newest))
+    found = OrderLookup(orders, buckets=32).orders_of(batch)
+    assert len(set(re.findall(r"key_bucket=\d+", str(found.inputFiles())))) <= 2
+    assert "order_lines" not in explained(found)
+    assert sorted(found.collect()) == sorted(orders.join(batch, "order_id", "left_semi").collect())
+
+
+def test_a_loop_keeps_only_its_latest_state(spark):
+    state = workspace.LoopState()
+    first = state.store(spark.range(3))
+    second = state.store(first.where("id > 0"))
+    assert not files.exists(spark, first.inputFiles()[0]) and second.count() == 2
 
 
 def test_streaks_are_joined_across_the_blocks_of_one_busy_instant(spark, tmp_path):
