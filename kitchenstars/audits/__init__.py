@@ -17,11 +17,13 @@ from kitchenstars.audits.reviews import (
     support_rating_overlap,
     unmapped_option_tags,
 )
+from kitchenstars.audits.stored import database_fact_audit
 from kitchenstars.audits.window import late_review_loss, refresh_cutoff_audit, refresh_window_sweep
 
 __all__ = [
     "coeff_percentiles",
     "conflicting_order_headers",
+    "database_fact_audit",
     "gate_threshold_sweep",
     "late_review_loss",
     "order_count_reconciliation",

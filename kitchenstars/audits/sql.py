@@ -13,6 +13,7 @@ from kitchenstars.operators.sql import (
     product_totals,
     slot_rows,
 )
+from kitchenstars.plans.sql import REFRESH_FACTS_HISTORY, REFRESH_FACTS_INCREMENTAL
 
 ORDER_LINES_QUALITY = f"""
 SELECT country, app, year, month, day, count(*) AS n_rows,
@@ -136,7 +137,7 @@ WITH ratings AS (
             BETWEEN 0 AND window_months - 1
     ) AS caught
     FROM (
-        SELECT *, unnest([1, 2, 3, 4, 6]) AS window_months
+        SELECT *, unnest(range(1, 7))::INT AS window_months
         FROM {orders("country, app, year, month")}) o
     JOIN reviews r ON r.order_id = o.order_id
     WHERE score BETWEEN 1 AND 5 GROUP BY ALL
@@ -168,3 +169,12 @@ SELECT *, n_reviews / nullif((SELECT sum(n_reviews) FROM products), 0) AS review
     FROM thresholds
     LEFT JOIN products p ON p.n_reviews > min_reviews AND days_product >= min_coeff * p.n_reviews
     GROUP BY ALL)"""
+
+DATABASE_FACT_AUDIT = f"""
+SELECT fact, date, count(s.app) AS n_stored, count(r.app) AS n_rebuilt,
+    count(*) FILTER (s.app IS NULL) AS n_missing, count(*) FILTER (r.app IS NULL) AS n_surplus,
+    count(*) FILTER (s.whole <> r.whole) AS n_changed
+FROM (SELECT *, t::TEXT AS whole FROM ({REFRESH_FACTS_INCREMENTAL}) t) s
+FULL JOIN (SELECT *, t::TEXT AS whole FROM ({REFRESH_FACTS_HISTORY}) t) r
+    USING (fact, {SELLER}, date, country, slot_time, detail)
+GROUP BY ALL"""

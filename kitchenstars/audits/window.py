@@ -75,7 +75,7 @@ def late_review_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_window_sweep(
-    spark: SparkSession, data_dir: str, lengths: Sequence[int] = (1, 2, 3, 4, 6)
+    spark: SparkSession, data_dir: str, lengths: Sequence[int] = range(1, 7)
 ) -> DataFrame:
     """How many ratings each country and channel would miss with a shorter or longer window."""
     return (

@@ -1,4 +1,4 @@
-"""The command line: refresh the facts, run any other job, or list the jobs."""
+"""The command line: refresh, export or compact the facts, run any other job, or list the jobs."""
 
 from __future__ import annotations
 
@@ -14,9 +14,18 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from kitchenstars import audits, maintenance, models, plans, reports, sources, streaming
+from kitchenstars.maintenance.export import Exporter
 from kitchenstars.plans.refresh import RefreshSettings, refresh, report_json
+from kitchenstars.schemas import DATE, FACT_SCHEMAS, schema_of
 from kitchenstars.session import build_session
-from kitchenstars.settings import DEFAULT_APP, DEFAULT_COUNTRY, ProductGate, Selection, SlotBounds
+from kitchenstars.settings import (
+    DEFAULT_APP,
+    DEFAULT_COUNTRY,
+    FACT_TABLES,
+    ProductGate,
+    Selection,
+    SlotBounds,
+)
 from kitchenstars.sinks.database import Database
 from kitchenstars.sinks.parquet import ParquetStore
 
@@ -58,6 +67,15 @@ def _parser() -> argparse.ArgumentParser:
     add("--min-coeff", type=float, default=ProductGate().min_coeff, help="least days per review")
     add("--min-reviews", type=int, default=ProductGate().min_reviews, help="reviews to exceed")
 
+    command = commands.add_parser("export", help="copy the stored facts to plain Parquet folders")
+    command.set_defaults(command=_export)
+    command.add_argument("--facts", required=True, help="folder of the fact tables")
+    command.add_argument("--output", required=True, help="folder that gets the new export")
+
+    command = commands.add_parser("compact", help="rewrite the facts, and list what can be removed")
+    command.set_defaults(command=_compact)
+    command.add_argument("--facts", required=True, help="folder of the fact tables")
+
     command = commands.add_parser("run", help="run a job and write its result as Parquet")
     command.set_defaults(command=_run)
     command.add_argument("job", choices=JOBS, metavar="JOB")
@@ -97,6 +115,22 @@ def _refresh(options: argparse.Namespace) -> int:
     return EXIT_REFUSED if any(result.status == "refused" for result in report.values()) else 0
 
 
+def _export(options: argparse.Namespace) -> int:
+    print(json.dumps(Exporter(build_session(), options.output).export(ParquetStore(options.facts))))
+    return 0
+
+
+def _compact(options: argparse.Namespace) -> int:
+    for fact, name in FACT_TABLES.items():
+        # With the stamp column, so that tables which name each row's run keep it.
+        schema = schema_of(FACT_SCHEMAS[fact], as_of=DATE)
+        table = ParquetStore(options.facts).table(build_session(), name, schema)
+        table.compact()
+        for path in table.superseded_paths():
+            print(path)
+    return 0
+
+
 def _run(options: argparse.Namespace) -> int:
     job, arguments = JOBS[options.job], dict(options.set)
     parameters = inspect.signature(job).parameters

@@ -14,6 +14,7 @@ from kitchenstars.operators.sql import (
     present,
     slot_rows,
 )
+from kitchenstars.plans.sql import REFRESH_FACTS_INCREMENTAL, all_scopes
 
 
 def _daily_counts(lines: str, load_no: int) -> str:
@@ -131,3 +132,9 @@ SELECT country, product_name, min({DATE}) AS first_date, max({DATE}) AS last_dat
     count(DISTINCT order_id) AS n_orders, count(DISTINCT branch_id) AS n_branches,
     count(DISTINCT brand_id) AS n_brands, main_brand_id
 FROM sales LEFT JOIN main USING (country, product_name) GROUP BY ALL"""
+
+EXPORT_FACT_TABLES = f"""
+FROM ({all_scopes(f"{FILED} < '2023-12-20'", "reviewed_at < '2023-12-20'")})
+WHERE country <> 'AR' OR app <> 'RP'
+UNION ALL
+{REFRESH_FACTS_INCREMENTAL}"""

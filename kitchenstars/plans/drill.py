@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager, ExitStack
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, ExitStack, contextmanager, suppress
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -20,21 +21,27 @@ class RunStopped(RuntimeError):
     """The drill stopped a run."""
 
 
-def stop_and_restart(
+@contextmanager
+def stopped_run(
     spark: SparkSession, settings: RefreshSettings, as_of: date, stop_in: str = "option"
-) -> Report:
-    """Stop an incremental run while it writes one fact, then repeat it with the same parameters.
+) -> Iterator[None]:
+    """Stop an incremental run while it writes one fact.
 
-    The facts before ``stop_in`` are replaced and those after it are untouched. The stopped write's
-    rows still lie in the store during the restart, as they would after a crash.
+    The facts before ``stop_in`` are replaced and those after it are untouched. Within the block, the
+    stopped write's rows still lie in the store, as they would after a crash.
     """
     with ExitStack() as leftovers:
         store = _StoppingStore(settings.store, settings.tables[stop_in], leftovers)
-        try:
+        with suppress(RunStopped):
             refresh(spark, replace(settings, store=store, parallel_writes=1), as_of=as_of)
-        except RunStopped:
-            return refresh(spark, settings, as_of=as_of)
-    raise RuntimeError("the stopped run reported success")
+            raise RuntimeError("the stopped run reported success")
+        yield
+
+
+def stop_and_restart(spark: SparkSession, settings: RefreshSettings, as_of: date) -> Report:
+    """Stop an incremental run in its second write, then repeat it with the same parameters."""
+    with stopped_run(spark, settings, as_of):
+        return refresh(spark, settings, as_of=as_of)
 
 
 def refresh_facts_restart(
@@ -70,6 +77,9 @@ class _StoppingTable(DatedTable):
         self._table = table
         self._leftovers = leftovers
 
+    def exists(self) -> bool:
+        return self._table.exists()
+
     def read(self) -> DataFrame:
         return self._table.read()
 

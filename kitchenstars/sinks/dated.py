@@ -91,6 +91,10 @@ class DatedTable(ABC):
         self.name = name
         self.schema = schema
 
+    @abstractmethod
+    def exists(self) -> bool:
+        """Whether anything has been written yet."""
+
     @abstractmethod
     def read(self) -> DataFrame:
         """The current rows; none if nothing has been written yet."""

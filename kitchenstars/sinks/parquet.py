@@ -24,6 +24,9 @@ class ParquetTable(DatedTable):
         super().__init__(spark, path, schema)
         self._log = LoadLog(spark, path)
 
+    def exists(self) -> bool:
+        return self._log.next_number() > 0
+
     def read(self) -> DataFrame:
         parts, newer = [], []
         for load in self._live_loads():
@@ -38,10 +41,11 @@ class ParquetTable(DatedTable):
 
     def compact(self) -> None:
         """Store the current rows as one load. No other write may run at the same time."""
-        self.replace(self.read())
+        if self.exists():
+            self.replace(self.read())
 
     def superseded_paths(self) -> list[str]:
-        """What is left of wholly replaced loads, for a retention job to remove."""
+        """What is left of wholly replaced loads and of crashes, for a retention job to remove."""
         return self._log.paths_except(self._live_loads())
 
     @contextmanager

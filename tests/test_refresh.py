@@ -4,21 +4,26 @@ import json
 from dataclasses import replace
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from kitchenstars import cli, plans
+from kitchenstars import audits, cli, plans
+from kitchenstars.audits.stored import compare_with_rebuild
+from kitchenstars.maintenance.export import Exporter
 from kitchenstars.plans.catch_up import catch_up
-from kitchenstars.plans.drill import stop_and_restart
+from kitchenstars.plans.drill import stopped_run
 from kitchenstars.plans.refresh import backfill, refresh, stacked_facts
 from kitchenstars.plans.requests import resolve_requests
 from kitchenstars.plans.runs import folder_settings
 from kitchenstars.plans.sql import FACT_SLOT_SCORES, REFRESH_ALL_SCOPES
+from kitchenstars.schemas import OPTION_FACT, InputError
 from kitchenstars.settings import ProductGate
 from kitchenstars.sinks.database import in_process_database
+from kitchenstars.sources.folders import FOLDER_COLUMNS, write_folders
 from tests.compare import assert_matches_sql
-from tests.rows import data_folder, frame, line, review, values
+from tests.rows import data_folder, frame, line, remove_all, review, values
 
 JANUARY = date(2024, 1, 15)
 LINES = [
@@ -73,6 +78,81 @@ def test_a_line_without_a_time_fails_before_any_write(spark, tmp_path):
     assert not (tmp_path / "facts").exists()
 
 
+def test_a_broken_delivery_fails_the_run_and_changes_no_table(spark, tmp_path):
+    settings = settings_for(spark, tmp_path)
+    refresh(spark, settings, fg_history=1)
+    before = stored(spark, settings)
+
+    def assert_refused(name, path, reason):
+        with pytest.raises(InputError, match=reason) as raised:
+            refresh(spark, replace(settings, **{name: str(path)}), fg_history=1)
+        assert raised.value.source == str(path)
+
+    inputs = {
+        "order_lines": (LINES, "app=rappi/*/month=12", ["type", "created_datetime", "brand_id"]),
+        "reviews": (REVIEWS, "year_month=2024-01", ["score_5"]),
+    }
+    for name, (rows, folder, columns) in inputs.items():
+        (tmp_path / "empty" / name / "country=AR").mkdir(parents=True)
+        assert_refused(name, tmp_path / "empty" / name, "holds no data")
+        write_folders(frame(spark, name, rows), str(tmp_path / name), FOLDER_COLUMNS[name])
+        (sound,) = (tmp_path / name).glob(f"country=AR/**/{folder}/**/*.parquet")
+        added = sound.with_name("z.parquet")
+        for column in columns:
+            pq.write_table(pq.ParquetFile(sound).read().drop_columns(column), added)
+            assert_refused(name, tmp_path / name, f"z.parquet lacks the columns {column}")
+        added.write_bytes(sound.read_bytes()[:500])
+        assert_refused(name, tmp_path / name, "z.parquet")
+    assert stored(spark, settings) == before
+
+
+def test_an_export_and_a_compaction_hold_exactly_the_current_rows(spark, tmp_path, capsys):
+    settings = settings_for(spark, tmp_path)
+    exporter = Exporter(spark, f"{tmp_path}/exports")
+    refresh(spark, settings, fg_history=1, known_before=date(2023, 12, 20))
+    exporter.export(settings.store)
+    with stopped_run(spark, settings, JANUARY):
+        refresh(spark, settings, as_of=JANUARY)
+        current = values(settings.table(spark, "option").read())
+        exported = spark.read.parquet(exporter.export(settings.store)["option"])
+        assert values(exported, *OPTION_FACT.names) == current
+        assert len(list(tmp_path.glob("exports/export-*"))) == 1
+
+        cli.main(["compact", "--facts", f"{tmp_path}/facts"])
+        remove_all(capsys.readouterr().out.splitlines())
+        (only,) = tmp_path.glob(f"facts/{settings.tables['option']}/rows/*")
+        assert values(spark.read.parquet(str(only)), *OPTION_FACT.names) == current
+    with pytest.raises(LookupError, match="no table"):
+        cli.main(["export", "--facts", f"{tmp_path}/nowhere", "--output", f"{tmp_path}/exports"])
+
+
+def test_a_database_audit_needs_its_driver_and_its_tables(spark, tmp_path):
+    settings = replace(settings_for(spark, tmp_path), store=in_process_database(spark))
+    with pytest.raises(LookupError, match="no table"):
+        compare_with_rebuild(spark, settings)
+    unknown = replace(settings, store=replace(settings.store, driver="no.such.Driver"))
+    with pytest.raises(Py4JJavaError, match="ClassNotFoundException"):
+        refresh(spark, unknown, fg_history=1)
+    assert not settings.table(spark, "slot").exists()
+
+
+def test_the_steps_add_up_to_the_facts(spark, medium):
+    def total(rows, column):
+        return rows.groupBy().sum(column).first()[0]
+
+    kept = audits.product_gate_stats(spark, medium).where("kept").drop("kept")
+    assert values(plans.filter_eligible_products(spark, medium)) == values(kept)
+    slots = plans.fact_slot_scores(spark, medium)
+    tagged = plans.tag_app(spark, medium).where("country = 'AR' AND app = 'RP'")
+    assert values(tagged) == values(slots)
+    orders = plans.distinct_order_scores(spark, medium).where("order_id IS NOT NULL")
+    assert orders.count() == total(slots, "n_orders")
+    tags = plans.fact_option_scores(spark, medium)
+    assert plans.distinct_order_options(spark, medium).count() == total(tags, "n_reviews")
+    sales = plans.distinct_order_products(spark, medium).join(kept, "product_name")
+    assert total(sales, "score_5") == total(plans.fact_product_scores(spark, medium), "score_5")
+
+
 def test_a_failed_write_fails_the_run(spark, tmp_path):
     settings = settings_for(spark, tmp_path)
     (tmp_path / "facts").mkdir()
@@ -105,8 +185,12 @@ def test_a_restart_ends_like_an_undisturbed_run(spark, tmp_path, in_database):
         stopped = replace(stopped, store=in_process_database(spark))
     for settings in (undisturbed, stopped):
         refresh(spark, settings, fg_history=1, known_before=date(2023, 12, 20))
+    before = stored(spark, stopped)
     refresh(spark, undisturbed, as_of=JANUARY)
-    stop_and_restart(spark, stopped, JANUARY)
+    with stopped_run(spark, stopped, JANUARY):
+        replaced = [row for row in stored(spark, undisturbed) if row[0] == "slot"]
+        assert stored(spark, stopped) == [row for row in before if row[0] != "slot"] + replaced
+        refresh(spark, stopped, as_of=JANUARY)
     assert stored(spark, stopped) == stored(spark, undisturbed)
 
 
