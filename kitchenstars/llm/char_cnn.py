@@ -1,8 +1,9 @@
 """A small convolutional network over the characters of a string and of the text around it.
 
-Characters are embedded, convolved, and pooled by maximum and mean over each of three parts: the text
-before, the string, and the text after. A hidden layer then gives one logit. Examples lie end to end
-in one array, so strings of any length are read whole and nothing is padded to a common length.
+Characters are embedded, convolved, and pooled by maximum and mean over each of three parts: the
+text before, the string, and the text after. A hidden layer then gives one logit. Examples lie end
+to end in one array, so strings of any length are read whole and nothing is padded to a common
+length.
 """
 
 from __future__ import annotations
@@ -94,7 +95,7 @@ def logits(weights: Weights, examples: Sequence[Example]) -> np.ndarray:
 def fit(
     examples: Sequence[Example], labels: np.ndarray, epochs: int = 3, rate: float = 0.01
 ) -> Weights:
-    """Minimise the logistic loss with Adam, at a rate that falls to zero. The result is repeatable."""
+    """Minimise the logistic loss with Adam, from a fixed seed and at a rate that falls to zero."""
     random = np.random.default_rng(0)
     weights = initial_weights(random)
     means, squares = ({name: np.zeros_like(array) for name, array in weights.items()} for _ in "12")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import astuple, dataclass
+from itertools import permutations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,8 +19,8 @@ BRANCH_COLUMNS = ("tree_id", "leaf_id", "branch", "branch_score")
 class ChatTemplate:
     """A turn is ``role_start``, the role, ``role_end``, the text and ``turn_end``.
 
-    Inside roles and texts, a control string gets a backslash after its first character, and one that
-    has backslashes there already gets one more. So no text can forge a turn, every text can be
+    Inside roles and texts, a control string gets a backslash after its first character, and one
+    that has backslashes there already gets one more. So no text can forge a turn, every text can be
     restored, and all other text stays as it is.
     """
 
@@ -30,7 +31,7 @@ class ChatTemplate:
     def __post_init__(self) -> None:
         controls = astuple(self)
         heads, tails = {text[:1] for text in controls}, [text[1:] for text in controls]
-        nested = sum(one.startswith(other) for one in controls for other in controls) > len(controls)
+        nested = any(one.startswith(other) for one, other in permutations(controls, 2))
         if nested or not all(tails) or heads & set("".join(tails)) or "\\" in "".join(controls):
             raise ValueError(
                 "control strings need two characters or more and no backslash, none may start with"
@@ -77,9 +78,9 @@ def format_reply_trees(
     """One conversation for each of the best ``branches`` paths of each reply tree.
 
     See ``best_branches`` for the input, the ranking, and null or repeated ids. Besides the branch's
-    columns, the result has the text, ``formatted``, and the ``loss_mask``: the ``start`` and ``end``
-    of every assistant text in it, in characters from 0 with the end excluded. A null role or text is
-    empty, and none is ever cut. No messages give no rows.
+    columns, the result has the text, ``formatted``, and the ``loss_mask``: the ``start`` and
+    ``end`` of every assistant text in it, in characters from 0 with the end excluded. A null role
+    or text is empty, and none is ever cut. No messages give no rows.
     """
     header = F.concat(
         F.lit(template.role_start), template.escape(F.col("role")), F.lit(template.role_end)

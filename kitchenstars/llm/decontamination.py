@@ -55,10 +55,10 @@ def find_contamination(
     """A row per text and benchmark item that it contains, for the window that matches best.
 
     Gives ``doc_id``, ``item_id``, ``first_word`` from 0, ``n_words``, ``distance`` in bits and
-    ``similarity``; of equal windows, the first. Words are runs of letters, marks and digits in lower
-    case, and texts count whole. Null and empty texts contain nothing. Items shorter than one shingle
-    are no evidence of copying, and are ignored. Repeated rows count once, while a null id, or one id
-    with several texts, is reported for each text. Other columns are ignored.
+    ``similarity``; of equal windows, the first. Words are runs of letters, marks and digits in
+    lower case, and texts count whole. Null and empty texts contain nothing. Items shorter than one
+    shingle are no evidence of copying, and are ignored. Repeated rows count once, while a null id,
+    or one id with several texts, is reported for each text. Other columns are ignored.
     """
     matches = _matches(documents, benchmark, matching)
     return matches.select("document.doc_id", *matches.columns[1:])
@@ -129,14 +129,14 @@ def _matches(documents: DataFrame, benchmark: DataFrame, matching: Matching) ->
     )
     first_word = (F.col("position") + F.col("start")).alias("first_word")
     n_words = (F.col("size") + matching.words - 1).alias("n_words")
-    best = F.min(F.struct(-F.col("similarity"), first_word, n_words, "distance", "similarity"))
+    shortfall = (1 - F.col("similarity")).alias("shortfall")
+    best = F.min(F.struct(shortfall, first_word, n_words, "distance", "similarity"))
     return (
         balanced_join(places.drop("passage"), materialize(verified), "passage_id")
         .groupBy("document", F.col("item.item_id").alias("item_id"))
         .agg(best.alias("best"))
-        .select(
-            "document", "item_id", "best.first_word", "best.n_words", "best.distance", "best.similarity"
-        )
+        .select("document", "item_id", "best.*")
+        .drop("shortfall")
     )
 
 
@@ -203,8 +203,8 @@ def _fingerprint(votes: Column) -> Column:
 def _passages(hits: DataFrame, longest: int, least_weight: float) -> DataFrame:
     """Split each document's hits where no window spans the gap, and keep what could hold an item.
 
-    A ``passage`` has the feature of every position from ``position`` on. Its length is bounded, also
-    where a document is a dump of the whole benchmark.
+    A ``passage`` has the feature of every position from ``position`` on. Its length is bounded,
+    also where a document is a dump of the whole benchmark.
     """
     in_order = F.sort_array(F.collect_set(F.struct("position", "feature")))
     opens = f"i = 0 OR hits[i].position - hits[i - 1].position >= {longest}"
@@ -212,7 +212,7 @@ def _passages(hits: DataFrame, longest: int, least_weight: float) -> DataFrame:
     runs = "zip_with(cuts, slice(cuts, 2, size(cuts)), (a, b) -> slice(hits, a + 1, b - a))"
     gap = "array_repeat(0L, hit.position - run[greatest(i - 1, 0)].position - 1)"
     step = ITEMS_PER_PASSAGE * longest
-    part = f"named_struct('position', first + at, 'passage', slice(whole, at + 1, {step + longest}))"
+    part = f"struct(first + at AS position, slice(whole, at + 1, {step + longest}) AS passage)"
     return (
         hits.groupBy("document")
         .agg(in_order.alias("hits"))

@@ -1,9 +1,9 @@
 """A fixity audit of replicated WARC files by Merkle trees.
 
-Each file of each replica gets a tree. Its leaves are the records, and each node above them hashes, in
-order, what starts within its range of byte offsets. The ranges are fixed, so the trees of all replicas
-have the same shape even where records are lost. The audit compares the roots, and then looks only at
-the children of nodes that differ, down to the damaged records.
+Each file of each replica gets a tree. Its leaves are the records, and each node above them hashes,
+in order, what starts within its range of byte offsets. The ranges are fixed, so the trees of all
+replicas have the same shape even where records are lost. The audit compares the roots, and then
+looks only at the children of nodes that differ, down to the damaged records.
 """
 
 from __future__ import annotations
@@ -62,9 +62,9 @@ def locate_damage(forest: MerkleForest, replicas: Sequence[str]) -> DataFrame:
     """A row for each record in which a replica departs from the others; none if all agree.
 
     What most replicas hold at an ``offset`` is expected, which may be nothing. A tie goes to the
-    replica named first, and ``votes`` tells how many agree. The ``fault`` is ``altered``, ``missing``,
-    ``unexpected``, or ``moved`` at both places of an intact record whose offset has changed. Of an
-    absent or empty file, every record is missing.
+    replica named first, and ``votes`` tells how many agree. The ``fault`` is ``altered``,
+    ``missing``, ``unexpected``, or ``moved`` at both places of an intact record whose offset has
+    changed. Of an absent or empty file, every record is missing.
     """
     suspects = forest.levels[-1]
     for children, span in reversed(list(zip(forest.levels, forest.spans))):

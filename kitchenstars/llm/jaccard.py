@@ -63,7 +63,8 @@ def _classes(documents: DataFrame, words: int, percent: int) -> DataFrame:
     with session_settings(documents.sparkSession, FREE_SHUFFLES):
         rows = materialize(documents.select("doc_id", _digest(), F.octet_length("text").alias("n")))
         texts = documents.select(_digest(), valid_text().alias("text"))
-        sets = materialize(ordered_sets(texts, rows.agg(F.sum("n")).first()[0] or 0, words, percent))
+        text_bytes = rows.agg(F.sum("n")).first()[0] or 0
+        sets = materialize(ordered_sets(texts, text_bytes, words, percent))
         linked = _components(sets.where(F.size("shared") > 0), percent)
         first_ids = rows.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
         classes = materialize(
@@ -71,8 +72,8 @@ def _classes(documents: DataFrame, words: int, percent: int) -> DataFrame:
             .select("digest", "size", F.coalesce("component", "node").alias("component"))
             .join(first_ids, "digest")
         )
-    first = F.min(F.struct(F.isnull("first_id"), "first_id", "digest"))
-    classes = balanced_join(classes, classes.groupBy("component").agg(first.alias("first")), "component")
+    first = F.min(F.struct(F.isnull("first_id"), "first_id", "digest")).alias("first")
+    classes = balanced_join(classes, classes.groupBy("component").agg(first), "component")
     is_first = F.expr("doc_id <=> first.first_id AND digest = first.digest")
     alone = F.col("size") == 0
     return balanced_join(rows, classes, "digest").select(
@@ -136,7 +137,7 @@ def _likely_pairs(members: DataFrame) -> DataFrame:
 
 
 def _group_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """All pairs of groups in different components that pass the prefix, position and bitmap filters.
+    """The pairs of unconnected groups that pass the prefix, position and bitmap filters.
 
     Under each shingle, one component counts as its home. Only the groups from elsewhere probe, so a
     large family is never joined with itself. Long lists of groups are salted.

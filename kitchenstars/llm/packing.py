@@ -30,7 +30,8 @@ def cut_pieces(
 
     Gives ``doc_id``, ``piece`` from 0, ``start`` and ``length`` in tokens, and ``ids`` as
     little-endian unsigned 32-bit numbers. A null or empty text is just its end id. Each row is a
-    document of its own, also if it is repeated or its ``doc_id`` is null. Other columns are ignored.
+    document of its own, also if it is repeated or its ``doc_id`` is null. Other columns are
+    ignored.
     """
     settings = (read_definition(tokenizer), capacity, end_id)
     pieces = map_texts(documents.sparkSession, _encode_pieces, settings, "array<binary>")

@@ -1,4 +1,4 @@
-"""From trees of replies to linear conversations, by self-joins that double their reach each time."""
+"""From trees of replies to linear conversations, by self-joins that keep doubling their reach."""
 
 from __future__ import annotations
 
@@ -80,12 +80,14 @@ def _key(message_id: str) -> Column:
 def _paths(nodes: DataFrame) -> DataFrame:
     """A row per ``leaf`` and ``node`` on its way to the root, with their ``distance``.
 
-    ``jumps`` leads from a message to its ancestor ``reach`` levels up. A path that is known for less
-    than ``reach`` levels is known twice as far after one join with it, and the same join doubles the
-    jumps. So the work follows the total length of the paths, and not the square of their depth.
+    ``jumps`` leads from a message to its ancestor ``reach`` levels up. A path that is known for
+    less than ``reach`` levels is known twice as far after one join with it, and the same join
+    doubles the jumps. So the work follows the total length of the paths, and not the square of
+    their depth.
     """
     edges = nodes.select("node", "parent").where(F.isnotnull("parent"))
-    leaves = nodes.select("node").join(edges.select("parent").toDF("node").distinct(), "node", "anti")
+    answered = edges.select("parent").toDF("node").distinct()
+    leaves = nodes.select("node").join(answered, "node", "anti")
     edges = balanced_join(edges, nodes.select("node").toDF("parent"), "parent", how="left_semi")
     # A row without a distance is a jump.
     found = leaves.selectExpr("node AS origin", "node", "0L AS distance").union(

@@ -1,7 +1,8 @@
 """Labelled findings for a corpus that nobody has reviewed yet.
 
 Rules label the clear cases in the corpus itself. Randomly generated credentials and look-alikes add
-the forms that the rules do not know. Reviewed findings with the same columns can join or replace both.
+the forms that the rules do not know. Reviewed findings with the same columns can join or replace
+both.
 """
 
 from __future__ import annotations
@@ -18,10 +19,9 @@ from pyspark.sql import functions as F
 from kitchenstars.llm.secret_rules import Finding, find_all
 from kitchenstars.llm.tasks import map_texts
 
-FINDING = pa.schema(
-    [*((name, pa.string()) for name in ("kind", "before", "value", "after")), ("secret", pa.bool_())]
-)
-FINDINGS = "array<struct<kind: string, before: string, value: string, after: string, secret: boolean>>"
+TEXT_FIELDS = ("kind", "before", "value", "after")
+FINDING = pa.schema(dict.fromkeys(TEXT_FIELDS, pa.string()) | {"secret": pa.bool_()})
+FINDINGS = "array<struct<kind string, before string, value string, after string, secret boolean>>"
 # Plain words, numbers such as dates and versions, and host names with or without a path.
 HARMLESS = re.compile(r"[^\W\d_]+\W*|[\d\W]+|[\w/.-]+\.(?:com|net|org|edu|gov)\b.*", re.IGNORECASE)
 
@@ -29,14 +29,14 @@ ALPHANUMERIC = string.ascii_letters + string.digits
 # The publicly documented beginnings of common service tokens.
 TOKEN_PREFIXES = ("ghp_", "glpat-", "xoxb-", "sk_live_", "sk-", "AIza", "hf_", "npm_", "eyJ")
 # Names of settings that hold credentials, and of some that do not.
-SECRET_NAMES = ("pwd", "pass", "auth", "credential", "access_key", "private_key", "password", "token")
-OTHER_NAMES = ("name", "path", "id", "version", "host", "title", "format", "author", "class", "note")
+SECRET_NAMES = ("pwd", "pass", "auth", "credential", "access_key", "password", "token")
+OTHER_NAMES = ("name", "path", "id", "version", "host", "title", "format", "author", "note")
 CHECKSUM_NAMES = ("commit ", "sha256:", "md5: ", "checksum = ", "etag: ")
 PLACEHOLDERS = ("change_%s", "your_%s_here", "xxxxxxxx%s", "${%s_key}", "[redacted%s]", "<my-%s>")
 
 
 def labelled_findings(documents: DataFrame, generated: int = 5000) -> DataFrame:
-    """``kind``, ``before``, ``value``, ``after`` and ``secret`` of every finding with a clear label.
+    """``kind``, ``before``, ``value``, ``after`` and ``secret`` of the clearly labelled findings.
 
     They come from every whole ``text``, and from ``generated`` made-up snippets.
     """
@@ -66,7 +66,7 @@ def _row(finding: Finding, secret: bool) -> dict[str, str | bool]:
 
 def _label_by_rule(_: None, texts: pa.Array) -> pa.Array:
     rows = [
-        [_row(finding, label) for finding in findings if (label := _clear_label(finding)) is not None]
+        [_row(one, label) for one in findings if (label := _clear_label(one)) is not None]
         for findings in find_all(texts)
     ]
     return pa.array(rows, pa.list_(pa.struct(FINDING)))
@@ -94,12 +94,14 @@ def _words(random: Random, fewest: int, most: int) -> list[str]:
 
 
 def _prose(random: Random) -> str:
-    return " ".join(word + random.choice(["", "", "", ",", ".", "é"]) for word in _words(random, 0, 5))
+    endings = ["", "", "", ",", ".", "é"]
+    return " ".join(word + random.choice(endings) for word in _words(random, 0, 5))
 
 
 def _setting(random: Random, names: tuple[str, ...], value: str) -> str:
     name = random.choice([str, str.upper])("_".join([*_words(random, 0, 1), random.choice(names)]))
-    return random.choice(['{} = "{}"', "{}={}", "{}: {}", '"{}": "{}",', "{}='{}'"]).format(name, value)
+    forms = ['{} = "{}"', "{}={}", "{}: {}", '"{}": "{}",', "{}='{}'"]
+    return random.choice(forms).format(name, value)
 
 
 def _credential(random: Random) -> tuple[str, str]:

@@ -36,14 +36,16 @@ class SecretModel:
     thresholds: dict[str, float]
 
 
-def train_secret_model(findings: DataFrame, recall: float = 0.98, max_rows: int = 6000) -> SecretModel:
+def train_secret_model(
+    findings: DataFrame, recall: float = 0.98, max_rows: int = 6000
+) -> SecretModel:
     """Learn from findings with ``kind``, ``before``, ``value``, ``after`` and the label ``secret``.
 
     A fifth of the values are held out. The network is fitted on a random sample of at most
-    ``max_rows`` others, half for either label, whose values have up to 1000 characters. Platt scaling
-    and the thresholds then use every held-out finding: each kind's threshold is even odds, lowered as
-    far as it takes to keep the share ``recall`` of its secrets. Repeated findings count once, null
-    strings are empty, and rows without a label are ignored.
+    ``max_rows`` others, half for either label, whose values have up to 1000 characters. Platt
+    scaling and the thresholds then use every held-out finding: each kind's threshold is even odds,
+    lowered as far as it takes to keep the share ``recall`` of its secrets. Repeated findings count
+    once, null strings are empty, and rows without a label are ignored.
     """
     strings = {name: valid_text(name) for name in ("before", "value", "after")}
     findings = findings.withColumns(strings).select(
@@ -78,12 +80,13 @@ def train_secret_model(findings: DataFrame, recall: float = 0.98, max_rows: int
 
 
 def with_secrets(documents: DataFrame, model: SecretModel) -> DataFrame:
-    """Add ``secrets``: the ``kind``, ``start``, ``end`` and ``probability`` of each one in ``text``.
+    """Add ``secrets``: the ``kind``, ``start``, ``end`` and ``probability`` of each in ``text``.
 
-    Spans are in characters from 0 with the end excluded, by start and then in the order of the rules.
-    Findings of the base rules always count, and other candidates if they reach their threshold. A
-    null or empty text has none, and long ones are searched whole. Every row stays, repeated or not,
-    with its other columns; an earlier ``secrets`` is replaced. Nothing is shuffled.
+    Spans are in characters from 0 with the end excluded, by start and then in the order of the
+    rules. Findings of the base rules always count, and other candidates if they reach their
+    threshold. A null or empty text has none, and long ones are searched whole. Every row stays,
+    repeated or not, with its other columns; an earlier ``secrets`` is replaced. Nothing is
+    shuffled.
     """
     return documents.withColumn("secrets", map_texts(documents.sparkSession, _scan, model, SPANS))
 
@@ -96,7 +99,8 @@ def redact_secrets(documents: DataFrame, model: SecretModel, mask: str = "[REDAC
 
     def blank_out(done: Column, span: Column) -> Column:
         gap = F.substr("text", done.end + 1, span.start - done.end)
-        text = F.when(span.start < done.end, done.text).otherwise(F.concat(done.text, gap, F.lit(mask)))
+        masked = F.concat(done.text, gap, F.lit(mask))
+        text = F.when(span.start < done.end, done.text).otherwise(masked)
         return F.struct(text.alias("text"), F.greatest(done.end, span.end).alias("end"))
 
     def add_rest(done: Column) -> Column:
@@ -113,7 +117,9 @@ def redact_secrets(documents: DataFrame, model: SecretModel, mask: str = "[REDAC
 
 def _scan(model: SecretModel, texts: pa.Array) -> pa.Array:
     found = [(row, finding) for row, findings in enumerate(find_all(texts)) for finding in findings]
-    logits = char_cnn.logits(model.weights, [(one.before, one.value, one.after) for _, one in found])
+    logits = char_cnn.logits(
+        model.weights, [(one.before, one.value, one.after) for _, one in found]
+    )
     spans: list[list[tuple]] = [[] for _ in range(len(texts))]
     for (row, finding), probability in zip(found, sigmoid(model.slope * logits + model.intercept)):
         if probability >= model.thresholds[finding.kind]:
@@ -126,7 +132,7 @@ def _examples(findings: pa.Table | pa.RecordBatch) -> list[char_cnn.Example]:
 
 
 def _logit_counts(findings: DataFrame, weights: char_cnn.Weights) -> pa.Table:
-    """A histogram of bounded size: ``kind``, ``secret``, ``logit`` and ``count``, by rising logit."""
+    """A bounded histogram: ``kind``, ``secret``, ``logit`` and ``count``, by rising logit."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -35,7 +35,8 @@ def ordered_sets(texts: DataFrame, text_bytes: int, words: int, percent: int) ->
     ``node`` is a unique number, and ``size`` the count of distinct shingles. ``shared`` holds the
     64-bit hashes of those that another text may have too, rarest first; it is empty if they are
     less than ``percent`` of the set, since no other text can then be that similar. Each bit of
-    ``bitmap`` is the parity of the shared shingles that hash to it. ``text_bytes`` is the total size.
+    ``bitmap`` is the parity of the shared shingles that hash to it. ``text_bytes`` is the total
+    size.
     """
     spark = texts.sparkSession
     ship_library(spark)

@@ -5,7 +5,7 @@ of theirs. So of all vocabulary entries that end at a position, just one can fol
 of the prefix before it, and ``count[end] = count[start] + 1``. With these counts stored, questions
 about truncation and budgets are lookups in plain SQL.
 
-The counts do not only rise: ``" th"`` and ``" there"`` are one token each, but ``" ther"`` may be two.
+The counts do not only rise: a word that is one token may be several without its last letter.
 """
 
 from __future__ import annotations
@@ -34,8 +34,8 @@ def with_prefix_counts(documents: DataFrame, tokenizer: str) -> DataFrame:
 
     ``tokenizer`` names a byte-level BPE file. Counts are those of encoding the prefix alone with no
     added special tokens; a special string inside a text is one token. A null or empty ``text`` gets
-    an empty array, and a long one is counted whole. Every row stays, repeated or not, with its other
-    columns; an earlier ``prefix_counts`` is replaced. Nothing is shuffled.
+    an empty array, and a long one is counted whole. Every row stays, repeated or not, with its
+    other columns; an earlier ``prefix_counts`` is replaced. Nothing is shuffled.
     """
     definition = read_definition(tokenizer)
     if not is_byte_level(json.loads(definition)):

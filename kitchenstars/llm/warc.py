@@ -39,11 +39,12 @@ RECORDS = "replica string, archive string, offset long, length long, digest stri
 def write_archives(
     pages: DataFrame, folder: str, captured: datetime, archive_bytes: int = ARCHIVE_BYTES
 ) -> DataFrame:
-    """Write ``page_id``, ``url`` and ``html`` to a new folder, and list each ``archive`` with its size.
+    """Write ``page_id``, ``url`` and ``html`` to a new folder, and list its files and sizes.
 
     Every row, also a repeated one, becomes a resource record in a gzip member of its own. A null
-    ``html`` is empty, and a missing ``url`` is ``about:blank``. Other columns are ignored. A file gets
-    its name only once it is complete, so a task that is lost or run twice leaves no partial one.
+    ``html`` is empty, and a missing ``url`` is ``about:blank``. Other columns are ignored. A file
+    gets its name only once it is complete, so a task that is lost or run twice leaves no partial
+    one.
     """
     spark = pages.sparkSession
     if files.exists(spark, folder):
@@ -58,9 +59,10 @@ def write_archives(
 def hash_records(spark: SparkSession, replicas: Mapping[str, str]) -> DataFrame:
     """The ``offset``, ``length`` and SHA-256 ``digest`` of each record in each named folder.
 
-    ``archive`` is a file's path within its ``replica``. Files are cut wherever a record's first bytes
-    stand, and nothing is unpacked or parsed. So every stored byte is in exactly one record, and damage
-    cannot derail the reading. A record whose first bytes are damaged joins the one before it.
+    ``archive`` is a file's path within its ``replica``. Files are cut wherever a record's first
+    bytes stand, and nothing is unpacked or parsed. So every stored byte is in exactly one record,
+    and damage cannot derail the reading. A record whose first bytes are damaged joins the one
+    before it.
     """
     ship_library(spark)
     listings = (_list_archives(spark, name, folder) for name, folder in replicas.items())

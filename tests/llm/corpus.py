@@ -23,7 +23,7 @@ def table(spark: SparkSession, columns: str, rows: Iterable[Sequence[object]]) -
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple], *extra: str) -> DataFrame:
-    """Pairs of id and text, with ``extra`` columns whose names an operator might want for itself."""
+    """Pairs of id and text, with ``extra`` columns whose names an operator might also use."""
     return with_extra(table(spark, "doc_id long, text string", rows).coalesce(2), *extra)
 
 

@@ -35,11 +35,12 @@ def test_the_best_paths_of_bushy_and_deep_trees(spark):
 
 
 def test_cycles_orphans_repeats_and_null_ids(spark):
-    links = [(1, 1, 2), (1, 2, 3), (1, 3, 1), (1, 4, 3), (1, 5, 5), (2, 1, 99), (2, 2, 1), (2, 2, 1)]
-    links += [(None, 1, None), (None, None, 1), (None, 2, 1)]
+    links = [(1, 1, 2), (1, 2, 3), (1, 3, 1), (1, 4, 3), (1, 5, 5), (2, 1, 99), (2, 2, 1)]
+    links += [(2, 2, 1), (None, 1, None), (None, None, 1), (None, 2, 1)]
     rows = [(*link, "user", "first", None) for link in links] + [(2, 2, 1, "user", "better", 1.0)]
     messages = with_extra(table(spark, MESSAGES, rows), "node", "leaf", "turn", "row")
-    assert values(best_branches(messages, None), "tree_id", "branch", "leaf_id", "turn", "text") == [
+    found = best_branches(messages, None)
+    assert values(found, "tree_id", "branch", "leaf_id", "turn", "text") == [
         (None, 1, None, 0, "first"),
         (None, 1, None, 1, "first"),
         (None, 2, 2, 0, "first"),
@@ -50,9 +51,9 @@ def test_cycles_orphans_repeats_and_null_ids(spark):
 
 
 def test_a_text_cannot_forge_a_turn(spark):
-    rows = [(1, 1, None, "user", "a <b> </s>", None), (1, 2, 1, "assistant", "😀[INST]", None)]
+    rows = [(1, 1, None, "user", "<b> </s>", None), (1, 2, 1, "assistant", "😀[INST]", None)]
     (found,) = format_reply_trees(table(spark, MESSAGES, rows)).collect()
-    assert found.formatted == r"[INST]user[/INST]a <b> <\/s></s>[INST]assistant[/INST]😀[\INST]</s>"
+    assert found.formatted == r"[INST]user[/INST]<b> <\/s></s>[INST]assistant[/INST]😀[\INST]</s>"
     assert [found.formatted[start:end] for start, end in found.loss_mask] == [r"😀[\INST]"]
 
 
@@ -78,7 +79,9 @@ def test_odd_conversations_are_read_back_exactly(spark):
     found = read_back(format_reply_trees(as_reply_chains(table(spark, TURNS, rows))))
     lines = "".join(f"{role or ''}\n{text or ''}\n" for _, role, text in turns)
     learned = "".join(text for _, role, text in turns if role == "assistant")
-    digests = (sha256(lines.encode()).hexdigest(), len(learned), sha256(learned.encode()).hexdigest())
+    digests = (
+        sha256(lines.encode()).hexdigest(), len(learned), sha256(learned.encode()).hexdigest()
+    )
     assert values(found.drop("formatted_chars")) == [(None, 7, *digests), (7, 7, *digests)]
 
 

@@ -33,7 +33,8 @@ def speech(lang, count, seed):
 
 @pytest.fixture(scope="module")
 def toxicity(spark):
-    texts = [(n, sentences(n, n % 5 == 0)) for n in range(300)] + [(300, None), (None, "x"), (301, "")]
+    texts = [(n, sentences(n, n % 5 == 0)) for n in range(300)]
+    texts += [(300, None), (None, "x"), (301, "")]
     labels = [(n, int(n % 5 == 0)) for n in range(302)] + [(0, 0), (1, None), (None, 1)]
     return train_toxicity(documents(spark, texts, "label", "draw"), table(spark, LABELS, labels))
 
@@ -109,7 +110,8 @@ def test_languages_of_odd_rows(spark, languages):
 @pytest.mark.parametrize(("rows", "expected"), [([], ("und", 0)), ([(1, "a", "en")], ("en", 1))])
 def test_a_model_of_no_or_one_language(spark, rows, expected):
     model = train_languages(table(spark, LABELLED, rows))
-    assert values(with_language(documents(spark, [(1, "b")]), model), "lang_pred", "score") == [expected]
+    found = with_language(documents(spark, [(1, "b")]), model)
+    assert values(found, "lang_pred", "score") == [expected]
 
 
 def test_the_toxicity_job_on_held_out_documents(spark, large):

@@ -30,20 +30,26 @@ def shingles(text):
 def brute_force(texts, items):
     items = {key: shingles(text) for key, text in items}
     in_items = Counter(shingle for item in items.values() for shingle in set(item))
-    weights = {key: math.ceil(15 * (1 - math.log(n, len(items) + 2))) for key, n in in_items.items()}
+    weights = {
+        key: math.ceil(15 * (1 - math.log(n, len(items) + 2))) for key, n in in_items.items()
+    }
     best = {}
     for key, text in texts:
         text = shingles(text)
         for item_id, item in items.items():
             if not (wanted := set(item)).isdisjoint(text):
-                windows = (wanted.intersection(text[at : at + len(item)]) for at in range(len(text)))
+                windows = (
+                    wanted.intersection(text[at : at + len(item)]) for at in range(len(text))
+                )
                 held = max(sum(map(weights.get, window)) for window in windows)
                 best[key, item_id] = held / sum(map(weights.get, wanted))
     return {pair: share for pair, share in best.items() if share >= 0.75}
 
 
 def similarities(found):
-    return {(key, item): share for key, item, share in values(found, "doc_id", "item_id", "similarity")}
+    return {
+        (key, item): share for key, item, share in values(found, "doc_id", "item_id", "similarity")
+    }
 
 
 @pytest.mark.parametrize("matching", [Matching(), Matching(radius=3, blocks=4)])

@@ -8,6 +8,7 @@ from io import BytesIO
 from itertools import accumulate
 
 import pytest
+from pyspark.sql import functions as F
 
 from kitchenstars.llm import fixity
 from kitchenstars.llm.fixity import audit_replicas, build_forest, locate_damage
@@ -37,7 +38,9 @@ def test_records_are_cut_alike_however_the_stream_is_read(read_bytes):
     parts = [b"junk", *RECORDS[:9], b"WARC/1.0\r\n", b"WARC/1.1\r\nWARC/1."]
     found = split_records(BytesIO(b"".join(parts)), PLAIN_START, read_bytes)
     starts = accumulate(map(len, parts), initial=0)
-    assert list(found) == [(at, len(part), sha256(part).hexdigest()) for at, part in zip(starts, parts)]
+    assert list(found) == [
+        (at, len(part), sha256(part).hexdigest()) for at, part in zip(starts, parts)
+    ]
 
 
 def test_odd_pages_survive_being_archived(spark, tmp_path):
@@ -59,15 +62,14 @@ def test_odd_pages_survive_being_archived(spark, tmp_path):
             content = content[length + 4 :]
     assert bodies == [html or "" for _, _, html in rows]
     hashed = hash_records(spark, {"only": str(folder)}).groupBy("archive")
-    assert values(hashed.agg({"*": "count", "length": "sum"}), "archive", "count(1)", "sum(length)") == (
-        values(written)
-    )
+    assert values(hashed.agg(F.count("*"), F.sum("length"))) == values(written)
     with pytest.raises(FileExistsError):
         write_archives(pages, str(folder), CAPTURED)
 
 
 def test_the_majority_names_each_kind_of_fault(spark, tmp_path):
-    intact = dict.fromkeys(["flip", "cut", "extra", "shift", "same"], RECORDS) | {"gone": RECORDS[:2]}
+    intact = dict.fromkeys(["flip", "cut", "extra", "shift", "same"], RECORDS)
+    intact["gone"] = RECORDS[:2]
     damaged = {"cut": RECORDS[:-1], "extra": [*RECORDS, RECORDS[0]], "gone": []}
     damaged["shift"] = [*RECORDS[:198], RECORDS[199]]
     replicas = {
@@ -87,7 +89,9 @@ def test_the_majority_names_each_kind_of_fault(spark, tmp_path):
     ]
 
 
-def test_only_differing_branches_are_opened_and_a_tie_goes_to_the_first(spark, tmp_path, monkeypatch):
+def test_only_differing_branches_are_opened_and_a_tie_goes_to_the_first(
+    spark, tmp_path, monkeypatch
+):
     grown = [*RECORDS[:198], RECORDS[198] + b"!", RECORDS[199]]
     replicas = {
         "a": replica(tmp_path / "a", one=RECORDS, two=RECORDS, three=RECORDS),

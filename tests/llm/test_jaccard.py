@@ -37,7 +37,9 @@ def drifting_texts(seed):
         text = list(random.choice(texts))
         for _ in range(random.randint(0, 2 + len(text) // 25)):
             at = random.randrange(len(text) + 1)
-            text[at : at + random.randint(0, 2)] = random.choices(vocabulary, k=random.randint(0, 2))
+            text[at : at + random.randint(0, 2)] = random.choices(
+                vocabulary, k=random.randint(0, 2)
+            )
         texts.append(text)
     return [" ".join(text) for text in random.sample(texts, len(texts))]
 

@@ -19,7 +19,9 @@ from tests.llm.corpus import documents, prose
 from tests.rows import values
 
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-PLAIN_RULES = [("assign", ASSIGN, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
+PLAIN_RULES = [
+    ("assign", ASSIGN, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)
+]
 PIECES = ["token", "toKen", "API_KEY", "secret", "=", ": ", '"', " ", "\n", "😀", "AKIA", "0123456"]
 
 
@@ -44,7 +46,9 @@ def model(spark):
 
 
 @settings(max_examples=400)
-@given(st.lists(st.sampled_from([*PIECES, "token=", "abcdef012", "ABCDEFG"]), max_size=25).map("".join))
+@given(
+    st.lists(st.sampled_from([*PIECES, "token=", "abcdef012", "ABCDEFG"]), max_size=25).map("".join)
+)
 def test_base_findings_are_those_of_the_plain_patterns(text):
     (found,) = find_all(pa.array([text]))
     assert [finding[:3] for finding in found if finding.kind in BASE_RULES] == base_spans(text)
@@ -52,7 +56,9 @@ def test_base_findings_are_those_of_the_plain_patterns(text):
 
 def test_the_gradient_matches_finite_differences_and_examples_do_not_mix():
     random = np.random.default_rng(0)
-    weights = {name: array.astype(float) for name, array in char_cnn.initial_weights(random).items()}
+    weights = {
+        name: array.astype(float) for name, array in char_cnn.initial_weights(random).items()
+    }
     examples = [("key = ", "aaaaaaaaaaaZ9", ""), ("", "é-x", " and so on")]
     logits, backward = char_cnn.forward(weights, examples)
     assert logits[1] == pytest.approx(char_cnn.logits(weights, examples[1:])[0])
@@ -84,10 +90,16 @@ def test_thresholds_fall_to_keep_the_recall_where_labels_are_unclear(spark):
 def test_the_network_adds_what_the_rules_miss_and_leaves_look_alikes(spark, model):
     cases = {
         "use ghp_x7Qm2LrT9vKw4ZpB8nYd3HsF6cJa1UeG5oXi here": "use [REDACTED] here",
-        "db at postgres://app:Zk4!pQ9x#Lm2Vt@db.example.org/": "db at postgres://app:[REDACTED]@db.example.org/",
-        'token = "0123456789abcdef0123" and 😀 ffffffffffffffff': 'token = "[REDACTED]" and 😀 [REDACTED]',
+        "db at postgres://app:Zk4!pQ9x#Lm2Vt@db.example.org/": (
+            "db at postgres://app:[REDACTED]@db.example.org/"
+        ),
+        'token = "0123456789abcdef0123" and 😀 ffffffffffffffff': (
+            'token = "[REDACTED]" and 😀 [REDACTED]'
+        ),
     }
-    harmless = ["see /usr/share/doc/python3/index.html", "call getUserAccountName", "note: something"]
+    harmless = [
+        "see /usr/share/doc/python3/index.html", "call getUserAccountName", "note: something"
+    ]
     cases |= {text: text for text in harmless}
     redacted = redact_secrets(documents(spark, enumerate(cases)), model)
     assert [text for _, text in values(redacted)] == list(cases.values())

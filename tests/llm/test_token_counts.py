@@ -93,6 +93,8 @@ def test_a_tokenizer_that_rewrites_the_text_is_refused(spark):
 
 def test_the_job_counts_every_document(spark, small):
     texts = values(jobs.read_corpus_table(spark, small, "documents"), "doc_id", "text")
-    counts = [(key, len(text.encode()), len(encode(COUNTING_TOKENIZER, text))) for key, text in texts]
+    counts = [
+        (key, len(text.encode()), len(encode(COUNTING_TOKENIZER, text))) for key, text in texts
+    ]
     found = jobs.document_token_counts(spark, small).drop("chars_within_limit")
     assert values(found) == [(*row, row[-1] > 1024) for row in counts]
