@@ -25,7 +25,7 @@ from kitchenstars.workspace import materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model trained on the folder's labels finds likelier toxic than not."""
+    """Drop the documents that a model trained on the folder's labels scores 0.5 or more."""
     return drop_toxic(docs, jobs.toxicity_model(docs, sf_dir))
 
 
