@@ -59,7 +59,8 @@ def repair_slot_fact(
         dates, folders = touched.agg(F.collect_set("date"), F.collect_set("filed")).first()
         nearby = lines.where(filed_date().isin(folders) & order_date().isin(dates))
         slots = facts.line_slots(nearby, bounds=bounds)
-        affected = materialize(balanced_join(slots, touched, *BRANCH_DAY, how="left_semi").distinct())
+        affected = balanced_join(slots, touched, *BRANCH_DAY, how="left_semi")
+        affected = materialize(affected.distinct())
         orders = affected.select("order_id").distinct()
         their_reviews = balanced_join(reviews, orders, "order_id", how="left_semi")
         histogram = facts.slot_histogram(facts.with_stars(affected, their_reviews))

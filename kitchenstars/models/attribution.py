@@ -77,7 +77,9 @@ def _baskets(sales: DataFrame) -> DataFrame:
 
     Sets are compared by their size and a 128-bit digest, so no order's products are ever gathered.
     """
-    digests = (F.bit_xor(F.xxhash64("product", F.lit(half))).alias(half) for half in ("low", "high"))
+    digests = (
+        F.bit_xor(F.xxhash64("product", F.lit(half))).alias(half) for half in ("low", "high")
+    )
     ratings = (F.max(name).alias(name) for name in ("n_ratings", "star_sum"))
     baskets = (
         sales.groupBy("order_id")
@@ -99,7 +101,8 @@ def _with_image(products: DataFrame, shared: DataFrame) -> DataFrame:
         .agg(F.expr("sum(weight * in_basket) AS pull"), F.sum("weight").alias("own_weight"))
     )
     image = F.expr("diagonal * direction + coalesce(pull - own_weight * direction, 0)")
-    return products.join(pull, "product", "left").withColumn("image", image).drop("pull", "own_weight")
+    pulled = products.join(pull, "product", "left")
+    return pulled.withColumn("image", image).drop("pull", "own_weight")
 
 
 def _step(products: DataFrame, state: LoopState) -> tuple[DataFrame, float]:

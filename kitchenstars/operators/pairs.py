@@ -46,7 +46,9 @@ def frequent_pairs(
         shared = shared.where(pairing)
     else:
         set_aside = _widest_orders(items, wide_orders, min_orders - 1)
-        proposers = materialize(balanced_join(items, set_aside, "order_id", "item", how="left_anti"))
+        proposers = materialize(
+            balanced_join(items, set_aside, "order_id", "item", how="left_anti")
+        )
         proposed = pairs_in_blocks(proposers, max(wide, 1)).where(pairing)
         proposed = materialize(proposed.groupBy("a", "b").agg(*measures))
         shared = proposed.unionByName(_shared_among(set_aside, proposed, items).drop("order_id"))

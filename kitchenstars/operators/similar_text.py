@@ -65,9 +65,12 @@ def similar_wording(texts: DataFrame, least: float) -> DataFrame:
     """Every ``node`` with each ``other`` whose ``phrases`` have a ``jaccard`` of at least so much.
 
     With phrases ordered from rare to common, the first one that two such texts share comes early in
-    both (Xiao, Wang, Lin and Yu, 2008). So only their rare phrases are joined, and no pair is missed.
+    both (Xiao, Wang, Lin and Yu, 2008). So only their rare phrases are joined, and no pair is
+    missed.
     """
-    postings = texts.select("node", F.size("phrases").alias("size"), F.explode("phrases").alias("key"))
+    postings = texts.select(
+        "node", F.size("phrases").alias("size"), F.explode("phrases").alias("key")
+    )
     postings = postings.withColumn("key", F.xxhash64("key"))
     rarest_first = Window.partitionBy("node").orderBy("count", "key")
     # The most phrases that the text can share if this is the first; the slack absorbs rounding.

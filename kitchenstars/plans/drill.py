@@ -27,8 +27,8 @@ def stopped_run(
 ) -> Iterator[None]:
     """Stop an incremental run while it writes one fact.
 
-    The facts before ``stop_in`` are replaced and those after it are untouched. Within the block, the
-    stopped write's rows still lie in the store, as they would after a crash.
+    The facts before ``stop_in`` are replaced and those after it are untouched. Within the block,
+    the stopped write's rows still lie in the store, as they would after a crash.
     """
     with ExitStack() as leftovers:
         store = _StoppingStore(settings.store, settings.tables[stop_in], leftovers)

@@ -1,7 +1,8 @@
 """Every step between the raw tables and the facts, on its own, for tracing a figure to its source.
 
 The steps use the same operators as the refresh job. Those that work row by row cover the whole
-table. From the join on they read one selection, as the job does, so their figures add up to its facts.
+table. From the join on they read one selection, as the job does, so their figures add up to its
+facts.
 """
 
 from __future__ import annotations

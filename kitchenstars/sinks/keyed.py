@@ -24,9 +24,9 @@ class KeyedTable:
     table already holds is then skipped, so a job or stream that is started again neither loses nor
     doubles a change.
 
-    Rows lie in hash ``buckets`` of the first key column; the first write fixes their number. A batch
-    reads and writes only the buckets of its own keys. A bucket that ``compact_after`` batches have
-    changed is stored afresh, which bounds the versions that a reader compares.
+    Rows lie in hash ``buckets`` of the first key column; the first write fixes their number. A
+    batch reads and writes only the buckets of its own keys. A bucket that ``compact_after`` batches
+    have changed is stored afresh, which bounds the versions that a reader compares.
     """
 
     def __init__(
@@ -87,7 +87,7 @@ class KeyedTable:
     def compact(self, buckets: Collection[int] | None = None) -> None:
         """Store the current rows of some or all buckets, so that they need no earlier load."""
         loads = self._loads_by_bucket()
-        if chosen := {bucket: loads[bucket] for bucket in loads if buckets is None or bucket in buckets}:
+        if chosen := {one: loads[one] for one in loads if buckets is None or one in buckets}:
             self._add(self._current(chosen), batch=None, complete=list(chosen))
 
     def superseded_paths(self) -> list[str]:
@@ -106,7 +106,9 @@ class KeyedTable:
 
     def _last_batch(self) -> list[Load]:
         """The newest load that is no compaction, if there is one."""
-        return next(([load] for load in self._log.newest_first() if not load.details["complete"]), [])
+        return next(
+            ([load] for load in self._log.newest_first() if not load.details["complete"]), []
+        )
 
     def _recorded(self, name: str) -> int | None:
         return next((load.details[name] for load in self._log.newest_first()), None)
@@ -126,7 +128,7 @@ class KeyedTable:
         return read_buckets(self.spark, folders, self._stored_schema)
 
     def _current(self, loads: dict[int, list[Load]]) -> DataFrame:
-        """Only the later loads are ranked. The oldest holds most rows, and just loses their keys."""
+        """Only the later loads are ranked. The oldest, with most rows, just loses their keys."""
         oldest = self._versions((loads[bucket][-1], bucket) for bucket in loads)
         later = self._versions((load, bucket) for bucket in loads for load in loads[bucket][:-1])
         key = F.struct(*self.key)
@@ -154,4 +156,6 @@ class KeyedTable:
         folder = self._log.new_folder()
         filled = write_buckets(self._as_next_version(rows, keep), self._bucket(), folder.path)
         batch = self._recorded("batch") if batch is None else batch
-        self._log.add(folder, batch=batch, buckets=self._buckets(), filled=filled, complete=complete)
+        self._log.add(
+            folder, batch=batch, buckets=self._buckets(), filled=filled, complete=complete
+        )
