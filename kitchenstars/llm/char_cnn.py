@@ -26,6 +26,7 @@ WIDTH = 5
 FILTERS = 32
 HIDDEN = 24
 BATCH = 32
+LONGEST_STRETCH = 1000
 # Keeps a filter from reaching into the next example.
 MARGIN = "\0" * (WIDTH // 2)
 
@@ -87,9 +88,17 @@ def forward(
 
 
 def logits(weights: Weights, examples: Sequence[Example]) -> np.ndarray:
-    """The logit of each example, computed a few at a time."""
-    starts = range(0, len(examples), BATCH)
-    return np.concatenate([[], *(forward(weights, examples[at : at + BATCH])[0] for at in starts)])
+    """The logit of each example. A long string is read in stretches, and gets their highest."""
+    owners, stretches = [], []
+    for row, (before, value, after) in enumerate(examples):
+        for start in range(0, len(value) or 1, LONGEST_STRETCH):
+            owners.append(row)
+            stretches.append((before, value[start : start + LONGEST_STRETCH], after))
+    highest = np.full(len(examples), -np.inf)
+    for start in range(0, len(stretches), BATCH):
+        batch = slice(start, start + BATCH)
+        np.maximum.at(highest, owners[batch], forward(weights, stretches[batch])[0])
+    return highest
 
 
 def fit(

@@ -16,11 +16,11 @@ from kitchenstars.llm.tasks import map_texts, ship_library, unused_name, valid_t
 from kitchenstars.llm.training import is_held_out, minimize, sigmoid
 from kitchenstars.workspace import materialized
 
+MASK = "[REDACTED]"
 SPANS = "array<struct<kind: string, start: long, end: long, probability: double>>"
 SPAN = pa.struct(
     {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "probability": pa.float64()}
 )
-LONGEST_EXAMPLE = 1000
 # Held-out logits are counted in steps of this size, within this distance from zero.
 LOGIT_STEP = 0.05
 LOGIT_RANGE = 50
@@ -58,7 +58,8 @@ def train_secret_model(
     with materialized(findings.dropna(subset="secret").distinct()) as findings:
         by_draw = Window.partitionBy("secret").orderBy("draw")
         sample = (
-            findings.where(~is_held_out("value") & (F.length("value") <= LONGEST_EXAMPLE))
+            findings.where(~is_held_out("value"))
+            .where(F.length("value") <= char_cnn.LONGEST_STRETCH)
             .withColumn("draw", F.xxhash64(*findings.columns))
             .withColumn("place", F.row_number().over(by_draw))
             .where(F.col("place") <= max_rows // 2)
@@ -91,7 +92,7 @@ def with_secrets(documents: DataFrame, model: SecretModel) -> DataFrame:
     return documents.withColumn("secrets", map_texts(documents.sparkSession, _scan, model, SPANS))
 
 
-def redact_secrets(documents: DataFrame, model: SecretModel, mask: str = "[REDACTED]") -> DataFrame:
+def redact_secrets(documents: DataFrame, model: SecretModel, mask: str = MASK) -> DataFrame:
     """Put ``mask`` in the place of each secret in ``text``, once for spans that overlap.
 
     Every row stays. Texts without secrets, null ones included, and all other columns are unchanged.

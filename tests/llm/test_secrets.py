@@ -118,7 +118,8 @@ def test_odd_rows(spark, model):
 
 def test_without_any_findings_the_base_rules_still_hold(spark):
     untrained = train_secret_model(generated_findings(spark, 0))
-    assert values(redact_secrets(documents(spark, [(1, "f" * 16)]), untrained)) == [(1, "[REDACTED]")]
+    redacted = redact_secrets(documents(spark, [(1, "f" * 16)]), untrained)
+    assert values(redacted) == [(1, "[REDACTED]")]
 
 
 def test_the_job_counts_and_digests_the_base_findings(spark, medium):

@@ -67,7 +67,7 @@ def test_truncation_finds_the_longest_prefix_although_counts_can_fall(spark):
     budgets = range(counts[-1] + 2)
     longest = [max(n for n, count in enumerate(counts) if count <= budget) for budget in budgets]
     assert list(counted.select(*map(truncated, budgets)).first()) == [text[:n] for n in longest]
-    assert list(counted.select(*map(token_count, (0, 9, 999))).first()) == [0, counts[9], counts[-1]]
+    assert values(counted, *map(token_count, (0, 9, 999))) == [(0, counts[9], counts[-1])]
 
 
 def test_odd_rows_keep_their_columns(spark):
