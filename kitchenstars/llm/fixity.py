@@ -45,10 +45,15 @@ def audit_replicas(spark: SparkSession, replicas: Mapping[str, str]) -> DataFram
 
 
 def build_forest(records: DataFrame, range_bytes: int = 1 << 16, fan_out: int = 32) -> MerkleForest:
-    """The trees over hashed records. A repeated row counts once; other columns are ignored."""
+    """The trees over hashed records, which may also come from a stored manifest.
+
+    A repeated row counts once, and one with a null proves nothing, so its record counts as missing.
+    Other columns are ignored.
+    """
     if range_bytes < 1 or fan_out < 2:
         raise ValueError("a range needs a byte or more, and a node two children or more")
-    levels = [materialize(records.select("replica", "archive", "offset", "length", "digest"))]
+    records = records.select("replica", "archive", "offset", "length", "digest").dropna()
+    levels = [materialize(records)]
     last_offset = levels[0].agg(F.max("offset")).first()[0] or 0
     spans = [range_bytes]
     while spans[-1] <= last_offset:

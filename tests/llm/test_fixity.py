@@ -10,7 +10,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from kitchenstars.llm import fixity
+from kitchenstars.llm import fixity, warc
 from kitchenstars.llm.fixity import audit_replicas, build_forest, locate_damage
 from kitchenstars.llm.warc import PLAIN_START, hash_records, split_records, write_archives
 from tests.llm.corpus import prose, table, with_extra
@@ -109,6 +109,14 @@ def test_only_differing_branches_are_opened_and_a_tie_goes_to_the_first(
     assert locate_damage(forest, ["a", "b"]).count() <= 20
 
 
+def test_a_manifest_with_nulls_repeats_and_other_columns(spark):
+    rows = [(name, "f", offset, 5, "x") for name in "aab" for offset in (0, 5)]
+    rows[-1:] = [("b", "f", 5, 5, None), (None,) * 5]
+    forest = build_forest(with_extra(table(spark, warc.RECORDS, rows), "parent", "votes"))
+    found = locate_damage(forest, ["a", "b"])
+    assert values(found, "replica", "offset", "fault") == [("b", 5, "missing")]
+
+
 def test_no_pages_give_no_archives_and_no_faults(spark, tmp_path):
     assert write_archives(table(spark, PAGES, []), f"{tmp_path}/a", CAPTURED).collect() == []
     replicas = {"a": f"{tmp_path}/a", "b": replica(tmp_path / "b")}
