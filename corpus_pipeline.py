@@ -19,7 +19,7 @@ from kitchenstars.llm.decontamination import drop_contaminated
 from kitchenstars.llm.jaccard import drop_near_duplicates
 from kitchenstars.llm.packing import cut_pieces, pack
 from kitchenstars.llm.secret_labels import labelled_findings
-from kitchenstars.llm.secret_scan import redact_secrets, train_secret_model
+from kitchenstars.llm.secret_scan import MASK, redact_secrets, train_secret_model
 from kitchenstars.llm.toxicity import drop_toxic
 from kitchenstars.workspace import materialize
 
@@ -40,9 +40,10 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its secrets redacted and ``n_chars`` set to the new length."""
+    """Keep every document. Those with secrets have them redacted, and get a new ``n_chars``."""
     redacted = redact_secrets(docs, train_secret_model(labelled_findings(docs)))
-    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+    new_length = F.when(F.col("text").contains(MASK), F.length("text"))
+    return redacted.withColumn("n_chars", F.coalesce(new_length, "n_chars"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
