@@ -28,8 +28,9 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 def holds_files(spark: SparkSession, path: str) -> bool:
     """Whether a path is a file, or has one below it that is not hidden."""
-    below = (holds_files(spark, f"{path}/{name}") for name in list_names(spark, path))
-    return is_file(spark, path) or any(below)
+    return is_file(spark, path) or any(
+        holds_files(spark, f"{path}/{name}") for name in list_names(spark, path)
+    )
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -34,9 +34,10 @@ _MARKS = {
 
 def require_delivery(spark: SparkSession, path: str) -> None:
     """Raise if a folder holds neither data nor the marker of a write that finished without rows."""
-    if files.exists(spark, path) and not files.exists(spark, f"{path}/_SUCCESS"):
-        if not files.holds_files(spark, path):
-            raise InputError(path, f"{path} holds no data")
+    if files.holds_files(spark, path) or files.exists(spark, f"{path}/_SUCCESS"):
+        return
+    if files.exists(spark, path):
+        raise InputError(path, f"{path} holds no data")
 
 
 def require_sound_files(
