@@ -2,17 +2,15 @@
 
 A filter is a direction, and a unit vector passes it if its projection exceeds a threshold. Close
 vectors often pass the same filter and unrelated ones almost never, provided that there are very
-many narrow filters. A product code makes that affordable: a direction is the sum of one codeword
-from each of a few small blocks, so all exceeding directions can be listed from the block scores.
-
-Codewords are Gaussian, so the chance that two vectors meet depends on their cosine alone.
+many narrow filters. A product code makes that affordable. The space is split at random into a few
+orthogonal blocks, and a direction joins one codeword from each. So every cap has the same size, and
+all exceeding directions can be listed from the scores of the codewords alone.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass, replace
-from statistics import NormalDist
 
 import numpy as np
 
@@ -22,7 +20,9 @@ LARGEST_BLOCK = 512
 # The filters of one code that a vector passes on average.
 FILTERS_PER_CODE = 1.5
 # The unrelated vectors that it meets in each of them on average.
-STRANGERS_PER_FILTER = 0.1
+STRANGERS_PER_FILTER = 0.03
+# Shorter vectors are placed in a space of this dimension, so that every block has room.
+SMALLEST_SPACE = 32
 CALIBRATION_PAIRS = 3000
 
 
@@ -30,6 +30,7 @@ CALIBRATION_PAIRS = 3000
 class CapFilters:
     """Independent product codes of ``blocks`` blocks with ``block_size`` codewords each."""
 
+    dimension: int
     codes: int
     blocks: int
     block_size: int
@@ -37,28 +38,29 @@ class CapFilters:
     seed: int
 
     @classmethod
-    def design(cls, vectors: int, cosine: float, recall: float, seed: int = 0) -> CapFilters:
+    def design(
+        cls, vectors: int, dimension: int, cosine: float, recall: float, seed: int = 0
+    ) -> CapFilters:
         """Filters for so many vectors, in which a pair at ``cosine`` meets with chance ``recall``.
 
         The codes grow with the vectors, so that chance meetings per vector stay constant. How many
-        codes are needed is measured on simulated pairs. Closer pairs meet more surely.
+        codes are needed is measured on simulated pairs. As the codes are turned at random, that
+        holds for any pair at this cosine, and closer ones meet more surely.
         """
         wanted = max(vectors, LARGEST_BLOCK) * FILTERS_PER_CODE / STRANGERS_PER_FILTER
         blocks = math.ceil(math.log(wanted, LARGEST_BLOCK))
         block_size = math.ceil(wanted ** (1 / blocks))
-        height = -NormalDist().inv_cdf(FILTERS_PER_CODE / block_size**blocks)
-        one_code = cls(1, blocks, block_size, height * math.sqrt(blocks), seed)
+        height = _cap_height(FILTERS_PER_CODE / block_size**blocks, max(dimension, SMALLEST_SPACE))
+        one_code = cls(dimension, 1, blocks, block_size, height * math.sqrt(blocks), seed)
         codes = math.log1p(-recall) / math.log1p(-one_code._meeting_chance(cosine))
         return replace(one_code, codes=math.ceil(codes))
 
     def decode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all filters that each unit vector passes, end to end, and their offsets."""
-        count, dimension = units.shape
-        rows, ids = [], []
+        count, rows, ids = len(units), [], []
         for code in range(self.codes):
-            random = np.random.default_rng([self.seed, dimension, code])
-            codewords = random.standard_normal((dimension, self.blocks * self.block_size), "f")
-            scores = units.astype(np.float32) @ codewords
+            random = np.random.default_rng([self.seed, self.dimension, code])
+            scores = units.astype(np.float32) @ self._codewords(random)
             row, direction = self.list_decode(scores.reshape(count, self.blocks, self.block_size))
             rows.append(row)
             ids.append(scrambled(direction.view(np.uint64) + random.integers(1 << 63, dtype="u8")))
@@ -82,13 +84,41 @@ class CapFilters:
             reached = reached[choice] + scores[rows, block, codeword]
         return rows, directions
 
+    def _codewords(self, random: np.random.Generator) -> np.ndarray:
+        """A column per codeword, block by block: unit vectors in random orthogonal subspaces."""
+        space = max(self.dimension, SMALLEST_SPACE)
+        rotation, _ = np.linalg.qr(random.standard_normal((space, space)))
+        blocks = [
+            axes @ unit_rows(random.standard_normal((self.block_size, axes.shape[1]))).T
+            for axes in np.array_split(rotation[: self.dimension], self.blocks, axis=1)
+        ]
+        return np.hstack(blocks).astype(np.float32)
+
     def _meeting_chance(self, cosine: float) -> float:
-        """A cautious estimate of the chance that a pair at this cosine shares a filter of a code."""
-        shape = (2, CALIBRATION_PAIRS, self.blocks, self.block_size)
-        scores, noise = np.random.default_rng(self.seed).standard_normal(shape, "f")
-        first = zip(*self.list_decode(scores))
-        second = zip(*self.list_decode(cosine * scores + math.sqrt(1 - cosine**2) * noise))
-        met = len({row for row, _ in set(first) & set(second)})
+        """A cautious estimate of the chance that a pair at this cosine shares a filter."""
+        space = max(self.dimension, SMALLEST_SPACE)
+        first, noise = np.random.default_rng(self.seed).normal(size=(2, CALIBRATION_PAIRS, space))
+        first = unit_rows(first)
+        across = unit_rows(noise - first * (noise * first).sum(axis=1, keepdims=True))
+
+        def passed(units: np.ndarray) -> list[set[int]]:
+            ids, offsets = replace(self, dimension=space).decode(units)
+            return [set(part.tolist()) for part in np.split(ids, offsets[1:-1])]
+
+        second = cosine * first + math.sqrt(1 - cosine**2) * across
+        met = sum(bool(mine & theirs) for mine, theirs in zip(passed(first), passed(second)))
         if met < 10:
             raise ValueError(f"a cosine of {cosine} is too low to be found by these filters")
         return (met - 2 * math.sqrt(met)) / CALIBRATION_PAIRS
+
+
+def unit_rows(matrix: np.ndarray) -> np.ndarray:
+    """The rows scaled to length 1."""
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def _cap_height(share: float, dimension: int) -> float:
+    """The projection that this share of all unit vectors exceeds."""
+    heights = np.linspace(1, -1, 20_001)
+    above = np.cumsum((1 - heights**2) ** ((dimension - 3) / 2))
+    return float(np.interp(share * above[-1], above, heights))

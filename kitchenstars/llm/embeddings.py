@@ -1,13 +1,17 @@
 """Near-duplicate embeddings: decode vectors to spherical-cap filters, join on those, and verify.
 
-Exact copies are collapsed first. The vectors of a filter are compared by matrix products in tiles of
-bounded size, so a crowded filter spreads over many tasks. A tile emits no pairs: only how many links
-each vector has there, and one link per vector that keeps the components whole. Close vectors share
-many filters, and a pair counts in the smallest of them alone.
+Exact copies are collapsed first. Near copies that all lie within half the threshold angle of their
+centre form a clique: by the triangle inequality they all link, so they are never compared.
+
+The other vectors of a filter are compared by matrix products in tiles of bounded size, so a crowded
+filter spreads over many tasks. A tile emits no pairs: only how many links each vector has there,
+and one link per vector that keeps the components whole. Close vectors share many filters, and a
+pair counts in the smallest of them alone.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
@@ -18,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kitchenstars.llm.cap_filters import CapFilters
+from kitchenstars.llm.cap_filters import CapFilters, unit_rows
 from kitchenstars.llm.tasks import ship_library
 from kitchenstars.operators.components import with_component
 from kitchenstars.operators.joins import balanced_join
@@ -26,6 +30,11 @@ from kitchenstars.workspace import materialize
 
 TILE_SIDE = 512
 DECODED_AT_ONCE = 4096
+# Cliques are looked for in filters with more vectors than this, and with this room for rounding.
+CROWD = 3
+CLIQUE_MARGIN = 1e-4
+DECODED = "node long, unit array<float>, filters array<long>"
+LINKS = "node long, links long, clique long, other long"
 TILE_KEYS = ("filter", "low", "high")
 
 
@@ -40,8 +49,8 @@ def embedding_classes(
     that links reach, and ``kept`` marks the rows with that id.
 
     A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing.
-    Vectors of different lengths never link. Repeated rows link like any copies. A row with a null id
-    links, but is never kept. Other columns are ignored.
+    Vectors of different lengths never link. Repeated rows link like any copies. A row with a null
+    id links, but is never kept. Other columns are ignored.
     """
     ship_library(embeddings.sparkSession)
     usable = F.expr(
@@ -56,69 +65,129 @@ def embedding_classes(
         .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    filters = CapFilters.design(distinct.count(), cosine, recall)
-    vectors = distinct.select("node", "copies", "embedding")
-    decoded = materialize(
-        vectors.mapInArrow(partial(_decode, filters), f"{vectors.schema.toDDL()}, filters array<long>")
-    )
-    found = materialize(
-        _tiles(decoded, tile_side).mapInArrow(
-            partial(_verify, cosine), "node long, other long, links long"
+    by_length = distinct.groupBy(F.size("embedding")).count().collect()
+    filters = {size: CapFilters.design(count, size, cosine, recall) for size, count in by_length}
+    vectors = distinct.select("node", "embedding")
+    decoded = materialize(vectors.mapInArrow(partial(_decode, filters), DECODED))
+
+    postings = decoded.select("node", F.explode("filters").alias("filter"))
+    shared = postings.groupBy("filter").count().where("count > 1")
+    postings = materialize(balanced_join(postings, shared, "filter"))
+    cliques = _cliques(postings, decoded.join(distinct, "node"), cosine)
+    alone = {"clique": "node", "clique_rows": "copies"}
+    nodes = materialize(
+        distinct.join(cliques, "node", "left").withColumns(
+            {name: F.coalesce(name, own) for name, own in alone.items()}
         )
     )
+    tiles = _tiles(postings, nodes, tile_side)
+    found = materialize(tiles.mapInArrow(partial(_verify, cosine), LINKS))
 
-    nodes = with_component(distinct.drop("embedding"), found.select("node", "other"))
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
-    nodes = materialize(nodes.join(degrees, "node", "left"))
+    nodes = nodes.join(degrees, "node", "left").select(
+        "digest",
+        "first_id",
+        F.col("clique").alias("node"),
+        (F.zeroifnull("links") + F.col("clique_rows") - 1).alias("n_links"),
+    )
+    nodes = materialize(
+        with_component(nodes, found.select("clique", "other").toDF("node", "other"))
+    )
     smallest = nodes.groupBy("component").agg(F.min("first_id").alias("smallest"))
     classes = balanced_join(nodes, smallest, "component")
     component_id = F.coalesce("smallest", "vec_id")
     return balanced_join(rows.drop("embedding"), classes, "digest", how="left").select(
         "vec_id",
-        (F.zeroifnull("links") + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
+        F.zeroifnull("n_links").alias("n_links"),
         component_id.alias("component_id"),
         F.coalesce(component_id == F.col("vec_id"), F.lit(False)).alias("kept"),
     )
 
 
-def _tiles(decoded: DataFrame, tile_side: int) -> DataFrame:
-    """The vectors of each filter that has two or more, sorted by tile.
+def _cliques(postings: DataFrame, vectors: DataFrame, cosine: float) -> DataFrame:
+    """For each ``node`` in a clique, the smallest node of it and the number of its rows.
+
+    Vectors are grouped by their most crowded filter, and tried against the mean of that group.
+    """
+    home = F.max(F.struct("count", "filter"))["filter"].alias("home")
+    homes = postings.where(F.col("count") > CROWD).groupBy("node").agg(home)
+    members = materialize(homes.join(vectors.select("node", "copies", "unit"), "node"))
+    centres = (
+        members.select("home", F.posexplode("unit").alias("axis", "value"))
+        .groupBy("home", "axis")
+        .agg(F.sum("value").alias("value"))
+        .groupBy("home")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("axis", "value")))["value"].alias("centre"),
+            F.sqrt(F.sum(F.col("value") ** 2)).alias("norm"),
+        )
+    )
+    projection = F.expr("aggregate(zip_with(unit, centre, (a, b) -> a * b), 0D, (a, b) -> a + b)")
+    half_angle = math.sqrt((1 + cosine) / 2) + CLIQUE_MARGIN
+    inside = balanced_join(members, centres, "home").where(projection > half_angle * F.col("norm"))
+    inside = materialize(inside.select("node", "copies", "home"))
+    totals = (F.min("node").alias("clique"), F.sum("copies").alias("clique_rows"))
+    return balanced_join(inside, inside.groupBy("home").agg(*totals), "home").drop("copies", "home")
+
+
+def _tiles(postings: DataFrame, nodes: DataFrame, tile_side: int) -> DataFrame:
+    """The vectors of each filter that holds more than one clique, sorted by tile.
 
     A filter's vectors are dealt into strips, and a tile is a pair of strips, ``low`` and ``high``.
+    In a crowded filter the largest clique gets the strips below zero, which never meet each other.
+    Each vector takes along the few of its ``filters`` that are joined at all.
     """
-    postings = decoded.select("node", F.explode("filters").alias("filter"))
-    shared = postings.groupBy("filter").count().where("count > 1")
-    strips = F.ceil(F.col("count") / tile_side)
-    places = balanced_join(postings, shared, "filter").select(
-        "node", "filter", strips.alias("strips"), F.pmod(F.xxhash64("node"), strips).alias("strip")
+    postings = postings.select("node", "filter").join(nodes.select("node", "clique"), "node")
+    mixed = (
+        postings.groupBy("filter", "clique")
+        .count()
+        .groupBy("filter")
+        .agg(F.sum("count").alias("size"), F.max(F.struct("count", "clique")).alias("largest"))
+        .where("largest.count < size")
+        .withColumn("apart", F.expr(f"if(size > {tile_side}, largest.count, 0)"))
     )
+    strips_apart = F.ceil(F.col("apart") / tile_side)
+    strips = F.ceil((F.col("size") - F.col("apart")) / tile_side)
+    is_apart, draw = F.expr("apart > 0 AND clique = largest.clique"), F.xxhash64("node")
+    strip = F.when(is_apart, -1 - F.pmod(draw, strips_apart)).otherwise(F.pmod(draw, strips))
+    first = F.when(is_apart, 0).otherwise(-strips_apart)
+    place = F.struct("filter", strip.alias("strip"), first.alias("first"), strips.alias("strips"))
+    carried = ("node", "clique", "copies", "embedding")
     return (
-        places.join(decoded, "node")
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("strips") - 1)))
+        balanced_join(postings, mixed, "filter")
+        .groupBy("node")
+        .agg(F.collect_list(place).alias("places"))
+        .join(nodes, "node")
+        .selectExpr(*carried, "places.filter AS filters", "inline(places)")
+        .withColumn("partner", F.explode(F.sequence("first", F.col("strips") - 1)))
         .withColumns({"low": F.least("strip", "partner"), "high": F.greatest("strip", "partner")})
-        .drop("strips", "partner")
+        .select(*carried, "filters", "strip", *TILE_KEYS)
         .repartition(*TILE_KEYS)
-        .sortWithinPartitions(*TILE_KEYS, "node")
+        .sortWithinPartitions(*TILE_KEYS, "clique")
     )
 
 
 def _matrix(embeddings: pa.Array) -> np.ndarray:
-    """Vectors of one length as doubles, each scaled by a power of two so that no square overflows."""
+    """Vectors of one length as doubles, scaled by powers of two so that no square overflows."""
     matrix = embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
-def _decode(filters: CapFilters, vectors: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decode(
+    filters: dict[int, CapFilters], vectors: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in vectors:
         lengths = pc.list_value_length(batch["embedding"])
-        for length in lengths.unique():
+        for length in lengths.unique().to_pylist():
             alike = batch.filter(pc.equal(lengths, length))
             for start in range(0, len(alike), DECODED_AT_ONCE):
                 part = alike.slice(start, DECODED_AT_ONCE)
-                matrix = _matrix(part["embedding"])
-                ids, offsets = filters.decode(matrix / np.linalg.norm(matrix, axis=1)[:, None])
+                units = unit_rows(_matrix(part["embedding"])).astype(np.float32)
+                ids, offsets = filters[length].decode(units)
                 passed = pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
-                yield part.append_column("filters", passed)
+                yield pa.record_batch(
+                    {"node": part["node"], "unit": list(units), "filters": passed}
+                )
 
 
 def _verify(cosine: float, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,11 +199,12 @@ def _verify(cosine: float, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
             products = vectors @ vectors.T
             norms = np.sqrt(products.diagonal())
             linked = products / np.outer(norms, norms) >= cosine
-            np.fill_diagonal(linked, False)
+            cliques = tile["clique"].to_numpy()
+            linked &= cliques[:, None] != cliques
             if linked.any():
                 results.append(_links(tile, linked))
         if results:
-            yield pa.record_batch(list(np.hstack(results)), ["node", "other", "links"])
+            yield pa.record_batch(list(np.hstack(results)), ["node", "links", "clique", "other"])
 
 
 def _whole_tiles(rows: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[int]]]:
@@ -151,13 +221,13 @@ def _whole_tiles(rows: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatc
 
 
 def _links(tile: pa.RecordBatch, linked: np.ndarray) -> np.ndarray:
-    """For the pairs that count in this tile: each node, the lowest that it reaches, and its links."""
+    """Over the pairs that count here: each node, its links, its clique and the lowest reached."""
     if tile["low"][0] != tile["high"][0]:
         strip = tile["strip"].to_numpy()
         linked &= strip[:, None] != strip
     linked &= ~_share_a_smaller_filter(tile)
-    nodes, links = tile["node"].to_numpy(), linked @ tile["copies"].to_numpy()
-    return np.stack([nodes, nodes[_lowest_reached(linked)], links])[:, links > 0]
+    cliques, links = tile["clique"].to_numpy(), linked @ tile["copies"].to_numpy()
+    return np.stack([tile["node"], links, cliques, cliques[_lowest_reached(linked)]])[:, links > 0]
 
 
 def _share_a_smaller_filter(tile: pa.RecordBatch) -> np.ndarray:

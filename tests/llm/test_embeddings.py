@@ -5,6 +5,7 @@ from itertools import product
 import numpy as np
 import pytest
 
+from kitchenstars.llm import embeddings as operator
 from kitchenstars.llm import jobs
 from kitchenstars.llm.cap_filters import CapFilters
 from kitchenstars.llm.embeddings import embedding_classes
@@ -26,16 +27,17 @@ def units(vectors):
 def test_list_decoding_finds_exactly_the_exceeding_directions():
     scores = np.random.default_rng(0).standard_normal((50, 3, 6))
     sums = [[sum(choice) for choice in product(*blocks)] for blocks in scores]
-    found = CapFilters(codes=1, blocks=3, block_size=6, threshold=3.5, seed=0).list_decode(scores)
+    filters = CapFilters(9, codes=1, blocks=3, block_size=6, threshold=3.5, seed=0)
+    found = filters.list_decode(scores)
     np.testing.assert_array_equal(found, np.nonzero(np.array(sums) >= 3.5))
 
 
-@pytest.mark.parametrize(("vectors", "dimension"), [(10**4, 64), (10**9, 32)])
+@pytest.mark.parametrize(("vectors", "dimension"), [(10**4, 64), (10**7, 32)])
 def test_pairs_at_the_threshold_meet_as_often_as_promised_and_strangers_hardly(vectors, dimension):
     first, noise = np.random.default_rng(1).standard_normal((2, 1500, dimension))
     first = units(first)
     across = units(noise - first * (noise * first).sum(axis=1, keepdims=True))
-    filters = CapFilters.design(vectors, cosine=0.9, recall=0.99)
+    filters = CapFilters.design(vectors, dimension, cosine=0.9, recall=0.99)
 
     def passed(matrix):
         ids, offsets = filters.decode(matrix)
@@ -46,10 +48,11 @@ def test_pairs_at_the_threshold_meet_as_often_as_promised_and_strangers_hardly(v
     assert np.mean([bool(a & b) for a, b in zip(mine, theirs[1:])]) <= 0.005
 
 
-def test_links_are_counted_once_across_filters_tiles_and_batches(spark):
+def test_links_are_counted_once_across_cliques_filters_tiles_and_batches(spark):
     random = np.random.default_rng(2)
     centres = random.standard_normal((60, 32))[np.minimum(random.integers(0, 90, 400), 59)]
-    vectors = centres + 0.33 * random.standard_normal(centres.shape)
+    spread = random.choice([0.1, 0.2, 0.33, 0.4], (len(centres), 1))
+    vectors = centres + spread * random.standard_normal(centres.shape)
     vectors = np.vstack([vectors, vectors[:30], 5 * vectors[20:40]])
     linked = units(vectors) @ units(vectors).T >= 0.9
     smallest = smallest_reached(len(vectors), zip(*np.nonzero(linked)))
@@ -59,6 +62,22 @@ def test_links_are_counted_once_across_filters_tiles_and_batches(spark):
     assert found == [(n, linked[n].sum() - 1, low, n == low) for n, low in enumerate(smallest)]
 
 
+def test_a_third_of_all_vectors_as_near_copies_is_never_compared_in_pairs(spark, monkeypatch):
+    vectors = np.random.default_rng(3).standard_normal((3000, 32))
+    vectors[:1000] = vectors[0] + 0.05 * vectors[:1000]
+    deal, dealt = operator._tiles, []
+
+    def counting(*arguments):
+        dealt.append(deal(*arguments).count())
+        return deal(*arguments)
+
+    monkeypatch.setattr(operator, "_tiles", counting)
+    found = embedding_classes(embeddings(spark, enumerate(vectors.tolist())), tile_side=16)
+    assert values(found.where("n_links > 0")) == [(n, 999, 0, n == 0) for n in range(1000)]
+    # Pairing the copies would deal each to 1000 / 16 tiles, in every one of its filters.
+    assert dealt[0] < 1000 * 1000 / 16
+
+
 def test_odd_vectors_link_with_nothing_and_odd_ids_like_any_other(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]] * 2
     rows = [(20, [1e300, 0.0]), (21, [1e-300, 0.0]), (21, [1e-300, 0.0]), (None, [1.0, 0.1])]
