@@ -27,39 +27,39 @@ def sample_texts(
     """A repeatable random sample of labelled texts that fits one process.
 
     ``labels`` has ``doc_id`` and ``label``; rows with a null in either are ignored. Every label
-    gets an equal share of both bounds. Texts are never cut: one that would pass its label's share
-    of the characters is left out. The result has ``text``, ``label`` and ``label_rows``, the number
-    of all documents with that label. Only the ids are shuffled to choose the sample.
+    gets an equal share of both bounds. Texts are never cut; one that alone would take over a fifth
+    of its label's characters is not drawn. The result has ``text``, ``label`` and ``label_rows``,
+    the number of all documents with that label. A repeated row counts once.
     """
-    known = labels.select("doc_id", "label").dropna().distinct()
-    with materialized(known.withColumn("draw", F.xxhash64("doc_id"))) as known:
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2.0**53
+    known = labels.select("doc_id", "label", draw.alias("draw")).dropna().distinct()
+    with materialized(known) as known:
         totals = known.groupBy("label").agg(F.count("*").alias("label_rows"))
         shares = max(totals.count(), 1)
         if shares > max_rows:
             raise ValueError(f"{shares} labels need a sample of more than {max_rows} rows")
-        by_draw = Window.partitionBy("label").orderBy("draw")
-        chosen = known.withColumn("place", F.row_number().over(by_draw))
-        chosen = chosen.where(F.col("place") <= max_rows // shares).join(totals, "label")
+        rows, characters = max_rows // shares, max_characters // shares
+        # The lowest draws of a label lie far below this, so only those few need to be ranked.
+        is_likely = F.col("draw") * F.col("label_rows") <= 2 * rows + 50
+        likely = known.join(F.broadcast(totals), "label").where(is_likely)
         texts = (
             documents.select("doc_id", F.make_valid_utf8("text").alias("text"))
-            .join(F.broadcast(chosen), "doc_id")
-            .where(F.length("text") <= max_characters // shares)
+            .join(F.broadcast(likely), "doc_id")
+            .where(F.length("text") <= characters // 5)
         )
-        # A repeated id may bring any number of texts, so the rows are bounded once more.
-        in_turn = Window.partitionBy("label").orderBy("draw", "text")
-        sample = (
-            texts.withColumn("place", F.row_number().over(in_turn))
-            .where(F.col("place") <= max_rows // shares)
-            .withColumn("used", F.sum(F.length("text")).over(_up_to_here(in_turn)))
-            .where(F.col("used") <= max_characters // shares)
-            .select("text", "label", "label_rows", "place")
-            .toArrow()
-        )
-    return sample.sort_by([("label", "ascending"), ("place", "ascending")]).drop_columns("place")
-
-
-def _up_to_here(window: Window) -> Window:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        with materialized(texts.distinct()) as texts:
+            return _within_bounds(texts, rows, characters)
+
+
+def _within_bounds(texts: DataFrame, rows: int, characters: int) -> pa.Table:
+    """The texts with the lowest draws of each label, as far as both bounds allow."""
+    texts = texts.withColumn("key", F.xxhash64("doc_id", "label", "text"))
+    in_turn = Window.partitionBy("label").orderBy("draw", "key")
+    fits = (F.row_number().over(in_turn) <= rows) & (F.sum("size").over(in_turn) <= characters)
+    chosen = texts.withColumn("size", F.length("text")).select("key", fits.alias("fits"))
+    sample = texts.join(F.broadcast(chosen.where("fits")), "key").toArrow()
+    sample = sample.sort_by([(name, "ascending") for name in ("label", "draw", "key")])
+    return sample.select(["text", "label", "label_rows"])
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
