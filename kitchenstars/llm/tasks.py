@@ -51,6 +51,7 @@ def map_texts(
 
     def run(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in arrays:
+            release_memory()
             for batch in batches(texts):
                 yield compute(shared.value, batch)
 
@@ -58,6 +59,12 @@ def map_texts(
     return F.arrow_udf(run, returns).asNondeterministic()(valid_text())
 
 
+def release_memory() -> None:
+    """Give back what the allocators have kept, so that one step's peak is not added to the next."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Add the fields of a struct as columns, in the place of any that have the same names."""
     name = unused_name(rows)

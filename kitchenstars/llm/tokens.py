@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 
 from kitchenstars.llm.characters import among, code_points, letters, raw_bytes, spaces
 
-REMEMBERED_CHUNKS = 500_000
+REMEMBERED_CHUNKS = 300_000
 LONGEST_REMEMBERED = 32
 # Below this code point, a letter is one in every version of Unicode, and stays one in lower case.
 LATIN_END = 0x100

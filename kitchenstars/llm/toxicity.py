@@ -25,7 +25,7 @@ from kitchenstars.llm.characters import (
     offsets_of,
     runs,
 )
-from kitchenstars.llm.tasks import batches, map_texts, with_fields
+from kitchenstars.llm.tasks import batches, map_texts, release_memory, with_fields
 from kitchenstars.llm.training import minimize, sample_texts, sigmoid
 
 SENTENCE_ENDS = ".!?\n。！？"
@@ -109,7 +109,11 @@ def train_toxicity(
     toxic = sample["label"].to_numpy()
     if toxic.all() or not toxic.any():
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), -np.inf)
-    return fit_toxicity(sample, max_features, penalty)
+    release_memory()
+    model = fit_toxicity(sample, max_features, penalty)
+    del sample
+    release_memory()
+    return model
 
 
 def fit_toxicity(sample: pa.Table, max_features: int, penalty: float) -> ToxicityModel:
@@ -175,8 +179,15 @@ def score_texts(model: ToxicityModel, texts: pa.Array) -> pa.Array:
 
 def _telling_features(texts: pa.Array, toxic: np.ndarray, count: int) -> np.ndarray:
     """The features with the largest likelihood ratio for being in more toxic texts than others."""
-    seen = np.concatenate([_features_by_text(batch) for batch in batches(texts.filter(toxic))])
-    features, in_toxic = np.unique(seen[seen != 0], return_counts=True)
+    features, in_toxic = np.zeros(1, np.uint64), np.zeros(1, np.int32)
+    for batch in batches(texts.filter(toxic)):
+        seen, counts = np.unique(_features_by_text(batch), return_counts=True)
+        after = np.searchsorted(features, seen, side="right")
+        is_new = features[after - 1] != seen
+        in_toxic[after[~is_new] - 1] += counts[~is_new]
+        features = np.insert(features, after[is_new], seen[is_new])
+        in_toxic = np.insert(in_toxic, after[is_new], counts[is_new])
+    in_toxic[0] = 0  # Feature 0 stands for a stem that is longer than its word.
     features, in_toxic = features[in_toxic > 1], in_toxic[in_toxic > 1]
     in_clean = np.zeros(len(features))
     for batch in batches(texts.filter(~toxic)):
