@@ -53,6 +53,16 @@ def order_slots(lines: DataFrame, *details: str, bounds: SlotBounds = SlotBounds
     return line_slots(lines, *details, bounds=bounds).distinct()
 
 
+def sales_and_orders(lines: DataFrame, bounds: SlotBounds = SlotBounds()) -> DataFrame:
+    """``order_slots`` per product and, under a null ``product_name``, per whole order.
+
+    One shuffle yields both. A line that names no product only repeats the row of its order.
+    """
+    grains = F.explode(F.array("product_name", F.lit(None)))
+    slots = line_slots(lines, "product_name", bounds=bounds)
+    return slots.withColumn("product_name", grains).distinct()
+
+
 def star_vectors(reviews: DataFrame, *details: str) -> DataFrame:
     """The distinct star flags per order and detail. A null flag differs from 0."""
     known = complete_rows(reviews, "order_id", *details)

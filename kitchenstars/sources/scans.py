@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,7 @@ from kitchenstars.functions.calendar import filed_date
 from kitchenstars.functions.values import all_equal
 from kitchenstars.operators.cleaning import product_lines, without_toppings
 from kitchenstars.schemas import ORDER_LINES, REVIEWS, STRING, empty_table, schema_of
+from kitchenstars.session import run_together
 from kitchenstars.settings import Selection
 from kitchenstars.sources.checks import require_delivery
 from kitchenstars.sources.tables import read_checked, table_path
@@ -100,14 +102,24 @@ def scan_reviews(
     return reviews.where(review_filter(selection))
 
 
+def scan_inputs(
+    spark: SparkSession, lines_path: str, reviews_path: str, selection: Selection
+) -> tuple[DataFrame, DataFrame]:
+    """The product lines and the reviews of a selection, listed and checked side by side."""
+    scans = [
+        partial(scan_product_lines, spark, lines_path),
+        partial(scan_reviews, spark, reviews_path),
+    ]
+    lines, reviews = run_together(spark, lambda scan: scan(selection), scans)
+    return lines, reviews
+
+
 def selected_inputs(
     spark: SparkSession, data_dir: str, selection: Selection = Selection()
 ) -> tuple[DataFrame, DataFrame]:
     """The product lines and the reviews of a selection, from the tables of a data folder."""
-    return (
-        scan_product_lines(spark, table_path(data_dir, "order_lines"), selection),
-        scan_reviews(spark, table_path(data_dir, "reviews"), selection),
-    )
+    paths = table_path(data_dir, "order_lines"), table_path(data_dir, "reviews")
+    return scan_inputs(spark, *paths, selection)
 
 
 def _scan(

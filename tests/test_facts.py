@@ -87,6 +87,20 @@ def test_a_lookup_with_a_repeat_or_a_null_is_rejected(spark, entry):
         fold_synonyms(frame(spark, "reviews", []), frame(spark, "option_synonyms", lookup))
 
 
+def test_an_order_has_one_row_of_its_own_whether_or_not_its_products_are_named(spark):
+    sold = [(1, "Fries"), (1, "Fries"), (1, "Burger"), (2, None), (2, "Fries"), (3, None)]
+    lines = frame(spark, "order_lines", [{**line(n), "product_name": name} for n, name in sold])
+    found = facts.sales_and_orders(lines)
+    assert values(found.where("product_name IS NULL"), "order_id", "product_name") == [
+        (order, None) for order in (1, 2, 3)
+    ]
+    assert values(found.where("product_name IS NOT NULL"), "order_id", "product_name") == [
+        (1, "Burger"),
+        (1, "Fries"),
+        (2, "Fries"),
+    ]
+
+
 def test_each_product_gets_the_stars_of_its_order(spark):
     histogram = facts.product_histogram(facts.starred_sales(*inputs(spark)))
     assert values(histogram, "slot", "product_name", *STAR_COLUMNS, "n_reviews") == [

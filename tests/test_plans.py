@@ -99,9 +99,8 @@ def test_rows_without_a_key_are_spread_and_get_no_totals(spark):
     ids = spark.range(30_000)
     rows = ids.selectExpr("if(id % 3 = 0, NULL, id) AS key", "id")
     # These are the keys under which the rows without one travel.
-    totals = rows.where(
-        "key IS NULL").groupBy(F.hash("key", "id").cast("long").alias("key")).count(
-    )
+    stand_in = F.hash("key", "id").cast("long").alias("key")
+    totals = rows.where("key IS NULL").groupBy(stand_in).count()
     with session_settings(spark, LIKE_A_CLUSTER):
         count, share = largest_task(attach(rows, totals, "key").where("count IS NULL"))
     assert count == 30_000 and share < 0.15
