@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kitchenstars.llm import char_cnn
 from kitchenstars.llm.secret_rules import BASE_RULES, CANDIDATE_RULES, CONTEXT, find_all
-from kitchenstars.llm.tasks import map_texts, ship_library, unused_name, valid_text
+from kitchenstars.llm.tasks import map_texts, ship_library, valid_text
 from kitchenstars.llm.training import is_held_out, minimize, sigmoid
 from kitchenstars.workspace import materialized
 
@@ -96,27 +96,34 @@ def redact_secrets(documents: DataFrame, model: SecretModel, mask: str = MASK) -
     """Put ``mask`` in the place of each secret in ``text``, once for spans that overlap.
 
     Every row stays. Texts without secrets, null ones included, and all other columns are unchanged.
+    The work is linear in a text's length, however many secrets it holds.
     """
-
-    def blank_out(done: Column, span: Column) -> Column:
-        gap = F.substr("text", done.end + 1, span.start - done.end)
-        masked = F.concat(done.text, gap, F.lit(mask))
-        text = F.when(span.start < done.end, done.text).otherwise(masked)
-        return F.struct(text.alias("text"), F.greatest(done.end, span.end).alias("end"))
-
-    def add_rest(done: Column) -> Column:
-        return F.concat(done.text, F.substr("text", done.end + 1))
-
-    spans = unused_name(documents)
-    nothing = F.expr("named_struct('text', '', 'end', 0L)")
-    return (
-        documents.withColumn(spans, map_texts(documents.sparkSession, _scan, model, SPANS))
-        .withColumn("text", F.aggregate(spans, nothing, blank_out, add_rest))
-        .drop(spans)
-    )
+    redacted = map_texts(documents.sparkSession, _redact, (model, mask), "string")
+    return documents.withColumn("text", F.coalesce(redacted, "text"))
 
 
 def _scan(model: SecretModel, texts: pa.Array) -> pa.Array:
+    return pa.array(_spans(model, texts), pa.list_(SPAN))
+
+
+def _redact(settings: tuple[SecretModel, str], texts: pa.Array) -> pa.Array:
+    """The masked texts of a batch, with null for those that stay as they are."""
+    model, mask = settings
+    found = zip(texts, _spans(model, texts))
+    masked = [_masked(text.as_py(), spans, mask) if spans else None for text, spans in found]
+    return pa.array(masked, pa.string())
+
+
+def _masked(text: str, spans: list[tuple], mask: str) -> str:
+    kept, done = [], 0
+    for _, start, end, _ in spans:
+        if start >= done:
+            kept.append(text[done:start])
+        done = max(done, end)
+    return mask.join([*kept, text[done:]])
+
+
+def _spans(model: SecretModel, texts: pa.Array) -> list[list[tuple]]:
     found = [(row, finding) for row, findings in enumerate(find_all(texts)) for finding in findings]
     logits = char_cnn.logits(
         model.weights, [(one.before, one.value, one.after) for _, one in found]
@@ -125,7 +132,7 @@ def _scan(model: SecretModel, texts: pa.Array) -> pa.Array:
     for (row, finding), probability in zip(found, sigmoid(model.slope * logits + model.intercept)):
         if probability >= model.thresholds[finding.kind]:
             spans[row].append((finding.kind, finding.start, finding.end, probability))
-    return pa.array(spans, pa.list_(SPAN))
+    return spans
 
 
 def _examples(findings: pa.Table | pa.RecordBatch) -> list[char_cnn.Example]:

@@ -116,6 +116,14 @@ def test_odd_rows(spark, model):
     assert with_secrets(documents(spark, []), model).collect() == []
 
 
+def test_a_long_text_full_of_secrets_is_redacted_whole(spark, model):
+    def listing(secret):
+        return "".join(f"é {n} {secret}\n" for n in range(20_000))
+
+    redacted = redact_secrets(documents(spark, [(1, listing("0123456789abcdef"))]), model, "*")
+    assert values(redacted) == [(1, listing("*"))]
+
+
 def test_without_any_findings_the_base_rules_still_hold(spark):
     untrained = train_secret_model(generated_findings(spark, 0))
     redacted = redact_secrets(documents(spark, [(1, "f" * 16)]), untrained)
