@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from codecs import BOM_UTF32_BE
 from dataclasses import astuple, dataclass
 from itertools import permutations
 
@@ -58,12 +59,22 @@ class ChatTemplate:
         return F.transform(F.array_remove(F.split(formatted, re.escape(self.turn_end)), ""), read)
 
     def read_learned(self, formatted: Column, loss_mask: Column) -> Column:
-        """All the text under a loss mask, restored."""
+        """All the text under a loss mask, restored.
 
-        def read(span: Column) -> Column:
-            return self.unescape(F.substr(formatted, span.start + 1, span.end - span.start))
+        Spans are cut from a UTF-32 copy. In UTF-8, each would have to be sought from the start of
+        the text, which takes time in the square of a conversation's length.
+        """
 
-        return F.array_join(F.transform(loss_mask, read), "")
+        def read_spans(wide: Column) -> Column:
+            def read(span: Column) -> Column:
+                part = F.substr(wide, 4 * span.start + 1, 4 * (span.end - span.start))
+                # The decoder drops one byte order mark, which must not be the text's own.
+                return self.unescape(F.decode(F.concat(F.lit(BOM_UTF32_BE), part), "UTF-32"))
+
+            return F.array_join(F.transform(loss_mask, read), "")
+
+        # As the argument of a lambda, the copy is made once and not for every span.
+        return F.transform(F.array(F.encode(formatted, "UTF-32")), read_spans)[0]
 
     def _head(self) -> str:
         """A pattern for the first character of a control string, escaped or not."""

@@ -1,7 +1,7 @@
 """Branches against walking each tree, and the template by round trips. All turns are made up."""
 
 from hashlib import sha256
-from itertools import product
+from itertools import accumulate, product
 from random import Random
 from statistics import mean
 
@@ -85,5 +85,16 @@ def test_odd_conversations_are_read_back_exactly(spark):
     assert values(found.drop("formatted_chars")) == [(None, 7, *digests), (7, 7, *digests)]
 
 
+def test_the_mask_of_a_very_long_conversation_is_read_back(spark):
+    said = [f"\ufeff{n} 😀é" * (n % 3) for n in range(50_000)]
+    turns = [f"[INST]assistant[/INST]{text}</s>" for text in said]
+    ends = (end - len("</s>") for end in accumulate(map(len, turns)))
+    mask = [{"start": end - len(text), "end": end} for text, end in zip(said, ends)]
+    columns = "formatted string, loss_mask array<struct<start: long, end: long>>"
+    conversation = table(spark, columns, [("".join(turns), mask)])
+    learned = ChatTemplate().read_learned(F.col("formatted"), F.col("loss_mask"))
+    assert values(conversation, learned) == [("".join(said),)]
+
+
 def test_no_messages_give_no_conversations(spark):
     assert format_reply_trees(table(spark, MESSAGES, [])).collect() == []
