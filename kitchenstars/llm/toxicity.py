@@ -4,6 +4,10 @@ Each sentence gets a probability from a logistic model over its words and their
 noisy-or combines them: ``P(document) = 1 - prod(1 - P(sentence))``. Only documents need labels.
 The gradient of a toxic document goes to the sentences that already look worst, so the model learns
 which sentences offend and can point at them.
+
+A sentence scores the same in a text of any length. Its hazard, ``-log(1 - P(sentence))``, is a
+background that every sentence has plus what its words add. A text counts the background once and
+all that words add in full, so length alone neither makes it toxic nor hides a toxic sentence.
 """
 
 from __future__ import annotations
@@ -83,10 +87,6 @@ class Sentences:
         word, _ = np.nonzero(places >= 0)
         return self.word_sentence[words[word]], places[places >= 0]
 
-    def prior(self) -> np.ndarray:
-        """Log-odds that fall with the number of sentences, so length alone makes no text toxic."""
-        return -np.log(np.bincount(self.text)[self.text])
-
 
 def train_toxicity(
     documents: DataFrame,
@@ -117,24 +117,35 @@ def train_toxicity(
 
 
 def fit_toxicity(sample: pa.Table, max_features: int, penalty: float) -> ToxicityModel:
-    """Maximise the noisy-or likelihood of the labels of a sample."""
+    """Maximise the noisy-or likelihood of the labels of a sample, with a margin for toxic texts.
+
+    Clean texts count as they are scored. Toxic ones must be explained with each sentence's odds
+    divided by the number of sentences. Otherwise their offending sentences would share the blame,
+    and a word could get too little weight to flag a text in which it stands alone.
+    """
     texts, toxic = sample["text"].combine_chunks(), sample["label"].to_numpy()
     importance = sample["label_rows"].to_numpy() / np.where(toxic, toxic.sum(), (~toxic).sum())
     importance /= importance.mean()
     features = _telling_features(texts, toxic, max_features)
-    sentence_text, prior, sentence, feature = _training_sentences(texts, features)
+    sentence_text, sentence, feature = _training_sentences(texts, features)
+    lengths = np.maximum(np.bincount(sentence_text, minlength=len(toxic)), 1)
+    margin = np.where(toxic, np.log(lengths), 0)[sentence_text]
+    # The margin already shrinks the backgrounds of a toxic text to one.
+    extra_backgrounds = np.where(toxic, 0, lengths - 1)
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         # Weights are squares: no word can excuse another, and the penalty drops useless ones.
         roots, bias = point[:-1], point[-1]
-        logits = bias + prior + np.bincount(sentence, (roots**2)[feature], len(prior))
+        logits = bias - margin + np.bincount(sentence, (roots**2)[feature], len(margin))
         hazard = np.bincount(sentence_text, np.logaddexp(0, logits), len(toxic)) + 1e-9
+        hazard -= extra_backgrounds * np.logaddexp(0, bias)
         losses = np.where(toxic, -np.log(-np.expm1(-hazard)), hazard)
         slopes = importance * np.where(toxic, np.exp(-hazard) / np.expm1(-hazard), 1)
         pull = slopes[sentence_text] * sigmoid(logits)
         by_weight = np.bincount(feature, pull[sentence], len(roots)) + penalty
+        by_bias = pull.sum() - slopes @ extra_backgrounds * sigmoid(bias)
         loss = importance @ losses + penalty * roots @ roots
-        return loss, np.append(2 * roots * by_weight, pull.sum())
+        return loss, np.append(2 * roots * by_weight, by_bias)
 
     point = minimize(objective, np.append(np.full(len(features), 0.5), -4), steps=150)
     return ToxicityModel(features, point[:-1] ** 2, float(point[-1]))
@@ -162,8 +173,11 @@ def score_texts(model: ToxicityModel, texts: pa.Array) -> pa.Array:
     sentences = Sentences.of(texts)
     sentence, feature = sentences.occurrences(model.features)
     evidence = np.bincount(sentence, model.weights[feature], len(sentences.text))
-    logits = model.bias + sentences.prior() + evidence
-    scores = 1 - np.exp(-np.bincount(sentences.text, np.logaddexp(0, logits), len(texts)))
+    logits = model.bias + evidence
+    background = np.logaddexp(0, model.bias)
+    added = np.bincount(sentences.text, np.logaddexp(0, logits) - background, len(texts))
+    has_sentences = np.bincount(sentences.text, minlength=len(texts)) > 0
+    scores = 1 - np.exp(-(background * has_sentences + added))
 
     worst = np.full(len(texts), -np.inf)
     np.maximum.at(worst, sentences.text, logits)
@@ -209,14 +223,12 @@ def _features_by_text(texts: pa.Array) -> np.ndarray:
 
 
 def _training_sentences(texts: pa.Array, features: np.ndarray) -> list[np.ndarray]:
-    """The text and prior of each sentence, and the sentence and feature of each occurrence."""
+    """The text of each sentence, and the sentence and feature of each occurrence."""
     parts, texts_before, sentences_before = [], 0, 0
     for batch in batches(texts):
         found = Sentences.of(batch)
         sentence, feature = found.occurrences(features)
-        parts.append(
-            (found.text + texts_before, found.prior(), sentence + sentences_before, feature)
-        )
+        parts.append((found.text + texts_before, sentence + sentences_before, feature))
         texts_before += len(batch)
         sentences_before += len(found.text)
     return [np.concatenate(column) for column in zip(*parts)]

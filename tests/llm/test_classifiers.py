@@ -68,6 +68,20 @@ def test_document_labels_teach_which_sentence_offends(spark, toxicity):
         assert (row.score >= 0.5) == row.doc_id % 2
 
 
+def test_a_toxic_sentence_scores_the_same_in_a_text_of_any_length(spark, toxicity):
+    # The insult is made up for the test.
+    insult, clean = "you Zorbakus", [prose(8, n) for n in range(20_000)]
+    rows = [(n, ". ".join([*clean[:n], insult, *clean[n : 2 * n]])) for n in (0, 1000, 10_000)]
+    texts = documents(spark, [*rows, (-1, ". ".join(clean))])
+    harmless, alone, *longer = sorted(with_toxicity(texts, toxicity).collect())
+    assert harmless.score < 0.1 and harmless.offending == []
+    for row in longer:
+        assert [row.text[span.start : span.end] for span in row.offending] == [insult]
+        assert row.offending[0].score == alone.offending[0].score
+        assert row.score >= alone.score >= 0.5
+    assert values(drop_toxic(texts, toxicity), "doc_id") == [(-1,)]
+
+
 def test_toxicity_of_odd_rows(spark, toxicity):
     long = ". ".join(prose(8, n) for n in range(25_000))
     rows = [(1, None), (2, ""), (3, "12 !"), (4, long), (5, long + ". zorbakus zorbaka zorbakum")]
