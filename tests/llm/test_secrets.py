@@ -27,7 +27,7 @@ PIECES = ["token", "toKen", "API_KEY", "secret", "=", ": ", '"', " ", "\n", "
 
 def base_spans(text):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, shortest in PLAIN_RULES
         for match in re.finditer(pattern, text)
         if len(match[group]) >= shortest
@@ -105,6 +105,13 @@ def test_the_network_adds_what_the_rules_miss_and_leaves_look_alikes(spark, mode
     assert [text for _, text in values(redacted)] == list(cases.values())
 
 
+def test_an_assignment_spans_its_whole_match_and_only_its_value_is_masked(spark, model):
+    texts = documents(spark, [(1, '😀 Token = "0123456789abcdef" secret = tiny')])
+    found = with_secrets(texts, model).select(F.inline("secrets")).drop("probability")
+    assert values(found) == [("assign", 2, 27), ("hex", 11, 27)]
+    assert values(redact_secrets(texts, model, "*")) == [(1, '😀 Token = "*" secret = tiny')]
+
+
 def test_odd_rows(spark, model):
     long = prose(200_000) + " "
     rows = [(1, None), (2, ""), (3, long + "f" * 100_000), (None, "plain"), (None, "plain")]
