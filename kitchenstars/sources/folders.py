@@ -7,15 +7,18 @@ from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kitchenstars.operators.cleaning import fold_synonyms, review_columns
 from kitchenstars.schemas import LINE_FOLDERS, REVIEW_FOLDERS
+from kitchenstars.session import sorting_session
 from kitchenstars.settings import Selection
 from kitchenstars.sources.scans import is_partitioned, scan_product_lines, scan_reviews
 from kitchenstars.sources.tables import read_table, table_path
 from kitchenstars.workspace import work_folder
 
 FOLDER_COLUMNS = {"order_lines": LINE_FOLDERS, "reviews": REVIEW_FOLDERS}
+_ALIKE_BY = {"order_lines": ("brand_id", "branch_id", "order_id"), "reviews": ("score", "option")}
 
 
 def write_folders(rows: DataFrame, path: str, folder_columns: Sequence[str]) -> None:
@@ -23,13 +26,21 @@ def write_folders(rows: DataFrame, path: str, folder_columns: Sequence[str]) ->
     rows.hint("rebalance", *folder_columns).write.partitionBy(*folder_columns).parquet(path)
 
 
+def copy_into_folders(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Copy an input table into new partition folders in working storage, and return their path.
+
+    Each task first sorts like rows together, which makes their shuffle compress far better.
+    """
+    path, folders = work_folder(spark, name), FOLDER_COLUMNS[name]
+    rows = read_table(sorting_session(spark), data_dir, name)
+    write_folders(rows.sortWithinPartitions(F.hash(*folders), *_ALIKE_BY[name]), path, folders)
+    return path
+
+
 def partitioned(spark: SparkSession, data_dir: str, name: str) -> str:
     """The path of an input table as partition folders. A flat table is first copied into them."""
     path = table_path(data_dir, name)
-    if not is_partitioned(spark, path):
-        path = work_folder(spark, name)
-        write_folders(read_table(spark, data_dir, name), path, FOLDER_COLUMNS[name])
-    return path
+    return path if is_partitioned(spark, path) else copy_into_folders(spark, data_dir, name)
 
 
 def scan_orders_history(
