@@ -12,7 +12,7 @@ from kitchenstars import files
 from kitchenstars.plans.refresh import backfill, refresh, stack
 from kitchenstars.plans.runs import folder_settings
 from kitchenstars.schemas import FACT_SCHEMAS
-from kitchenstars.session import run_together
+from kitchenstars.session import run_together, sorting_session
 from kitchenstars.settings import FACT_TABLES
 from kitchenstars.sinks.dated import Store
 from kitchenstars.sources.folders import write_folders
@@ -38,12 +38,15 @@ class Exporter:
     def export(self, store: Store) -> dict[str, str]:
         """Write every current row once, by country, app and date. Returns each fact's folder."""
         folder = files.NewFolder(self._spark, f"{self._place}/_drafts", "export")
+        reader = sorting_session(self._spark)
 
         def write(fact: str) -> None:
-            table = store.table(self._spark, FACT_TABLES[fact], FACT_SCHEMAS[fact])
+            table = store.table(reader, FACT_TABLES[fact], FACT_SCHEMAS[fact])
             if not table.exists():
                 raise LookupError(f"there is no table {table.name}")
-            write_folders(table.read(), f"{folder.path}/{FACT_TABLES[fact]}", EXPORT_FOLDERS)
+            # Dated tables keep the rows of a date together, so no shuffle is needed for few files.
+            path = f"{folder.path}/{FACT_TABLES[fact]}"
+            write_folders(table.read(), path, EXPORT_FOLDERS, gathered=True)
 
         with ExitStack() as unless_finished:
             unless_finished.callback(folder.discard)

@@ -21,9 +21,15 @@ FOLDER_COLUMNS = {"order_lines": LINE_FOLDERS, "reviews": REVIEW_FOLDERS}
 _ALIKE_BY = {"order_lines": ("brand_id", "branch_id", "order_id"), "reviews": ("score", "option")}
 
 
-def write_folders(rows: DataFrame, path: str, folder_columns: Sequence[str]) -> None:
-    """Write a new partitioned data set with one file per small folder and several per large one."""
-    rows.hint("rebalance", *folder_columns).write.partitionBy(*folder_columns).parquet(path)
+def write_folders(
+    rows: DataFrame, path: str, folder_columns: Sequence[str], gathered: bool = False
+) -> None:
+    """Write a new partitioned data set with one file per small folder and several per large one.
+
+    Rows that are already ``gathered``, each folder's in a few partitions, are written as they lie.
+    """
+    rows = rows if gathered else rows.hint("rebalance", *folder_columns)
+    rows.write.partitionBy(*folder_columns).parquet(path)
 
 
 def copy_into_folders(spark: SparkSession, data_dir: str, name: str) -> str:

@@ -65,3 +65,10 @@ def test_a_sorting_session_takes_over_settings_and_changes_none(spark):
         before = spark.conf.getAll
         assert sorting_session(spark).conf.get("spark.sql.shuffle.partitions") == "17"
         assert spark.conf.getAll == before
+
+
+def test_an_export_moves_no_rows_and_writes_one_file_per_small_folder(shuffled, tmp_path):
+    shuffles = shuffled("export_fact_tables", output=f"{tmp_path}/out")
+    assert not any("day_name" in columns for columns in shuffles)
+    folders = list(tmp_path.glob("out/exports/**/date=*"))
+    assert folders and all(len(list(folder.glob("*.parquet"))) == 1 for folder in folders)
