@@ -7,17 +7,22 @@ from pyspark.sql import functions as F
 
 from kitchenstars.functions.calendar import filed_date, order_date
 from kitchenstars.schemas import LINE_FOLDERS
+from kitchenstars.session import sorting_session
 from kitchenstars.sources.folders import write_folders
 from kitchenstars.sources.tables import read_table
-from kitchenstars.workspace import materialize, work_folder
+from kitchenstars.workspace import save, work_folder
 
 
 def refiled_lines(lines: DataFrame) -> DataFrame:
-    """Each line once, under its order's date, with ``n_copies`` and whether it was ``moved``."""
+    """Each line once, under its order's date, with ``n_copies`` and whether it was ``moved``.
+
+    The shuffle that brings copies together goes by ranges of time, so it gathers the folders too.
+    """
     day = order_date()
     folder = {"year": F.year(day), "month": F.month(day), "day": F.day(day)}
     return (
-        lines.groupBy(*lines.drop(*folder).columns)
+        lines.repartitionByRange("country", "app", "created_datetime", "order_id")
+        .groupBy(*lines.drop(*folder).columns)
         .agg(F.count("*").alias("n_copies"), F.bool_and(filed_date() != day).alias("moved"))
         .withColumns(folder)
     )
@@ -25,9 +30,12 @@ def refiled_lines(lines: DataFrame) -> DataFrame:
 
 def compact_lines(lines: DataFrame, path: str) -> DataFrame:
     """Write the ``refiled_lines`` to a new data set, and account for each of its folders."""
-    refiled = materialize(refiled_lines(lines))
-    write_folders(refiled.select(lines.columns), path, LINE_FOLDERS)
-    written = lines.sparkSession.read.schema(lines.schema).parquet(path)
+    spark = lines.sparkSession
+    draft = work_folder(spark, "refiled")
+    to_file = save(refiled_lines(lines), draft, sorting_session(spark))
+    write_folders(to_file.select(lines.columns), path, LINE_FOLDERS, gathered=True)
+    refiled = spark.read.schema(to_file.schema).parquet(draft)
+    written = spark.read.schema(lines.schema).parquet(path)
     stored = written.groupBy(*LINE_FOLDERS).agg(F.count("*").alias("n_rows"))
     cleaned = refiled.groupBy(*LINE_FOLDERS).agg(
         F.sum(F.col("n_copies") - 1).alias("n_removed"), F.count_if("moved").alias("n_moved")

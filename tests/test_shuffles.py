@@ -72,3 +72,7 @@ def test_an_export_moves_no_rows_and_writes_one_file_per_small_folder(shuffled,
     assert not any("day_name" in columns for columns in shuffles)
     folders = list(tmp_path.glob("out/exports/**/date=*"))
     assert folders and all(len(list(folder.glob("*.parquet"))) == 1 for folder in folders)
+
+
+def test_compaction_moves_the_lines_once(shuffled):
+    assert len(of_lines(shuffled("compact_order_lines"))) == 1
