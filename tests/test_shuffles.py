@@ -76,3 +76,7 @@ def test_an_export_moves_no_rows_and_writes_one_file_per_small_folder(shuffled,
 
 def test_compaction_moves_the_lines_once(shuffled):
     assert len(of_lines(shuffled("compact_order_lines"))) == 1
+
+
+def test_a_backfill_moves_the_lines_of_each_channel_once(shuffled):
+    assert len(of_lines(shuffled("refresh_all_scopes"))) == 2
