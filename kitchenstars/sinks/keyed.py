@@ -39,6 +39,7 @@ class KeyedTable:
         buckets: int | None = None,
     ) -> None:
         self.spark = spark
+        self.path = path
         self.schema = schema
         self.key = list(key)
         self._compact_after = compact_after

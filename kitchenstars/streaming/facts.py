@@ -30,6 +30,7 @@ from kitchenstars.sinks.keyed import KeyedTable
 from kitchenstars.sources.scans import line_filter, review_filter
 from kitchenstars.sources.tables import read_table
 from kitchenstars.streaming.lookup import OrderLookup
+from kitchenstars.streaming.matching import for_each_match
 from kitchenstars.streaming.replay import Replay
 from kitchenstars.streaming.running import first_sightings, for_each_batch
 
@@ -74,16 +75,15 @@ def maintain_slot_fact(
     first_review = F.struct(F.lit(-1).alias("n_orders"), *map(F.lit(0).alias, STAR_COLUMNS))
     adjustment = F.inline(F.array(each_vector, first_review))
     adjustments = first_sightings(reviews.select("order_id", adjustment))
-    changes = placed.withColumn("n_orders", F.isnotnull("order_id").cast(INT)).unionByName(
-        placed.join(adjustments, "order_id"), allowMissingColumns=True
-    )
 
     def apply(batch: DataFrame, number: int) -> None:
         measures = totals("n_orders", *STAR_COLUMNS)
-        added = facts.as_slot_fact(batch.groupBy(*facts.SLOT_GRAIN).agg(*measures), selection.app)
+        change = F.coalesce("n_orders", F.isnotnull("order_id").cast(INT))
+        slots = batch.withColumn("n_orders", change).groupBy(*facts.SLOT_GRAIN)
+        added = facts.as_slot_fact(slots.agg(*measures), selection.app)
         table.merge(added, [*measures, *totals("score_n_orders")], number)
 
-    return for_each_batch(changes, apply)
+    return for_each_match(placed, adjustments, table.path, apply)
 
 
 def maintain_option_fact(

@@ -22,9 +22,9 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 
 def read_stream(spark: SparkSession, path: str, table: str, max_files: int = 10_000) -> DataFrame:
@@ -33,12 +33,15 @@ def read_stream(spark: SparkSession, path: str, table: str, max_files: int = 10_
     return reader.option("maxFilesPerTrigger", max_files).parquet(path)
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, progress: str) -> StreamingQuery:
+def start(
+    spark: SparkSession, writer: DataStreamWriter, progress: str, changelog: bool = True
+) -> StreamingQuery:
     """Start a stream, or resume it from the progress that it saved in a shared folder.
 
     That folder and the stream's tables belong together: to start afresh, give both new paths.
+    With ``changelog`` a batch saves only a log of its changes, and snapshots follow now and then.
     """
-    settings = dict(STREAM_SETTINGS)
+    settings = {**STREAM_SETTINGS, _CHANGELOG: str(changelog).lower()}
     if is_local(spark):
         # Each partition has its own state store to open and commit, and none are ever merged.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
@@ -47,8 +50,11 @@ def start(spark: SparkSession, writer: DataStreamWriter, progress: str) -> Strea
 
 
 def drain(spark: SparkSession, writer: DataStreamWriter, progress: str) -> None:
-    """Resume a stream, work off all that has landed, and stop it again."""
-    start(spark, writer.trigger(availableNow=True), progress).awaitTermination()
+    """Resume a stream, work off all that has landed, and stop it again.
+
+    State is saved as snapshots. From logs, each resume would insert all earlier rows once more.
+    """
+    start(spark, writer.trigger(availableNow=True), progress, changelog=False).awaitTermination()
 
 
 def first_sightings(rows: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from kitchenstars import files, streaming
 from kitchenstars.sources.folders import FOLDER_COLUMNS, write_folders
 from kitchenstars.streaming import facts, monitors, replay, sql, stream_review_ingest
+from kitchenstars.streaming.matching import Arrivals
 from kitchenstars.streaming.running import drain, first_sightings, read_stream
 from tests.compare import assert_matches_sql
 from tests.rows import SYNONYMS, arrow_table, data_folder, frame, line, review, time, values
@@ -188,3 +189,25 @@ def test_a_replay_that_stopped_after_one_delivery_ends_like_any_other(
     resumed = job(spark, awkward, output=str(tmp_path))
     assert_matches_sql(resumed, awkward, getattr(sql, name.upper()))
     assert {len(list(inbox.iterdir())) for inbox in tmp_path.glob("inbox/*")} == {3}
+
+
+def stateful_steps(spark, folder):
+    state = spark.read.format("state-metadata").load(f"{folder}/progress")
+    return {name for (name,) in values(state, "operatorName")}
+
+
+def test_the_slot_fact_matches_reviews_without_join_state(spark, inbox, tmp_path):
+    table = facts.slot_fact_table(spark, f"{tmp_path}/fact")
+    writer = facts.maintain_slot_fact(inbox.lines, inbox.reviews, table)
+    inbox.deliver(writer, order_lines=[line(1), line(None)], reviews=[review(1, 5)])
+    assert values(table.read(), "n_orders", "score_5") == [(1, 1)]
+    assert stateful_steps(spark, tmp_path) == {"dedupe"}
+
+
+def test_arrivals_hold_each_batch_once_across_retries_and_compactions(spark, tmp_path):
+    for number in (0, 0, 1, 2, 2, 3):
+        arrivals = Arrivals(spark, str(tmp_path), compact_after=2)
+        batch = spark.range(number, number + 1)
+        assert values(arrivals.before(number, batch.schema)) == [(n,) for n in range(number)]
+        arrivals.add(batch, number)
+    assert len(arrivals.superseded_paths()) == 4
