@@ -17,6 +17,7 @@ from kitchenstars.schemas import DATE, INT, LONG, WALL_CLOCK, schema_of
 from kitchenstars.sinks.keyed import KeyedTable
 from kitchenstars.sources.tables import read_table
 from kitchenstars.streaming.lookup import OrderLookup
+from kitchenstars.streaming.matching import for_each_match
 from kitchenstars.streaming.replay import Replay
 from kitchenstars.streaming.running import first_sightings, for_each_batch
 
@@ -85,16 +86,16 @@ def maintain_order_ratings(
     ratings = complete_rows(valid_ratings(reviews).select("order_id", "reviewed_at", "score"))
     placed, given = F.col("created_datetime"), F.col("reviewed_at")
     in_time = given.between(placed, placed + within)
-    matches = orders.join(first_sightings(ratings), "order_id").where(in_time)
 
     def apply(batch: DataFrame, number: int) -> None:
-        found = batch.where(given.isNotNull()).withColumn("stands", F.lit(True))
-        unrated = batch.groupBy(orders.columns).agg((F.count(given) == 0).alias("stands"))
+        found = batch.where(in_time).withColumn("stands", F.lit(True))
+        touched = batch.where(given.isNull() | in_time)
+        unrated = touched.groupBy(orders.columns).agg((F.count(given) == 0).alias("stands"))
         rows = found.unionByName(unrated, allowMissingColumns=True)
         delayed = rows.withColumn("delay_seconds", seconds_between(placed, given))
         table.upsert(delayed, number, keep=F.col("stands"))
 
-    return for_each_batch(matches.unionByName(orders, allowMissingColumns=True), apply)
+    return for_each_match(orders, first_sightings(ratings), table.path, apply)
 
 
 def maintain_alerts(

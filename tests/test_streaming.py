@@ -211,3 +211,12 @@ def test_arrivals_hold_each_batch_once_across_retries_and_compactions(spark, tmp
         assert values(arrivals.before(number, batch.schema)) == [(n,) for n in range(number)]
         arrivals.add(batch, number)
     assert len(arrivals.superseded_paths()) == 4
+
+
+def test_ratings_are_matched_without_join_state(spark, inbox, tmp_path):
+    table = monitors.order_rating_table(spark, f"{tmp_path}/matches")
+    writer = monitors.maintain_order_ratings(inbox.lines, inbox.reviews, table)
+    inbox.deliver(writer, order_lines=[line(1)], reviews=[review(1, 5)])
+    inbox.deliver(writer, reviews=[review(1, 2, at="2024-03-01")])
+    assert values(table.read(), "order_id", "score") == [(1, 5)]
+    assert stateful_steps(spark, tmp_path) == {"dedupe"}
