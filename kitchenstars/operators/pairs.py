@@ -6,6 +6,7 @@ A pair with ``min_orders`` shared orders has one that is among the ``min_orders
 of neither item (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006). Those wide orders
 therefore need not propose pairs. They are only looked up for the pairs that were found elsewhere.
 Wide orders that must be paired all the same are cut into blocks, which spread over the tasks.
+Only the items of wide orders take these detours; all other orders are paired by a plain join.
 """
 
 from __future__ import annotations
@@ -40,18 +41,19 @@ def frequent_pairs(
     measures = totals(*(name for name in items.columns if name not in ("order_id", "item")))
     pairing = F.col("a") < F.col("b") if pairing is None else pairing
 
-    wide_orders = _wide_orders(items, wide)
+    wide_orders = materialize(_wide_orders(items, wide))
     if wide_orders.isEmpty():
-        shared = items.withColumnRenamed("item", "a").join(_as_side(items, "b"), "order_id")
-        shared = shared.where(pairing)
+        shared = _all_pairs(items).where(pairing)
     else:
-        set_aside = _widest_orders(items, wide_orders, min_orders - 1)
+        in_narrow = items.join(wide_orders, "order_id", "left_anti")
+        in_wide = materialize(balanced_join(items, wide_orders, "order_id", how="left_semi"))
+        set_aside = _widest_orders(in_wide, wide_orders, min_orders - 1)
         proposers = materialize(
-            balanced_join(items, set_aside, "order_id", "item", how="left_anti")
+            balanced_join(in_wide, set_aside, "order_id", "item", how="left_anti")
         )
-        proposed = pairs_in_blocks(proposers, max(wide, 1)).where(pairing)
-        proposed = materialize(proposed.groupBy("a", "b").agg(*measures))
-        shared = proposed.unionByName(_shared_among(set_aside, proposed, items).drop("order_id"))
+        proposed = _all_pairs(in_narrow).unionByName(pairs_in_blocks(proposers, max(wide, 1)))
+        proposed = materialize(proposed.where(pairing).groupBy("a", "b").agg(*measures))
+        shared = proposed.unionByName(_shared_among(set_aside, proposed, in_wide).drop("order_id"))
     pairs = shared.groupBy("a", "b").agg(*measures)
     return pairs.where(F.col("n_orders") >= min_orders)
 
@@ -82,6 +84,10 @@ def with_item_details(pairs: DataFrame, details: DataFrame) -> DataFrame:
     return pairs
 
 
+def _all_pairs(items: DataFrame) -> DataFrame:
+    return items.withColumnRenamed("item", "a").join(_as_side(items, "b"), "order_id")
+
+
 def _wide_orders(items: DataFrame, wide: int) -> DataFrame:
     return items.groupBy("order_id").count().where(F.col("count") > wide)
 

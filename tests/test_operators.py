@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kitchenstars.operators.components import with_component
 from kitchenstars.operators.joins import balanced_join
-from kitchenstars.operators.pairs import frequent_pairs
+from kitchenstars.operators.pairs import frequent_pairs, pairs_in_blocks
 from kitchenstars.operators.ranking import rank_descending
 from kitchenstars.operators.similar_text import one_edit_links, similar_wording
 from kitchenstars.schemas import DOUBLE, LONG, STRING, schema_of, small_table
@@ -53,6 +53,20 @@ def test_huge_orders_are_counted_without_pairing_them(spark):
     assert values(pairs) == [(a, a + 1, 3) for a in range(0, 100_000, 2)]
 
 
+def test_wide_orders_send_no_other_order_through_the_blocks(spark, monkeypatch):
+    blocked = set()
+
+    def record(items, block_size):
+        blocked.update(values(items, "order_id"))
+        return pairs_in_blocks(items, block_size)
+
+    monkeypatch.setattr("kitchenstars.operators.pairs.pairs_in_blocks", record)
+    rows = [(order, item) for order, size in enumerate([3, 3, 2, 2]) for item in range(size)]
+    pairs = frequent_pairs(numbers(spark, rows, "order_id", "item"), min_orders=2, wide=2)
+    assert values(pairs) == [(0, 1, 4), (0, 2, 2), (1, 2, 2)]
+    assert blocked == {(1,)}
+
+
 def test_components_of_a_long_chain_a_hub_and_loners(spark):
     nodes = list(range(400))
     random.Random(0).shuffle(nodes)
