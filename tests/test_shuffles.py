@@ -84,3 +84,7 @@ def test_a_backfill_moves_the_lines_of_each_channel_once(shuffled):
 
 def test_the_copy_the_first_load_and_the_incremental_run_each_move_the_lines_once(shuffled):
     assert len(of_lines(shuffled("refresh_facts_incremental"))) == 3
+
+
+def test_the_copy_and_the_history_run_each_move_the_lines_once(shuffled):
+    assert len(of_lines(shuffled("refresh_facts_history"))) == 2
