@@ -121,16 +121,12 @@ def maintain_product_gate(
     lines, reviews = _selected(lines, reviews, selection)
     sales = facts.line_slots(complete_rows(lines, "product_name"), "product_name", bounds=bounds)
     vectors = first_sightings(reviews.select("order_id", *STAR_COLUMNS))
-    reviewed = first_sightings(sales).join(vectors, "order_id")
-    # Repeats cannot move a first or last date, so sales reach the span without any state.
-    changes = reviewed.select("product_name", "date", star_count().alias("n_reviews")).unionByName(
-        sales.select("product_name", "date"), allowMissingColumns=True
-    )
 
     def apply(batch: DataFrame, number: int) -> None:
         span = [F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")]
         combine = [*span, *totals("n_reviews")]
-        dated = batch.withColumns({"first_date": F.col("date"), "last_date": F.col("date")})
+        day = F.col("date")
+        dated = batch.withColumns({"first_date": day, "last_date": day, "n_reviews": star_count()})
         spans.merge(dated.groupBy("product_name").agg(*combine), combine, number)
         judged = (
             spans.last_changes()
@@ -139,7 +135,7 @@ def maintain_product_gate(
         )
         passing.upsert(judged, number, keep=facts.passes(gate))
 
-    return for_each_batch(changes, apply)
+    return for_each_match(first_sightings(sales), vectors, spans.path, apply)
 
 
 def stream_slot_fact(

@@ -220,3 +220,11 @@ def test_ratings_are_matched_without_join_state(spark, inbox, tmp_path):
     inbox.deliver(writer, reviews=[review(1, 2, at="2024-03-01")])
     assert values(table.read(), "order_id", "score") == [(1, 5)]
     assert stateful_steps(spark, tmp_path) == {"dedupe"}
+
+
+def test_the_gate_matches_reviews_without_join_state(spark, inbox, tmp_path):
+    spans, passing = facts.product_gate_tables(spark, f"{tmp_path}/gate")
+    writer = facts.maintain_product_gate(inbox.lines, inbox.reviews, spans, passing)
+    inbox.deliver(writer, order_lines=[line(1), line(None, "2024-01-10")], reviews=[review(1, 5)])
+    assert values(spans.read().selectExpr("day(last_date)", "n_reviews")) == [(10, 1)]
+    assert stateful_steps(spark, tmp_path) == {"dedupe"}
