@@ -38,12 +38,14 @@ def spread_left_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """A left join of raw tables, where a key may be hot on either side and rows may be copies.
 
     Adaptive execution can split only the left side of a left join, but both sides of an inner one.
-    So the matches are joined apart from the rest, and rows with a null key are not shuffled at all.
+    So ``table`` gets a row of nulls for each key that it lacks, and one inner join does the rest.
+    Rows are shuffled once, and those with a null key not at all.
     """
     keyed = rows.where(all_present(key))
-    unmatched = balanced_join(keyed, table.select(key).distinct(), key, how="left_anti")
-    without_match = unmatched.unionByName(rows.where(F.isnull(key)))
-    return balanced_join(keyed, table, key).unionByName(without_match, allowMissingColumns=True)
+    keys = keyed.select(key, F.lit(False).alias("_held")).union(table.select(key, F.lit(True)))
+    lacking = keys.groupBy(key).agg(F.max("_held").alias("_held")).where("NOT _held").select(key)
+    joined = balanced_join(keyed, table.unionByName(lacking, allowMissingColumns=True), key)
+    return joined.unionByName(rows.where(F.isnull(key)), allowMissingColumns=True)
 
 
 def routed(rows: DataFrame, key: str, *spread_by: str) -> DataFrame:

@@ -88,3 +88,7 @@ def test_the_copy_the_first_load_and_the_incremental_run_each_move_the_lines_onc
 
 def test_the_copy_and_the_history_run_each_move_the_lines_once(shuffled):
     assert len(of_lines(shuffled("refresh_facts_history"))) == 2
+
+
+def test_the_detail_join_moves_the_lines_once(shuffled):
+    assert len(of_lines(shuffled("join_orders_reviews"))) == 1
