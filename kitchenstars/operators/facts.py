@@ -61,8 +61,7 @@ def sales_and_orders(lines: DataFrame, bounds: SlotBounds = SlotBounds()) -> Dat
     product only repeats the row of its order.
     """
     grains = F.explode(F.array("product_name", F.lit(None)))
-    slots = routed(line_slots(lines, "product_name", bounds=bounds), "order_id", *SLOT_GRAIN)
-    return slots.withColumn("product_name", grains).distinct()
+    return _routed_sales(lines, bounds).withColumn("product_name", grains).distinct()
 
 
 def star_vectors(reviews: DataFrame, *details: str) -> DataFrame:
@@ -88,8 +87,8 @@ def with_stars(rows: DataFrame, reviews: DataFrame) -> DataFrame:
 def starred_sales(
     lines: DataFrame, reviews: DataFrame, bounds: SlotBounds = SlotBounds()
 ) -> DataFrame:
-    """One row per order and product, with the stars of the whole order."""
-    return with_stars(order_slots(lines, "product_name", bounds=bounds), reviews)
+    """One row per order and product, with the stars of the whole order. Lines move only once."""
+    return with_stars(_routed_sales(lines, bounds).distinct(), reviews)
 
 
 def slot_histogram(starred: DataFrame, by_date: bool = False) -> DataFrame:
@@ -183,11 +182,16 @@ def product_fact(
     """Stars per slot and product, for the products that pass the gate.
 
     The gate comes before the aggregation, so the best sellers that it drops are never grouped.
+    Both read the sales, which are therefore stored once.
     """
-    sales = eligible_only(starred_sales(lines, reviews, bounds), gate)
+    sales = eligible_only(materialize(starred_sales(lines, reviews, bounds)), gate)
     return as_product_fact(product_histogram(sales), app)
 
 
+def _routed_sales(lines: DataFrame, bounds: SlotBounds) -> DataFrame:
+    return routed(line_slots(lines, "product_name", bounds=bounds), "order_id", *SLOT_GRAIN)
+
+
 def _per_slot(rows: DataFrame, *details: Column | str, by_date: bool) -> GroupedData:
     """Group by slot and details; ``by_date`` in even ranges of dates, fit to store as they lie."""
     if by_date:

@@ -92,3 +92,7 @@ def test_the_copy_and_the_history_run_each_move_the_lines_once(shuffled):
 
 def test_the_detail_join_moves_the_lines_once(shuffled):
     assert len(of_lines(shuffled("join_orders_reviews"))) == 1
+
+
+def test_a_change_feed_moves_the_lines_once_per_build(shuffled):
+    assert len(of_lines(shuffled("fact_change_feed"))) == 2
