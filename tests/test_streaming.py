@@ -228,3 +228,10 @@ def test_the_gate_matches_reviews_without_join_state(spark, inbox, tmp_path):
     inbox.deliver(writer, order_lines=[line(1), line(None, "2024-01-10")], reviews=[review(1, 5)])
     assert values(spans.read().selectExpr("day(last_date)", "n_reviews")) == [(10, 1)]
     assert stateful_steps(spark, tmp_path) == {"dedupe"}
+
+
+def test_a_drained_stream_leaves_no_log_of_its_state_to_replay(spark, inbox, tmp_path):
+    table = monitors.load_window_table(spark, f"{tmp_path}/windows")
+    inbox.deliver(monitors.maintain_load_windows(inbox.lines, table), order_lines=[line(1)])
+    saved = {file.suffix for file in (tmp_path / "progress/state").rglob("*")}
+    assert ".zip" in saved and ".changelog" not in saved
