@@ -96,3 +96,7 @@ def test_the_detail_join_moves_the_lines_once(shuffled):
 
 def test_a_change_feed_moves_the_lines_once_per_build(shuffled):
     assert len(of_lines(shuffled("fact_change_feed"))) == 2
+
+
+def test_the_first_load_a_stopped_run_and_its_restart_each_move_the_lines_once(shuffled):
+    assert len(of_lines(shuffled("refresh_facts_restart"))) == 3
