@@ -28,8 +28,10 @@ def order_lines_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_late": days_late > 0,
     }
     copies = F.col("count")
+    # Few lines are repeats, so counting them before the shuffle would only fill memory and spill.
     return (
-        lines.groupBy(lines.columns)
+        lines.repartition("order_id", "created_datetime", "branch_id")
+        .groupBy(lines.columns)
         .count()
         .groupBy(*LINE_FOLDERS)
         .agg(

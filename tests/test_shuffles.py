@@ -100,3 +100,8 @@ def test_a_change_feed_moves_the_lines_once_per_build(shuffled):
 
 def test_the_first_load_a_stopped_run_and_its_restart_each_move_the_lines_once(shuffled):
     assert len(of_lines(shuffled("refresh_facts_restart"))) == 3
+
+
+def test_the_quality_check_counts_repeats_only_after_its_shuffle(shuffled):
+    (columns,) = of_lines(shuffled("order_lines_quality"))
+    assert "count" not in columns
