@@ -47,8 +47,8 @@ def predict_complaints(lines: DataFrame, reviews: DataFrame, split: date) -> Dat
     ``hit`` tells whether that tag was given, and ``commonest_hit`` whether the commonest one was.
     """
     low = materialize(reviews.where(has_low_score()).select("order_id", "option").distinct())
-    lines = product_lines(lines).select("order_id", "created_datetime", "type", *TRAITS).distinct()
-    lines = materialize(balanced_join(lines, low, "order_id", how="left_semi"))
+    lines = product_lines(lines).select("order_id", "created_datetime", "type", *TRAITS)
+    lines = materialize(balanced_join(lines, low, "order_id", how="left_semi").distinct())
     cases, traits, tags = order_headers(lines), case_traits(lines), complete_rows(low)
 
     known_tags = balanced_join(tags, cases.where(order_date() < split), "order_id", how="left_semi")

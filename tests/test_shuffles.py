@@ -105,3 +105,8 @@ def test_the_first_load_a_stopped_run_and_its_restart_each_move_the_lines_once(s
 def test_the_quality_check_counts_repeats_only_after_its_shuffle(shuffled):
     (columns,) = of_lines(shuffled("order_lines_quality"))
     assert "count" not in columns
+
+
+def test_the_tag_model_picks_badly_rated_orders_before_it_drops_repeats(shuffled):
+    for_the_join, for_repeats = of_lines(shuffled("review_tag_prediction"))
+    assert "_salt" in for_the_join - for_repeats
