@@ -168,3 +168,18 @@ def test_a_line_without_a_time_cannot_be_labelled(spark):
 def test_slots_must_rise():
     with pytest.raises(ValueError, match="rising hours"):
         SlotBounds(breakfast=12)
+
+
+def test_a_rating_with_two_tags_counts_once_for_its_order_and_once_for_each_tag(spark):
+    sales = facts.sales_and_orders(frame(spark, "order_lines", [line(1), line(2)]))
+    said = [(2, "Cold"), (2, "Cold"), (2, "Late"), (1, "Late"), (2, None)]
+    reviews = frame(spark, "reviews", [review(n, *one) for one in said for n in (1, None)])
+    starred = facts.with_stars(sales, reviews, by_tag=True)
+    assert values(starred, "order_id", "product_name", "option", "n_vectors", "score_2") == [
+        (1, None, None, 2, 1),
+        (1, None, "Cold", 1, 1),
+        (1, None, "Late", 2, 1),
+        (1, "Burger", None, 2, 1),
+        (2, None, None, None, None),
+        (2, "Burger", None, None, None),
+    ]

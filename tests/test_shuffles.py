@@ -110,3 +110,8 @@ def test_the_quality_check_counts_repeats_only_after_its_shuffle(shuffled):
 def test_the_tag_model_picks_badly_rated_orders_before_it_drops_repeats(shuffled):
     for_the_join, for_repeats = of_lines(shuffled("review_tag_prediction"))
     assert "_salt" in for_the_join - for_repeats
+
+
+def test_a_backfill_joins_the_orders_of_each_channel_with_their_reviews_once(shuffled):
+    by_order = [columns for columns in shuffled("refresh_all_scopes") if "order_id" in columns]
+    assert sum("branch_id" in columns for columns in by_order) == 2
