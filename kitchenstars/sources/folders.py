@@ -15,21 +15,25 @@ from kitchenstars.session import sorting_session
 from kitchenstars.settings import Selection
 from kitchenstars.sources.scans import is_partitioned, scan_product_lines, scan_reviews
 from kitchenstars.sources.tables import read_table, table_path
-from kitchenstars.workspace import work_folder
+from kitchenstars.workspace import COMPACT, work_folder
 
 FOLDER_COLUMNS = {"order_lines": LINE_FOLDERS, "reviews": REVIEW_FOLDERS}
 _ALIKE_BY = {"order_lines": ("brand_id", "branch_id", "order_id"), "reviews": ("score", "option")}
 
 
 def write_folders(
-    rows: DataFrame, path: str, folder_columns: Sequence[str], gathered: bool = False
+    rows: DataFrame,
+    path: str,
+    folder_columns: Sequence[str],
+    gathered: bool = False,
+    **options: str,
 ) -> None:
     """Write a new partitioned data set with one file per small folder and several per large one.
 
     Rows that are already ``gathered``, each folder's in a few partitions, are written as they lie.
     """
     rows = rows if gathered else rows.hint("rebalance", *folder_columns)
-    rows.write.partitionBy(*folder_columns).parquet(path)
+    rows.write.options(**options).partitionBy(*folder_columns).parquet(path)
 
 
 def copy_into_folders(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -39,7 +43,8 @@ def copy_into_folders(spark: SparkSession, data_dir: str, name: str) -> str:
     """
     path, folders = work_folder(spark, name), FOLDER_COLUMNS[name]
     rows = read_table(sorting_session(spark), data_dir, name)
-    write_folders(rows.sortWithinPartitions(F.hash(*folders), *_ALIKE_BY[name]), path, folders)
+    alike = rows.sortWithinPartitions(F.hash(*folders), *_ALIKE_BY[name])
+    write_folders(alike, path, folders, **COMPACT)
     return path
 
 

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from kitchenstars.files import NewFolder
 from kitchenstars.session import is_local
 
+# Write options for working tables that are about as large as the input.
+COMPACT = {"compression": "zstd"}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrameWriter
 
 from kitchenstars.cli import JOBS
 from kitchenstars.session import session_settings, sorting_session
-from kitchenstars.sources.folders import partitioned
-from tests.rows import data_folder, line, review
+from kitchenstars.sources.folders import FOLDER_COLUMNS, partitioned, write_folders
+from kitchenstars.sources.tables import read_table
+from tests.rows import data_folder, line, review, values
 
 
 def shuffles_of(rows):
@@ -115,3 +116,16 @@ def test_the_tag_model_picks_badly_rated_orders_before_it_drops_repeats(shuffled
 def test_a_backfill_joins_the_orders_of_each_channel_with_their_reviews_once(shuffled):
     by_order = [columns for columns in shuffled("refresh_all_scopes") if "order_id" in columns]
     assert sum("branch_id" in columns for columns in by_order) == 2
+
+
+def stored_bytes(path):
+    return sum(file.stat().st_size for file in Path(path.removeprefix("file:")).rglob("*.parquet"))
+
+
+def test_a_copy_into_folders_holds_the_same_rows_in_less_space_than_a_plain_one(spark, tmp_path):
+    data_dir = data_folder(tmp_path / "data", order_lines=[line(n) for n in range(5000)])
+    lines = read_table(spark, data_dir, "order_lines")
+    copy = partitioned(spark, data_dir, "order_lines")
+    write_folders(lines, f"{tmp_path}/plain", FOLDER_COLUMNS["order_lines"])
+    assert values(spark.read.parquet(copy), *lines.columns) == values(lines)
+    assert stored_bytes(copy) < 0.75 * stored_bytes(f"{tmp_path}/plain")
