@@ -129,3 +129,28 @@ def test_a_copy_into_folders_holds_the_same_rows_in_less_space_than_a_plain_one(
     write_folders(lines, f"{tmp_path}/plain", FOLDER_COLUMNS["order_lines"])
     assert values(spark.read.parquet(copy), *lines.columns) == values(lines)
     assert stored_bytes(copy) < 0.75 * stored_bytes(f"{tmp_path}/plain")
+
+
+@pytest.fixture
+def stored_sales(shuffled, monkeypatch):
+    """Run a job, and give the codec of each column in each file of sales that it stores."""
+    seen, write = [], DataFrameWriter.parquet
+
+    def record(writer, path):
+        write(writer, path)
+        if "n_vectors" in writer._df.columns:
+            footers = map(pq.read_metadata, Path(path.removeprefix("file:")).glob("*.parquet"))
+            for group in (footer.row_group(0).to_dict() for footer in footers if footer.num_rows):
+                seen.append({one["path_in_schema"]: one["compression"] for one in group["columns"]})
+
+    def run(name):
+        shuffled(name)
+        return seen
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return run
+
+
+def test_a_history_run_stores_its_sales_without_order_ids(stored_sales):
+    stored = stored_sales("refresh_facts_history")
+    assert stored and not any("order_id" in columns for columns in stored)
