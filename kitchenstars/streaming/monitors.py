@@ -60,16 +60,18 @@ def maintain_load_windows(
 ) -> DataStreamWriter:
     """Count the distinct orders and brands of each branch in sliding windows of wall-clock time.
 
-    A stream has no distinct count, so each order and each brand is let into a window only once.
+    A stream has no distinct count, so a window's state holds the ids that it has seen: those of one
+    kitchen within one ``length``. A batch costs one look-up per window, however many lines it has.
     """
-    members = F.expr("stack(2, order_id, 1, 0, brand_id, 0, 1) AS (id, n_orders, n_brands)")
-    newcomers = first_sightings(
+    counts = (
         complete_rows(product_lines(lines), "order_id", "branch_id")
         .withColumn("window", F.window("created_datetime", length, every))
-        .select("branch_id", F.col("window.start").alias("window_start"), members)
-        .where(F.isnotnull("id"))
+        .groupBy("branch_id", F.col("window.start").alias("window_start"))
+        .agg(
+            F.size(F.collect_set("order_id")).cast(LONG).alias("n_orders"),
+            F.size(F.collect_set("brand_id")).cast(LONG).alias("n_brands"),
+        )
     )
-    counts = newcomers.groupBy("branch_id", "window_start").agg(*totals("n_orders", "n_brands"))
     return for_each_batch(counts, table.upsert).outputMode("update")
 
 

@@ -235,3 +235,15 @@ def test_a_drained_stream_leaves_no_log_of_its_state_to_replay(spark, inbox, tmp
     inbox.deliver(monitors.maintain_load_windows(inbox.lines, table), order_lines=[line(1)])
     saved = {file.suffix for file in (tmp_path / "progress/state").rglob("*")}
     assert ".zip" in saved and ".changelog" not in saved
+
+
+def test_load_windows_keep_one_row_of_state_however_many_orders_they_have(spark, inbox, tmp_path):
+    table = monitors.load_window_table(spark, f"{tmp_path}/windows")
+    writer = monitors.maintain_load_windows(inbox.lines, table)
+    inbox.deliver(writer, order_lines=[line(n, brand_id=None) for n in range(30)])
+    assert values(table.read(), "n_orders", "n_brands") == [(30, 0)] * 2
+    with crash_after_first_write():
+        inbox.deliver(writer, order_lines=[line(n, brand_id=n % 3) for n in range(20, 50)] * 2)
+    inbox.deliver(writer)
+    assert values(table.read(), "n_orders", "n_brands") == [(50, 3)] * 2
+    assert stateful_steps(spark, tmp_path) == {"stateStoreSave"}
