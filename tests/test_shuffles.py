@@ -154,3 +154,9 @@ def stored_sales(shuffled, monkeypatch):
 def test_a_history_run_stores_its_sales_without_order_ids(stored_sales):
     stored = stored_sales("refresh_facts_history")
     assert stored and not any("order_id" in columns for columns in stored)
+
+
+def test_the_first_load_a_stopped_run_and_its_restart_store_their_sales_compactly(stored_sales):
+    stored = stored_sales("refresh_facts_restart")
+    assert len(stored) >= 3
+    assert {codec for columns in stored for codec in columns.values()} == {"ZSTD"}
